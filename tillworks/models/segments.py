@@ -27,7 +27,8 @@ def assign_segments(sessions: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     point = array_to_vector(F.array(*map(F.log1p, PAGE_COUNTS.values())))
     points = materialize(sessions.groupBy(*PAGE_COUNTS.values()).count())
-    if points.isEmpty():
+    segments = min(segments, points.count())
+    if segments < 2:
         return sessions.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=1)
     model = k_means.fit(points.withColumn("features", point))

@@ -17,6 +17,7 @@ from tillworks.functions.requests import (
 from tillworks.functions.text import first_match
 from tillworks.functions.times import utc_day
 from tillworks.operators.joins import stack
+from tillworks.sources.folders import materialize
 
 # The cart form names a line's quantity field by this prefix and the product's id.
 QUANTITY_FIELD = "quantity-"
@@ -86,13 +87,16 @@ def decode_cart_requests(requests: DataFrame) -> DataFrame:
 
 
 def web_cart_events(requests: DataFrame, account_events: DataFrame) -> DataFrame:
-    """The cart events of the web shop, where logging out ends the session and so its cart."""
+    """The cart events of the web shop, where logging out ends the session and so its cart.
+
+    They are stored, so that replaying them decodes the far larger request log only once.
+    """
     logouts = account_events.where(F.col("op") == "logout").select(
         *("session_id", "seq", "ts"),
         F.lit(_LOGOUT_SUB_SEQ).alias("sub_seq"),
         F.lit("clear").alias("op"),
     )
-    return stack(decode_cart_requests(requests), logouts)
+    return materialize(stack(decode_cart_requests(requests), logouts))
 
 
 def explode_quantity_updates(requests: DataFrame) -> DataFrame:

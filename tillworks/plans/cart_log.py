@@ -7,15 +7,14 @@ from tillworks.operators import carts, requests
 from tillworks.operators.joins import lookup
 from tillworks.operators.replay import cart_history, replay_carts
 from tillworks.sources.folders import materialize, new_folder
-from tillworks.sources.snapshots import open_snapshot, publishing
+from tillworks.sources.snapshots import open_snapshot, publishing, write_table
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
 def decode_cart_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Turn raw cart-page requests into a typed ``cart_events`` table."""
     events = requests.decode_cart_requests(read_table(spark, source, "requests")).distinct()
-    with publishing(spark, target) as snapshot:
-        written = snapshot.write("cart_events", events)
+    written = write_table(events, target, "cart_events")
     return written.select("seq", "sub_seq", "session_id", "ts", "op", "product_id", "quantity")
 
 
@@ -29,8 +28,8 @@ def carts_from_requests(spark: SparkSession, source: Source, target: str | None
 
     Publishes ``carts``, each line with its cart's figures, and ``refused_adds``.
     """
-    products = read_table(spark, source, "products")
-    events = web_cart_events(spark, source)
+    products, *logs = read_tables(spark, source, "products", "requests", "account_events")
+    events = requests.web_cart_events(*logs)
     adds = carts.admit_cart_adds(events.where(F.col("op") == "add"), products)
     refused = adds.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
     lines = materialize(carts.cart_lines(replay_carts(events, products), products).drop("img", "stock"))
@@ -81,12 +80,6 @@ def cart_size_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def web_cart_events(spark: SparkSession, source: Source) -> DataFrame:
-    """The web shop's cart events, stored so that its requests are decoded only once."""
-    logs = read_tables(spark, source, "requests", "account_events")
-    return materialize(requests.web_cart_events(*logs))
-
-
 def _next_load(
     events: DataFrame, applied: int | None, seqs_per_load: int | None
 ) -> tuple[DataFrame, int | None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import carts
 from tillworks.operators.feeds import feed_entries, product_categories
-from tillworks.sources.snapshots import publishing
+from tillworks.sources.snapshots import write_table
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
@@ -27,8 +27,7 @@ def cart_totals(
     saved, products, choices = read_tables(spark, source, "saved_carts", "products", "shipping_choices")
     subtotals = carts.cart_subtotals(saved, products, sessions=choices)
     totals = carts.totals_with_shipping(subtotals, choices, shipping_fee)
-    with publishing(spark, target) as snapshot:
-        return snapshot.write("cart_totals", totals)
+    return write_table(totals, target, "cart_totals")
 
 
 def discounted_totals(

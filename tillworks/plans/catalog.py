@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import catalog
-from tillworks.sources.snapshots import publishing
+from tillworks.sources.snapshots import write_table
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
@@ -20,8 +20,7 @@ def publish_catalog_pages(
         *("id", "position", "page_number", "name", "description", "link", "image_path"),
         *("price_label", "rrp_label", "has_prev", "has_next", "total_products"),
     )
-    with publishing(spark, target) as snapshot:
-        return snapshot.write("catalog_pages", pages.sortWithinPartitions("position"))
+    return write_table(pages.sortWithinPartitions("position"), target, "catalog_pages")
 
 
 def recent_products(spark: SparkSession, source: Source, *, n: int = catalog.PAGE_SIZE) -> DataFrame:

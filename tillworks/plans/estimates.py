@@ -6,15 +6,14 @@ from tillworks.functions.text import email_key, is_blank
 from tillworks.operators import sketches
 from tillworks.operators.carts import cart_subtotals, with_shipping_choice
 from tillworks.operators.forms import is_op
-from tillworks.sources.snapshots import publishing
+from tillworks.sources.snapshots import publishing, write_table
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
 def approx_visitor_counts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Estimate distinct sessions per page by day, week and overall, from published daily sketches."""
     daily = sketches.daily_visitor_sketches(read_table(spark, source, "requests"))
-    with publishing(spark, target) as snapshot:
-        return sketches.visitor_counts(snapshot.write("visitor_sketches", daily))
+    return sketches.visitor_counts(write_table(daily, target, "visitor_sketches"))
 
 
 def approx_cart_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:

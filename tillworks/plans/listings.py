@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import listings
 from tillworks.operators.carts import Discount, half_price
-from tillworks.sources.snapshots import publishing
+from tillworks.sources.snapshots import write_table
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
 def extract_listings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the product fields of every add-to-cart button as a ``listings`` table."""
     buttons = listings.extract_listings(read_table(spark, source, "listing_pages"))
-    with publishing(spark, target) as snapshot:
-        return snapshot.write("listings", buttons)
+    return write_table(buttons, target, "listings")
 
 
 def widget_checkout_totals(

@@ -27,7 +27,7 @@ def snapshot_tables(spark: SparkSession, source: Source, target: Source | None =
     else:
         with publishing(spark, target) as snapshot:
             copies = {name: snapshot.write(name, rows) for name, rows in tables.items()}
-    return stack(*(column_counts(name, rows) for name, rows in copies.items()))
+    return stack(*(_column_counts(name, rows) for name, rows in copies.items()))
 
 
 def ingest_request_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def ingest_request_log(spark: SparkSession, source: str, target: str | None = No
     )
 
 
-def column_counts(table_name: str, rows: DataFrame) -> DataFrame:
+def _column_counts(table_name: str, rows: DataFrame) -> DataFrame:
     """Per column of a table: its rows, its nulls and its distinct values, in one pass."""
     counts = (
         F.struct(

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_day
 from tillworks.operators import idle_carts, orders
-from tillworks.plans.cart_log import web_cart_events
+from tillworks.operators.requests import web_cart_events
 from tillworks.sources.folders import materialize
-from tillworks.sources.snapshots import publishing
-from tillworks.sources.tables import Source, read_table, read_tables
+from tillworks.sources.snapshots import publishing, write_table
+from tillworks.sources.tables import Source, read_tables
 
 
 def orders_from_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -16,8 +16,8 @@ def orders_from_requests(spark: SparkSession, source: Source, target: str | None
 
     Publishes ``orders`` by day, and ``refused_checkouts``.
     """
-    products = read_table(spark, source, "products")
-    checkouts = materialize(orders.checkout_outcomes(web_cart_events(spark, source), products))
+    products, *logs = read_tables(spark, source, "products", "requests", "account_events")
+    checkouts = materialize(orders.checkout_outcomes(web_cart_events(*logs), products))
     placed = F.col("outcome") == "placed"
     with publishing(spark, target) as snapshot:
         snapshot.write("orders", checkouts.where(placed).withColumn("day", utc_day()), "day")
@@ -33,9 +33,8 @@ def checkout_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def order_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the contents of every order by day, which the shop itself never stores."""
     lines = orders.order_lines(*_log_and_catalog(spark, source))
-    with publishing(spark, target) as snapshot:
-        dated = lines.withColumn("day", utc_day("ordered_at"))
-        return snapshot.write("order_lines", dated, "day").drop("day")
+    dated = lines.withColumn("day", utc_day("ordered_at"))
+    return write_table(dated, target, "order_lines", partition_by="day").drop("day")
 
 
 def order_value_rollup(spark: SparkSession, source: Source) -> DataFrame:

@@ -138,5 +138,13 @@ def publishing(spark: SparkSession, target: str | None) -> Iterator[Draft]:
     manifests.rename(f"{version}.draft", f"{version}.json")
 
 
+def write_table(
+    rows: DataFrame, target: str | None, name: str, partition_by: str | None = None
+) -> DataFrame:
+    """Publish a snapshot in which one table is replaced, and return that table as read back."""
+    with publishing(rows.sparkSession, target) as snapshot:
+        return snapshot.write(name, rows, partition_by)
+
+
 def _manifests(spark: SparkSession, target: str) -> Folder:
     return Folder(spark, f"{target}/_snapshots")
