@@ -42,7 +42,13 @@ def product(id: int, price: str | None = "10", **fields) -> dict:
 
 
 def request(seq: int, query: dict | None = None, form: dict | None = None, **fields) -> dict:
-    return {"session_id": 1, "seq": seq, "ts": at(seconds=seq), "query": query, "form": form} | fields
+    return {
+        "session_id": 1,
+        "seq": seq,
+        "ts": at(seconds=seq),
+        "query": query,
+        "form": form,
+    } | fields
 
 
 def cart_event(seq: int, op: str, product_id=None, quantity=None, **fields) -> dict:

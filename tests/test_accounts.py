@@ -6,15 +6,29 @@ from tillworks.plans import access, accounts
 from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.snapshots import open_snapshot
 
-ANN = {"id": 7, "full_name": "Ann", "email": "ann@x.test", "password": "d1", "token": "t1", "status": "1"}
+ANN = {
+    "id": 7,
+    "full_name": "Ann",
+    "email": "ann@x.test",
+    "password": "d1",
+    "token": "t1",
+    "status": "1",
+}
 
 
 def signup(seq: int, email: str, **fields) -> dict:
-    return account_event(seq, "signup", **{"full_name": "Bo", "email": email, "password": "d2"} | fields)
+    return account_event(
+        seq, "signup", **{"full_name": "Bo", "email": email, "password": "d2"} | fields
+    )
 
 
 def profile(seq: int, user_id: int, **fields) -> dict:
-    form = {"full_name": f"Name {seq}", "password": "d3", "photo_name": "me.png", "photo_type": "image/png"}
+    form = {
+        "full_name": f"Name {seq}",
+        "password": "d3",
+        "photo_name": "me.png",
+        "photo_type": "image/png",
+    }
     return account_event(seq, "profile", user_id=user_id, **form | fields)
 
 
@@ -57,16 +71,24 @@ def test_mail_escapes_what_visitors_typed(spark, shop, target):
     hostile = ANN | {"full_name": "<script>%s", "token": 'a"&b'}
     source = shop(users=[hostile], account_events=[account_event(1, "forgot", email="ANN@x.test")])
     for _ in range(2):
-        accounts.reset_mail_outbox(spark, source, target, base_url="https://x.test", sender="me@x.test")
+        accounts.reset_mail_outbox(
+            spark, source, target, base_url="https://x.test", sender="me@x.test"
+        )
     outbox = open_snapshot(spark, target).read("outbox")
-    assert values(outbox, "sender", "recipient", "greeting") == [("me@x.test", "ANN@x.test", "Dear <script>%s,")]
+    assert values(outbox, "sender", "recipient", "greeting") == [
+        ("me@x.test", "ANN@x.test", "Dear <script>%s,")
+    ]
     (body,) = values(outbox, "body")
     assert "Dear &lt;script&gt;%s," in body
     assert 'href="https://x.test/reset-password.php?token=a%22%26b"' in body
 
 
 def test_a_photo_may_be_exactly_as_large_as_the_limit(spark, shop, target):
-    events = [profile(1, 7, photo_size=5_242_880), profile(2, 7, photo_size=5_242_881), profile(3, 8)]
+    events = [
+        profile(1, 7, photo_size=5_242_880),
+        profile(2, 7, photo_size=5_242_881),
+        profile(3, 8),
+    ]
     updated = accounts.update_profiles(spark, shop(users=[ANN], account_events=events), target)
     assert values(updated, "full_name", "password", "photo") == [("Name 1", "d3", "1_me.png")]
     refused = open_snapshot(spark, target).read("quarantine")
@@ -85,7 +107,11 @@ def test_the_last_valid_reset_wins_for_every_holder_of_its_token(spark, shop, ta
     changed = accounts.reset_passwords(spark, shop(users=users, account_events=events), target)
     assert values(changed, "password", by="id") == ["d3", "d3", "d1"]
     refused = open_snapshot(spark, target).read("quarantine")
-    assert values(refused, "reason", by="seq") == ["password_mismatch", "missing_field", "unknown_token"]
+    assert values(refused, "reason", by="seq") == [
+        "password_mismatch",
+        "missing_field",
+        "unknown_token",
+    ]
     assert not {"password", "cpassword", "token"} & set(refused.columns)
 
 
@@ -100,8 +126,14 @@ def test_repeating_a_batch_doubles_no_account_or_message(spark, shop, target):
     source = shop(users=[ANN], account_events=events * 2)
     accounts.apply_account_batch(spark, source, target)
     first = open_snapshot(spark, target)
-    assert values(first.read("users"), "id", "full_name", "status") == [(7, "Ann", "1"), (8, "Bo", "1")]
-    assert values(first.read("quarantine"), "seq", "reason") == [(3, "unknown_user"), (5, "email_not_found")]
+    assert values(first.read("users"), "id", "full_name", "status") == [
+        (7, "Ann", "1"),
+        (8, "Bo", "1"),
+    ]
+    assert values(first.read("quarantine"), "seq", "reason") == [
+        (3, "unknown_user"),
+        (5, "email_not_found"),
+    ]
 
     for users in (None, first.path("users")):
         accounts.apply_account_batch(spark, source, target, users=users)

@@ -36,7 +36,9 @@ def test_top_partners_do_not_depend_on_which_carts_are_large(spark, carts, large
 
 @pytest.mark.parametrize("large_cart", [100, 6])
 def test_itemsets_do_not_depend_on_which_carts_are_large(spark, carts, large_cart):
-    held = Counter(items for cart in carts for size in (2, 3, 4) for items in combinations(cart, size))
+    held = Counter(
+        items for cart in carts for size in (2, 3, 4) for items in combinations(cart, size)
+    )
     expected = sorted((",".join(map(str, items)), n) for items, n in held.items() if n >= 3)
     found = frequent_itemsets(baskets(spark, carts, large_cart))
     assert values(found, "product_ids", "carts") == expected
@@ -47,7 +49,8 @@ def test_carts_that_hold_the_whole_catalog_are_counted_without_pairing_them(spar
         (F.col("id") % 4).alias("session_id"), F.floor(F.col("id") / 4).alias("product_id")
     )
     found = top_partners(Baskets.of(lines))
-    assert values(found.groupBy("other_id", "together").count(), "other_id", "together", "count") == [
+    chosen = found.groupBy("other_id", "together").count()
+    assert values(chosen, *chosen.columns) == [
         *((id, 4, 49_999) for id in range(4)),
         (4, 4, 4),
     ]

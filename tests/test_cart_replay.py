@@ -24,7 +24,9 @@ def step_through(events, products, saved=()):
         carts[line["session_id"]][line["product_id"]] = line["quantity"]
     for _, event in sorted({(row["seq"], row["sub_seq"]): row for row in events}.items()):
         cart = carts[event["session_id"]]
-        before, op, id, quantity = dict(cart), event["op"], event["product_id"], event["quantity"] or 0
+        before, op, id, quantity = dict(cart), event["op"], event[
+            "product_id"
+        ], event["quantity"] or 0
         if op == "add" and id in prices and quantity > 0:
             cart[id] = cart.get(id, 0) + quantity
         elif op == "set" and id in cart and quantity > 0:
@@ -35,7 +37,9 @@ def step_through(events, products, saved=()):
             cart.clear()
         subtotal = sum(prices.get(id, 0) * units for id, units in cart.items())
         history.append((len(cart), sum(cart.values()), subtotal, cart != before))
-    return sorted((session, *line) for session, cart in carts.items() for line in cart.items()), history
+    return sorted(
+        (session, *line) for session, cart in carts.items() for line in cart.items()
+    ), history
 
 
 @pytest.mark.parametrize("seed", [2, 3])
@@ -68,7 +72,9 @@ def test_one_visitors_requests_from_first_to_last(spark, shop, target):
         request(10, CART, {"quantity-2": "9", "placeorder": ""}),
     ]
     source = shop(products=[product(1, "10"), product(2, "20")], requests=requests)
-    assert values(cart_log.carts_from_requests(spark, source, target), *LINE, "subtotal") == [(1, 2, 3, 60)]
+    assert values(cart_log.carts_from_requests(spark, source, target), *LINE, "subtotal") == [
+        (1, 2, 3, 60)
+    ]
     orders_from_requests(spark, source, target)
     checkouts = orders_from_requests(spark, source, target)
     assert values(checkouts, "seq", "outcome", "units", "subtotal") == [
@@ -79,14 +85,22 @@ def test_one_visitors_requests_from_first_to_last(spark, shop, target):
     snapshot = open_snapshot(spark, target)
     assert values(snapshot.read("orders"), "seq") == [8, 10]
     assert values(snapshot.read("refused_checkouts"), "seq") == [1]
-    assert values(snapshot.read("refused_adds"), "seq", "reason") == [(4, "unknown_product"), (5, "bad_quantity")]
+    assert values(snapshot.read("refused_adds"), "seq", "reason") == [
+        (4, "unknown_product"),
+        (5, "bad_quantity"),
+    ]
 
 
 def test_a_logout_empties_the_cart_after_a_request_with_the_same_seq(spark, shop):
     requests = [request(1, CART, {"product_id": "1", "quantity": "1"})]
     requests += [request(seq, CART, {"placeorder": ""}) for seq in (2, 3)]
-    source = shop(products=[product(1)], requests=requests, account_events=[account_event(2, "logout")])
-    assert values(orders_from_requests(spark, source), "outcome", by="seq") == ["placed", "empty_cart"]
+    source = shop(
+        products=[product(1)], requests=requests, account_events=[account_event(2, "logout")]
+    )
+    assert values(orders_from_requests(spark, source), "outcome", by="seq") == [
+        "placed",
+        "empty_cart",
+    ]
 
 
 def test_merging_load_by_load_resumes_after_a_stop(spark, shop, target, monkeypatch):
@@ -100,7 +114,7 @@ def test_merging_load_by_load_resumes_after_a_stop(spark, shop, target, monkeypa
         return replay_carts(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(cart_log, "replay_carts", stop_on_the_second_load)
+        patch.setattr(cart_log.replay, "replay_carts", stop_on_the_second_load)
         cart_log.merge_cart_log(spark, source, target, seqs_per_load=300)
     write_part(source, "cart_events", tables["cart_events"], part=1)
     cart_log.merge_cart_log(spark, source, target, seqs_per_load=300)
@@ -115,13 +129,22 @@ def test_merging_load_by_load_resumes_after_a_stop(spark, shop, target, monkeypa
 
 def test_quantities_that_were_removed_again_cannot_overflow(spark):
     events = [cart_event(n, "remove" if n % 2 else "add", 1, 9 * 10**17) for n in range(41)]
-    history = cart_history(frame(spark, "cart_events", events), frame(spark, "products", [product(1)]))
+    history = cart_history(
+        frame(spark, "cart_events", events), frame(spark, "products", [product(1)])
+    )
     assert values(history.rows(), "units", "subtotal", by="seq")[-1] == (9 * 10**17, 9 * 10**18)
 
 
 def test_an_order_repeats_only_if_every_line_does(spark):
     log = [("add", 1, 1), ("checkout",), ("clear",), ("checkout",), ("add", 1, 1), ("checkout",)]
-    log += [("set", 1, 2), ("set", 1, 1), ("checkout",), ("remove", 1), ("add", 2, 1), ("checkout",)]
+    log += [
+        ("set", 1, 2),
+        ("set", 1, 1),
+        ("checkout",),
+        ("remove", 1),
+        ("add", 2, 1),
+        ("checkout",),
+    ]
     events = frame(spark, "cart_events", [cart_event(seq, *event) for seq, event in enumerate(log)])
     repeats = orders.repeated_orders(events, frame(spark, "products", [product(1), product(2)]))
     assert values(repeats, "seq", "previous_seq") == [(5, 1), (8, 5)]

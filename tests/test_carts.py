@@ -15,8 +15,12 @@ DELISTED = 99
 def test_totals_count_lines_and_charge_shipping_only_where_ticked(spark, shop):
     source = shop(
         products=PRODUCTS,
-        saved_carts=[cart_line(1, 1, 7), cart_line(1, 2, 5), cart_line(2, 3), cart_line(2, DELISTED)],
-        shipping_choices=[{"session_id": n, "ship": ship} for n, ship in [(1, True), (2, None), (3, True)]],
+        saved_carts=[
+            cart_line(1, 1, 7), cart_line(1, 2, 5), cart_line(2, 3), cart_line(2, DELISTED)
+        ],
+        shipping_choices=[
+            {"session_id": n, "ship": ship} for n, ship in [(1, True), (2, None), (3, True)]
+        ],
     )
     totals = cart_totals(spark, source)
     assert values(totals, *totals.columns) == [
@@ -31,11 +35,16 @@ def test_totals_count_lines_and_charge_shipping_only_where_ticked(spark, shop):
 def test_the_badge_counts_lines_and_is_zero_without_a_cart(spark):
     saved = frame(spark, "saved_carts", [cart_line(1, 1, 7), cart_line(1, DELISTED)])
     sessions = spark.range(1, 3).toDF("session_id")
-    assert values(carts.cart_item_counts(saved, sessions), "session_id", "item_count") == [(1, 2), (2, 0)]
+    assert values(carts.cart_item_counts(saved, sessions), "session_id", "item_count") == [
+        (1, 2),
+        (2, 0),
+    ]
 
 
 def test_a_caller_can_replace_the_half_price_rule(spark, shop):
-    source = shop(products=PRODUCTS, saved_carts=[cart_line(1, 4), cart_line(2, 4, 2**33), cart_line(2, 3)])
+    source = shop(
+        products=PRODUCTS, saved_carts=[cart_line(1, 4), cart_line(2, 4, 2**33), cart_line(2, 3)]
+    )
 
     def cent_off_each_with_product_3(product_ids, total_price, total_quantity):
         rebate = F.when(F.array_contains(product_ids, 3), total_quantity).otherwise(0)

@@ -24,11 +24,17 @@ def test_visitor_counts(spark, source):
     sessions = defaultdict(set)
     for row in stored_rows(source, "requests"):
         day, asked = row["ts"].date(), (row["query"] or {}).get("page")
-        for period in (("day", str(day)), ("week", str(day - timedelta(day.weekday()))), ("all", "all")):
+        for period in (
+            ("day", str(day)), ("week", str(day - timedelta(day.weekday()))), ("all", "all")
+        ):
             for page in (asked if asked in SHOP_PAGES else "home", "ALL"):
                 sessions[(*period, page)].add(row["session_id"])
-    found = values(estimates.approx_visitor_counts(spark, source), "level", "period", "page", "sessions")
-    assert found == [(*key, pytest.approx(len(sessions[key]), rel=0.05, abs=2)) for key in sorted(sessions)]
+    found = values(
+        estimates.approx_visitor_counts(spark, source), "level", "period", "page", "sessions"
+    )
+    assert found == [
+        (*key, pytest.approx(len(sessions[key]), rel=0.05, abs=2)) for key in sorted(sessions)
+    ]
 
 
 def test_cart_value_quantiles(spark, source):
@@ -43,9 +49,13 @@ def test_cart_value_quantiles(spark, source):
 
     quantiles = estimates.approx_cart_value_quantiles(spark, source)
     found = values(quantiles, *quantiles.columns)
-    assert [row[:3] for row in found] == [(g, p, len(groups[g])) for g in sorted(groups) for p in PERCENTILES]
+    assert [row[:3] for row in found] == [
+        (g, p, len(groups[g])) for g in sorted(groups) for p in PERCENTILES
+    ]
     for group, percentile, carts, estimate in found:
-        first, last = bisect_left(groups[group], estimate) + 1, bisect_right(groups[group], estimate)
+        first, last = bisect_left(groups[group], estimate) + 1, bisect_right(
+            groups[group], estimate
+        )
         slack = carts / 1000 + 1
         assert first <= last
         assert first - slack <= carts * percentile / 100 <= last + slack
@@ -83,7 +93,9 @@ def test_taken_emails(spark, source, target):
         for event in stored_rows(source, "account_events")
         if event["op"] == "signup" and event["email"]
     }
-    found = values(estimates.approx_taken_emails(spark, source, target), "seq", "email_key", "maybe_taken")
+    found = values(
+        estimates.approx_taken_emails(spark, source, target), "seq", "email_key", "maybe_taken"
+    )
     assert [row[:2] for row in found] == sorted(signups)
     assert all(maybe for _, email, maybe in found if email in taken)
     free = {email: maybe for _, email, maybe in found if email not in taken}

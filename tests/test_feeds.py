@@ -18,7 +18,9 @@ def read_field(spark, name: str, literals) -> dict:
 
 def test_an_id_is_an_integer_bare_or_quoted(spark):
     expected = {"7": 7, '"7"': 7, "-7": -7, str(2**63 - 1): 2**63 - 1}
-    expected |= dict.fromkeys(["7.0", "7e0", '"7.0"', '"x"', '""', str(2**63), "true", "[7]", "null"])
+    expected |= dict.fromkeys(
+        ["7.0", "7e0", '"7.0"', '"x"', '""', str(2**63), "true", "[7]", "null"]
+    )
     assert read_field(spark, "id", expected) == expected
 
 
@@ -53,7 +55,9 @@ def test_broken_files_give_no_entries_and_a_reason(spark):
         '{"products": [1, 2]}': "no_product_list",
     }
     bodies = [*reasons, '{"products": []}', f"\n{sound}\n"]
-    parsed = feeds.parse_feeds(frame(spark, "catalog_feeds", [feed(*file) for file in enumerate(bodies)]))
+    parsed = feeds.parse_feeds(
+        frame(spark, "catalog_feeds", [feed(*file) for file in enumerate(bodies)])
+    )
     assert values(feeds.broken_files(parsed), "reason", by="feed_id") == list(reasons.values())
     assert values(feeds.sound_entries(parsed), "feed_id", "id") == [(len(bodies) - 1, 1)]
 
@@ -69,7 +73,9 @@ def test_a_folder_of_files_is_imported_and_a_rerun_adds_nothing(spark, tmp_path,
 
     snapshot = open_snapshot(spark, target)
     assert values(first, "id", "entry_no") == [(1, 1), (1, 2), (2, 1)]
-    assert values(snapshot.read("feed_entries"), "feed_id", "entry_no") == values(first, "feed_id", "entry_no")
+    assert values(snapshot.read("feed_entries"), "feed_id", "entry_no") == values(
+        first, "feed_id", "entry_no"
+    )
     assert values(snapshot.read("broken_files"), "reason") == ["malformed_json"]
 
 

@@ -19,7 +19,10 @@ from tillworks.functions.times import utc_day, utc_wall_clock, week_start
 
 def evaluate(spark, inputs: dict[str, list], *columns) -> list[tuple]:
     named = (column.alias(f"c{n}") for n, column in enumerate(columns))
-    return [tuple(row.values()) for row in records(spark.createDataFrame(pa.table(inputs)).select(*named))]
+    return [
+        tuple(row.values())
+        for row in records(spark.createDataFrame(pa.table(inputs)).select(*named))
+    ]
 
 
 def read_numbers(spark, texts: list[str | None]) -> dict:
@@ -91,7 +94,11 @@ def test_an_average_is_taken_to_cents_only_once(spark):
 
 def test_price_labels(spark):
     prices = {"price": [Decimal("1234.5"), Decimal(0), None]}
-    assert evaluate(spark, prices, price_label(F.col("price"))) == [("$1234.50",), ("$0.00",), ("$",)]
+    assert evaluate(spark, prices, price_label(F.col("price"))) == [
+        ("$1234.50",),
+        ("$0.00",),
+        ("$",),
+    ]
 
 
 def test_escaping_html_can_be_undone(spark):

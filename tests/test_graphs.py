@@ -35,7 +35,9 @@ def stationary_scores(nodes: list, weights: dict) -> np.ndarray:
         moves[index[source], index[node]] = weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    return np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    return np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))
+    )
 
 
 @pytest.fixture(params=["supplied", "crowded"])
@@ -83,7 +85,9 @@ def test_every_products_rank_is_within_one_percent(spark, source):
     leaving, arriving = (Counter(ends) for ends in zip(*weights))
 
     ranked = product_browse_rank(spark, source)
-    assert values(ranked, "product_id", "in_edges", "out_edges") == [(id, arriving[id], leaving[id]) for id in ids]
+    assert values(ranked, "product_id", "in_edges", "out_edges") == [
+        (id, arriving[id], leaving[id]) for id in ids
+    ]
     scores = values(ranked, "score", by="product_id")
     assert scores == pytest.approx(stationary_scores(ids, weights), rel=0.01)
     assert sum(scores) == pytest.approx(1)
@@ -92,6 +96,8 @@ def test_every_products_rank_is_within_one_percent(spark, source):
 def test_a_closed_loop_that_traps_the_walk_is_ranked_as_closely(spark):
     weights = {(0, 1): 1, (1, 0): 1, (2, 0): 1, (2, 99): 3} | {(n, 2): 1 for n in range(3, 60)}
     edges = [{"source": a, "node": b, "weight": weight} for (a, b), weight in weights.items()]
-    scores = page_rank(spark.range(100).toDF("node"), spark.createDataFrame(pa.Table.from_pylist(edges)))
+    scores = page_rank(
+        spark.range(100).toDF("node"), spark.createDataFrame(pa.Table.from_pylist(edges))
+    )
     expected = stationary_scores(list(range(100)), weights)
     assert values(scores, "score", by="node") == pytest.approx(expected, rel=0.01)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, records, settings, values
+from tests.support import at, settings, values
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import numbered
 from tillworks.operators.timeline import (
@@ -93,12 +93,12 @@ def test_as_of_finds_the_latest_change(spark, sliced, skewed, strict):
 
 def test_recent_rows_are_counted_with_both_ends_included(spark, sliced, skewed):
     timed = [row | {"ts": at(microseconds=row["tie"])} for row in skewed]
-    counts = count_recent(table(spark, timed), ["key"], F.col("part") == 1, 1, 5, "recent")
+    counts = count_recent(
+        table(spark, timed), ["key"], "recent", min_age=1, max_age=5, counted=F.col("part") == 1
+    )
+    counted = [(row["key"], row["tie"]) for row in skewed if row["part"] == 1]
     assert values(counts, "recent", by="n") == [
-        sum(
-            other["key"] == row["key"] and other["part"] == 1 and 1 <= row["tie"] - other["tie"] <= 5
-            for other in skewed
-        )
+        sum(key == row["key"] and 1 <= row["tie"] - tie <= 5 for key, tie in counted)
         for row in skewed
     ]
 

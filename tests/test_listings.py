@@ -40,7 +40,9 @@ def test_only_complete_buttons_of_the_exact_class_count(spark):
 
 
 def test_entities_are_decoded_once_and_missing_differs_from_empty(spark):
-    page = button(1, """data-name=" &lt;&amp;lt;&#39;&quot;&eacute; data-image='x' " data-summary=''""")
+    page = button(
+        1, """data-name=" &lt;&amp;lt;&#39;&quot;&eacute; data-image='x' " data-summary=''"""
+    )
     assert values(listings(spark, page), "name", "summary", "image") == [
         (""" <&lt;'"&eacute; data-image='x' """, "", None)
     ]
@@ -73,4 +75,7 @@ def test_the_in_page_cart_charges_half(spark):
     presses = [{"session_id": 1, "seq": n, "page_id": 0, "product_id": n} for n in range(1, 7)]
     presses += [presses[0], {"session_id": 2, "seq": 9, "product_id": 1}]
     totals = widget_totals(frame(spark, "widget_adds", presses), listings(spark, page))
-    assert values(totals, *totals.columns) == [(1, [1, 2, 3, 4, 5], 5, 150, 75, 1), (2, [], 0, 0, 0, 1)]
+    assert values(totals, *totals.columns) == [
+        (1, [1, 2, 3, 4, 5], 5, 150, 75, 1),
+        (2, [], 0, 0, 0, 1),
+    ]

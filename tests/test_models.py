@@ -27,7 +27,9 @@ def test_suggestions_beat_best_sellers_on_hidden_products(spark, supplied, targe
     for line in sorted(stored_rows(supplied, "saved_carts"), key=lambda line: line["product_id"]):
         if line["product_id"] in listed:
             carts[line["session_id"]].append(line["product_id"])
-    tested = {session: cart for session, cart in carts.items() if session % 5 == 0 and len(cart) >= 3}
+    tested = {
+        session: cart for session, cart in carts.items() if session % 5 == 0 and len(cart) >= 3
+    }
     hidden = {session: cart.pop((len(cart) - 1) // 2) for session, cart in tested.items()}
     carted = Counter(id for cart in carts.values() for id in cart)
     popular = sorted(listed, key=lambda id: (-carted[id], id))
@@ -44,7 +46,9 @@ def test_suggestions_beat_best_sellers_on_hidden_products(spark, supplied, targe
         assert list(scores) == sorted(scores, reverse=True)
 
     hits = np.mean([id in [row[1] for row in suggested[session]] for session, id in hidden.items()])
-    baseline = np.mean([id in [p for p in popular if p not in carts[s]][:4] for s, id in hidden.items()])
+    baseline = np.mean(
+        [id in [p for p in popular if p not in carts[s]][:4] for s, id in hidden.items()]
+    )
     assert hits > 2 * baseline
     reported = open_snapshot(spark, target).marks["metrics"]
     assert reported == pytest.approx({"hit_rate": hits, "popularity_hit_rate": baseline})
@@ -52,15 +56,23 @@ def test_suggestions_beat_best_sellers_on_hidden_products(spark, supplied, targe
 
 def test_a_cart_with_nearly_everything_is_offered_the_rest(spark, shop):
     lines = [cart_line(1, id) for id in range(400) if id not in (17, 300)] + [cart_line(2, 17)]
-    source = shop(products=[product(id) for id in range(400)], saved_carts=lines + [cart_line(3, 999)])
-    suggested = values(learning.recommend_products(spark, source), "session_id", "place", "product_id")
+    source = shop(
+        products=[product(id) for id in range(400)], saved_carts=lines + [cart_line(3, 999)]
+    )
+    suggested = values(
+        learning.recommend_products(spark, source), "session_id", "place", "product_id"
+    )
     assert suggested == [(1, 1, 17), (1, 2, 300), (2, 1, 0), (2, 2, 1), (2, 3, 2), (2, 4, 3)]
 
 
-def test_checkouts_are_predicted_better_than_chance_by_a_model_that_reloads(spark, supplied, target):
+def test_checkouts_are_predicted_better_than_chance_by_a_model_that_reloads(
+    spark, supplied, target
+):
     predictions = learning.predict_checkout(spark, supplied, target)
     tested = values(predictions.where("split = 'test'"), "label", "probability")
-    buyers, others = (np.array([p for label, p in tested if label == side]) for side in (True, False))
+    buyers, others = (
+        np.array([p for label, p in tested if label == side]) for side in (True, False)
+    )
     area = np.mean((np.sign(buyers[:, None] - others) + 1) / 2)
     marks = open_snapshot(spark, target).marks
     assert area >= 0.6
@@ -73,12 +85,18 @@ def test_checkouts_are_predicted_better_than_chance_by_a_model_that_reloads(spar
 
 def test_later_requests_change_a_test_sessions_label_but_not_its_probability(spark, shop):
     tables = crowded_shop(7)
-    opening = [request(seq, {"page": "product", "id": "1"}, session_id=500) for seq in range(900, 905)]
+    opening = [
+        request(seq, {"page": "product", "id": "1"}, session_id=500) for seq in range(900, 905)
+    ]
     ordering = request(905, {"page": "cart"}, {"placeorder": ""}, session_id=500)
 
     def predict(*requests):
         source = shop(**tables | {"requests": tables["requests"] + list(requests)})
-        return values(learning.predict_checkout(spark, source).where("session_id = 500"), "label", "probability")
+        return values(
+            learning.predict_checkout(spark, source).where("session_id = 500"),
+            "label",
+            "probability",
+        )
 
     ((label, probability),) = predict(*opening, opening[0])
     assert label is False
@@ -117,7 +135,9 @@ def test_forecasts_beat_both_baselines_without_seeing_the_week(spark, supplied,
     altered = shop(cart_events=events, products=stored_rows(supplied, "products"))
     columns = ("product_id", "day", "forecast")
     assert len(week) == 7
-    assert values(learning.forecast_product_demand(spark, altered), *columns) == values(forecasts, *columns)
+    assert values(learning.forecast_product_demand(spark, altered), *columns) == values(
+        forecasts, *columns
+    )
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
@@ -138,14 +158,18 @@ def test_segments_are_tight_and_all_used(spark, data_dir, target, scale):
 
 def test_fewer_points_than_segments_are_still_segmented(spark, shop):
     requests = [request(1), request(2, session_id=2), request(3, {"page": "cart"}, session_id=3)]
-    first, second, third = values(learning.segment_sessions(spark, shop(requests=requests)), "segment", by="session_id")
+    first, second, third = values(
+        learning.segment_sessions(spark, shop(requests=requests)), "segment", by="session_id"
+    )
     assert first == second != third
 
 
 def test_planted_robots_stand_out_from_real_visitors(spark, supplied, shop):
     flooder = [request(-n, session_id=1, ts=at(seconds=n / 2)) for n in range(1, 90)]
     crawler = [request(-n, session_id=2, ts=at(minutes=20 * n)) for n in range(100, 200)]
-    prober = [request(-n, {"page": "../x"}, session_id=3, ts=at(minutes=n)) for n in range(200, 215)]
+    prober = [
+        request(-n, {"page": "../x"}, session_id=3, ts=at(minutes=n)) for n in range(200, 215)
+    ]
     # Made-up guesses at other people's accounts.
     guesser = [
         account_event(-n, "signin", session_id=4, ts=at(minutes=n), email=f"{n}@x.test")
@@ -155,7 +179,9 @@ def test_planted_robots_stand_out_from_real_visitors(spark, supplied, shop):
         requests=stored_rows(supplied, "requests") + flooder + crawler + prober,
         account_events=stored_rows(supplied, "account_events") + guesser,
     )
-    scored = values(learning.detect_robot_sessions(spark, source), "session_id", "is_robot", "main_signal")
+    scored = values(
+        learning.detect_robot_sessions(spark, source), "session_id", "is_robot", "main_signal"
+    )
     assert scored[:4] == [
         (1, True, "peak_per_minute"),
         (2, True, "active_hours"),

@@ -23,7 +23,13 @@ def test_unknown_pages_go_home_and_only_the_catalog_has_page_numbers(spark):
 
 def test_a_request_adds_or_else_removes_and_then_updates_or_checks_out(spark):
     everything = {"quantity-2": "3", "update": "", "placeorder": ""}
-    fields = {"quantity-9": "1", "quantity-01": "1", "quantity-3": "0", "4quantity-": "2.7", "5": "1"}
+    fields = {
+        "quantity-9": "1",
+        "quantity-01": "1",
+        "quantity-3": "0",
+        "4quantity-": "2.7",
+        "5": "1",
+    }
     requests = [
         request(1, CART | {"remove": "1"}, {"product_id": "1.5", "quantity": "0.9"} | everything),
         request(2, CART | {"remove": "1"}, {"product_id": "1", "quantity": "x"} | everything),

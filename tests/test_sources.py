@@ -20,7 +20,9 @@ from tillworks.sources.snapshots import open_snapshot, published_versions, publi
 from tillworks.sources.tables import SchemaMismatch, conform
 
 PRODUCTS = [
-    product(1, "0.05", name=" Crème\n“brûlée” ", date_added=datetime(2025, 3, 9, 2, 30, 0, 123_456)),
+    product(
+        1, "0.05", name=" Crème\n“brûlée” ", date_added=datetime(2025, 3, 9, 2, 30, 0, 123_456)
+    ),
     product(2, None, name="", description="<p>It's \"good\"</p>"),
     product(2**40, "9999999999.99", name=None),
 ]
@@ -65,7 +67,9 @@ def test_a_stopped_run_publishes_nothing_and_earlier_snapshots_stay(spark, targe
         stopped.write("numbers", spark.range(2))
         stopped.marks["done"] = True
         raise InterruptedError
-    assert (open_snapshot(spark, target).read("numbers").count(), open_snapshot(spark, target).marks) == (1, {})
+    assert (
+        open_snapshot(spark, target).read("numbers").count(), open_snapshot(spark, target).marks
+    ) == (1, {})
 
     write_table(spark.range(3), target, "numbers")
     assert published_versions(spark, target) == [1, 3]
@@ -95,7 +99,9 @@ def test_snapshots_keep_every_value(spark, shop, target):
     source = shop(products=PRODUCTS, users=USERS)
     snapshot_tables(spark, source, target)
     for name in ("products", "users"):
-        assert records(open_snapshot(spark, target).read(name).orderBy("id")) == stored_rows(source, name)
+        assert records(open_snapshot(spark, target).read(name).orderBy("id")) == stored_rows(
+            source, name
+        )
 
 
 def test_snapshots_go_from_a_database_to_a_database(spark, shop, database):
@@ -107,7 +113,10 @@ def test_snapshots_go_from_a_database_to_a_database(spark, shop, database):
     database.write(products.where("id > 1"), "products", mode="append")
     counts = snapshot_tables(spark, database, database)
 
-    assert values(counts.where("column_name = 'id'"), "table_name", "row_count") == [("products", 3), ("users", 2)]
+    assert values(counts.where("column_name = 'id'"), "table_name", "row_count") == [
+        ("products", 3),
+        ("users", 2),
+    ]
     assert records(read_database_snapshot(spark, database, "products").orderBy("id")) == expected
     assert records(read_database_snapshot(spark, database, "products", version=1)) == expected[:1]
 

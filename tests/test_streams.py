@@ -44,7 +44,9 @@ def test_shuffled_batches_and_stops_change_nothing(spark, shop, target, monkeypa
         raise InterruptedError
 
     for stop in (stop_before_publishing, stop_after_publishing):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="InterruptedError"
+        ):
             patch.setattr(Folder, "rename", stop)
             JOBS[name](spark, source, target, options=FILE_BY_FILE)
     result, statement = JOBS[name](spark, source, target, options=FILE_BY_FILE), STATEMENTS[name]
@@ -75,22 +77,28 @@ def test_other_sessions_expire_a_cart_and_a_late_event_withdraws_that(spark, sho
     ]
     for part, (event, expected) in enumerate(arrivals, 1):
         write_part(source, "cart_events", [event], part)
-        assert values(carts.stream_expired_carts(spark, source, target), "expired_at", "subtotal") == expected
+        assert values(
+            carts.stream_expired_carts(spark, source, target), "expired_at", "subtotal"
+        ) == expected
 
 
 def test_an_earlier_signup_that_arrives_late_takes_over_the_account(spark, shop, target):
     # Made-up sign-ups for one address.
     first, second = (
-        account_event(seq, "signup", full_name="Bo", email="bo@x.test", password="d1", token=f"n{seq}")
+        account_event(
+            seq, "signup", full_name="Bo", email="bo@x.test", password="d1", token=f"n{seq}"
+        )
         for seq in (1, 2)
     )
     source = shop(account_events=[second])
     accounts.stream_signups(spark, source, target)
     write_part(source, "account_events", [first, second], part=1)
-    assert values(accounts.stream_signups(spark, source, target), "seq", "user_id", "token") == [(1, 1, "n1")]
+    assert values(accounts.stream_signups(spark, source, target), "seq", "user_id", "token") == [
+        (1, 1, "n1")
+    ]
     snapshot = open_snapshot(spark, target)
-    assert values(accounts.OUTBOX.read(snapshot), "message_id") == ["verification-1"]
-    assert values(accounts.QUARANTINE.read(snapshot), "seq", "reason") == [(2, "email_exists")]
+    assert values(snapshot.read("outbox"), "message_id") == ["verification-1"]
+    assert values(snapshot.read("quarantine"), "seq", "reason") == [(2, "email_exists")]
 
 
 def test_a_lateness_limit_ignores_only_rows_beyond_it(spark, shop, target):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs import JOBS
 from tillworks.session import build_session
 from tillworks.sources.database import Database
+from tillworks.sources.folders import discarding_steps
 from tillworks.sources.snapshots import write_table
 from tillworks.sources.tables import Source
 from tillworks.streaming.runner import StreamOptions
@@ -25,9 +26,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     name = arguments.pop("job")
-    result = _run(build_session(f"tillworks {name}"), name, **arguments)
-    if arguments["target"] is None:
-        result.show()
+    spark = build_session(f"tillworks {name}")
+    with discarding_steps(spark):
+        result = _run(spark, name, **arguments)
+        if arguments["target"] is None:
+            result.show()
 
 
 def _run(
@@ -48,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("source", type=_location(job, "source"), help="where the tables are")
         command.add_argument(
             "target", type=_location(job, "target"), nargs="?", help="where to publish the result"
@@ -67,7 +72,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif kind := _OPTION_TYPES.get(parameter.annotation):
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=kind, default=parameter.default, help="default: %(default)s"
+            )
 
 
 def _location(job: Callable, name: str) -> Callable[[str], Source]:

@@ -17,7 +17,7 @@ OPENING_REQUESTS = 5
 
 
 def opening_features(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Each session with enough requests: ``features`` of its first ones, ``label`` and ``split``."""
+    """Each long enough session: ``features`` of its first requests, ``label`` and ``split``."""
     actions = requests.select(
         *("session_id", "seq", "ts", routed_page().alias("page")),
         whole_number(query_param("id")).alias("product_id"),
@@ -56,7 +56,7 @@ def fit(sessions: DataFrame) -> LogisticRegressionModel:
     examples = training.select(
         F.col("label").cast("double"), array_to_vector("features").alias("features")
     )
-    return LogisticRegression(regParam=0.01, family="binomial").fit(examples)
+    return LogisticRegression(regParam=0.01, tol=1e-4, family="binomial").fit(examples)
 
 
 def predict(model: LogisticRegressionModel, sessions: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, baskets: Baskets, products: DataFrame, neighbours: int = NEIGHBOURS) -> "Recommender":
+    def fit(
+        cls, baskets: Baskets, products: DataFrame, neighbours: int = NEIGHBOURS
+    ) -> "Recommender":
         """Learn from carts of listed products."""
         catalog = products.select(F.col("id").alias("product_id"))
         counted = catalog.join(baskets.popularity, "product_id", "left").fillna(0, "carts")

@@ -19,8 +19,8 @@ from tillworks.operators.joins import stack
 
 SIGNALS = ("requests", "peak_per_minute", "active_hours", "probes", "signins", "emails_tried")
 
-# A session this many spreads beyond the ordinary scores 0.5, and counts as a robot.
-ROBOT_DISTANCE = 4.0
+# A session this many spreads beyond the ordinary in any signal scores 0.5 and counts as a robot.
+ROBOT_EXCESS = 4.0
 # Signals that nearly all sessions agree on still get this spread, so one stray event is no proof.
 _MIN_SPREAD = 0.5
 # The spread reaches from the median to this quantile: one standard deviation of a normal law.
@@ -75,14 +75,18 @@ def fit_norms(signals: DataFrame) -> Norms:
 def score_sessions(signals: DataFrame, norms: Norms) -> DataFrame:
     """Add a ``robot_score`` from 0 to 1, ``is_robot``, and for robots their ``main_signal``."""
 
-    def excess(name: str) -> Column:
+    def signal(name: str) -> Column:
         median, spread = norms[name]
-        return F.greatest((F.log1p(name) - median) / spread, F.lit(0.0))
+        excess = F.greatest((F.log1p(name) - median) / spread, F.lit(0.0))
+        return F.struct(excess.alias("excess"), F.lit(name).alias("name"))
 
-    distance = F.sqrt(sum(excess(name) ** 2 for name in SIGNALS))
-    strongest = F.greatest(
-        *(F.struct(excess(name).alias("excess"), F.lit(name).alias("name")) for name in SIGNALS)
+    # The signals rise together in a keen shopper, so the strongest counts and not their sum.
+    strongest = F.greatest(*map(signal, SIGNALS))
+    is_robot = strongest["excess"] >= ROBOT_EXCESS
+    return signals.withColumns(
+        {
+            "robot_score": strongest["excess"] / (strongest["excess"] + ROBOT_EXCESS),
+            "is_robot": is_robot,
+            "main_signal": F.when(is_robot, strongest["name"]),
+        }
     )
-    scored = signals.withColumn("robot_score", distance / (distance + ROBOT_DISTANCE))
-    is_robot = F.col("robot_score") >= 0.5
-    return scored.withColumns({"is_robot": is_robot, "main_signal": F.when(is_robot, strongest["name"])})

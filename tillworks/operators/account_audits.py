@@ -66,16 +66,17 @@ def failure_bursts(
     signins = events.where(is_op("signin") & ~is_blank("email"))
     attempts = (
         match_signins(signins, users)
-        .select("seq", "session_id", "ts", "email_key", (F.col("outcome") == "ok").alias("succeeded"))
+        .withColumn("succeeded", F.col("outcome") == "ok")
+        .select("seq", "session_id", "ts", "email_key", "succeeded")
         .distinct()
     )
     counted = count_recent(
         attempts,
         ["email_key"],
-        counted=~F.col("succeeded"),
+        "recent_failures",
         min_age=1,
         max_age=micros(BURST_SPAN),
-        name="recent_failures",
+        counted=~F.col("succeeded"),
         like=signins.withColumn("email_key", email_key()),
     )
     return counted.where(F.col("recent_failures") >= min_failures).select(

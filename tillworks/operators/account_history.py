@@ -11,8 +11,6 @@ each pass corrects at least the earliest mistake and the one stable answer is th
 passes needed grow with the longest chain of dependent password changes, not with the log.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from tillworks.operators.timeline import Slicing, nearest
 from tillworks.sources.folders import materialize
 
 _CREDENTIALS = ["email_key", "password"]
+_KEYED = ["account", "account.email_key", "account.token"]
 
 
 def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -33,11 +32,11 @@ def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
     """
     requests = materialize(_effective_requests(events))
     accounts = materialize(_all_accounts(requests, users))
-    digests = materialize(_digests_without_profiles(requests, accounts))
-    attempts = materialize(_plausible_signins(requests, accounts, digests))
+    reset_digests = materialize(_reset_digests(requests, accounts))
+    attempts = materialize(_plausible_signins(requests, accounts, reset_digests))
     steps = materialize(_steps_around_profiles(requests, accounts, attempts))
 
-    checker = _SigninChecker.of(requests, digests, attempts)
+    checker = _SigninChecker(requests, accounts, reset_digests, attempts)
     sessions = Slicing.measure(steps, ["session_id"], ["seq"])
     certain, uncertain = steps.where(~is_op("signin")), steps.where(is_op("signin"))
     assumed, profiles = None, materialize(_owned_profiles(steps, sessions))
@@ -47,49 +46,54 @@ def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
     return _final_accounts(requests, accounts, profiles, checker.successes(attempts, profiles))
 
 
-@dataclass(frozen=True)
 class _SigninChecker:
     """Decides sign-ins against the accounts of their moment, given who made each profile change."""
 
-    token_uses: DataFrame
-    digests: DataFrame
-    tokens: Slicing
-    accounts: Slicing
-
-    @classmethod
-    def of(cls, requests: DataFrame, digests: DataFrame, attempts: DataFrame) -> "_SigninChecker":
-        token_uses = requests.where(is_op("verify", "reset") & F.col("token").isNotNull())
-        token_uses = token_uses.select("token", "seq", "op", "password")
-        by_token = stack(token_uses, attempts.select("account.token", "seq"))
-        tokens = Slicing.measure(by_token, ["token"], ["seq"])
-        return cls(token_uses, digests, tokens, Slicing.measure(attempts, ["account"], ["seq"]))
+    def __init__(
+        self, requests: DataFrame, accounts: DataFrame, reset_digests: DataFrame, like: DataFrame
+    ):
+        self._accounts, self._reset_digests = accounts, reset_digests
+        uses = requests.where(is_op("verify", "reset") & F.col("token").isNotNull())
+        self._token_uses = uses.select("token", "seq", "op", "password")
+        by_token = stack(self._token_uses, like.select("account.token", "seq"))
+        self._by_token = Slicing.measure(by_token, ["token"], ["seq"])
+        self._by_account = Slicing.measure(like, ["account"], ["seq"])
 
     def successes(self, attempts: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The attempts that succeed, each with the lowest ``account`` that it opens.
-
-        An attempt is tried only against accounts that have its email and ever have its digest.
-        """
-        candidates = (
-            stack(self.digests, profiles)
-            .select("account", "account.email_key", "account.token", "password")
-            .distinct()
-        )
-        tries = lookup(attempts.drop("account"), candidates, _CREDENTIALS, "inner")
+        """The attempts that succeed, each with the lowest ``account`` that it opens."""
+        tries = lookup(attempts.drop("account"), self._candidates(profiles), _CREDENTIALS, "inner")
         tries = (
-            self.tokens.line_up(stack(tries.drop("email_key"), self.token_uses))
+            self._by_token.line_up(stack(tries.drop("email_key"), self._token_uses))
             .running(verify=nearest(_request("verify")), reset=nearest(_request("reset")))
             .rows()
             .where(is_op("signin"))
         )
         return (
-            self.accounts.line_up(stack(tries, profiles))
+            self._by_account.line_up(stack(tries, profiles))
             .running(profile=nearest(_request("profile")))
             .rows()
             .where(is_op("signin") & (F.col("password") == _password()) & (_status() == VERIFIED))
             .groupBy("session_id", "seq", "op")
-            .agg(F.min("account").alias("account"))
+            .agg(_lowest())
         )
 
+    def _candidates(self, profiles: DataFrame) -> DataFrame:
+        """Each email and digest with the accounts that it may open at some time.
+
+        Accounts with the same email, token, status and digest stay alike until a profile change
+        sets one apart, so the lowest of those without such a change stands for them all.
+        """
+        changed = profiles.select("account").distinct()
+        unchanged = self._accounts.join(changed, "account", "anti")
+
+        def stand_ins(*alike: str) -> DataFrame:
+            fields = (f"account.{name}" for name in ("email_key", "token", "status", *alike))
+            return stack(unchanged.groupBy(*fields).agg(_lowest()), changed).select(*_KEYED)
+
+        first_digests = stand_ins("password").select("account", "account.password")
+        by_reset = lookup(stand_ins(), self._reset_digests, ["email_key", "token"], "inner")
+        return stack(first_digests, by_reset, profiles).select(*_KEYED, "password").distinct()
+
 
 def _effective_requests(events: DataFrame) -> DataFrame:
     """The distinct requests that pass the server's checks."""
@@ -126,15 +130,15 @@ def _all_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _digests_without_profiles(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each account's first digest, and those that a reset gives it and a sign-in tries on it.
+def _reset_digests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per email and token of an account, the digests set by the token and tried on the email.
 
-    The latter are found from whichever side has fewer digests, the account's email or its token,
-    so that a widely shared one is not multiplied by all the requests that name it.
+    They are found from whichever of the two has fewer digests, so that a widely shared email or
+    token is not multiplied by all the requests that name it.
     """
     tried = requests.where(is_op("signin")).select(*_CREDENTIALS).distinct()
     reset = requests.where(is_op("reset")).select("token", "password").distinct()
-    sized = accounts.select("account", "account.email_key", "account.token")
+    sized = accounts.groupBy("account.email_key", "account.token").agg(_lowest("holder"))
     for digests, key in ((tried, "email_key"), (reset, "token")):
         counts = digests.groupBy(key).agg(F.count("*").alias(f"per_{key}"))
         sized = lookup(sized, counts, key, "inner")
@@ -142,16 +146,21 @@ def _digests_without_profiles(requests: DataFrame, accounts: DataFrame) -> DataF
     by_email = lookup(sized.where(email_is_rarer), tried, "email_key", "inner")
     by_token = lookup(sized.where(~email_is_rarer), reset, "token", "inner")
     return stack(
-        accounts.select("account", "account.password"),
         lookup(by_email, reset, ["token", "password"], "semi"),
         lookup(by_token, tried, _CREDENTIALS, "semi"),
-    ).select("account", "password")
+    ).select("token", *_CREDENTIALS, "holder")
 
 
-def _plausible_signins(requests: DataFrame, accounts: DataFrame, digests: DataFrame) -> DataFrame:
+def _plausible_signins(
+    requests: DataFrame, accounts: DataFrame, reset_digests: DataFrame
+) -> DataFrame:
     """The sign-ins that can succeed at all, each with a guess at the ``account`` it opens."""
-    by_digest = digests.groupBy("account.email_key", "password").agg(F.min("account").alias("exact"))
-    by_email = accounts.groupBy("account.email_key").agg(F.min("account").alias("lowest"))
+    digests = stack(
+        accounts.select("account", "account.email_key", "account.password"),
+        reset_digests.withColumnRenamed("holder", "account"),
+    )
+    by_digest = digests.groupBy(*_CREDENTIALS).agg(_lowest("exact"))
+    by_email = accounts.groupBy("account.email_key").agg(_lowest("lowest"))
     chosen = requests.where(is_op("profile")).groupBy("password").agg(F.min("seq").alias("chosen"))
     signins = lookup(requests.where(is_op("signin")), by_email, "email_key", "inner")
     signins = lookup(lookup(signins, by_digest, _CREDENTIALS), chosen, "password")
@@ -164,7 +173,7 @@ def _steps_around_profiles(
     requests: DataFrame, accounts: DataFrame, attempts: DataFrame
 ) -> DataFrame:
     """Profile changes and what may alter the login before them, with the ``account`` logged in."""
-    first_holders = accounts.groupBy("account.token").agg(F.min("account").alias("account"))
+    first_holders = accounts.groupBy("account.token").agg(_lowest())
     verifications = lookup(requests.where(is_op("verify")), first_holders, "token").withColumn(
         "account", F.when(_exists_at(F.col("seq")), F.col("account"))
     )
@@ -221,6 +230,10 @@ def _final_accounts(
     )
 
 
+def _lowest(name: str = "account") -> Column:
+    return F.min("account").alias(name)
+
+
 def _request(op: str, *fields: str) -> Column:
     return F.when(is_op(op), F.struct("seq", "password", *fields))
 

@@ -86,7 +86,9 @@ def screen_signups(events: DataFrame, users: DataFrame) -> DataFrame:
     return refuse_also(screened, email_exists=F.col("won").isNull()).drop("won")
 
 
-def screen_updates(events: DataFrame, users: DataFrame, holders: DataFrame | None = None) -> DataFrame:
+def screen_updates(
+    events: DataFrame, users: DataFrame, holders: DataFrame | None = None
+) -> DataFrame:
     """Each distinct verification, reset and profile change with its ``outcome``.
 
     After the form rules, a profile's user must be among ``users``, and a token must belong to
@@ -173,7 +175,9 @@ def update_profiles(users: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(F.col("user_id").alias("id"))
         .agg(F.max(_profile_change()).alias("change"))
     )
-    changed = {name: F.coalesce(f"change.{name}", name) for name in ("full_name", "password", "photo")}
+    changed = {
+        name: F.coalesce(f"change.{name}", name) for name in ("full_name", "password", "photo")
+    }
     return (
         users.join(winners, "id", "left")
         .withColumns({**changed, "profile_seq": F.col("change.seq")})
@@ -205,7 +209,9 @@ def merge_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     An account remembers the ``password_seq`` and ``profile_seq`` that last set those fields, so
     a late request never overwrites a newer one.
     """
-    seqs = [name for name in ("password_seq", "profile_seq", "last_seq") if name not in users.columns]
+    seqs = [
+        name for name in ("password_seq", "profile_seq", "last_seq") if name not in users.columns
+    ]
     users = users.withColumns({name: F.lit(None).cast("bigint") for name in seqs})
 
     def newer(change: str, applied: str) -> Column:

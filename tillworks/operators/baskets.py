@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.carts import LINE_KEY
-from tillworks.operators.joins import lookup, stack
+from tillworks.operators.joins import lookup, spread, stack
 from tillworks.operators.ranking import top_per_group
 from tillworks.sources.folders import materialize
 
@@ -72,7 +72,9 @@ def frequent_itemsets(
     are at most ``one_cart_in`` times the mean cart size, however many carts there are.
     """
     enough = max(min_carts, -(-baskets.count // one_cart_in))
-    pairs = materialize(_pair_counts(baskets, enough).where(F.col("product_id") < F.col("other_id")))
+    pairs = materialize(
+        _pair_counts(baskets, enough).where(F.col("product_id") < F.col("other_id"))
+    )
     partners = pairs.groupBy("product_id").agg(F.collect_list("other_id").alias("partners"))
     paired = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id")).distinct()
 
@@ -137,15 +139,14 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
 
 
 def _ordinary_pairs(lines: DataFrame) -> DataFrame:
-    both_ways = F.array(F.array(*_PAIR), F.array(*reversed(_PAIR)))
-    by_cart = lines.repartition("session_id")
+    swapped = F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id"))
+    by_cart = spread(lines, "session_id")
     return (
         by_cart.join(by_cart.withColumnRenamed("product_id", "other_id"), "session_id")
         .where(F.col("product_id") < F.col("other_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("together"))
-        .select(F.explode(both_ways).alias("pair"), "together")
-        .select(F.col("pair")[0].alias("product_id"), F.col("pair")[1].alias("other_id"), "together")
+        .select(F.inline(F.array(F.struct(*_PAIR), swapped)), "together")
     )
 
 
@@ -161,7 +162,7 @@ def _large_cart_pairs(notes: DataFrame, min_together: int, top: int | None) -> D
     members = lookup(notes, families, "large_carts", "inner").select("family", "product_id")
     held = families.select("family", F.explode("large_carts").alias("session_id"))
     overlaps = (
-        lookup(held.repartition("family"), held.toDF("other_family", "session_id"), "session_id")
+        lookup(spread(held, "family"), held.toDF("other_family", "session_id"), "session_id")
         .groupBy("family", "other_family")
         .agg(F.count("*").alias("overlap"))
         .where(F.col("overlap") >= min_together)

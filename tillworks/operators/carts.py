@@ -157,7 +157,8 @@ def admit_cart_adds(events: DataFrame, products: DataFrame) -> DataFrame:
         unknown_product=is_add & F.col("listed").isNull(),
         bad_quantity=is_add & (F.zeroifnull("quantity") < 1),
     )
-    return with_product(events, products, "listed").select(*events.columns, outcome.alias("outcome"))
+    looked_up = with_product(events, products, "listed")
+    return looked_up.select(*events.columns, outcome.alias("outcome"))
 
 
 def accumulate_carts(carts: DataFrame, adds: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from tillworks.sources.folders import materialize
 ENTRY_ORDER = ("received_at", "feed_id", "entry_no")
 
 # Fields are read as variants, so that one value of the wrong type spoils nothing but itself.
-ENTRY_SCHEMA = "struct<id: variant, title: variant, image: variant, price: variant, category: variant>"
-_ENVELOPE_SCHEMA = f"parts array<struct<products: array<{ENTRY_SCHEMA}>, seal: string>>, error string"
+_ENTRY = "struct<id: variant, title: variant, image: variant, price: variant, category: variant>"
+_ENVELOPE_SCHEMA = f"parts array<struct<products: array<{_ENTRY}>, seal: string>>, error string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -54,7 +54,9 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     return (
         files.select("*", F.posexplode_outer("entries").alias("index", "entry"))
         .where(F.col("index").isNotNull() | F.col("fault").isNotNull())
-        .select("feed_id", (F.col("index") + 1).alias("entry_no"), "entry.*", "received_at", "fault")
+        .select(
+            "feed_id", (F.col("index") + 1).alias("entry_no"), "entry.*", "received_at", "fault"
+        )
     )
 
 
@@ -70,7 +72,8 @@ def sound_entries(parsed: DataFrame) -> DataFrame:
 
 def broken_files(parsed: DataFrame) -> DataFrame:
     """The broken files among the rows of ``parse_feeds``, each with a ``reason``."""
-    return parsed.where(F.col("entry_no").isNull()).select("feed_id", F.col("fault").alias("reason"))
+    files = parsed.where(F.col("entry_no").isNull())
+    return files.select("feed_id", F.col("fault").alias("reason"))
 
 
 def offers(entries: DataFrame) -> DataFrame:
@@ -148,8 +151,8 @@ def merge_into_catalog(products: DataFrame, entries: DataFrame) -> DataFrame:
 
 def categorised_entries(entries: DataFrame) -> DataFrame:
     """The entries that have an id and a category, the latter trimmed and lower-cased."""
-    category = F.lower(F.trim("category"))
-    return entries.where(F.col("id").isNotNull() & (category != "")).withColumn("category", category)
+    tidied = entries.withColumn("category", F.lower(F.trim("category")))
+    return tidied.where(F.col("id").isNotNull() & (F.col("category") != ""))
 
 
 def product_categories(entries: DataFrame) -> DataFrame:
@@ -188,7 +191,8 @@ def price_drift(events: DataFrame, entries: DataFrame, products: DataFrame) -> D
     prices = _price_observations(entries).withColumnRenamed("price", "price_then")
     priced = with_product(adds.distinct(), products, "price", how="inner")
     drift = (F.col("price") - F.col("price_then")) * F.col("quantity")
-    return as_of(priced, prices, ["product_id"], "ts", "price_then", like=stack(adds, prices)).select(
+    compared = as_of(priced, prices, ["product_id"], "ts", "price_then", like=stack(adds, prices))
+    return compared.select(
         *("seq", "sub_seq", "product_id", "quantity", "price_then"),
         F.col("price").alias("price_now"),
         drift.cast(AMOUNT).alias("drift"),
@@ -234,7 +238,10 @@ def _typed_entry(entry: Column) -> Column:
 def _rejection() -> Column:
     price = F.col("price")
     return first_match(
-        None, missing_id=F.col("id").isNull(), missing_price=price.isNull(), negative_price=price < 0
+        None,
+        missing_id=F.col("id").isNull(),
+        missing_price=price.isNull(),
+        negative_price=price < 0,
     )
 
 

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_total
 from tillworks.functions.times import DAY, shifted, slot_number
 from tillworks.operators.carts import cart_figures
 from tillworks.operators.catalog import with_product
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, stack
 from tillworks.operators.replay import (
     cart_actions,
     does,
@@ -18,7 +18,7 @@ from tillworks.operators.replay import (
     replay_carts,
     surviving_actions,
 )
-from tillworks.operators.spells import activity_slots, number_spells
+from tillworks.operators.spells import activity_slots, merge_spells
 
 
 def abandoned_carts(events: DataFrame, products: DataFrame, idle: timedelta = DAY) -> DataFrame:
@@ -48,32 +48,28 @@ def abandoned_carts(events: DataFrame, products: DataFrame, idle: timedelta = DA
     )
 
 
-def expired_carts(
-    events: DataFrame, products: DataFrame, now: Column, idle: timedelta = DAY
+def cart_spells(
+    events: DataFrame, known: DataFrame | None = None, idle: timedelta = DAY
 ) -> DataFrame:
-    """What each cart held when it expired, for those that did so before ``now``.
-
-    A cart expires when its session has been silent for longer than ``idle``. If the session
-    comes back, it starts with an empty cart, which can expire in turn.
-    """
-    cart = ["session_id", "expired_at"]
+    """Each session's spells of activity, merged with ``known`` ones, and when each one expires."""
     slots = activity_slots(events, idle, F.bool_or(F.col("op") == "checkout").alias("had_checkout"))
-    spell = Window.partitionBy("session_id", "spell_no")
-    expiries = (
-        number_spells(slots, idle)
-        .select(
-            *("session_id", "slot"),
-            shifted(F.max("ended_at").over(spell), idle).alias("expired_at"),
-            F.max("had_checkout").over(spell).alias("had_checkout"),
-        )
-        .where(F.col("expired_at") < now)
-    )
-    slotted = cart_actions(events, products).withColumn("slot", slot_number("ts", idle))
-    expired = lookup(slotted, expiries, ["session_id", "slot"], "inner").drop("slot", "ts")
-    surviving = surviving_actions(expired, within=["expired_at"], like=events)
+    spells = merge_spells(stack(slots, known), idle, F.max("had_checkout").alias("had_checkout"))
+    return spells.drop("spell_no").withColumn("expired_at", shifted("ended_at", idle))
+
+
+def carts_at_expiry(
+    spells: DataFrame, events: DataFrame, products: DataFrame, idle: timedelta = DAY
+) -> DataFrame:
+    """What the cart of each spell held at its end, if anything. Every spell starts empty."""
+    slots = F.sequence(slot_number("started_at", idle), slot_number("ended_at", idle))
+    cart = ["expired_at", "had_checkout"]
+    spell_slots = spells.select("session_id", *cart, F.explode(slots).alias("slot"))
+    actions = cart_actions(events, products).withColumn("slot", slot_number("ts", idle))
+    in_spells = lookup(actions, spell_slots, ["session_id", "slot"], "inner").drop("slot", "ts")
+    surviving = surviving_actions(in_spells, within=["expired_at"], like=events)
     return (
-        with_product(final_lines(surviving, "expired_at", "had_checkout"), products, "price")
-        .groupBy(*cart, "had_checkout")
+        final_lines(surviving, *cart, "price")
+        .groupBy("session_id", *cart)
         .agg(*cart_figures())
-        .select(*cart, "item_count", "subtotal", "had_checkout")
+        .select("session_id", "expired_at", "item_count", "subtotal", "had_checkout")
     )

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables in ways that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,11 @@ def lookup(
     return routed.join(routed_table, [*keys, "_route"], how).drop("_route")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows that are about to multiply, over all shuffle partitions however few they are now."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def stack(*tables: DataFrame | None) -> DataFrame:
     """The rows of all tables that are not None, by column name, with nulls for missing columns."""
     first, *others = (table for table in tables if table is not None)

@@ -17,8 +17,8 @@ BUTTON_CLASS = "my-cart-btn"
 # scan linear on broken pages. Group 1 holds the attributes of a complete button tag.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 _MARKUP = rf"(?is)<!--.*?(?:-->|\z)|<button([\s/]{_TAG_BODY})>|<[a-z]{_TAG_BODY}"
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|\S*+)"""
-_ANY_ATTRIBUTE = rf"[\s/]*+[^\s/][^\s/=]*+(?:\s*+=\s*+{_VALUE})?+"
+# Groups: an attribute's name, and its value with any quotes.
+_ATTRIBUTE = r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?+"""
 
 _WHOLE = r"^\d{1,18}\z"
 _PRICE = r"^\d{1,10}(?:\.\d{1,2})?\z"
@@ -29,20 +29,24 @@ def extract_listings(pages: DataFrame) -> DataFrame:
 
     Missing attributes and malformed numbers are null.
     """
-    tags = F.regexp_extract_all("html", F.lit(_MARKUP), 1)
-    has_class = rf"(?<!\S){BUTTON_CLASS}(?!\S)"
+    tags = F.array_remove(F.regexp_extract_all("html", F.lit(_MARKUP), 1), "")
     buttons = F.filter(
-        F.array_remove(tags, ""), lambda tag: _attribute(tag, "class").rlike(has_class)
+        F.transform(tags, _attributes),
+        lambda tag: _attribute(tag, "class").rlike(rf"(?<!\S){BUTTON_CLASS}(?!\S)"),
+    )
+    fields = ("id", "name", "summary", "price", "quantity", "image")
+    texts = F.transform(
+        buttons, lambda tag: F.struct(*(_attribute(tag, f"data-{f}").alias(f) for f in fields))
     )
 
     def text(field: str) -> Column:
-        return unescape_html(_attribute(F.col("tag"), f"data-{field}")).alias(field)
+        return unescape_html(F.col("button")[field]).alias(field)
 
     def number(field: str, pattern: str, kind: str) -> Column:
-        value = F.trim(_attribute(F.col("tag"), f"data-{field}"))
-        return F.regexp_extract(value, pattern, 0).try_cast(kind).alias(field)
+        digits = F.regexp_extract(F.trim(F.col("button")[field]), pattern, 0)
+        return digits.try_cast(kind).alias(field)
 
-    return pages.select("page_id", F.posexplode(buttons).alias("index", "tag")).select(
+    return pages.select("page_id", F.posexplode(texts).alias("index", "button")).select(
         "page_id",
         (F.col("index") + 1).alias("button_no"),
         number("id", _WHOLE, "bigint"),
@@ -105,11 +109,12 @@ def catalog_mismatches(listings: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _attribute(tag: Column, name: str) -> Column:
-    """The value of a tag's first attribute of this name, or null if it has none."""
-    wanted = rf"[\s/]*+{name}(?![^\s/=])"
-    value = r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+"""
-    # The tag becomes the attribute's name and value, which tells an empty value from none.
-    pattern = rf"(?is)\A(?:(?!{wanted}){_ANY_ATTRIBUTE})*+(?:[\s/]*+({name}){value})?+.*"
-    found = F.regexp_replace(tag, pattern, "$1$2$3$4")
-    return F.substr(F.nullif(found, F.lit("")), F.lit(len(name) + 1))
+def _attributes(tag: Column) -> Column:
+    names, values = (F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), group) for group in (1, 2))
+    return F.struct(F.transform(names, F.lower).alias("names"), values.alias("values"))
+
+
+def _attribute(attributes: Column, name: str) -> Column:
+    """The unquoted value of the first attribute of this name, or null if there is none."""
+    index = (F.array_position(attributes["names"], name) - 1).cast("int")
+    return F.regexp_extract(F.get(attributes["values"], index), r"""(?s)^(["']?)(.*)\1\z""", 2)

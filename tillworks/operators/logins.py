@@ -92,18 +92,16 @@ def session_access(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def checkouts_by_user(
-    cart_events: DataFrame, account_events: DataFrame, users: DataFrame
+def with_logged_in_user(
+    rows: DataFrame, account_events: DataFrame, users: DataFrame, *columns: str
 ) -> DataFrame:
-    """Each checkout with the account logged in on its session just before it; null for guests."""
-    checkouts = cart_events.where(is_op("checkout")).select("seq", "sub_seq", "session_id")
+    """Add columns of the account logged in on each row's session before its seq, if any."""
     decisions = login_decisions(account_events, users).where(F.col("decision").isNotNull())
-    both_logs = stack(checkouts, account_events.select("seq", "session_id"))
-    attributed = as_of(
-        checkouts.distinct(), decisions, ["session_id"], "seq", "decision", strict=True, like=both_logs
-    ).withColumn("user_id", F.col("decision.user_id"))
-    addresses = users.select(F.col("id").alias("user_id"), "email")
-    return lookup(attributed, addresses, "user_id").select(
-        *(*checkouts.columns, "user_id", "email"),
+    both_logs = stack(rows, account_events.select("seq", "session_id"))
+    decided = as_of(rows, decisions, ["session_id"], "seq", "decision", strict=True, like=both_logs)
+    attributed = decided.withColumn("user_id", F.col("decision.user_id"))
+    accounts = users.select(F.col("id").alias("user_id"), *columns)
+    return lookup(attributed, accounts, "user_id").select(
+        *(*rows.columns, "user_id", *columns),
         F.when(F.col("user_id").isNotNull(), F.col("decision.seq")).alias("login_seq"),
     )

@@ -13,7 +13,7 @@ from tillworks.functions.text import first_match
 from tillworks.functions.times import micros_between, report_periods, utc_day, week_start
 from tillworks.operators.carts import LINE_KEY
 from tillworks.operators.catalog import with_product
-from tillworks.operators.joins import lookup, stack
+from tillworks.operators.joins import lookup, spread, stack
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.replay import EVENT_ORDER, cart_history, does, line_history, position
 from tillworks.operators.timeline import Timeline, greatest, nearest, tally, total
@@ -42,15 +42,12 @@ def order_lines(events: DataFrame, products: DataFrame) -> DataFrame:
     checkouts = spans.where(does("checkout")).select(
         "session_id", "checkout_no", *EVENT_ORDER, F.col("ts").alias("ordered_at")
     )
+    block_starts = F.sequence("first", "last", F.lit(_ORDERS_PER_BLOCK))
     block_end = F.least("last", F.col("block") + (_ORDERS_PER_BLOCK - 1))
-    lines = (
-        spans.where(~does("checkout"))
-        .withColumn("block", F.explode(F.sequence("first", "last", F.lit(_ORDERS_PER_BLOCK))))
-        .repartition(*LINE_KEY, "block")
-        .select(
-            *(*LINE_KEY, F.col("held").alias("quantity"), "price"),
-            F.explode(F.sequence("block", block_end)).alias("checkout_no"),
-        )
+    blocks = spans.where(~does("checkout")).withColumn("block", F.explode(block_starts))
+    lines = spread(blocks, *LINE_KEY, "block").select(
+        *(*LINE_KEY, F.col("held").alias("quantity"), "price"),
+        F.explode(F.sequence("block", block_end)).alias("checkout_no"),
     )
     return lookup(lines, checkouts, ["session_id", "checkout_no"], "inner").select(
         *(*EVENT_ORDER, "session_id", "ordered_at", "product_id", "quantity", "price"),
@@ -182,7 +179,9 @@ def weekly_sales(events: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("week_start", "product_id", "price")
         .agg(units.cast("bigint").alias("units"))
         .where(F.col("units") > 0)
-        .select("week_start", "product_id", "units", line_total(quantity="units").alias("order_value"))
+        .select(
+            "week_start", "product_id", "units", line_total(quantity="units").alias("order_value")
+        )
     )
 
 
@@ -195,7 +194,9 @@ def best_sellers(sales: DataFrame, places: int = 10) -> DataFrame:
         "standing", F.struct((-F.col("order_value")).alias("behind"), "product_id")
     )
     top = materialize(top_per_group(sales, ["week_start"], ["standing"], places))
-    week_before = sales.select(F.date_add("week_start", 7).alias("week_start"), "product_id", "standing")
+    week_before = sales.select(
+        F.date_add("week_start", 7).alias("week_start"), "product_id", "standing"
+    )
     leaders = week_before.join(top, ["week_start", "product_id"], "semi")
     rivals = week_before.select("week_start", F.col("standing").alias("rival"))
     previous = (

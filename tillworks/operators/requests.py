@@ -39,20 +39,17 @@ def merge_deliveries(arrivals: DataFrame, stored: DataFrame | None = None) -> Da
     Copies are counted per file in ``delivered_by``. A file that is loaded again, say because it
     has grown, therefore adds nothing to the ``deliveries`` of the rows it held before.
     """
-    content = [F.first(name).alias(name) for name in ("session_id", "ts", "query", "form")]
-    per_file = arrivals.groupBy("seq", "file_id").agg(*content, F.count("*").alias("copies"))
+    per_file = arrivals.groupBy("seq", "file_id").agg(F.count("*").alias("copies"))
     if stored is not None:
-        earlier = stored.select("*", F.explode("delivered_by").alias("file_id", "copies"))
-        per_file = (
-            stack(per_file, earlier.select(*per_file.columns))
-            .groupBy("seq", "file_id")
-            .agg(*content, F.max("copies").alias("copies"))
-        )
-    merged = per_file.groupBy("seq").agg(
-        *content,
+        earlier = stored.select("seq", F.explode("delivered_by").alias("file_id", "copies"))
+        both = stack(per_file, earlier)
+        per_file = both.groupBy("seq", "file_id").agg(F.max("copies").alias("copies"))
+    deliveries = per_file.groupBy("seq").agg(
         F.sum("copies").alias("deliveries"),
         F.map_from_entries(F.collect_list(F.struct("file_id", "copies"))).alias("delivered_by"),
     )
+    content = stack(arrivals, stored).select("seq", "session_id", "ts", "query", "form")
+    merged = content.dropDuplicates(["seq"]).join(deliveries, "seq")
     return resolve_pages(merged).withColumn("day", utc_day())
 
 
@@ -115,13 +112,16 @@ def explode_quantity_updates(requests: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("product_id", _field_product(F.col("field_name")))
         .withColumn("quantity", truncated_number(F.col("value")))
-        .select("seq", "session_id", "field_name", "product_id", "quantity", outcome.alias("outcome"))
+        .select(
+            "seq", "session_id", "field_name", "product_id", "quantity", outcome.alias("outcome")
+        )
     )
 
 
 def _field_product(name: Column) -> Column:
     """The product of a quantity field. The prefix is deleted wherever in the name it stands."""
-    return F.when(name.contains(QUANTITY_FIELD), canonical_integer(F.replace(name, F.lit(QUANTITY_FIELD))))
+    rest = F.replace(name, F.lit(QUANTITY_FIELD))
+    return F.when(name.contains(QUANTITY_FIELD), canonical_integer(rest))
 
 
 def _event(op: str, product_id: Column | None = None, quantity: Column | None = None) -> Column:

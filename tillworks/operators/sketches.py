@@ -53,7 +53,10 @@ def subtotal_quantiles(carts: DataFrame, percentiles: Sequence[int] = PERCENTILE
     found = F.percentile_approx("estimate", fractions, _QUANTILE_ACCURACY)
     estimates = (
         grouped.groupBy("shipping")
-        .agg(F.count("*").alias("carts"), F.map_from_arrays(F.lit(list(percentiles)), found).alias("at"))
+        .agg(
+            F.count("*").alias("carts"),
+            F.map_from_arrays(F.lit(list(percentiles)), found).alias("at"),
+        )
         .select("shipping", "carts", F.explode("at").alias("percentile", "estimate"))
     )
     # The sketch works in doubles. Its few estimates are matched to carts to get exact amounts.

@@ -19,13 +19,18 @@ def activity_slots(rows: DataFrame, gap: timedelta, *figures: Column) -> DataFra
     )
 
 
-def number_spells(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Give spans, which may overlap, a ``spell_no`` that rises after a silence above ``gap``."""
+def merge_spells(spans: DataFrame, gap: timedelta, *figures: Column) -> DataFrame:
+    """Join each session's spans into spells, which only a silence above ``gap`` separates.
+
+    Spans may overlap, so spells can be merged again with slots that arrive later. ``spell_no``
+    numbers a session's spells from 1.
+    """
     in_order = Window.partitionBy("session_id").orderBy("started_at", "ended_at")
     active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = micros_between(active_until, "started_at") <= micros(gap)
     return (
-        spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("spell_no", F.sum("_opens").over(in_order))
-        .drop("_opens")
+        spans.withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("spell_no", F.sum("opens").over(in_order))
+        .groupBy("session_id", "spell_no")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *figures)
     )

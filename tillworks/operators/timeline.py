@@ -186,10 +186,11 @@ def as_of(
 def count_recent(
     rows: DataFrame,
     keys: Sequence[str],
-    counted: Column,
-    min_age: int,
-    max_age: int,
     name: str,
+    *,
+    max_age: int,
+    min_age: int = 0,
+    counted: Column | bool = True,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the number of its key's ``counted`` rows within a span before its ``ts``.
@@ -202,7 +203,7 @@ def count_recent(
         return F.struct((F.unix_micros("ts") + age).alias("_at"), F.lit(step).alias("_step"))
 
     reading = mark(0, 0)
-    marks = F.when(counted, F.array(reading, mark(min_age, 1), mark(max_age + 1, -1)))
+    marks = F.when(F.lit(counted), F.array(reading, mark(min_age, 1), mark(max_age + 1, -1)))
     marked = rows.select("*", F.inline(marks.otherwise(F.array(reading))))
     marked = marked.withColumn("_reads", F.col("_step") == 0)
     like = (rows if like is None else like).withColumns(
@@ -250,14 +251,15 @@ def _split(
     """The rows of ordinary keys, and those of hot keys with the number of their slice."""
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts))
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
-    hot = rows.join(hot_keys, is_hot).withColumn(_SLICE, F.lit(0))
+    # Unlike the inner join, the semi join is pushed below the shuffles that produce the rows.
+    hot = rows.join(hot_keys, is_hot, "semi").join(hot_keys, is_hot).withColumn(_SLICE, F.lit(0))
     # A binary search for the number of cuts at or before the row, one bit at a time.
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
         is_past = F.get("_cuts", further - 1) <= F.struct(*order)
         hot = hot.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-    return rows.join(hot_keys, is_hot, "left_anti"), hot.drop("_key_hash", "_cuts")
+    return rows.join(hot_keys, is_hot, "anti"), hot.drop("_key_hash", "_cuts")
 
 
 def _windowed(

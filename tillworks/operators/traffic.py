@@ -20,7 +20,7 @@ from tillworks.functions.times import micros, micros_between, utc_day
 from tillworks.operators.catalog import only_listed
 from tillworks.operators.graphs import page_rank
 from tillworks.operators.joins import lookup, stack
-from tillworks.operators.spells import activity_slots, number_spells
+from tillworks.operators.spells import activity_slots, merge_spells
 from tillworks.operators.timeline import Timeline, as_of, count_recent, greatest, nearest
 from tillworks.sources.folders import materialize
 from tillworks.sources.schemas import LOG_KEYS
@@ -44,18 +44,14 @@ def shop_visits(requests: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         F.min(request).alias("entry"),
         F.max(request).alias("exit"),
     )
-    return (
-        number_spells(slots, gap)
-        .groupBy("session_id", F.col("spell_no").alias("visit_no"))
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("request_count").alias("request_count"),
-            F.sum("product_views").alias("product_views"),
-            F.min("entry")["page"].alias("entry_page"),
-            F.max("exit")["page"].alias("exit_page"),
-        )
-    )
+    return merge_spells(
+        slots,
+        gap,
+        F.sum("request_count").alias("request_count"),
+        F.sum("product_views").alias("product_views"),
+        F.min("entry")["page"].alias("entry_page"),
+        F.max("exit")["page"].alias("exit_page"),
+    ).withColumnRenamed("spell_no", "visit_no")
 
 
 def daily_funnel(requests: DataFrame) -> DataFrame:
@@ -64,11 +60,7 @@ def daily_funnel(requests: DataFrame) -> DataFrame:
     The order is checked from both ends with minima and maxima, so no session is sorted: the
     first add after the first view must precede the last submit before the last confirmation.
     """
-    stage = first_match(
-        "visit",
-        view=asks_for("product"),
-        confirm=asks_for("placeorder"),
-    )
+    stage = first_match("visit", view=asks_for("product"), confirm=asks_for("placeorder"))
     steps = materialize(
         requests.select(
             *("session_id", utc_day().alias("day"), "seq", stage.alias("stage")),
@@ -140,7 +132,8 @@ def product_conversion(requests: DataFrame, products: DataFrame) -> DataFrame:
         .select("seq", "session_id", "is_view", whole_number(_named_product()).alias("product_id"))
         .distinct()
     )
-    first_view, last_add = F.min(F.when(is_view, F.col("seq"))), F.max(F.when(~is_view, F.col("seq")))
+    first_view = F.min(F.when(is_view, F.col("seq")))
+    last_add = F.max(F.when(~is_view, F.col("seq")))
     counts = (
         touches.groupBy("product_id", "session_id")
         .agg(
@@ -172,8 +165,9 @@ def browse_rank(requests: DataFrame, products: DataFrame) -> DataFrame:
     views = requests.where(asks_for("product")).select(
         "session_id", "seq", whole_number(query_param("id")).alias("product_id")
     )
+    views = only_listed(views, products)
     edges = materialize(
-        Timeline.of(only_listed(views, products), ["session_id"], ["seq"], distinct=True, like=requests)
+        Timeline.of(views, ["session_id"], ["seq"], distinct=True, like=requests)
         .running(source=nearest("product_id", inclusive=False))
         .rows()
         .where(F.col("source") != F.col("product_id"))
@@ -236,19 +230,30 @@ def visitor_retention(requests: DataFrame) -> DataFrame:
 def suspicious_sessions(requests: DataFrame, flood_rate: int = FLOOD_RATE) -> DataFrame:
     """Sessions that send a probe, or at least ``flood_rate`` requests within a minute."""
     seen = requests.select("session_id", "seq", "ts", is_probe().alias("probe")).distinct()
-    rated = count_recent(
-        seen.drop("seq"), ["session_id"], F.lit(True), 0, micros(FLOOD_SPAN) - 1, "rate", requests
-    )
-    return (
-        rated.groupBy("session_id")
+    has_probes = F.col("probes") > 0
+    candidates = materialize(
+        seen.groupBy("session_id")
         .agg(
             F.count("*").alias("request_count"),
             F.count_if("probe").alias("probes"),
-            F.max("rate").alias("peak_rate"),
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
         )
-        .where((F.col("probes") > 0) | (F.col("peak_rate") >= flood_rate))
+        .where(has_probes | (F.col("request_count") >= flood_rate))
+    )
+    times = lookup(requests.select("session_id", "seq", "ts"), candidates, "session_id", "semi")
+    rates = count_recent(
+        times.distinct().drop("seq"),
+        ["session_id"],
+        "rate",
+        max_age=micros(FLOOD_SPAN) - 1,
+        like=requests,
+    )
+    peaks = rates.groupBy("session_id").agg(F.max("rate").alias("peak_rate"))
+    return (
+        candidates.join(peaks, "session_id")
+        .where(has_probes | (F.col("peak_rate") >= flood_rate))
+        .select("session_id", "request_count", "probes", "peak_rate", "first_seen", "last_seen")
     )
 
 

@@ -1,6 +1,7 @@
 """Jobs about who signs in where, and about the abuse that the account pages allow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.operators import account_audits, logins
 from tillworks.sources.tables import Source, read_table, read_tables
@@ -19,8 +20,9 @@ def session_access(spark: SparkSession, source: Source) -> DataFrame:
 
 def checkouts_by_user(spark: SparkSession, source: Source) -> DataFrame:
     """Link each checkout to the account logged in then, so that order mail has an address."""
-    cart_events = read_table(spark, source, "cart_events")
-    return logins.checkouts_by_user(cart_events, *_log_and_users(spark, source))
+    events = read_table(spark, source, "cart_events")
+    checkouts = events.where(F.col("op") == "checkout").select("seq", "sub_seq", "session_id")
+    return logins.with_logged_in_user(checkouts.distinct(), *_log_and_users(spark, source), "email")
 
 
 def shared_credentials(spark: SparkSession, source: Source) -> DataFrame:

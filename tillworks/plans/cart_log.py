@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import carts, requests
+from tillworks.operators import carts, replay, requests
 from tillworks.operators.joins import lookup
-from tillworks.operators.replay import cart_history, replay_carts
 from tillworks.sources.folders import materialize, new_folder
 from tillworks.sources.snapshots import open_snapshot, publishing, write_table
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
-def decode_cart_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def decode_cart_requests(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Turn raw cart-page requests into a typed ``cart_events`` table."""
     events = requests.decode_cart_requests(read_table(spark, source, "requests")).distinct()
     written = write_table(events, target, "cart_events")
@@ -23,7 +24,9 @@ def explode_quantity_updates(spark: SparkSession, source: Source) -> DataFrame:
     return requests.explode_quantity_updates(read_table(spark, source, "requests"))
 
 
-def carts_from_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def carts_from_requests(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Rebuild and price every visitor's cart from raw requests and logouts.
 
     Publishes ``carts``, each line with its cart's figures, and ``refused_adds``.
@@ -32,13 +35,19 @@ def carts_from_requests(spark: SparkSession, source: Source, target: str | None
     events = requests.web_cart_events(*logs)
     adds = carts.admit_cart_adds(events.where(F.col("op") == "add"), products)
     refused = adds.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
-    lines = materialize(carts.cart_lines(replay_carts(events, products), products).drop("img", "stock"))
+    final = replay.replay_carts(events, products)
+    lines = materialize(carts.cart_lines(final, products).drop("img", "stock"))
     figures = lines.groupBy("session_id").agg(*carts.cart_figures())
     with publishing(spark, target) as snapshot:
         snapshot.write("refused_adds", refused.distinct())
         return snapshot.write("carts", lookup(lines, figures, "session_id"))
 
 
+def replay_carts(spark: SparkSession, source: Source) -> DataFrame:
+    """Rebuild the carts of the app and the kiosk from their log alone, without a saved snapshot."""
+    return replay.replay_carts(*read_tables(spark, source, "cart_events", "products"))
+
+
 def merge_cart_log(
     spark: SparkSession,
     source: Source,
@@ -68,13 +77,13 @@ def merge_cart_log(
             return carts.cart_changes(start, snapshot.read("saved_carts"))
         current = snapshot.read("saved_carts") if resumed else start
         with publishing(spark, target) as snapshot:
-            snapshot.write("saved_carts", replay_carts(load, products, current))
+            snapshot.write("saved_carts", replay.replay_carts(load, products, current))
             snapshot.marks["last_seq"] = last_seq
 
 
 def cart_size_history(spark: SparkSession, source: Source) -> DataFrame:
     """Give the cart badge and subtotal that a visitor would have seen after each cart action."""
-    history = cart_history(*read_tables(spark, source, "cart_events", "products")).rows()
+    history = replay.cart_history(*read_tables(spark, source, "cart_events", "products")).rows()
     return history.select(
         "seq", "sub_seq", "session_id", "op", "item_count", "units", "subtotal", "changed"
     )

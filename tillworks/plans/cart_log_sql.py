@@ -40,6 +40,11 @@ SELECT cart AS session_id, product_id, l.quantity, name, p.price,
 FROM final_line l JOIN products p ON p.id = l.product_id
 """
 
+REPLAY_CARTS = f"""
+WITH {APP_LOG}, {REPLAY}
+SELECT cart AS session_id, product_id, quantity FROM final_line
+"""
+
 MERGE_CART_LOG = f"""
 WITH cart_log AS (
     SELECT *, session_id AS cart FROM cart_events

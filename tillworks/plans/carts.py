@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators import carts
 from tillworks.operators.feeds import feed_entries, product_categories
 from tillworks.sources.snapshots import write_table
-from tillworks.sources.tables import Source, read_table, read_tables
+from tillworks.sources.tables import Source, read_documents, read_table, read_tables
 
 
 def cart_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -24,7 +24,8 @@ def cart_totals(
     shipping_fee: Decimal = carts.SHIPPING_FEE,
 ) -> DataFrame:
     """Publish what every cart is worth: item count, subtotal, shipping and total."""
-    saved, products, choices = read_tables(spark, source, "saved_carts", "products", "shipping_choices")
+    saved, products = read_tables(spark, source, "saved_carts", "products")
+    choices = read_table(spark, source, "shipping_choices")
     subtotals = carts.cart_subtotals(saved, products, sessions=choices)
     totals = carts.totals_with_shipping(subtotals, choices, shipping_fee)
     return write_table(totals, target, "cart_totals")
@@ -47,8 +48,9 @@ def check_quantity_bounds(
 
 def category_cart_value(spark: SparkSession, source: Source) -> DataFrame:
     """Break down the value and savings in saved carts by feed category and shipping choice."""
-    saved, products, choices = read_tables(spark, source, "saved_carts", "products", "shipping_choices")
-    categories = product_categories(feed_entries(read_table(spark, source, "catalog_feeds")))
+    saved, products = read_tables(spark, source, "saved_carts", "products")
+    choices = read_table(spark, source, "shipping_choices")
+    categories = product_categories(feed_entries(read_documents(spark, source, "catalog_feeds")))
     return carts.value_by_category(saved, products, categories, choices)
 
 

@@ -23,7 +23,9 @@ def publish_catalog_pages(
     return write_table(pages.sortWithinPartitions("position"), target, "catalog_pages")
 
 
-def recent_products(spark: SparkSession, source: Source, *, n: int = catalog.PAGE_SIZE) -> DataFrame:
+def recent_products(
+    spark: SparkSession, source: Source, *, n: int = catalog.PAGE_SIZE
+) -> DataFrame:
     """Fill the home page with cards for the newest products."""
     return catalog.recent_products(read_table(spark, source, "products"), n)
 

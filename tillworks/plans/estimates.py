@@ -10,16 +10,18 @@ from tillworks.sources.snapshots import publishing, write_table
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
-def approx_visitor_counts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Estimate distinct sessions per page by day, week and overall, from published daily sketches."""
+def approx_visitor_counts(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Estimate distinct sessions per page by day, week and overall, from stored daily sketches."""
     daily = sketches.daily_visitor_sketches(read_table(spark, source, "requests"))
     return sketches.visitor_counts(write_table(daily, target, "visitor_sketches"))
 
 
 def approx_cart_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the spread of cart values, with and without shipping, to weigh the flat fee."""
-    saved, products, choices = read_tables(spark, source, "saved_carts", "products", "shipping_choices")
-    subtotals = cart_subtotals(saved, products)
+    subtotals = cart_subtotals(*read_tables(spark, source, "saved_carts", "products"))
+    choices = read_table(spark, source, "shipping_choices")
     return sketches.subtotal_quantiles(with_shipping_choice(subtotals, choices))
 
 
@@ -28,7 +30,9 @@ def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.hot_keys(read_table(spark, source, "requests"))
 
 
-def approx_taken_emails(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def approx_taken_emails(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Pre-screen sign-ups against a published filter of taken emails, which holds no address."""
     events, users = read_tables(spark, source, "account_events", "users")
     taken = sketches.EmailFilter.of(users)

@@ -7,7 +7,7 @@ from tillworks.operators import feeds
 from tillworks.sources.feed_files import read_catalog_feed
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import publishing
-from tillworks.sources.tables import Source, read_table, read_tables
+from tillworks.sources.tables import Source, read_documents, read_table, read_tables
 
 
 def import_catalog_feeds(
@@ -17,7 +17,7 @@ def import_catalog_feeds(
 
     With ``json_files``, the source is a folder of the files themselves and not one of tables.
     """
-    files = read_catalog_feed(spark, source) if json_files else read_table(spark, source, "catalog_feeds")
+    files = read_catalog_feed(spark, source) if json_files else _files(spark, source)
     parsed = materialize(feeds.parse_feeds(files))
     entries = feeds.sound_entries(parsed).withColumn("image_kind", feeds.image_kind(F.col("image")))
     with publishing(spark, target) as snapshot:
@@ -32,7 +32,7 @@ def merge_feeds_into_catalog(
 
     ``products`` is the path of the catalog to start from, if not the source's own.
     """
-    parsed = materialize(feeds.parse_feeds(read_table(spark, source, "catalog_feeds")))
+    parsed = materialize(feeds.parse_feeds(_files(spark, source)))
     entries = feeds.sound_entries(parsed)
     catalog = read_table(spark, source, "products", products)
     merged = materialize(feeds.merge_into_catalog(catalog, entries))
@@ -45,15 +45,19 @@ def merge_feeds_into_catalog(
 
 def feed_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the catalog files into each product's periods of constant price."""
-    return feeds.price_history(feeds.feed_entries(read_table(spark, source, "catalog_feeds")))
+    return feeds.price_history(feeds.feed_entries(_files(spark, source)))
 
 
 def cart_price_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the feed price in force at each add with today's, since carts hold no prices."""
-    events, files, products = read_tables(spark, source, "cart_events", "catalog_feeds", "products")
-    return feeds.price_drift(events, feeds.feed_entries(files), products)
+    events, products = read_tables(spark, source, "cart_events", "products")
+    return feeds.price_drift(events, feeds.feed_entries(_files(spark, source)), products)
 
 
 def duplicate_feed_files(spark: SparkSession, source: Source) -> DataFrame:
     """Find catalog files that are exact copies of an earlier one and need not be kept."""
     return feeds.duplicate_files(read_table(spark, source, "catalog_feeds"))
+
+
+def _files(spark: SparkSession, source: Source) -> DataFrame:
+    return read_documents(spark, source, "catalog_feeds")

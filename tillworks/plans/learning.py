@@ -14,7 +14,7 @@ from tillworks.operators.catalog import only_listed
 from tillworks.operators.feeds import categorised_entries, feed_entries, product_categories
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import Draft, publishing
-from tillworks.sources.tables import Source, read_table, read_tables
+from tillworks.sources.tables import Source, read_documents, read_table, read_tables
 
 _log = logging.getLogger(__name__)
 
@@ -64,7 +64,8 @@ def classify_product_category(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Learn categories from feed titles and give one to every product, as the catalog has none."""
-    files, products = read_tables(spark, source, "catalog_feeds", "products")
+    files = read_documents(spark, source, "catalog_feeds")
+    products = read_table(spark, source, "products")
     entries = materialize(categorised_entries(feed_entries(files)).drop("image", "price"))
     fitted = categories.CategoryModel.fit(entries.where(~is_test("id")))
     labels = product_categories(entries).toDF("id", "label")
@@ -73,9 +74,8 @@ def classify_product_category(
             snapshot.write("categories", fitted.categories), snapshot.write("words", fitted.words)
         )
         labelled = model.predict(products).join(labels, "id", "left")
-        predictions = snapshot.write(
-            "predictions", labelled.select("id", split_name("id").alias("split"), "label", "predicted")
-        )
+        columns = ["id", split_name("id").alias("split"), "label", "predicted"]
+        predictions = snapshot.write("predictions", labelled.select(columns))
         _report(snapshot, {"accuracy": categories.accuracy(predictions)})
     return predictions
 
@@ -102,7 +102,9 @@ def segment_sessions(spark: SparkSession, source: Source, target: str | None = N
     return segmented
 
 
-def detect_robot_sessions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def detect_robot_sessions(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Score every session for being a robot, so that reports can leave robots out.
 
     The mark ``norms`` holds what was learned, for scoring later sessions.

@@ -5,24 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators import listings
 from tillworks.operators.carts import Discount, half_price
 from tillworks.sources.snapshots import write_table
-from tillworks.sources.tables import Source, read_table, read_tables
+from tillworks.sources.tables import Source, read_documents, read_table
 
 
 def extract_listings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the product fields of every add-to-cart button as a ``listings`` table."""
-    buttons = listings.extract_listings(read_table(spark, source, "listing_pages"))
-    return write_table(buttons, target, "listings")
+    return write_table(_buttons(spark, source), target, "listings")
 
 
 def widget_checkout_totals(
     spark: SparkSession, source: Source, *, discount: Discount = half_price
 ) -> DataFrame:
     """Run button presses through the in-page cart to each session's totals and discounted price."""
-    pages, presses = read_tables(spark, source, "listing_pages", "widget_adds")
-    return listings.widget_totals(presses, listings.extract_listings(pages), discount)
+    presses = read_table(spark, source, "widget_adds")
+    return listings.widget_totals(presses, _buttons(spark, source), discount)
 
 
 def listing_catalog_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find buttons that offer delisted, mispriced, misnamed or sold-out products."""
-    pages, products = read_tables(spark, source, "listing_pages", "products")
-    return listings.catalog_mismatches(listings.extract_listings(pages), products)
+    products = read_table(spark, source, "products")
+    return listings.catalog_mismatches(_buttons(spark, source), products)
+
+
+def _buttons(spark: SparkSession, source: Source) -> DataFrame:
+    return listings.extract_listings(read_documents(spark, source, "listing_pages"))

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import is_blank
 from tillworks.functions.times import utc_day
-from tillworks.operators import idle_carts, orders
+from tillworks.operators import idle_carts, mail, orders
+from tillworks.operators.logins import with_logged_in_user
 from tillworks.operators.requests import web_cart_events
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import publishing, write_table
 from tillworks.sources.tables import Source, read_tables
 
 
-def orders_from_requests(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def orders_from_requests(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Decide each place-order request in the raw log from the cart as it stood then.
 
     Publishes ``orders`` by day, and ``refused_checkouts``.
@@ -37,6 +41,26 @@ def order_lines(spark: SparkSession, source: Source, target: str | None = None)
     return write_table(dated, target, "order_lines", partition_by="day").drop("day")
 
 
+def order_mail_outbox(
+    spark: SparkSession, source: Source, target: str | None = None, *, sender: str = mail.SENDER
+) -> DataFrame:
+    """Queue the mail that the confirmation page promises, for each order placed while logged in.
+
+    Messages go to ``order_outbox``, and orders without an address to ``unaddressed_orders``.
+    """
+    account_events, users = read_tables(spark, source, "account_events", "users")
+    placed = materialize(checkout_outcomes(spark, source).where(F.col("outcome") == "placed"))
+    buyers = materialize(with_logged_in_user(placed, account_events, users, "email", "full_name"))
+    messages = mail.order_mail(buyers.where(~is_blank("email")), sender)
+    with publishing(spark, target) as snapshot:
+        snapshot.append_new("order_outbox", messages, "message_id")
+        unaddressed = buyers.where(is_blank("email")).select(*placed.columns, "user_id")
+        snapshot.write("unaddressed_orders", unaddressed)
+    return messages.select(
+        "message_id", "user_id", "recipient", "greeting", "item_count", "units", "subtotal"
+    )
+
+
 def order_value_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report checkouts, orders, buyers and order value by day, by week and overall."""
     return orders.order_value_rollup(checkout_outcomes(spark, source))

@@ -1,8 +1,10 @@
 """The results of the order jobs, in DuckDB's SQL."""
 
+from tillworks.plans.access_sql import CHECKOUTS_BY_USER
 from tillworks.plans.shared_sql import APP_LOG, REPLAY, UTC_DAY, WEB_LOG, amount
 
-_CHECKOUTS = "SELECT seq, sub_seq, session_id, ts, outcome, item_count, units, subtotal FROM checkout"
+_CHECKOUTS = """
+SELECT seq, sub_seq, session_id, ts, outcome, item_count, units, subtotal FROM checkout"""
 _WEEK = f"CAST(date_trunc('week', {UTC_DAY}) AS DATE)"
 
 ORDERS_FROM_REQUESTS = f"WITH {WEB_LOG}, {REPLAY} SELECT * EXCLUDE (sub_seq) FROM ({_CHECKOUTS})"
@@ -16,6 +18,15 @@ SELECT seq, sub_seq, session_id, ts AS ordered_at, product_id, quantity,
 FROM order_line
 """
 
+ORDER_MAIL_OUTBOX = f"""
+SELECT 'order-' || seq || '.' || sub_seq AS message_id, user_id, u.email AS recipient,
+       concat('Dear ', full_name, ',') AS greeting, item_count, units, subtotal
+FROM ({CHECKOUT_OUTCOMES})
+JOIN ({CHECKOUTS_BY_USER}) USING (seq, sub_seq)
+JOIN users u ON u.id = user_id
+WHERE outcome = 'placed' AND u.email <> ''
+"""
+
 ORDER_VALUE_ROLLUP = f"""
 WITH {APP_LOG}, {REPLAY},
 dated AS (

@@ -104,7 +104,7 @@ decoded AS (
     WHERE op IN ('add', 'checkout') OR product_id IS NOT NULL AND (op = 'remove' OR quantity > 0)
 )"""
 
-# Two logs to replay. Each names its events ``cart_log``, with a ``cart`` column to tell carts apart.
+# Two logs to replay. Each names its events ``cart_log``, in which ``cart`` tells carts apart.
 APP_LOG = """
 cart_log AS (SELECT DISTINCT *, session_id AS cart FROM cart_events)"""
 

@@ -10,7 +10,9 @@ def read_catalog_feed(spark: SparkSession, folder: str) -> DataFrame:
     The ``feed_id`` is a hash of the file's path, so it is the same on every run. Spark's file
     sources skip files of zero bytes.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = spark.read.text(
+        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
     return files.select(
         F.xxhash64("_metadata.file_path").alias("feed_id"),
         "_metadata.file_name",

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_steps_to_discard: ContextVar[list[str] | None] = ContextVar("steps_to_discard", default=None)
+
 
 class Folder:
     """A folder on any Hadoop file system, for the few small files that are not tables."""
@@ -49,6 +54,9 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self._path.toString()}")
 
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
@@ -83,4 +91,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    if (steps := _steps_to_discard.get()) is not None:
+        steps.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` created within it."""
+    steps: list[str] = []
+    outer = _steps_to_discard.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_discard.reset(outer)
+        for path in steps:
+            Folder(spark, path)._remove()

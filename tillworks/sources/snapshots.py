@@ -6,20 +6,25 @@
 The manifest is written last, so a stopped run publishes nothing, and readers see all of a run's
 tables or none. Nothing is overwritten or removed, so earlier snapshots stay readable and a job
 may read the snapshot that it is about to succeed. A target has one writer at a time.
+
+A table that has a key holds changes: of the rows with one key, that of the highest version counts,
+unless it is marked ``deleted``.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.sources.folders import Folder, new_folder
 
 VERSION = "version"
+DELETED = "deleted"
 
 
 @dataclass
@@ -35,15 +40,22 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of this snapshot."""
-        return self.read_folders(name, self.folders(name)).drop(VERSION)
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """A table as of this snapshot. ``narrow`` filters stored rows before changes are merged."""
+        if name not in self:
+            raise FileNotFoundError(f"no table {name} has been published in {self.target}")
+        folders, key = self.folders(name), self.tables[name]["key"]
+        rows = self.read_folders(name, folders)
+        if narrow:
+            rows = narrow(rows)
+        if key:
+            rows = latest_changes(rows, key) if len(folders) > 1 else rows
+            rows = rows.where(~F.col(DELETED)).drop(DELETED)
+        return rows.drop(VERSION)
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, oldest first, relative to the table's own."""
-        if name not in self:
-            raise FileNotFoundError(f"no table {name} has been published in {self.target}")
-        return self.tables[name]["folders"]
+        return self.tables[name]["folders"] if name in self else []
 
     def path(self, name: str) -> str:
         """The Parquet folder of a table that was written whole, to hand to another job."""
@@ -70,11 +82,17 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table."""
-        return self.write_after(name, self.folders(name) if name in self else [], rows, partition_by)
+        return self.write_after(name, self.folders(name), rows, partition_by)
+
+    def append_new(self, name: str, rows: DataFrame, identity: str) -> DataFrame:
+        """Add the rows whose value in the column ``identity`` the table does not hold yet."""
+        if name in self:
+            rows = rows.join(self.read(name).select(identity), identity, "anti")
+        return self.append(name, rows)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that the rows fall in, and keep all others."""
-        earlier = self.folders(name) if name in self else []
+        earlier = self.folders(name)
         written = self.write(name, rows, partition_by)
         current = {folder.partition("/")[2]: folder for folder in earlier}
         for entry in Folder(self.spark, self.path(name)).names():
@@ -84,7 +102,12 @@ class Draft(Snapshot):
         return written
 
     def write_after(
-        self, name: str, kept: Sequence[str], rows: DataFrame, partition_by: str | None = None
+        self,
+        name: str,
+        kept: Sequence[str],
+        rows: DataFrame,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
     ) -> DataFrame:
         """Make a table of some of its earlier folders and a new one that holds the rows."""
         folder = f"{VERSION}={self.version}"
@@ -93,7 +116,8 @@ class Draft(Snapshot):
             # Rebalancing gives a small partition one file and spreads a large one over tasks.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         writer.parquet(self.new_path(name))
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
+        schema = rows.schema.jsonValue()
+        self.tables[name] = {"folders": [*kept, folder], "key": list(key), "schema": schema}
         return self.read_folders(name, [folder]).drop(VERSION)
 
     def new_path(self, name: str) -> str:
@@ -101,6 +125,12 @@ class Draft(Snapshot):
         return f"{self.target}/{name}/{VERSION}={self.version}"
 
 
+def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row of the highest version for each key."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
 def published_versions(spark: SparkSession, target: str) -> list[int]:
     """The numbers of a target's snapshots, ascending. Stopped runs leave gaps."""
     names = _manifests(spark, target).names()

@@ -21,7 +21,7 @@ class SchemaMismatch(ValueError):
 def read_table(
     spark: SparkSession, source: Source, name: str, path: str | None = None
 ) -> DataFrame:
-    """One of the shop's tables, from ``source`` or, if given, from a Parquet ``path`` of its own."""
+    """One of the shop's tables, from ``source`` or, if given, from its own Parquet ``path``."""
     schema = SCHEMAS[name]
     if path is None and isinstance(source, Database):
         return conform(source.read(spark, name, split_by=schema[0].name), schema, name)
@@ -33,6 +33,12 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def read_documents(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table of texts that are costly to parse, spread over all cores if it has too few splits."""
+    documents, cores = read_table(spark, source, name), spark.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a source folder keeps a table."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"

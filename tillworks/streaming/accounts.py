@@ -119,7 +119,9 @@ def stream_signin_alerts(
     def apply(signins: DataFrame, snapshot: Draft) -> None:
         attempts = materialize(
             match_signins(signins, users)
-            .groupBy("session_id", slot_start("ts", ALERT_WINDOW).alias("window_start"), "email_key")
+            .groupBy(
+                "session_id", slot_start("ts", ALERT_WINDOW).alias("window_start"), "email_key"
+            )
             .agg(
                 F.count_if(F.col("outcome") != "ok").alias("failures"),
                 F.count("user_id").alias("successes"),
@@ -140,7 +142,9 @@ def stream_signin_alerts(
         _ATTEMPTS.add(snapshot, attempts)
 
     events = read_stream(spark, source, "account_events", options)
-    signins = events.where(is_op("signin")).select("seq", "session_id", "ts", "op", "email", "password")
+    signins = events.where(is_op("signin")).select(
+        "seq", "session_id", "ts", "op", "email", "password"
+    )
     return ALERTS.read(run_stream(once_each(signins, options, "seq"), apply, target, options))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_total, total_amount
-from tillworks.functions.times import DAY, instant, shifted, utc_day
+from tillworks.functions.times import DAY, instant, utc_day
 from tillworks.operators.carts import LINE_KEY, admit_cart_adds
 from tillworks.operators.catalog import with_product
-from tillworks.operators.idle_carts import expired_carts
+from tillworks.operators.idle_carts import cart_spells, carts_at_expiry
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.orders import checkout_outcomes
 from tillworks.operators.replay import (
@@ -28,7 +28,7 @@ from tillworks.operators.requests import decode_cart_requests
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import Draft
 from tillworks.sources.tables import read_table
-from tillworks.streaming.live_tables import LiveTable
+from tillworks.streaming.live_tables import LiveTable, time_bounds
 from tillworks.streaming.runner import DRAIN, StreamOptions, once_each, read_stream, run_stream
 
 CART_EVENTS = LiveTable("cart_events", partition_by="day")
@@ -38,6 +38,7 @@ CHECKOUTS = LiveTable("checkouts", EVENT_ORDER)
 EXPIRED_CARTS = LiveTable("expired_carts", ["session_id", "expired_at"])
 
 _SURVIVING_ACTIONS = LiveTable("surviving_actions", ["session_id", *EVENT_ORDER])
+_SPELLS = LiveTable("spells", EXPIRED_CARTS.key)
 _JOURNAL = LiveTable("journal")
 
 
@@ -73,7 +74,8 @@ def stream_carts(
         kept = _SURVIVING_ACTIONS.matching(snapshot, sessions)
         new = cart_actions(events, products).select(*LINE_KEY, *EVENT_ORDER, "action", "quantity")
         surviving = materialize(surviving_actions(stack(new, kept), like=stack(events, kept)))
-        seqs = stack(events.withColumnRenamed("seq", "last_seq"), CARTS.matching(snapshot, sessions))
+        carts = CARTS.matching(snapshot, sessions)
+        seqs = stack(events.withColumnRenamed("seq", "last_seq"), carts)
         _SURVIVING_ACTIONS.replace(snapshot, kept, surviving.select(*new.columns))
         CARTS.add(snapshot, _whole_carts(final_lines(surviving), seqs, products))
 
@@ -88,8 +90,10 @@ def stream_orders(
     products = read_table(spark, source, "products")
 
     def apply(events: DataFrame, snapshot: Draft) -> None:
-        earlier = _JOURNAL.matching(snapshot, events.select("session_id"))
-        unsettled = events if earlier is None else stack(events, _unsettled(earlier, events))
+        unsettled = events
+        if _JOURNAL.name in snapshot:
+            earlier = _JOURNAL.read(snapshot, events.select("session_id"))
+            unsettled = stack(events, _unsettled(earlier, events))
         checkouts = checkout_outcomes(unsettled, products).select(
             *EVENT_ORDER, "session_id", "ts", "item_count", "subtotal", "outcome"
         )
@@ -110,22 +114,35 @@ def stream_expired_carts(
 ) -> DataFrame:
     """Record what each cart held when it expired after a day of silence, for reminders.
 
-    The clock is the latest time in the stream. A late event that shows a session was not silent
-    after all withdraws the expiry.
+    The clock is the latest time in the stream. A live session is one row that says since when and
+    until when it has been active, and its events are replayed only once it expires. A late event
+    that shows it was not silent after all withdraws the expiry.
     """
     products = read_table(spark, source, "products")
 
     def apply(events: DataFrame, snapshot: Draft) -> None:
         was = instant(snapshot.marks.get("clock"))
         snapshot.marks["clock"] = events.agg(F.unix_micros(F.greatest(F.max("ts"), was))).first()[0]
-        now = instant(snapshot.marks["clock"])
-        falling_due = F.col("ts").between(shifted(was, -idle), shifted(now, -idle))
-        sessions = stack(events, _JOURNAL.matching(snapshot, where=falling_due)).select("session_id")
-        history = stack(events, _JOURNAL.matching(snapshot, sessions))
-        recorded = EXPIRED_CARTS.matching(snapshot, sessions)
-        EXPIRED_CARTS.replace(snapshot, recorded, expired_carts(history, products, now, idle))
+        is_over = F.col("expired_at") < instant(snapshot.marks["clock"])
+
+        first, _ = time_bounds(events, "ts")
+        known = _SPELLS.matching(
+            snapshot, events.select("session_id"), F.col("expired_at") >= first
+        )
+        touched = materialize(cart_spells(events, known, idle))
+        _SPELLS.replace(snapshot, known, touched)
         _JOURNAL.add(snapshot, events)
 
+        falling_due = _SPELLS.read(snapshot, where=is_over & (F.col("expired_at") >= was))
+        over = stack(touched.where(is_over), falling_due)
+        since, _ = time_bounds(over, "started_at")
+        history = _JOURNAL.read(snapshot, where=F.col("ts") >= since)
+        expired = carts_at_expiry(over.distinct(), history, products, idle)
+        recorded = None
+        if known is not None:
+            recorded = EXPIRED_CARTS.matching(snapshot, known.select(*EXPIRED_CARTS.key))
+        EXPIRED_CARTS.replace(snapshot, recorded, expired)
+
     events = read_stream(spark, source, "cart_events", options)
     return EXPIRED_CARTS.read(run_stream(events, apply, target, options))
 

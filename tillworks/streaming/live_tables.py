@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import instant, shifted
 from tillworks.operators.joins import lookup, stack
-from tillworks.operators.ranking import top_per_group
 from tillworks.sources.folders import materialize
-from tillworks.sources.snapshots import VERSION, Draft, Snapshot
+from tillworks.sources.snapshots import DELETED, VERSION, Draft, Snapshot, latest_changes
 
 # Every 8th batch folds the last 8 into one folder, every 64th the last 64, and so on. Both the
 # folders that a reader opens and the times that a row is rewritten grow only logarithmically.
 FOLD_EVERY = 8
 
-_DELETED = "deleted"
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -36,15 +33,15 @@ class LiveTable:
         Both are applied before versions are merged, so in a keyed table they may use only key
         columns.
         """
-        folders = snapshot.folders(self.name)
-        rows = snapshot.read_folders(self.name, folders)
-        if where is not None:
-            rows = rows.where(where)
-        if wanted is not None:
-            rows = lookup(rows, wanted.distinct(), wanted.columns, "semi")
-        if self.key:
-            rows = (self._latest(rows) if len(folders) > 1 else rows).where(~F.col(_DELETED))
-        return rows.drop(VERSION, _DELETED)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if where is not None:
+                rows = rows.where(where)
+            if wanted is not None:
+                rows = lookup(rows, wanted.distinct(), wanted.columns, "semi")
+            return rows
+
+        return snapshot.read(self.name, narrow)
 
     def matching(
         self, snapshot: Snapshot, wanted: DataFrame | None = None, where: Column | None = None
@@ -54,32 +51,34 @@ class LiveTable:
 
     def add(self, snapshot: Draft, rows: DataFrame) -> None:
         """Insert rows, in place of any with the same key. A batch writes a table once."""
-        self._write(snapshot, rows.withColumn(_DELETED, F.lit(False)) if self.key else rows)
+        self._write(snapshot, rows.withColumn(DELETED, F.lit(False)) if self.key else rows)
 
     def replace(self, snapshot: Draft, before: DataFrame | None, after: DataFrame) -> None:
         """Swap some current rows for others, writing only the difference."""
         if before is None:
-            return self.add(snapshot, after)
-        changed = after.subtract(before.select(*after.columns)).withColumn(_DELETED, F.lit(False))
+            self.add(snapshot, after)
+            return
+        changed = after.subtract(before.select(*after.columns)).withColumn(DELETED, F.lit(False))
         gone = before.select(*self.key).join(after, list(self.key), "anti")
-        return self._write(snapshot, stack(changed, gone.withColumn(_DELETED, F.lit(True))))
+        self._write(snapshot, stack(changed, gone.withColumn(DELETED, F.lit(True))))
 
     def _write(self, snapshot: Draft, changes: DataFrame) -> None:
-        folders = snapshot.folders(self.name) if self.name in snapshot else []
+        folders = snapshot.folders(self.name)
         kept = folders[: max(0, len(folders) - _folders_to_fold(snapshot.marks["batch_id"] + 1))]
         if kept != folders:
             folded = snapshot.read_folders(self.name, folders[len(kept) :])
             changes = stack(changes.withColumn(VERSION, F.lit(snapshot.version)), folded)
             if self.key:
-                # A deletion can be forgotten only when no older folder is left for it to mask.
-                changes = self._latest(changes).where(F.lit(bool(kept)) | ~F.col(_DELETED))
-        snapshot.write_after(self.name, kept, changes.drop(VERSION), self.partition_by)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, self.key, [F.desc(VERSION)], 1, "_age").drop("_age")
+                changes = latest_changes(changes, self.key)
+        if self.key and not kept:
+            # With no older folder left to mask, deletions can be forgotten.
+            changes = changes.where(~F.col(DELETED))
+        snapshot.write_after(self.name, kept, changes.drop(VERSION), self.partition_by, self.key)
 
 
-def time_bounds(rows: DataFrame, name: str, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
+def time_bounds(
+    rows: DataFrame, name: str, margin: timedelta = timedelta(0)
+) -> tuple[Column, Column]:
     """The earliest and latest time in a column, a margin further out, as literals."""
     first, last = rows.agg(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).first()
     return shifted(instant(first), -margin), shifted(instant(last), margin)

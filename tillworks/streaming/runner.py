@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.folders import Folder, materialize, new_folder
+from tillworks.sources.folders import Folder, discarding_steps, materialize, new_folder
 from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.snapshots import Draft, Snapshot, open_snapshot, publishing
 from tillworks.sources.tables import read_table, table_path
@@ -45,8 +45,10 @@ def read_stream(spark: SparkSession, source: str, name: str, options: StreamOpti
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", options.bytes_per_batch)
+    if Folder(spark, path).exists():
+        return reader.parquet(path)
     # A stream takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(path if Folder(spark, path).exists() else table_path(source, f"{{{name}}}"))
+    return reader.parquet(table_path(source, "{" + name + "}"))
 
 
 def once_each(stream: DataFrame, options: StreamOptions, *key: str) -> DataFrame:
@@ -71,6 +73,7 @@ def run_stream(
     spark = stream.sparkSession
     target = str(target or new_folder(spark, "output"))
 
+    @discarding_steps(spark)
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch must be computed, for Spark to commit its state. Reading it back
         # in the job's own session also restores adaptive execution, which streams turn off.

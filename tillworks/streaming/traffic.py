@@ -15,7 +15,7 @@ from tillworks.operators.carts import positive_adds
 from tillworks.operators.catalog import only_listed
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.spells import activity_slots, number_spells
+from tillworks.operators.spells import activity_slots, merge_spells
 from tillworks.operators.traffic import VIEW_TO_ADD, VISIT_GAP, product_touches, views_before_adds
 from tillworks.sources.snapshots import Draft
 from tillworks.sources.tables import read_table
@@ -93,7 +93,7 @@ def stream_trending_products(
         )
         order = [F.desc("sessions"), F.desc("units"), "product_id"]
         top = top_per_group(counts, ["window_start"], order, places)
-        TRENDING.add(snapshot, top.select("window_start", "place", "product_id", "sessions", "units"))
+        TRENDING.add(snapshot, top.select(*TRENDING.key, "product_id", "sessions", "units"))
 
     return TRENDING.read(run_stream(session_adds, apply, target, options))
 
@@ -114,17 +114,8 @@ def stream_visits(
         slots = activity_slots(new, VISIT_GAP, *counts, confirmed)
         first, _ = time_bounds(new, "ts", margin=VISIT_GAP)
         in_reach = VISITS.matching(snapshot, new.select("session_id"), F.col("ended_at") >= first)
-        merged = (
-            number_spells(stack(slots, in_reach), VISIT_GAP)
-            .groupBy("session_id", "spell_no")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("request_count").alias("request_count"),
-                F.sum("cart_requests").alias("cart_requests"),
-                confirmed,
-            )
-        )
+        sums = (F.sum(name).alias(name) for name in ("request_count", "cart_requests"))
+        merged = merge_spells(stack(slots, in_reach), VISIT_GAP, *sums, confirmed)
         VISITS.replace(snapshot, in_reach, merged.drop("spell_no"))
 
     return VISITS.read(run_stream(once_each(requests, options, "seq"), apply, target, options))
@@ -133,7 +124,7 @@ def stream_visits(
 def stream_view_to_add(
     spark: SparkSession, source: str, target: str | None = None, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
-    """Match each live add to the product view that led to it, and again if a closer view is late."""
+    """Match each live add to the view that led to it, and again if a closer view arrives late."""
     touches = product_touches(read_stream(spark, source, "requests", options))
 
     def apply(new: DataFrame, snapshot: Draft) -> None:
