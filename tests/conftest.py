@@ -1,7 +1,9 @@
 """The Spark session, the supplied tables, and small shops that tests write themselves."""
 
 import os
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -19,6 +21,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "tillworks-tests",
         master="local[*]",
         settings={
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.ui.retainedExecutions": "10",
@@ -39,9 +44,9 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def shop(tmp_path_factory):
+def shop(tmp_path):
     """A function that writes a source folder from lists of rows. Other tables are left empty."""
-    return lambda **tables: write_shop(tmp_path_factory.mktemp("shop"), **tables)
+    return lambda **tables: write_shop(Path(tempfile.mkdtemp(dir=tmp_path)), **tables)
 
 
 @pytest.fixture
@@ -61,3 +66,28 @@ def sliced_or_not(request) -> None:
     """Run a test twice: with each key in one piece, and with hot keys sliced."""
     if request.param == "sliced":
         request.getfixturevalue("sliced")
+
+
+@pytest.fixture(scope="session")
+def finished_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """A function that runs a parametrised test's check on its parameters.
+
+    A job on small tables keeps only one core busy. The first case therefore runs the check for
+    all selected cases at once, and each case reports its own outcome.
+    """
+
+    def run(check: Callable[..., None], *parameters) -> None:
+        if request.function not in finished_cases:
+            items = (item for item in request.session.items if item.function is request.function)
+            cases = (tuple(item.callspec.params.values()) for item in items)
+            with ThreadPoolExecutor(6) as pool:
+                outcomes = {case: pool.submit(check, *case) for case in cases}
+            finished_cases[request.function] = outcomes
+        finished_cases[request.function][parameters].result()
+
+    return run

@@ -102,7 +102,7 @@ class _Generator(random.Random):
         query = {"page": page, "id": self.number(self.choice(PRODUCT_IDS))}
         query |= self.pick({}, {"p": self.number(self.randrange(5))})
         query |= self.pick({}, {}, {"remove": self.number(self.choice(PRODUCT_IDS))})
-        query |= {"ref": "../notes"} if self.random() < 0.01 else {}
+        query |= {"ref": "../notes"} if self.random() < 0.03 else {}
         add = {
             "product_id": self.number(self.choice(PRODUCT_IDS)),
             "quantity": self.number(self.randrange(4)),

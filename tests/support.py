@@ -93,8 +93,8 @@ def write_shop(source: Path, **tables: list[dict]) -> str:
 
 
 def stored_rows(source: Path | str, name: str) -> list[dict]:
-    table = pq.read_table(Path(source) / f"{name}.parquet")
-    return table.to_pylist(maps_as_pydicts="strict")
+    columns, rows = run_sql(source, f"FROM {name}")
+    return [dict(zip(columns, row)) for row in rows]
 
 
 def records(rows: DataFrame) -> list[dict]:

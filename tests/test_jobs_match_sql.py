@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from functools import partial
+
 import pytest
 
 from tests.crowded_shop import crowded_shop
@@ -17,22 +19,28 @@ def empty(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+def compare(spark, source: str, name: str) -> None:
+    assert_matches_sql(JOBS[name](spark, source), source, STATEMENTS[name], min_rows=1)
+
+
+def compare_empty(spark, source: str, name: str) -> None:
+    result = JOBS[name](spark, source)
+    if name in STATEMENTS:
+        assert_matches_sql(result, source, STATEMENTS[name])
+    else:
+        assert result.isEmpty()
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_supplied_tables(spark, data_dir, name):
-    source = str(data_dir / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, source), source, STATEMENTS[name])
+def test_on_the_supplied_tables(spark, data_dir, side_by_side, name):
+    side_by_side(partial(compare, spark, str(data_dir / "sf0.01")), name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_colliding_rows_with_hot_keys_sliced(spark, crowded, sliced, name):
-    result = JOBS[name](spark, crowded)
-    assert_matches_sql(result, crowded, STATEMENTS[name], min_rows=1)
+def test_on_colliding_rows_with_hot_keys_sliced(spark, crowded, sliced, side_by_side, name):
+    side_by_side(partial(compare, spark, crowded), name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty, STATEMENTS[name])
-    else:
-        assert result.isEmpty()
+def test_on_empty_tables(spark, empty, side_by_side, name):
+    side_by_side(partial(compare_empty, spark, empty), name)

@@ -4,6 +4,7 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,7 @@ from tests.support import frame, product, records, settings, stored_rows, values
 from tillworks.plans.loading import snapshot_tables
 from tillworks.sources.database import Database
 from tillworks.sources.database_snapshots import read_database_snapshot
-from tillworks.sources.folders import materialize
+from tillworks.sources.folders import discarding_steps, materialize
 from tillworks.sources.schemas import SCHEMAS
 from tillworks.sources.snapshots import open_snapshot, published_versions, publishing, write_table
 from tillworks.sources.tables import SchemaMismatch, conform
@@ -95,6 +96,15 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_pat
     assert values(stored, "id") == [0, 1, 2]
 
 
+def test_only_the_steps_made_within_a_block_are_discarded(spark, target):
+    earlier = materialize(spark.range(3))
+    with discarding_steps(spark):
+        step = materialize(earlier)
+        published = write_table(step, target, "numbers")
+    assert not any(Path(urlparse(file).path).exists() for file in step.inputFiles())
+    assert values(earlier, "id") == values(published, "id") == [0, 1, 2]
+
+
 def test_snapshots_keep_every_value(spark, shop, target):
     source = shop(products=PRODUCTS, users=USERS)
     snapshot_tables(spark, source, target)

@@ -1,5 +1,7 @@
 """Streams end up with the whole log's result, however it is cut, ordered and interrupted."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -27,29 +29,40 @@ STREAMED_TABLES = ("requests", "cart_events", "account_events", "catalog_feeds")
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
 
+@pytest.fixture
+def stops(monkeypatch) -> dict[str, str]:
+    """Maps a target to 'before' or 'after', to stop its next run there as it publishes."""
+    planned, rename = {}, Folder.rename
+
+    def interruptible_rename(manifests: Folder, name: str, new_name: str) -> None:
+        moment = planned.pop(manifests.path.removesuffix("/_snapshots"), None)
+        if moment != "before":
+            rename(manifests, name, new_name)
+        if moment:
+            raise InterruptedError
+
+    monkeypatch.setattr(Folder, "rename", interruptible_rename)
+    return planned
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_stops_change_nothing(spark, shop, target, monkeypatch, name):
-    tables = crowded_shop(8)
+def test_shuffled_batches_and_stops_change_nothing(spark, shop, stops, side_by_side, name):
+    side_by_side(partial(run_in_pieces, spark, shop, stops), name)
+
+
+def run_in_pieces(spark, shop, stops, name: str) -> None:
+    tables, job = crowded_shop(8), JOBS[name]
     source = shop(**tables | {table: tables[table][0::4] for table in STREAMED_TABLES})
-    JOBS[name](spark, source, target)
+    target = f"{source}-target"
+    job(spark, source, target)
     for part in (1, 2, 3):
         for table in STREAMED_TABLES:
             write_part(source, table, tables[table][part::4], part)
-
-    def stop_before_publishing(*arguments):
-        raise InterruptedError
-
-    def stop_after_publishing(*arguments, rename=Folder.rename):
-        rename(*arguments)
-        raise InterruptedError
-
-    for stop in (stop_before_publishing, stop_after_publishing):
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="InterruptedError"
-        ):
-            patch.setattr(Folder, "rename", stop)
-            JOBS[name](spark, source, target, options=FILE_BY_FILE)
-    result, statement = JOBS[name](spark, source, target, options=FILE_BY_FILE), STATEMENTS[name]
+    for moment in ("before", "after"):
+        stops[target] = moment
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            job(spark, source, target, options=FILE_BY_FILE)
+    result, statement = job(spark, source, target, options=FILE_BY_FILE), STATEMENTS[name]
 
     assert len(published_versions(spark, target)) == 4
     if name == "stream_signups":

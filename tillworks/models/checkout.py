@@ -19,7 +19,10 @@ OPENING_REQUESTS = 5
 def opening_features(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Each long enough session: ``features`` of its first requests, ``label`` and ``split``."""
     actions = requests.select(
-        *("session_id", "seq", "ts", routed_page().alias("page")),
+        "session_id",
+        "seq",
+        "ts",
+        routed_page().alias("page"),
         whole_number(query_param("id")).alias("product_id"),
         posts_to_cart("product_id").alias("adds"),
         posts_to_cart("update").alias("updates"),

@@ -101,8 +101,12 @@ def token_reuse(events: DataFrame, users: DataFrame) -> DataFrame:
         .rows()
         .where(is_op("reset") & (F.col("earlier_uses") > 0))
         .select(
-            *("seq", "session_id", F.col("first_holder").alias("user_id")),
-            *("earlier_uses", "earlier_resets", "first_use_seq"),
+            "seq",
+            "session_id",
+            F.col("first_holder").alias("user_id"),
+            "earlier_uses",
+            "earlier_resets",
+            "first_use_seq",
             (F.col("uses_here") == 1).alias("new_session"),
         )
     )

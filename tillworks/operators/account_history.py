@@ -102,7 +102,11 @@ def _effective_requests(events: DataFrame) -> DataFrame:
     return (
         events.where(is_op("signin", "verify", "logout") | (sets_password & password_confirmed()))
         .select(
-            *("session_id", "seq", "op", "full_name", email_key().alias("email_key")),
+            "session_id",
+            "seq",
+            "op",
+            "full_name",
+            email_key().alias("email_key"),
             *(non_empty(F.col(name)).alias(name) for name in ("password", "token")),
         )
         .distinct()

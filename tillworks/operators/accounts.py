@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import email_key, first_match, is_blank, printed
-from tillworks.operators.forms import (
-    accepted,
-    checked_requests,
-    is_op,
-    refuse_also,
-    validate_account_events,
-)
+from tillworks.operators.forms import accepted, checked_requests, is_op, refuse_also
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.ranking import numbered
 
@@ -24,6 +18,9 @@ UNVERIFIED = "0"
 VERIFIED = "1"
 PHOTO_FOLDER = "uploads/"
 
+# The requests that change an existing account.
+UPDATE_OPS = ("verify", "reset", "profile")
+
 
 def user_profiles(users: DataFrame) -> DataFrame:
     """What the profile page shows of each account: never its digest or its token."""
@@ -33,7 +30,12 @@ def user_profiles(users: DataFrame) -> DataFrame:
 
 def user_profile(users: DataFrame, user_id: int) -> DataFrame:
     """The profile of one account, or no row."""
-    return user_profiles(users.where(F.col("id") == user_id))
+    return profile_by_id(user_profiles(users), user_id)
+
+
+def profile_by_id(profiles: DataFrame, user_id: int) -> DataFrame:
+    """One of the published profiles, or no row."""
+    return profiles.where(F.col("id") == user_id)
 
 
 def token_holders(users: DataFrame) -> DataFrame:
@@ -49,7 +51,9 @@ def resolve_tokens(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each verification and reset with the account that its token belongs to, if any."""
     uses = events.where(is_op("verify", "reset")).select("seq", "session_id", "op", "token")
     return lookup(uses.distinct(), token_holders(users), "token").select(
-        *("seq", "session_id", "op"),
+        "seq",
+        "session_id",
+        "op",
         F.col("first_holder").alias("user_id"),
         F.zeroifnull("holders").alias("holders"),
     )
@@ -71,9 +75,9 @@ def screen_signups(events: DataFrame, users: DataFrame) -> DataFrame:
     Form rules come first. Of the valid sign-ups for an email that no account has, the one with
     the lowest seq is 'ok'; for all others the 'email_exists'.
     """
-    signups = events.where(is_op("signup")).withColumn("email_key", email_key())
+    signups = checked_requests(events, "signup").withColumn("email_key", email_key())
     claims = stack(
-        accepted(validate_account_events(signups)).select("email_key", "seq"),
+        accepted(signups).select("email_key", "seq"),
         users.select(email_key().alias("email_key"), "id"),
     )
     winners = (
@@ -82,7 +86,7 @@ def screen_signups(events: DataFrame, users: DataFrame) -> DataFrame:
         .where("won")
         .select("seq", "won")
     )
-    screened = checked_requests(signups, "signup").join(winners, "seq", "left")
+    screened = signups.distinct().join(winners, "seq", "left")
     return refuse_also(screened, email_exists=F.col("won").isNull()).drop("won")
 
 
@@ -94,7 +98,7 @@ def screen_updates(
     After the form rules, a profile's user must be among ``users``, and a token must belong to
     one of ``holders``, who are the same unless given.
     """
-    requests = checked_requests(events, "verify", "reset", "profile")
+    requests = checked_requests(events, *UPDATE_OPS).distinct()
     tokens = token_holders(users if holders is None else holders)
     ids = users.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
     by_token = lookup(requests.where(~is_op("profile")), tokens, "token")
@@ -147,7 +151,7 @@ def verify_users(users: DataFrame, events: DataFrame) -> DataFrame:
 def reset_passwords(users: DataFrame, events: DataFrame) -> DataFrame:
     """The accounts after their token's last valid reset. Adds ``reset_seq`` and ``reset_count``."""
     resets = (
-        accepted(validate_account_events(events.where(is_op("reset"))))
+        accepted(checked_requests(events, "reset"))
         .select("token", "seq", "password")
         .distinct()
         .groupBy("token")
@@ -171,7 +175,7 @@ def update_profiles(users: DataFrame, events: DataFrame) -> DataFrame:
     Name, digest and photo change together, and the email never does.
     """
     winners = (
-        accepted(validate_account_events(events.where(is_op("profile"))))
+        accepted(checked_requests(events, "profile"))
         .groupBy(F.col("user_id").alias("id"))
         .agg(F.max(_profile_change()).alias("change"))
     )
@@ -191,8 +195,11 @@ def changes_per_user(events: DataFrame, users: DataFrame) -> DataFrame:
     Requests are summed up per token before they meet its holders, so a widely shared token costs
     one row per holder.
     """
-    requests = accepted(validate_account_events(events)).select(
-        *("op", "token", F.col("user_id").alias("id"), F.col("seq").alias("change_seq")),
+    requests = accepted(checked_requests(events, *UPDATE_OPS)).select(
+        "op",
+        "token",
+        F.col("user_id").alias("id"),
+        F.col("seq").alias("change_seq"),
         is_op("verify").alias("verified"),
         F.when(is_op("reset", "profile"), F.struct("seq", "password")).alias("digest"),
         F.when(is_op("profile"), _profile_change()).alias("profile"),

@@ -56,7 +56,10 @@ def top_partners(baskets: Baskets, n: int = 4, min_together: int = 3) -> DataFra
     confidence = F.col("together") / F.col("carts")
     counted = top.join(baskets.popularity, "product_id")
     return lookup(counted, baskets.popularity.toDF("other_id", "other_carts"), "other_id").select(
-        *("product_id", "place", "other_id", "together"),
+        "product_id",
+        "place",
+        "other_id",
+        "together",
         confidence.alias("confidence"),
         (confidence * baskets.count / F.col("other_carts")).alias("lift"),
     )

@@ -88,7 +88,10 @@ def discounted_totals(
     )
     payable = discount(F.col("product_ids"), F.col("total_price"), F.col("total_quantity"))
     return carts.select(
-        *("session_id", "product_ids", "total_quantity", "total_price"),
+        "session_id",
+        "product_ids",
+        "total_quantity",
+        "total_price",
         to_cents(payable).alias("discounted_price"),
         *figures,
     )
@@ -106,7 +109,9 @@ def check_quantity_bounds(
         above_stock=quantity > stock,
     )
     return with_product(carts, products, "listed", "stock").select(
-        *(*LINE_KEY, "quantity", "stock"),
+        *LINE_KEY,
+        "quantity",
+        "stock",
         quantity.between(1, max_quantity).alias("within_limit"),
         stock_check.alias("stock_check"),
     )

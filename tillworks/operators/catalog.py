@@ -84,7 +84,13 @@ def recent_products(products: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """Cards for the ``n`` newest products."""
     return product_cards(product_page(products, 1, n)).select(
         F.col("position").cast("int"),
-        *("id", "name", "date_added", "link", "image_path", "price_label", "rrp_label"),
+        "id",
+        "name",
+        "date_added",
+        "link",
+        "image_path",
+        "price_label",
+        "rrp_label",
     )
 
 
@@ -129,9 +135,14 @@ def answer_catalog_requests(
     answers = lookup(catalog_requests(requests), pages, "page_number")
     shown = F.when(F.col("outcome") == "ok", F.coalesce("ids", F.array()))
     return page_navigation(answers, products, size).select(
-        *("seq", "session_id", "page_number", "outcome"),
+        "seq",
+        "session_id",
+        "page_number",
+        "outcome",
         shown.alias("product_ids"),
-        *("has_prev", "has_next", "total_products"),
+        "has_prev",
+        "has_next",
+        "total_products",
     )
 
 
@@ -144,10 +155,14 @@ def resolve_product_views(requests: DataFrame, products: DataFrame) -> DataFrame
         .withColumn("product_id", whole_number(F.col("raw_id")))
     )
     return with_product(views, products, "listed", "name", "price", "stock", "rrp").select(
-        *("seq", "session_id", "raw_id"),
+        "seq",
+        "session_id",
+        "raw_id",
         first_match(not_found=F.col("listed").isNull()).alias("outcome"),
         F.when(F.col("listed"), F.col("product_id")).alias("product_id"),
-        *("name", "price", "stock"),
+        "name",
+        "price",
+        "stock",
         F.when(F.col("rrp") > 0, F.col("rrp")).alias("list_price"),
     )
 

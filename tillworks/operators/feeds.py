@@ -99,7 +99,11 @@ def image_kind(image: Column) -> Column:
 def offer_summaries(entries: DataFrame) -> DataFrame:
     """Each offer as a summary of itself alone, ready for ``latest_offers``."""
     return offers(entries).select(
-        *("id", "title", "price", "category", *ENTRY_ORDER),
+        "id",
+        "title",
+        "price",
+        "category",
+        *ENTRY_ORDER,
         F.col("received_at").alias("first_seen"),
         F.lit(1).cast("bigint").alias("entry_count"),
     )
@@ -193,7 +197,11 @@ def price_drift(events: DataFrame, entries: DataFrame, products: DataFrame) -> D
     drift = (F.col("price") - F.col("price_then")) * F.col("quantity")
     compared = as_of(priced, prices, ["product_id"], "ts", "price_then", like=stack(adds, prices))
     return compared.select(
-        *("seq", "sub_seq", "product_id", "quantity", "price_then"),
+        "seq",
+        "sub_seq",
+        "product_id",
+        "quantity",
+        "price_then",
         F.col("price").alias("price_now"),
         drift.cast(AMOUNT).alias("drift"),
     )

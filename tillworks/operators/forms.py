@@ -53,8 +53,9 @@ def validate_account_events(events: DataFrame, max_photo_bytes: int = MAX_PHOTO_
 
 
 def checked_requests(events: DataFrame, *ops: str) -> DataFrame:
-    """The distinct requests of some kinds, each with its form ``outcome``."""
-    return validate_account_events(events.where(is_op(*ops)).distinct())
+    """The requests of some kinds, each with an ``outcome``. Those that have one already keep it."""
+    requests = events.where(is_op(*ops))
+    return requests if "outcome" in requests.columns else validate_account_events(requests)
 
 
 def refuse_also(requests: DataFrame, **rules: Column) -> DataFrame:

@@ -85,7 +85,9 @@ def session_access(events: DataFrame, users: DataFrame) -> DataFrame:
         ~is_guest & is_op(*GUEST_ONLY_OPS), MEMBER_PAGE
     )
     return logins.rows().select(
-        *("seq", "session_id", "op"),
+        "seq",
+        "session_id",
+        "op",
         F.col("before.user_id").alias("user_before"),
         F.col("after.user_id").alias("user_after"),
         redirect.alias("redirect"),
@@ -102,6 +104,8 @@ def with_logged_in_user(
     attributed = decided.withColumn("user_id", F.col("decision.user_id"))
     accounts = users.select(F.col("id").alias("user_id"), *columns)
     return lookup(attributed, accounts, "user_id").select(
-        *(*rows.columns, "user_id", *columns),
+        *rows.columns,
+        "user_id",
+        *columns,
         F.when(F.col("user_id").isNotNull(), F.col("decision.seq")).alias("login_seq"),
     )

@@ -46,11 +46,18 @@ def order_lines(events: DataFrame, products: DataFrame) -> DataFrame:
     block_end = F.least("last", F.col("block") + (_ORDERS_PER_BLOCK - 1))
     blocks = spans.where(~does("checkout")).withColumn("block", F.explode(block_starts))
     lines = spread(blocks, *LINE_KEY, "block").select(
-        *(*LINE_KEY, F.col("held").alias("quantity"), "price"),
+        *LINE_KEY,
+        F.col("held").alias("quantity"),
+        "price",
         F.explode(F.sequence("block", block_end)).alias("checkout_no"),
     )
     return lookup(lines, checkouts, ["session_id", "checkout_no"], "inner").select(
-        *(*EVENT_ORDER, "session_id", "ordered_at", "product_id", "quantity", "price"),
+        *EVENT_ORDER,
+        "session_id",
+        "ordered_at",
+        "product_id",
+        "quantity",
+        "price",
         line_total().alias("line_total"),
     )
 
@@ -107,10 +114,12 @@ def repeated_orders(events: DataFrame, products: DataFrame) -> DataFrame:
         spans.where(does("checkout") & (F.col("order_no") > 1))
         .join(differing, ["session_id", "order_no"], "anti")
         .select(
-            *(*EVENT_ORDER, "session_id"),
+            *EVENT_ORDER,
+            "session_id",
             F.col("previous.seq").alias("previous_seq"),
             micros_between("previous.ts", "ts").alias("gap_micros"),
-            *("item_count", "subtotal"),
+            "item_count",
+            "subtotal",
         )
     )
 
@@ -138,7 +147,9 @@ def allocate_stock(lines: DataFrame, products: DataFrame) -> DataFrame:
     left = F.greatest(F.zeroifnull("stock") - F.col("ahead"), F.lit(0))
     allocated = F.least(left.cast("bigint"), "quantity")
     return with_product(queued.rows(), products, "stock").select(
-        *(*LINE_KEY, F.col("seq").alias("order_seq"), "quantity"),
+        *LINE_KEY,
+        F.col("seq").alias("order_seq"),
+        "quantity",
         allocated.alias("allocated"),
         (F.col("quantity") - allocated).alias("shortfall"),
     )

@@ -58,7 +58,8 @@ def replay_carts(
         # Saved lines are spread over the opening positions, so that a huge cart can be sliced.
         spread = F.pmod(F.xxhash64("product_id"), F.lit(2**30)).cast("int")
         opening = saved.select(
-            *(*LINE_KEY, "quantity"),
+            *LINE_KEY,
+            "quantity",
             F.lit(_OPENING["seq"]).alias("seq"),
             (spread + _OPENING["sub_seq"]).alias("sub_seq"),
             F.lit("add").alias("action"),

@@ -65,7 +65,9 @@ def decode_cart_requests(requests: DataFrame) -> DataFrame:
         lambda field: _event("set", _field_product(field.key), truncated_number(field.value)),
     )
     parts = requests.where(asks_for("cart")).select(
-        *("session_id", "seq", "ts"),
+        "session_id",
+        "seq",
+        "ts",
         truncated_number(posted_id).isNotNull().alias("names_product"),
         _event("add", whole_number(posted_id), truncated_number(posted_quantity)).alias("add"),
         canonical_integer(query_param("remove")).alias("removed"),
@@ -89,7 +91,9 @@ def web_cart_events(requests: DataFrame, account_events: DataFrame) -> DataFrame
     They are stored, so that replaying them decodes the far larger request log only once.
     """
     logouts = account_events.where(F.col("op") == "logout").select(
-        *("session_id", "seq", "ts"),
+        "session_id",
+        "seq",
+        "ts",
         F.lit(_LOGOUT_SUB_SEQ).alias("sub_seq"),
         F.lit("clear").alias("op"),
     )

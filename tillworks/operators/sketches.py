@@ -73,8 +73,10 @@ def hot_keys(requests: DataFrame, min_share: float = 0.009) -> DataFrame:
     Repeated deliveries count, since they load the servers too.
     """
     keys = F.create_map(
-        *(F.lit("session"), F.col("session_id").cast("string")),
-        *(F.lit("product"), F.when(asks_for("product"), query_param("id"))),
+        F.lit("session"),
+        F.col("session_id").cast("string"),
+        F.lit("product"),
+        F.when(asks_for("product"), query_param("id")),
     )
     counters = F.lit(_KEY_COUNTERS)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)

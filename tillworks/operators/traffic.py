@@ -63,7 +63,10 @@ def daily_funnel(requests: DataFrame) -> DataFrame:
     stage = first_match("visit", view=asks_for("product"), confirm=asks_for("placeorder"))
     steps = materialize(
         requests.select(
-            *("session_id", utc_day().alias("day"), "seq", stage.alias("stage")),
+            "session_id",
+            utc_day().alias("day"),
+            "seq",
+            stage.alias("stage"),
             posts_to_cart("product_id").alias("adds"),
             posts_to_cart("placeorder").alias("submits"),
         )
@@ -190,7 +193,9 @@ def browse_rank(requests: DataFrame, products: DataFrame) -> DataFrame:
 def product_touches(requests: DataFrame) -> DataFrame:
     """Product views and adds, each with its product id as typed. Works on streams too."""
     return requests.select(
-        *("seq", "session_id", "ts"),
+        "seq",
+        "session_id",
+        "ts",
         _named_product().alias("raw_product_id"),
         asks_for("product").alias("is_view"),
     ).where(F.col("raw_product_id") != "")
@@ -205,7 +210,8 @@ def views_before_adds(touches: DataFrame, within: timedelta = VIEW_TO_ADD) -> Da
     delay = micros_between("view.ts", "ts")
     recent = delay <= micros(within)
     return matched.select(
-        *("seq", *keys),
+        "seq",
+        *keys,
         F.when(recent, F.col("view.seq")).alias("view_seq"),
         F.when(recent, delay).alias("delay_micros"),
     )

@@ -17,8 +17,18 @@ def publish_catalog_pages(
     products = read_table(spark, source, "products")
     cards = catalog.product_cards(catalog.catalog_pages(products, size))
     pages = catalog.page_navigation(cards, products, size).select(
-        *("id", "position", "page_number", "name", "description", "link", "image_path"),
-        *("price_label", "rrp_label", "has_prev", "has_next", "total_products"),
+        "id",
+        "position",
+        "page_number",
+        "name",
+        "description",
+        "link",
+        "image_path",
+        "price_label",
+        "rrp_label",
+        "has_prev",
+        "has_next",
+        "total_products",
     )
     return write_table(pages.sortWithinPartitions("position"), target, "catalog_pages")
 

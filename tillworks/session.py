@@ -7,22 +7,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that must be made before the session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Lookups count on adaptive execution to broadcast small tables and to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The default encoding has no min/max statistics, so time filters could skip no files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that give way to those of the cluster and the caller.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding has no statistics, so time filters could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream's state can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, on the master that ``spark-submit`` chose unless one is given."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -15,8 +15,9 @@ class Folder:
     """A folder on any Hadoop file system, for the few small files that are not tables."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
         self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = self._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -52,7 +53,7 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a file another name within the folder."""
         if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"cannot rename {name} to {new_name} in {self._path.toString()}")
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     def _remove(self) -> None:
         self._files.delete(self._path, True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import email_key
 from tillworks.functions.times import slot_start
 from tillworks.operators import accounts, mail
-from tillworks.operators.forms import accepted, is_op, refusals
+from tillworks.operators.forms import accepted, checked_requests, is_op, refusals
 from tillworks.operators.joins import stack
 from tillworks.operators.logins import current_logins, match_signins
 from tillworks.sources.folders import materialize
@@ -101,7 +101,7 @@ def stream_user_updates(
         QUARANTINE.add(snapshot, refusals(accounts.screen_updates(requests, users)))
 
     events = read_stream(spark, source, "account_events", options)
-    snapshot = run_stream(events.where(is_op("verify", "reset", "profile")), apply, target, options)
+    snapshot = run_stream(checked_requests(events, *accounts.UPDATE_OPS), apply, target, options)
     return USERS.read(snapshot).select("id", "status", "full_name", "password", "last_seq")
 
 
@@ -153,7 +153,13 @@ def _with_holders(signups: DataFrame, held: DataFrame | None) -> DataFrame:
     if held is None:
         return signups
     as_signups = held.select(
-        *("seq", "session_id", "ts", "email", "full_name", "password", "token"),
+        "seq",
+        "session_id",
+        "ts",
+        "email",
+        "full_name",
+        "password",
+        "token",
         F.col("password").alias("cpassword"),
         F.lit("signup").alias("op"),
     )

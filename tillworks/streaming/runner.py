@@ -1,5 +1,6 @@
 """Reading a log as a stream, and applying each micro-batch to a target exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,6 +33,9 @@ class StreamOptions:
 
 DRAIN = StreamOptions()
 
+# PySpark sets up its callbacks on the first ``foreachBatch``, and only one thread may do that.
+_STARTING = threading.Lock()
+
 
 def read_stream(spark: SparkSession, source: str, name: str, options: StreamOptions) -> DataFrame:
     """One of the shop's tables as a stream of its Parquet files, in its declared schema."""
@@ -84,13 +88,9 @@ def run_stream(
                 apply(rows, snapshot)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(publish)
-        .outputMode("update")
-        .option("checkpointLocation", f"{target}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").trigger(**trigger)
+    with _STARTING:
+        query = writer.foreachBatch(publish).start(checkpointLocation=f"{target}/_stream")
     try:
         query.awaitTermination()
     finally:

@@ -103,7 +103,9 @@ def stream_visits(
 ) -> DataFrame:
     """Group live requests into ``visits``, open ones too. A late request can join two into one."""
     requests = read_stream(spark, source, "requests", options).select(
-        *("seq", "ts", "session_id"),
+        "seq",
+        "ts",
+        "session_id",
         asks_for("cart").alias("on_cart"),
         asks_for("placeorder").alias("confirmed"),
     )
