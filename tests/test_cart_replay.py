@@ -9,7 +9,7 @@ from tests.support import account_event, cart_event, frame, product, request, va
 from tillworks.operators import orders
 from tillworks.operators.replay import EVENT_ORDER, cart_history, replay_carts
 from tillworks.plans import cart_log
-from tillworks.plans.orders import order_lines, orders_from_requests
+from tillworks.plans.orders import order_lines, order_mail_outbox, orders_from_requests
 from tillworks.sources.snapshots import open_snapshot, published_versions
 
 LINE = ("session_id", "product_id", "quantity")
@@ -150,6 +150,24 @@ def test_an_order_repeats_only_if_every_line_does(spark):
     assert values(repeats, "seq", "previous_seq") == [(5, 1), (8, 5)]
 
 
+def test_only_orders_placed_while_logged_in_are_mailed_and_only_once(spark, shop, target):
+    # A made-up account.
+    login = {"email": "ann@x.test", "password": "d1"}
+    source = shop(
+        products=[product(1, "2.50")],
+        users=[{"id": 7, "full_name": "Ann", "status": "1"} | login],
+        account_events=[account_event(3, "signin", **login), account_event(5, "logout")],
+        cart_events=[cart_event(1, "add", 1, 3), *(cart_event(n, "checkout") for n in (2, 4, 6))],
+    )
+    for _ in range(2):
+        order_mail_outbox(spark, source, target)
+    snapshot = open_snapshot(spark, target)
+    ((recipient, body),) = values(snapshot.read("order_outbox"), "recipient", "body")
+    assert recipient == "ann@x.test"
+    assert "order 4.0. Products: 1. Units: 3. Subtotal: $7.50." in body
+    assert values(snapshot.read("unaddressed_orders"), "seq") == [2, 6]
+
+
 def test_a_line_that_stays_in_the_cart_is_in_every_later_order(spark, shop):
     events = [cart_event(0, "add", 1, 2)] + [cart_event(seq, "checkout") for seq in range(1, 2_502)]
     lines = order_lines(spark, shop(products=[product(1)], cart_events=events))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.crowded_shop import crowded_shop
-from tests.support import cart_line, product, stored_rows, values
+from tests.support import at, cart_line, product, request, stored_rows, values
 from tillworks.functions.requests import SHOP_PAGES
 from tillworks.operators.sketches import PERCENTILES
 from tillworks.plans import estimates
@@ -37,6 +37,19 @@ def test_visitor_counts(spark, source):
     ]
 
 
+def test_later_loads_add_to_the_visitor_sketches(spark, shop, target):
+    monday = [request(1), request(2, session_id=2)]
+    estimates.approx_visitor_counts(spark, shop(requests=monday), target)
+    tuesday = [monday[0], request(3, session_id=3, ts=at(days=1))]
+    counts = estimates.approx_visitor_counts(spark, shop(requests=tuesday), target)
+    assert values(counts.where("page = 'ALL'"), "level", "period", "sessions") == [
+        ("all", "all", 3),
+        ("day", "2025-03-03", 2),
+        ("day", "2025-03-04", 1),
+        ("week", "2025-03-03", 3),
+    ]
+
+
 def test_cart_value_quantiles(spark, source):
     prices = {row["id"]: row["price"] for row in stored_rows(source, "products")}
     shipped = {row["session_id"] for row in stored_rows(source, "shipping_choices") if row["ship"]}

@@ -1,6 +1,7 @@
 """The models do well on rows they have not seen, and learn nothing from those rows."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -128,6 +129,8 @@ def test_forecasts_beat_both_baselines_without_seeing_the_week(spark, supplied,
     assert errors["mse_forecast"] < min(np.mean(actual**2), errors["mse_week_before"])
 
     week = set(values(forecasts, "day"))
+    coming = open_snapshot(spark, target).read("coming_week")
+    assert set(values(coming, "day")) == {day + timedelta(weeks=1) for day in week}
     events = [
         event | {"quantity": 500} if event["ts"].date() in week else event
         for event in stored_rows(supplied, "cart_events")

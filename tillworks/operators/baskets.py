@@ -7,7 +7,7 @@ intersecting the two products' notes.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.carts import LINE_KEY
@@ -26,7 +26,14 @@ _PAIR = ["product_id", "other_id"]
 
 @dataclass(frozen=True)
 class Baskets:
-    """Carts as sets of products: their lines, their number, and the ``carts`` per product."""
+    """Carts as sets of products.
+
+    Attributes:
+        lines: One row per session and product.
+        count: The number of carts.
+        popularity: The number of ``carts`` that hold each product.
+        large_carts: The large carts, if any, each with its ``cart_no`` from the largest down.
+    """
 
     lines: DataFrame
     count: int
@@ -40,12 +47,14 @@ class Baskets:
         sizes = lines.groupBy("session_id").agg(F.count("*").alias("size"))
         is_large = F.col("size") > large_cart
         count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
-        largest = sizes.where(is_large).orderBy(F.desc("size")).limit(_MOST_LARGE_CARTS)
+        by_size = [F.desc("size"), "session_id"]
+        largest = sizes.where(is_large).orderBy(by_size).limit(_MOST_LARGE_CARTS)
+        cart_no = F.row_number().over(Window.orderBy(by_size)).alias("cart_no")
         return cls(
             lines,
             count,
             materialize(lines.groupBy("product_id").agg(F.count("*").alias("carts"))),
-            materialize(largest.select("session_id")) if large_count else None,
+            materialize(largest.select("session_id", cart_no)) if large_count else None,
         )
 
 
@@ -122,9 +131,9 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
 
     large_carts = F.broadcast(baskets.large_carts)
     notes = materialize(
-        lines.join(large_carts, "session_id", "semi")
+        lines.join(large_carts, "session_id")
         .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list("session_id")).alias("large_carts"))
+        .agg(F.sort_array(F.collect_list("cart_no")).alias("large_carts"))
     )
     candidates = (
         stack(
@@ -136,8 +145,7 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
     )
     noted = lookup(candidates, notes, "product_id")
     noted = lookup(noted, notes.toDF("other_id", "other_large_carts"), "other_id")
-    shared = F.zeroifnull(F.array_size(F.array_intersect("large_carts", "other_large_carts")))
-    completed = noted.select(*_PAIR, (F.col("together") + shared).alias("together"))
+    completed = noted.select(*_PAIR, (F.col("together") + _shared_large_carts()).alias("together"))
     return completed.where(F.col("together") >= min_together)
 
 
@@ -158,17 +166,20 @@ def _large_cart_pairs(notes: DataFrame, min_together: int, top: int | None) -> D
 
     Products that are in exactly the same large carts form a family, and families are compared
     in place of products. Ties go to the lowest id, so only a family's first few members can be
-    anyone's top partners by large carts alone.
+    anyone's top partners by large carts alone. A frequent pair cannot be confined to the
+    ``min_together - 1`` largest carts, so those are not searched for pairs at all.
     """
     notes = notes.where(F.size("large_carts") >= min_together)
     families = notes.groupBy("large_carts").agg(F.min("product_id").alias("family"))
     members = lookup(notes, families, "large_carts", "inner").select("family", "product_id")
-    held = families.select("family", F.explode("large_carts").alias("session_id"))
+    held = families.select("family", "large_carts", F.explode("large_carts").alias("cart_no"))
+    held = held.where(F.col("cart_no") >= min_together)
+    others = held.toDF("other_family", "other_large_carts", "cart_no")
     overlaps = (
-        lookup(spread(held, "family"), held.toDF("other_family", "session_id"), "session_id")
-        .groupBy("family", "other_family")
-        .agg(F.count("*").alias("overlap"))
+        lookup(spread(held, "family"), others, "cart_no", "inner")
+        .select("family", "other_family", _shared_large_carts().alias("overlap"))
         .where(F.col("overlap") >= min_together)
+        .distinct()
     )
     partners = members.toDF("other_family", "other_id")
     # One more than asked for is kept, because a product is not its own partner.
@@ -179,3 +190,7 @@ def _large_cart_pairs(notes: DataFrame, min_together: int, top: int | None) -> D
         reach = top_per_group(reach, ["family"], [F.desc("overlap"), "other_id"], top + 1)
     pairs = lookup(members, reach, "family", "inner").select(*_PAIR)
     return pairs.where(F.col("product_id") != F.col("other_id"))
+
+
+def _shared_large_carts() -> Column:
+    return F.zeroifnull(F.array_size(F.array_intersect("large_carts", "other_large_carts")))

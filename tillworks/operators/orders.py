@@ -32,6 +32,25 @@ def checkout_outcomes(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def checkouts_affected(new: DataFrame, earlier: DataFrame, products: DataFrame) -> DataFrame:
+    """The outcomes that new events can add or alter, given the events that arrived earlier.
+
+    A session is replayed from its last clear before its first new event, and checkouts before
+    that event are left as they were.
+    """
+    first_new = new.groupBy("session_id").agg(F.min(position()).alias("first_new"))
+    clears = (
+        lookup(earlier.where(F.col("op") == "clear"), first_new, "session_id", "inner")
+        .where(position() < F.col("first_new"))
+        .groupBy("session_id")
+        .agg(F.max(position()).alias("cleared"))
+    )
+    is_later = F.col("cleared").isNull() | (position() > F.col("cleared"))
+    context = materialize(lookup(earlier, clears, "session_id").where(is_later).drop("cleared"))
+    checkouts = lookup(checkout_outcomes(stack(new, context), products), first_new, "session_id")
+    return checkouts.where(position() >= F.col("first_new")).drop("first_new")
+
+
 def order_lines(events: DataFrame, products: DataFrame) -> DataFrame:
     """One priced row per order and line in the cart at that moment."""
     spans = materialize(

@@ -27,11 +27,19 @@ _EMAILS_PER_WORD = 4
 _BITS_PER_EMAIL = 5
 
 
-def daily_visitor_sketches(requests: DataFrame) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the sessions on each ``day`` and ``page``."""
-    return requests.groupBy(utc_day().alias("day"), routed_page().alias("page")).agg(
+def daily_visitor_sketches(requests: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """A HyperLogLog ``sketch`` of the sessions on each ``day`` and ``page``.
+
+    Sketches that are ``known`` already are merged in. It does no harm if they cover some of the
+    same requests.
+    """
+    sketches = requests.groupBy(utc_day().alias("day"), routed_page().alias("page")).agg(
         F.hll_sketch_agg("session_id", _HLL_PRECISION).alias("sketch")
     )
+    if known is None:
+        return sketches
+    both = sketches.unionByName(known)
+    return both.groupBy("day", "page").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def visitor_counts(sketches: DataFrame) -> DataFrame:

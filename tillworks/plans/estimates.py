@@ -6,16 +6,22 @@ from tillworks.functions.text import email_key, is_blank
 from tillworks.operators import sketches
 from tillworks.operators.carts import cart_subtotals, with_shipping_choice
 from tillworks.operators.forms import is_op
-from tillworks.sources.snapshots import publishing, write_table
+from tillworks.sources.snapshots import publishing
 from tillworks.sources.tables import Source, read_table, read_tables
 
 
 def approx_visitor_counts(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Estimate distinct sessions per page by day, week and overall, from stored daily sketches."""
-    daily = sketches.daily_visitor_sketches(read_table(spark, source, "requests"))
-    return sketches.visitor_counts(write_table(daily, target, "visitor_sketches"))
+    """Estimate distinct sessions per page by day, week and overall, from stored daily sketches.
+
+    A later run adds to the target's ``visitor_sketches``, so it needs only the new requests.
+    """
+    requests = read_table(spark, source, "requests")
+    with publishing(spark, target) as snapshot:
+        known = snapshot.read("visitor_sketches") if "visitor_sketches" in snapshot else None
+        daily = snapshot.write("visitor_sketches", sketches.daily_visitor_sketches(requests, known))
+    return sketches.visitor_counts(daily)
 
 
 def approx_cart_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def recommend_products(spark: SparkSession, source: Source, target: str | None =
     One product of each test cart is hidden from the model, to see whether it gets suggested.
     """
     saved, products = read_tables(spark, source, "saved_carts", "products")
-    lines = only_listed(saved.select(*LINE_KEY), products)
+    lines = materialize(only_listed(saved.select(*LINE_KEY), products))
     hidden = materialize(recommender.hidden_lines(lines))
     visible = Baskets.of(lines.join(hidden, LINE_KEY, "anti"))
     fitted = recommender.Recommender.fit(visible, products)
@@ -83,11 +84,16 @@ def classify_product_category(
 def forecast_product_demand(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Forecast each product's daily units for the log's last week from the days before it."""
+    """Forecast each product's daily units a week ahead, and test that on the log's last week.
+
+    Publishes the tested ``forecasts``, and those for the ``coming_week`` to restock by.
+    """
     events, products = read_tables(spark, source, "cart_events", "products")
     units = materialize(demand.daily_demand(events, products))
-    forecasts = demand.forecast_week(units, demand.last_week_start(events))
+    start = demand.last_week_start(events)
+    forecasts = demand.forecast_week(units, start)
     with publishing(spark, target) as snapshot:
+        snapshot.write("coming_week", demand.forecast_week(units, start + timedelta(weeks=1)))
         compared = snapshot.write("forecasts", demand.with_actuals(forecasts, units))
         _report(snapshot, demand.squared_errors(compared))
     return compared.select("product_id", "day", "actual", "forecast")

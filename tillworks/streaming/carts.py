@@ -15,15 +15,9 @@ from tillworks.functions.times import DAY, instant, utc_day
 from tillworks.operators.carts import LINE_KEY, admit_cart_adds
 from tillworks.operators.catalog import with_product
 from tillworks.operators.idle_carts import cart_spells, carts_at_expiry
-from tillworks.operators.joins import lookup, stack
-from tillworks.operators.orders import checkout_outcomes
-from tillworks.operators.replay import (
-    EVENT_ORDER,
-    cart_actions,
-    final_lines,
-    position,
-    surviving_actions,
-)
+from tillworks.operators.joins import stack
+from tillworks.operators.orders import checkout_outcomes, checkouts_affected
+from tillworks.operators.replay import EVENT_ORDER, cart_actions, final_lines, surviving_actions
 from tillworks.operators.requests import decode_cart_requests
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import Draft
@@ -90,14 +84,13 @@ def stream_orders(
     products = read_table(spark, source, "products")
 
     def apply(events: DataFrame, snapshot: Draft) -> None:
-        unsettled = events
         if _JOURNAL.name in snapshot:
             earlier = _JOURNAL.read(snapshot, events.select("session_id"))
-            unsettled = stack(events, _unsettled(earlier, events))
-        checkouts = checkout_outcomes(unsettled, products).select(
-            *EVENT_ORDER, "session_id", "ts", "item_count", "subtotal", "outcome"
-        )
-        CHECKOUTS.add(snapshot, checkouts)
+            checkouts = checkouts_affected(events, earlier, products)
+        else:
+            checkouts = checkout_outcomes(events, products)
+        figures = ("session_id", "ts", "item_count", "subtotal", "outcome")
+        CHECKOUTS.add(snapshot, checkouts.select(*EVENT_ORDER, *figures))
         _JOURNAL.add(snapshot, events)
 
     events = read_stream(spark, source, "cart_events", options)
@@ -161,16 +154,3 @@ def _whole_carts(lines: DataFrame, seqs: DataFrame, products: DataFrame) -> Data
             F.max("last_seq").alias("last_seq"),
         )
     )
-
-
-def _unsettled(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier events that no clear separates from all of their session's new ones."""
-    first_new = new.groupBy("session_id").agg(F.min(position()).alias("first_new"))
-    settled = (
-        lookup(earlier.where(F.col("op") == "clear"), first_new, "session_id", "inner")
-        .where(position() < F.col("first_new"))
-        .groupBy("session_id")
-        .agg(F.max(position()).alias("settled"))
-    )
-    is_later = F.col("settled").isNull() | (position() > F.col("settled"))
-    return materialize(lookup(earlier, settled, "session_id").where(is_later).drop("settled"))
