@@ -22,7 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         master="local[*]",
         settings={
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

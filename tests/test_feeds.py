@@ -73,9 +73,8 @@ def test_a_folder_of_files_is_imported_and_a_rerun_adds_nothing(spark, tmp_path,
 
     snapshot = open_snapshot(spark, target)
     assert values(first, "id", "entry_no") == [(1, 1), (1, 2), (2, 1)]
-    assert values(snapshot.read("feed_entries"), "feed_id", "entry_no") == values(
-        first, "feed_id", "entry_no"
-    )
+    key = ("feed_id", "entry_no")
+    assert values(snapshot.read("feed_entries"), *key) == values(first, *key)
     assert values(snapshot.read("broken_files"), "reason") == ["malformed_json"]
 
 

@@ -138,9 +138,8 @@ def test_forecasts_beat_both_baselines_without_seeing_the_week(spark, supplied,
     altered = shop(cart_events=events, products=stored_rows(supplied, "products"))
     columns = ("product_id", "day", "forecast")
     assert len(week) == 7
-    assert values(learning.forecast_product_demand(spark, altered), *columns) == values(
-        forecasts, *columns
-    )
+    again = learning.forecast_product_demand(spark, altered)
+    assert values(again, *columns) == values(forecasts, *columns)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])

@@ -109,9 +109,8 @@ def test_snapshots_keep_every_value(spark, shop, target):
     source = shop(products=PRODUCTS, users=USERS)
     snapshot_tables(spark, source, target)
     for name in ("products", "users"):
-        assert records(open_snapshot(spark, target).read(name).orderBy("id")) == stored_rows(
-            source, name
-        )
+        copy = open_snapshot(spark, target).read(name)
+        assert records(copy.orderBy("id")) == stored_rows(source, name)
 
 
 def test_snapshots_go_from_a_database_to_a_database(spark, shop, database):

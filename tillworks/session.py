@@ -7,11 +7,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that must be made before the session starts.
+# Settings that are made before the session starts.
 _AT_START = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same steps, which need to be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # Settings that give way to those of the cluster and the caller.
@@ -19,6 +22,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default encoding has no statistics, so time filters could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Replaying a log costs much per row, so even a small shuffle is worth all the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A stream's state can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
