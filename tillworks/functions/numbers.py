@@ -33,14 +33,20 @@ def canonical_integer(text: Column) -> Column:
 
 
 def _integer_part(text: Column, allow_fraction: bool) -> Column:
-    sign, before, after, exponent = (F.regexp_extract(text, _NUMERIC, n) for n in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(before, after), F.lit("0"))
-    # A double holds exponents of any length well enough to compare them with MAX_DIGITS.
-    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    width = F.when(digits == "", 0.0).otherwise(F.length(digits) - F.length(after) + shift)
-    accepted = text.rlike(_NUMERIC) & (width <= MAX_DIGITS)
-    if not allow_fraction:
-        accepted &= F.length(F.rtrim(digits, F.lit("0"))) <= width
-    kept = F.rpad(digits, F.greatest(width, F.lit(0.0)).try_cast("int"), "0")
-    plain = F.when(text.rlike(_PLAIN), text).when(accepted, F.concat(sign, F.lit("0"), kept))
-    return plain.try_cast("bigint")
+    def in_plain_digits(parts: Column) -> Column:
+        sign, before, after, exponent = (parts[n] for n in range(4))
+        digits = F.regexp_replace(F.concat(before, after), "^0+", "")
+        # A double holds exponents of any length well enough to compare them with MAX_DIGITS.
+        shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
+        width = F.when(digits == "", 0.0).otherwise(F.length(digits) - F.length(after) + shift)
+        point = F.greatest(width, F.lit(0.0)).try_cast("tinyint")
+        accepted = point <= MAX_DIGITS
+        if not allow_fraction:
+            accepted &= ~F.substr(digits, point + 1).rlike("[1-9]")
+        return F.when(accepted, F.concat(sign, F.lit("0"), F.rpad(digits, point, "0")))
+
+    # Passing the parts through a one-element ``transform`` matches them once. Written inline they
+    # would be matched at every mention, in generated code too large for the JVM to compile.
+    parts = F.array(*(F.regexp_extract(text, _NUMERIC, group) for group in (1, 2, 3, 4)))
+    rewritten = F.transform(F.array(parts), in_plain_digits)[0]
+    return F.when(text.rlike(_PLAIN), text).when(text.rlike(_NUMERIC), rewritten).try_cast("bigint")

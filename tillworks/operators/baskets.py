@@ -7,12 +7,12 @@ intersecting the two products' notes.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.carts import LINE_KEY
 from tillworks.operators.joins import lookup, spread, stack
-from tillworks.operators.ranking import top_per_group
+from tillworks.operators.ranking import first_rows, top_per_group
 from tillworks.sources.folders import materialize
 
 # A cart with more lines than this is large.
@@ -47,14 +47,13 @@ class Baskets:
         sizes = lines.groupBy("session_id").agg(F.count("*").alias("size"))
         is_large = F.col("size") > large_cart
         count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
-        by_size = [F.desc("size"), "session_id"]
-        largest = sizes.where(is_large).orderBy(by_size).limit(_MOST_LARGE_CARTS)
-        cart_no = F.row_number().over(Window.orderBy(by_size)).alias("cart_no")
+        by_size = [-F.col("size"), F.col("session_id")]
+        largest = first_rows(sizes.where(is_large), by_size, _MOST_LARGE_CARTS, "cart_no")
         return cls(
             lines,
             count,
             materialize(lines.groupBy("product_id").agg(F.count("*").alias("carts"))),
-            materialize(largest.select("session_id", cart_no)) if large_count else None,
+            materialize(largest) if large_count else None,
         )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import price_label
@@ -10,7 +10,7 @@ from tillworks.functions.numbers import whole_number
 from tillworks.functions.requests import asks_for, catalog_page_number, query_param
 from tillworks.functions.text import first_match, printed
 from tillworks.operators.joins import lookup
-from tillworks.operators.ranking import numbered
+from tillworks.operators.ranking import first_rows, numbered
 
 # The shop's page size, and where its product pages and images are.
 PAGE_SIZE = 4
@@ -75,8 +75,7 @@ def product_page(products: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> D
     if last > _DEEPEST_TOP_K:
         ranked = numbered(products, _newest_first(), "position")
     else:
-        position = F.row_number().over(Window.orderBy(*_newest_first())).cast("bigint")
-        ranked = products.orderBy(*_newest_first()).limit(last).withColumn("position", position)
+        ranked = first_rows(products, _newest_first(), last, "position")
     return ranked.where(F.col("position").between(last - size + 1, last))
 
 
@@ -168,4 +167,6 @@ def resolve_product_views(requests: DataFrame, products: DataFrame) -> DataFrame
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc_nulls_last("date_added"), F.asc("id")]
+    """Ascending keys that put undated products last and break ties by id."""
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("date_added")
+    return [age.isNull(), age, F.col("id")]

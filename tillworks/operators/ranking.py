@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 from tillworks.sources.folders import materialize
 
 
+def first_rows(rows: DataFrame, ascending: Sequence[Column], n: int, name: str) -> DataFrame:
+    """The first ``n`` rows of a table, numbered from 1, for an ``n`` that one task can hold."""
+    ranked = F.struct(F.struct(*ascending).alias("rank"), F.struct(*rows.columns).alias("row"))
+    return (
+        rows.orderBy(*ascending)
+        .limit(n)
+        .agg(F.sort_array(F.collect_list(ranked))["row"].alias("rows"))
+        .select(F.posexplode("rows").alias("index", "row"))
+        .select("row.*", (F.col("index") + 1).cast("bigint").alias(name))
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str = "place"
 ) -> DataFrame:

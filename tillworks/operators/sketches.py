@@ -25,6 +25,7 @@ _MERGE_GROUPS = 256
 # Four emails of five bits each in a 64-bit word give about 0.5% false positives.
 _EMAILS_PER_WORD = 4
 _BITS_PER_EMAIL = 5
+_WORDS_PER_FILE = 4_000_000
 
 
 def daily_visitor_sketches(requests: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -124,6 +125,7 @@ class EmailFilter:
             _hashed(users.select(email_key().alias("email_key")).dropna(), word_count)
             .groupBy("word_no")
             .agg(F.bit_or("mask").alias("bits"))
+            .repartitionByRange(word_count // _WORDS_PER_FILE + 1, "word_no")
             .sortWithinPartitions("word_no")
         )
         return cls(words, word_count)
