@@ -1,6 +1,9 @@
 """Streams end up with the whole log's result, however it is cut, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,7 +49,8 @@ def stops(monkeypatch) -> dict[str, str]:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_stops_change_nothing(spark, shop, stops, side_by_side, name):
+def test_batches_and_stops_change_nothing(spark, shop, stops, monkeypatch, side_by_side, name):
+    monkeypatch.setattr(live_tables, "FOLD_EVERY", 3)
     side_by_side(partial(run_in_pieces, spark, shop, stops), name)
 
 
@@ -123,6 +127,30 @@ def test_a_lateness_limit_ignores_only_rows_beyond_it(spark, shop, target):
     assert values(hours, "hour_start") == [at(days=4), at(days=5)]
 
 
+def test_with_an_interval_a_stream_follows_its_folder_until_stopped(spark, shop, target):
+    source = shop(requests=[request(1)])
+
+    def wait_for_snapshots(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(published_versions(spark, target)) < count:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        options = StreamOptions(every="200 milliseconds")
+        running = pool.submit(traffic.stream_visits, spark, source, target, options=options)
+        try:
+            wait_for_snapshots(1)
+            arrival = Path(shop(requests=[request(2)]), "requests.parquet", "part-0.parquet")
+            Path(source, "requests.parquet", "part-1.parquet").hardlink_to(arrival)
+            wait_for_snapshots(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "request_count") == [2]
+
+
 def test_a_live_table_folds_its_folders_and_keeps_its_rows(spark, target, monkeypatch):
     monkeypatch.setattr(live_tables, "FOLD_EVERY", 2)
     keyed, appended = live_tables.LiveTable("keyed", ["id"]), live_tables.LiveTable("appended")

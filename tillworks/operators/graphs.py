@@ -1,13 +1,15 @@
 """Iterative graph algorithms over tables of edges."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup, stack
 from tillworks.sources.folders import materialize
 
-# Steps of the walk that run as one Spark job between two stored results.
-_STEPS_PER_JOB = 8
+# Steps of the walk between two stored results. Loops of two or three nodes fit evenly into it.
+_STEPS = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,29 +49,40 @@ def page_rank(
         )
     )
 
-    def inflow(scores: DataFrame) -> DataFrame:
-        sources = scores.select(F.col("node").alias("source"), "score")
-        passed = lookup(flows, sources, "source", "inner")
-        return stack(start, passed.select("node", (F.col("score") * F.col("share")).alias("score")))
-
-    scores = start
+    scores, last_moved, extrapolated = start, math.inf, False
     while True:
-        for _ in range(_STEPS_PER_JOB - 1):
-            scores = inflow(scores).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = materialize(
-            stack(inflow(scores), scores.select("node", F.col("score").alias("before")))
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("score", "before", "jumping")))
-        )
+        scores = materialize(_walk(scores, flows, start))
         moved, mass, mean_jump = scores.agg(
-            F.max(F.abs(F.col("score") - F.col("before"))),
+            F.max(F.abs(F.col("score") - F.col("step_before"))),
             F.sum("score"),
             F.avg(F.col("score") * F.col("jumping")),
         ).first()
         if moved is None or moved <= tolerance / (2 + tolerance):
             return scores.select("node", (F.col("score") / F.lit(mass)).alias("score"))
-        # At the solution the jumps average 1. Scaling to that removes the slowest error at once.
-        scores = scores.withColumn("score", F.col("score") / mean_jump)
+        # At the solution the jumps average 1, and scaling to that removes most of the error.
+        improved, slowest = F.col("score") / mean_jump, damping**_STEPS
+        if not extrapolated and math.isclose(moved / last_moved, slowest, rel_tol=0.2):
+            # What is left circles in closed loops and fades at a known rate, so it can be taken
+            # out (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
+            improved = (F.col("score") - slowest * F.col("walk_before")) / (1 - slowest)
+            extrapolated = True
+        scores, last_moved = scores.withColumn("score", improved), moved
+
+
+def _walk(scores: DataFrame, flows: DataFrame, start: DataFrame) -> DataFrame:
+    """The scores after some steps, beside those before the last step and before the first."""
+
+    def inflow(current: DataFrame) -> DataFrame:
+        sources = current.select(F.col("node").alias("source"), "score")
+        passed = lookup(flows, sources, "source", "inner")
+        return stack(start, passed.select("node", (F.col("score") * F.col("share")).alias("score")))
+
+    walk_before = scores.select("node", F.col("score").alias("walk_before"))
+    for _ in range(_STEPS - 1):
+        scores = inflow(scores).groupBy("node").agg(F.sum("score").alias("score"))
+    step_before = scores.withColumnRenamed("score", "step_before")
+    sums = (F.sum(name).alias(name) for name in ("score", "step_before", "walk_before", "jumping"))
+    return stack(inflow(scores), step_before, walk_before).groupBy("node").agg(*sums)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
