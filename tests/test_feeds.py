@@ -63,11 +63,12 @@ def test_broken_files_give_no_entries_and_a_reason(spark):
 
 
 def test_a_folder_of_files_is_imported_and_a_rerun_adds_nothing(spark, tmp_path, target):
-    folder = tmp_path / "files"
+    folder = tmp_path / "feed files"
     folder.mkdir()
     (folder / "one_line.json").write_text(json.dumps({"products": [{"id": 1}, {"id": 1}]}))
     (folder / "many_lines.json").write_text(json.dumps({"products": [{"id": 2}]}, indent=2))
     (folder / "cut.json").write_text('{"products": [{"id": 3}')
+    (folder / "empty.json").touch()
     first = import_catalog_feeds(spark, str(folder), target, json_files=True)
     import_catalog_feeds(spark, str(folder), target, json_files=True)
 
@@ -75,7 +76,11 @@ def test_a_folder_of_files_is_imported_and_a_rerun_adds_nothing(spark, tmp_path,
     assert values(first, "id", "entry_no") == [(1, 1), (1, 2), (2, 1)]
     key = ("feed_id", "entry_no")
     assert values(snapshot.read("feed_entries"), *key) == values(first, *key)
-    assert values(snapshot.read("broken_files"), "reason") == ["malformed_json"]
+    broken = values(snapshot.read("broken_files"), "file_name", "reason")
+    assert [(name.rpartition("/")[2], reason) for name, reason in broken] == [
+        ("cut.json", "malformed_json"),
+        ("empty.json", "empty_file"),
+    ]
 
 
 def test_merging_the_same_files_again_changes_no_value(spark, shop, target):

@@ -47,6 +47,7 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     )
     files = parsed.select(
         "feed_id",
+        "file_name",
         "received_at",
         F.when(sound, None).otherwise(fault).alias("fault"),
         F.when(sound, F.transform(entries, _typed_entry)).alias("entries"),
@@ -54,9 +55,8 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     return (
         files.select("*", F.posexplode_outer("entries").alias("index", "entry"))
         .where(F.col("index").isNotNull() | F.col("fault").isNotNull())
-        .select(
-            "feed_id", (F.col("index") + 1).alias("entry_no"), "entry.*", "received_at", "fault"
-        )
+        .withColumn("entry_no", F.col("index") + 1)
+        .select("feed_id", "entry_no", "entry.*", "received_at", "file_name", "fault")
     )
 
 
@@ -67,13 +67,13 @@ def feed_entries(feeds: DataFrame) -> DataFrame:
 
 def sound_entries(parsed: DataFrame) -> DataFrame:
     """The entries among the rows of ``parse_feeds``."""
-    return parsed.where(F.col("entry_no").isNotNull()).drop("fault")
+    return parsed.where(F.col("entry_no").isNotNull()).drop("file_name", "fault")
 
 
 def broken_files(parsed: DataFrame) -> DataFrame:
     """The broken files among the rows of ``parse_feeds``, each with a ``reason``."""
     files = parsed.where(F.col("entry_no").isNull())
-    return files.select("feed_id", F.col("fault").alias("reason"))
+    return files.select("feed_id", "file_name", F.col("fault").alias("reason"))
 
 
 def offers(entries: DataFrame) -> DataFrame:

@@ -1,21 +1,27 @@
 """Catalog files straight from a folder, as rows like those of the ``catalog_feeds`` table."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+
 
 def read_catalog_feed(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.json`` file in or below a folder, with its whole text as ``body``.
 
-    The ``feed_id`` is a hash of the file's path, so it is the same on every run. Spark's file
-    sources skip files of zero bytes.
+    The ``feed_id`` is a hash of the file's path, so it is the same on every run.
     """
-    files = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("feed_id"),
-        "_metadata.file_name",
+    texts = spark.read.text(folder, wholetext=True, **_JSON_FILES)
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    feeds = texts.select(
+        file_name,
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("body"),
     )
+    # Spark lists files of zero bytes but never scans them. They get a row without a body.
+    paths = pa.array([uri.replace(":///", ":/", 1) for uri in texts.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": paths}))
+    scanned = spark.read.load(folder, "binaryFile", **_JSON_FILES).select(file_name)
+    files = feeds.unionByName(listed.join(scanned, "file_name", "anti"), allowMissingColumns=True)
+    return files.select(F.xxhash64("file_name").alias("feed_id"), "*")
