@@ -295,7 +295,9 @@ def _across_slices(
 
     summaries = rows.groupBy(*keys, _SLICE).agg(*(summary(name).alias(name) for name in folds))
     earlier = {name: replace(fold, inclusive=False) for name, fold in folds.items()}
+    earlier["_slices_before"] = tally(inclusive=False)
     carried = summaries.withColumns(_windowed(earlier, keys, [_SLICE], backwards))
+    carried = carried.where(F.col("_slices_before") > 0).drop("_slices_before")
     merged = stack(
         rows.withColumn("_carry", F.lit(0)),
         carried.withColumn("_carry", F.lit(1 if backwards else -1)),
