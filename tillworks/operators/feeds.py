@@ -193,7 +193,7 @@ def price_drift(events: DataFrame, entries: DataFrame, products: DataFrame) -> D
     """Each admitted add with the feed price in force at its time, against the catalog's."""
     adds = positive_adds(events).select("seq", "sub_seq", "product_id", "quantity", "ts")
     prices = _price_observations(entries).withColumnRenamed("price", "price_then")
-    priced = with_product(adds.distinct(), products, "price", how="inner")
+    priced = with_product(adds, products, "price", how="inner")
     drift = (F.col("price") - F.col("price_then")) * F.col("quantity")
     compared = as_of(priced, prices, ["product_id"], "ts", "price_then", like=stack(adds, prices))
     return compared.select(

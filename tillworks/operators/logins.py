@@ -97,7 +97,7 @@ def session_access(events: DataFrame, users: DataFrame) -> DataFrame:
 def with_logged_in_user(
     rows: DataFrame, account_events: DataFrame, users: DataFrame, *columns: str
 ) -> DataFrame:
-    """Add columns of the account logged in on each row's session before its seq, if any."""
+    """Each distinct row with columns of the account logged in on its session before its seq."""
     decisions = login_decisions(account_events, users).where(F.col("decision").isNotNull())
     both_logs = stack(rows, account_events.select("seq", "session_id"))
     decided = as_of(rows, decisions, ["session_id"], "seq", "decision", strict=True, like=both_logs)

@@ -169,7 +169,8 @@ def as_of(
     """Give each row the ``value`` of its key's latest change at or, if ``strict``, before it.
 
     ``ties`` are columns of the changes that order those with equal ``at``. Rows and changes are
-    merged into one timeline, so no row is ever paired with more than one change.
+    merged into one timeline, so no row is ever paired with more than one change. Copies of either
+    count once.
     """
     row_turn, change_turn = (0, 1) if strict else (1, 0)
     merged = stack(
@@ -178,7 +179,7 @@ def as_of(
     )
     if like is not None:
         like = like.withColumns({name: F.lit(None) for name in ("_turn", *ties)})
-    timeline = Timeline.of(merged, keys, [at, "_turn", *ties], like=like)
+    timeline = Timeline.of(merged, keys, [at, "_turn", *ties], distinct=True, like=like)
     filled = timeline.running(**{value: nearest(value)}).rows()
     return filled.where(F.col("_turn") == row_turn).select(*rows.columns, value)
 

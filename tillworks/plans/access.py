@@ -22,7 +22,7 @@ def checkouts_by_user(spark: SparkSession, source: Source) -> DataFrame:
     """Link each checkout to the account logged in then, so that order mail has an address."""
     events = read_table(spark, source, "cart_events")
     checkouts = events.where(F.col("op") == "checkout").select("seq", "sub_seq", "session_id")
-    return logins.with_logged_in_user(checkouts.distinct(), *_log_and_users(spark, source), "email")
+    return logins.with_logged_in_user(checkouts, *_log_and_users(spark, source), "email")
 
 
 def shared_credentials(spark: SparkSession, source: Source) -> DataFrame:

@@ -26,6 +26,9 @@ ALERTS = LiveTable("alerts", ["session_id", "window_start"])
 
 _ATTEMPTS = LiveTable("attempts")
 
+# What an account keeps of its sign-up, so that a late rival can be screened against it.
+_SIGNUP_FIELDS = ("seq", "session_id", "ts", "email", "full_name", "password", "token")
+
 ALERT_WINDOW = timedelta(minutes=10)
 ALERT_FAILURES = 5
 
@@ -63,14 +66,7 @@ def stream_signups(
     def apply(signups: DataFrame, snapshot: Draft) -> None:
         held = NEW_ACCOUNTS.matching(snapshot, signups.select(email_key().alias("email_key")))
         screened = materialize(accounts.screen_signups(_with_holders(signups, held), users))
-        winners = accepted(screened).select(
-            "email_key", "seq", "session_id", "ts", "email", "full_name", "password", "token"
-        )
-        newcomers, successors = winners, None
-        if held is not None:
-            newcomers = winners.join(held, "email_key", "anti")
-            taken_over = held.join(winners, "seq", "anti").select("email_key", "status", "user_id")
-            successors = winners.join(taken_over, "email_key")
+        newcomers, successors = _new_winners(screened, held)
         last_id = max(highest_id, snapshot.marks.get("last_id", 0))
         created = accounts.new_accounts(newcomers, last_id).withColumnRenamed("id", "user_id")
         snapshot.marks["last_id"] = last_id + newcomers.count()
@@ -153,14 +149,15 @@ def _with_holders(signups: DataFrame, held: DataFrame | None) -> DataFrame:
     if held is None:
         return signups
     as_signups = held.select(
-        "seq",
-        "session_id",
-        "ts",
-        "email",
-        "full_name",
-        "password",
-        "token",
-        F.col("password").alias("cpassword"),
-        F.lit("signup").alias("op"),
+        *_SIGNUP_FIELDS, F.col("password").alias("cpassword"), F.lit("signup").alias("op")
     )
     return stack(signups.join(held, "seq", "anti"), as_signups)
+
+
+def _new_winners(screened: DataFrame, held: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The accepted sign-ups that need an account, and those that take one over with its id."""
+    winners = accepted(screened).select("email_key", *_SIGNUP_FIELDS)
+    if held is None:
+        return winners, None
+    taken_over = held.join(winners, "seq", "anti").select("email_key", "status", "user_id")
+    return winners.join(held, "email_key", "anti"), winners.join(taken_over, "email_key")
