@@ -1,11 +1,11 @@
 """Folders on the cluster's shared file system, and intermediate tables kept there."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _steps_to_discard: ContextVar[list[str] | None] = ContextVar("steps_to_discard", default=None)
@@ -24,6 +24,10 @@ class Folder:
         """True if there is a folder at the path, and not a file or nothing."""
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -65,7 +69,8 @@ class Folder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them: ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then uses the session's own scratch
+    folder, which Spark removes with all that is in it when the session stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -73,8 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
