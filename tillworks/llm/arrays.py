@@ -54,3 +54,9 @@ def sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     totals = np.zeros(size, values.dtype)
     np.add.at(totals, groups, values)
     return totals
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. Sorting is much faster here than ``np.unique``."""
+    values = np.sort(values)
+    return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))

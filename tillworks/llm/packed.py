@@ -10,11 +10,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.llm.arrays import sums
-
 PIECES = "block long, shard long, keys binary, values binary"
 REPLIES = "block long, shard long, values binary"
 
@@ -52,14 +51,14 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed)[0].view(np.uint64))
 
 
-def pieces(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+def pieces(block: int, shards: range, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Cut a block's sorted keys, and the values that go with them, into ``PIECES``."""
-    used, starts = np.unique(((keys >> 32) * np.uint64(shards)) >> 32, return_index=True)
+    used, starts = np.unique(((keys >> 32) * np.uint64(len(shards))) >> 32, return_index=True)
     cuts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
     return pa.record_batch(
         {
             "block": np.full(len(cuts), block, np.int64),
-            "shard": used.astype(np.int64),
+            "shard": used.astype(np.int64) + shards.start,
             "keys": pa.array([pack_keys(keys[cut]) for cut in cuts], pa.binary()),
             "values": pa.array([pack(*(row[cut] for row in values)) for cut in cuts], pa.binary()),
         }
@@ -73,9 +72,14 @@ def distinct_keys(shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     return keys, np.split(places, np.cumsum([len(own) for own in each])[:-1])
 
 
-def values_of(rows: pa.Table) -> np.ndarray:
-    """The values of some pieces or replies, side by side."""
-    return np.hstack([unpack(values) for values in rows["values"].to_pylist()])
+def values_of(rows: pa.Table, height: int = 1) -> np.ndarray:
+    """The values of some pieces or replies side by side, with zeros for the rows that one lacks."""
+    each = [unpack(values) for values in rows["values"].to_pylist()]
+    ends = np.cumsum([0, *(own.shape[1] for own in each)])
+    values = np.zeros((max([height, *map(len, each)]), ends[-1]), np.int64)
+    for own, start, end in zip(each, ends, ends[1:]):
+        values[: len(own), start:end] = own
+    return values
 
 
 def totals(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -84,9 +88,10 @@ def totals(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, _sum_values(shard, places, len(keys))
 
 
-def answers(replies: pa.Table) -> np.ndarray:
-    """The values that a block got back, in the order of its keys."""
-    return values_of(replies.sort_by("shard"))
+def answers(replies: pa.Table, shards: range, height: int = 1) -> np.ndarray:
+    """The values that a block got back from some shards, in the order of its keys."""
+    wanted = (pc.field("shard") >= shards.start) & (pc.field("shard") < shards.stop)
+    return values_of(replies.filter(wanted).sort_by("shard"), height)
 
 
 def corpus_totals(requests: DataFrame) -> DataFrame:
@@ -100,20 +105,20 @@ def corpus_totals(requests: DataFrame) -> DataFrame:
     return requests.groupBy("shard").applyInArrow(reply, REPLIES)
 
 
-def look_up(requests: DataFrame, table: DataFrame, height: int) -> DataFrame:
-    """Reply to each piece with the first ``height`` values that a table has for its keys.
+def look_up(requests: DataFrame, table: DataFrame) -> DataFrame:
+    """Reply to each piece with the values that a table has for its keys.
 
     The table is made of pieces too. Their values add up, and a key that none holds gets zeros.
     """
 
     def reply(asking: pa.Table, held: pa.Table) -> pa.Table:
-        keys, values = np.zeros(1, np.uint64), np.zeros((height, 1), np.int64)
+        keys, values = np.zeros(1, np.uint64), np.zeros((1, 1), np.int64)
         if held.num_rows and asking.num_rows:
             keys, values = totals(held)
         found = []
         for wanted in map(unpack_keys, asking["keys"].to_pylist()):
             places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-            found.append(pack(*values[:height, places] * (keys[places] == wanted)))
+            found.append(pack(*values[:, places] * (keys[places] == wanted)))
         return _replies(asking, found)
 
     held = table.select("shard", "keys", "values").groupBy("shard")
@@ -121,8 +126,11 @@ def look_up(requests: DataFrame, table: DataFrame, height: int) -> DataFrame:
 
 
 def _sum_values(shard: pa.Table, places: list[np.ndarray], size: int) -> np.ndarray:
-    groups = np.concatenate(places)
-    return np.array([sums(groups, row, size) for row in values_of(shard)])
+    each = [unpack(values) for values in shard["values"].to_pylist()]
+    summed = np.zeros((max(map(len, each)), size), np.int64)
+    for values, own in zip(each, places):
+        summed[: len(values), own] += values
+    return summed
 
 
 def _replies(asking: pa.Table, values: list[bytes]) -> pa.Table:
