@@ -167,9 +167,11 @@ class _Sampler:
     seed: int
 
     def counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pieces with the counts, below the rows that the shortfalls will take."""
         for row in each_row(batches):
             counts, words = _dishes(row)
-            yield packed.pieces(0, self.layout.shards(len(words)), _keys(words), counts)
+            values = [*np.zeros((_SEATS, len(counts)), np.int64), counts]
+            yield packed.pieces(0, self.layout.shards(len(words)), _keys(words), *values)
 
     def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -184,7 +186,7 @@ class _Sampler:
         dishes, restaurants = [], []
         for shorter, keys in enumerate(related):
             values = packed.answers(replies, self.layout.shards(shorter), 1 + _SEATS)
-            seats, places = values[0] - values[1:], np.unique(keys, return_inverse=True)[1]
+            seats, places = values[-1] - values[:-1], np.unique(keys, return_inverse=True)[1]
             dishes.append(seats[_AS_DISH, places[0]])
             restaurants.append(seats[_AS_CONTEXT, places[-1]])
 
