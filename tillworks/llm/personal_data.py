@@ -150,13 +150,13 @@ def sanitise(
     found = _entities(text, protected, 0), _revealing_terms(text, F.col("revealing"))
     in_order = "start", "rank", "end", "kind", "mark"
     spans = F.sort_array(F.concat(*(_only_fields(some, *in_order) for some in found)))
-    added = {
-        "spans": _only_fields(F.col("spans"), "kind", "start", "end"),
-        "sanitised": F.when(F.col("row.text").isNotNull(), _rewrite(text, F.col("spans"))),
-    }
-    kept = (F.col("row")[name].alias(name) for name in documents.drop(*added).columns)
     marked = lookup(texts, held, "key").withColumn("spans", spans)
-    return marked.select(*kept, *(column.alias(name) for name, column in added.items()))
+    sanitised = F.when(F.col("row.text").isNotNull(), _rewrite(text, F.col("spans")))
+    return marked.withColumn("sanitised", sanitised).select(
+        *(F.col("row")[name].alias(name) for name in documents.drop("spans", "sanitised").columns),
+        _only_fields(F.col("spans"), "kind", "start", "end").alias("spans"),
+        "sanitised",
+    )
 
 
 def _text() -> Column:
