@@ -14,6 +14,7 @@ from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.jobs import MIN_QUALITY, learn_quality, piece_table
 from tillworks.llm.near_duplicates import drop_near_duplicates
 from tillworks.llm.personal_data import learn_disclosure, sanitise
+from tillworks.llm.quality import score_quality
 from tillworks.llm.steps import stored_result
 from tillworks.llm.tables import read_corpus_table, read_texts
 
