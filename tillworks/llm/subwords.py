@@ -47,11 +47,12 @@ def passages(text: str) -> Iterator[tuple[int, str]]:
         start = end
 
 
-def subwords(text: str, in_word: np.ndarray) -> list[Features]:
+def subwords(text: str, in_word: np.ndarray, longest_stem: int = 0) -> list[Features]:
     """A text's words, and then their character n-grams of each length from 3 up.
 
-    An n-gram may include the edge of its word. ``in_word`` says by code point which characters
-    make up words; its last entry stands for all higher ones.
+    An n-gram may include the edge of its word. Beyond ``LONGEST_GRAM`` and up to ``longest_stem``
+    only those that begin a word count. ``in_word`` says by code point which characters make up
+    words; its last entry stands for all higher ones.
     """
     codes = code_points(f" {text} ")
     inside = in_word.take(codes.view(np.int64), mode="clip")
@@ -62,6 +63,13 @@ def subwords(text: str, in_word: np.ndarray) -> list[Features]:
         whole = whole[:-1] & inside[length - 2 : -1]
         offsets = np.flatnonzero(whole)
         grams.append(Features(hashes[offsets] * GOLDEN + np.uint64(length), offsets))
+    stems = np.flatnonzero(whole & ~inside[: len(whole)])
+    hashes = hashes[stems]
+    for length in range(LONGEST_GRAM + 1, longest_stem + 1):
+        goes_on = inside[stems + length - 2]
+        stems = stems[goes_on]
+        hashes = hashes[goes_on] * GOLDEN + codes[stems + length - 1]
+        grams.append(Features(hashes * GOLDEN + np.uint64(length), stems))
     # Each character of a word is the middle of one trigram, so the trigrams spell the word.
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     words = np.add.reduceat(mix(grams[0].hashes), starts_of(edges[1::2] - edges[::2]))

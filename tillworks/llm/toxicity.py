@@ -4,6 +4,9 @@ A document is toxic if any of its sentences is. Each sentence gets a logistic sc
 in it, and the scores combine by noisy-or (Viola, Platt and Zhang, "Multiple Instance Boosting for
 Object Detection", 2005). Cues are the words and character n-grams most associated with the label.
 A sentence without a cue scores 0, so length alone never makes a document toxic.
+
+Each training step hides some sentences at random. Otherwise the model would settle for the few
+cues that explain its own examples, and miss documents that use only the others.
 """
 
 import re
@@ -26,7 +29,9 @@ from tillworks.sources.folders import discarding_steps
 _SENTENCE = re.compile(r"[^\s.!?。][^.!?。\n]*[.!?。]*")
 # Characters from the first Japanese syllable upward all count as letters.
 _IN_WORD = np.array([chr(code).isalnum() for code in range(0x3042)])
+_LONGEST_STEM = 9
 _FILTER_BITS = 18
+_STEPS = 200
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 
 
@@ -39,7 +44,7 @@ class Cues:
         self._likely[buckets(hashes, _FILTER_BITS)] = True
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The spans of the sentences with cues, and the distinct pairs of such sentence and cue."""
+        """The spans of the sentences with cues, and for each find its sentence and its cue."""
         found = [np.empty((2, 0), int)]
         for hashes, offsets in _features(text):
             likely = np.flatnonzero(self._likely[buckets(hashes, _FILTER_BITS)])
@@ -51,8 +56,7 @@ class Cues:
         spans = np.array([match.span() for match in _SENTENCE.finditer(text)])
         sentences = np.searchsorted(spans[:, 0], offsets, side="right") - 1
         used, sentences = np.unique(sentences, return_inverse=True)
-        pairs = np.unique(sentences * len(self.hashes) + cues)
-        return spans[used], *np.divmod(pairs, len(self.hashes))
+        return spans[used], sentences, cues
 
 
 @dataclass(frozen=True)
@@ -77,18 +81,18 @@ class ToxicityModel:
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_cues: int = 2_000,
-    penalty: float = 0.05,
-    steps: int = 300,
+    max_cues: int = 1_000,
+    ridge: float = 0.01,
+    dropout: float = 0.5,
     max_rows: int = 6_000,
     max_chars: int = 24_000_000,
 ) -> ToxicityModel:
     """Learn ``labels`` of ``doc_id`` and ``label``, 1 for toxic and 0 for clean.
 
-    It fits on a sample within ``max_rows`` and ``max_chars``. The lasso ``penalty`` drops the cues
-    that others explain away. Other labels, null ids and empty texts teach nothing, and repeated
-    rows count once. Unless both labels occur, the model scores all texts alike: 1 if all examples
-    are toxic, else 0.
+    It fits on a sample within ``max_rows`` and ``max_chars``. The ``ridge`` penalty is that of the
+    best attested cue, and grows for weaker ones. Other labels, null ids and empty texts teach
+    nothing, and repeated rows count once. Unless both labels occur, the model scores all texts
+    alike: 1 if all examples are toxic, else 0.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     with discarding_steps(documents.sparkSession):
@@ -97,8 +101,9 @@ def fit_toxicity_model(
             return ToxicityModel(Cues(np.empty(0, "u8")), np.empty(0), 0, float(1 in sample.sizes))
         hashes, evidence = _likely_cues(sample, max_cues)
         bags = _bags(sample.rows, Cues(hashes))
-    costs = penalty * np.sqrt(evidence.max(initial=0) / evidence)
-    weights, bias, leak = _maximise_likelihood(bags, costs, steps)
+    penalties = ridge * (evidence.max(initial=0) / evidence) ** 2
+    stands_for = np.array([sample.sizes[label] / len(sample.draws[label]) for label in (0, 1)])
+    weights, bias, leak = _fit_noisy_or(bags, stands_for / stands_for.min(), penalties, dropout)
     return ToxicityModel(Cues(hashes[weights > 0]), weights[weights > 0], bias, leak)
 
 
@@ -124,7 +129,8 @@ def _features(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes and offsets of a text's lower-cased subwords, a passage at a time."""
     for start, passage in passages(text):
         # This is the one letter that grows when lower-cased, which would shift the offsets.
-        hashes, offsets = zip(*subwords(passage.replace("İ", "i").lower(), _IN_WORD))
+        lowered = passage.replace("İ", "i").lower()
+        hashes, offsets = zip(*subwords(lowered, _IN_WORD, _LONGEST_STEM))
         yield np.concatenate(hashes), np.concatenate(offsets) + start
 
 
@@ -178,29 +184,31 @@ def _bags(examples: DataFrame, cues: Cues) -> pa.Table:
     return bags.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
-def _maximise_likelihood(
-    bags: pa.Table, costs: np.ndarray, steps: int
+def _fit_noisy_or(
+    bags: pa.Table, label_weights: np.ndarray, penalties: np.ndarray, dropout: float
 ) -> tuple[np.ndarray, float, float]:
-    """The weights, none negative, the bias and the leak, by projected Adam on the noisy-or."""
-    toxic, sizes = bags["label"].to_numpy() == 1, bags["size"].to_numpy()
+    """The weights, none negative, the bias and the leak, by projected Adam on the likelihood."""
+    labels, sizes = bags["label"].to_numpy(), bags["size"].to_numpy()
     sentences, cues = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentences", "cues"))
     sentences = sentences + np.repeat(starts_of(sizes), pc.list_value_length(bags["cues"]))
-    bag_of = owners(sizes)
+    bag_of, random = owners(sizes), np.random.default_rng(0)
 
-    values = np.concatenate([np.zeros(len(costs)), [-6.0, -4.0]])
+    values = np.concatenate([np.zeros(len(penalties)), [-6.0, -4.0]])
     weights, mean, square = values[:-2], np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1):
+    for step in range(_STEPS):
         bias, leak = values[-2:]
         logits = bias + np.bincount(sentences, weights[cues], len(bag_of))
+        logits[random.random(len(logits)) < dropout] = -np.inf
         # A document is clean with probability exp(-hazard).
         hazards = np.logaddexp(0, leak) + np.bincount(bag_of, np.logaddexp(0, logits), len(sizes))
-        by_hazard = np.where(toxic, -1 / np.expm1(hazards.clip(1e-12, 50)), 1.0)
+        by_hazard = np.where(labels, -1 / np.expm1(hazards.clip(1e-12, 50)), 1.0)
+        by_hazard *= label_weights[labels]
         by_logit = by_hazard[bag_of] * _sigmoid(logits)
-        by_weight = np.bincount(cues, by_logit[sentences], len(costs)) + costs
+        by_weight = np.bincount(cues, by_logit[sentences], len(weights)) + penalties * weights
         gradient = np.append(by_weight, [by_logit.sum(), by_hazard.sum() * _sigmoid(leak)])
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
-        values -= 0.3 * (1 - step / (steps + 1)) * mean / (np.sqrt(square) + 0.01)
+        values -= 0.3 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 0.01)
         weights.clip(min=0, out=weights)
     return weights, float(values[-2]), float(_sigmoid(values[-1]))
 
