@@ -43,11 +43,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     fingerprints = scanned.select("row", F.inline("fingerprints"))
     leads = windows.select("length", "fingerprint", "lead").distinct()
     start = F.col("position") - F.col("lead")
-    extended = (
-        lookup(fingerprints, leads, ["length", "fingerprint"], "inner")
-        .where(start >= F.col("first"))
-        .withColumn("words", F.slice("around", start - F.col("first") + 1, F.col("length")))
-        .select("row", "length", "words", start.alias("start"))
+    skipped = start - F.col("first")
+    words = F.when(skipped >= 0, F.slice("around", skipped + 1, F.col("length")))
+    extended = lookup(fingerprints, leads, ["length", "fingerprint"], "inner").select(
+        "row", "length", words.alias("words"), start.alias("start")
     )
     items = windows.select("length", "words", "item_id").distinct()
     matches = lookup(extended, items, ["length", "words"], "inner")
