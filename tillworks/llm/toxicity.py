@@ -3,7 +3,8 @@
 A document is toxic if any of its sentences is. Each sentence gets a logistic score from the cues
 in it, and the scores combine by noisy-or (Viola, Platt and Zhang, "Multiple Instance Boosting for
 Object Detection", 2005). Cues are the words and character n-grams most associated with the label.
-A sentence without a cue scores 0, so length alone never makes a document toxic.
+A sentence with no cue or a negligible score counts as clean, so that length alone never makes a
+document toxic.
 
 Each training step hides some sentences at random. Otherwise the model would settle for the few
 cues that explain its own examples, and miss documents that use only the others.
@@ -26,6 +27,8 @@ from tillworks.llm.subwords import each_text, passages, subwords, valid_text
 from tillworks.llm.words import text_blocks
 from tillworks.sources.folders import discarding_steps
 
+NEGLIGIBLE = 0.03
+
 _SENTENCE = re.compile(r"[^\s.!?。][^.!?。\n]*[.!?。]*")
 # Characters from the first Japanese syllable upward all count as letters.
 _IN_WORD = np.array([chr(code).isalnum() for code in range(0x3042)])
@@ -74,6 +77,7 @@ class ToxicityModel:
         if not len(spans):
             return {"score": self.leak, "sentences": []}
         scores = _sigmoid(self.bias + np.bincount(sentences, self.weights[cues]))
+        scores[scores < NEGLIGIBLE] = 0
         offending = [(*span, p) for span, p in zip(spans.tolist(), scores) if p >= threshold]
         return {"score": 1 - (1 - self.leak) * np.prod(1 - scores), "sentences": offending}
 
