@@ -52,7 +52,7 @@ def sample_tables(
     trials, chances = _further_tables(customers[crowded] - 1, new_table[crowded], discount)
     for dish, count, chance in zip(crowded, trials, chances):
         tables[dish] += np.random.default_rng(seeds[dish]).binomial(count, chance)
-    return tables
+    return np.minimum(tables, customers)
 
 
 def _further_tables(
@@ -72,5 +72,5 @@ def _further_tables(
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     mean = -new_table * np.expm1(-discount * np.log1p(odds)) / discount
     spread = (1 - discount) * odds * (1 + odds) + at_further * (1 + (1 - discount) * odds)
-    trials = np.ceil((mean / at_further) ** 2 * spread).clip(1, others)
+    trials = np.ceil((mean / at_further) ** 2 * spread).clip(1, 2.0**50)
     return trials.astype(np.int64), (mean / trials).clip(0, 1)
