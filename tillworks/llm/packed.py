@@ -27,18 +27,24 @@ def shard_count(spark: SparkSession, keys: int) -> int:
 
 
 def pack(*rows: np.ndarray) -> bytes:
-    """Compress integer arrays of equal length. Their bytes are grouped by significance first."""
-    matrix = np.array([row.astype("<i8", copy=False) for row in rows], "<i8")
-    planes = matrix.reshape(-1).view(np.uint8).reshape(-1, 8).T
-    return len(rows).to_bytes(2, "little") + zstandard.compress(planes.tobytes(), 1)
+    """Compress integer arrays of equal length.
+
+    Their bytes are first grouped by significance, without the high ones that are 0 throughout.
+    """
+    flat = np.concatenate(rows or [[]], dtype="<u8", casting="unsafe")
+    width = max((int(flat.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = np.ascontiguousarray(flat.view(np.uint8).reshape(-1, 8).T[:width])
+    return bytes([*divmod(len(rows), 256), width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The arrays given to ``pack``, as the rows of a matrix of signed integers."""
-    height = int.from_bytes(packed[:2], "little")
-    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(8, -1)
-    flat = np.stack(list(planes), axis=1).view("<i8")
-    return flat.reshape(height, len(flat) // max(height, 1))
+    height, width = 256 * packed[0] + packed[1], packed[2]
+    planes = np.frombuffer(zstandard.decompress(packed[3:]), np.uint8)
+    flat = np.zeros((len(planes) // width, 8), np.uint8)
+    for place, plane in enumerate(planes.reshape(width, -1)):
+        flat[:, place] = plane
+    return flat.view("<i8").reshape(height, len(flat) // max(height, 1))
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -53,12 +59,13 @@ def unpack_keys(packed: bytes) -> np.ndarray:
 
 def pieces(block: int, shards: range, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Cut a block's sorted keys, and the values that go with them, into ``PIECES``."""
-    used, starts = np.unique(((keys >> 32) * np.uint64(len(shards))) >> 32, return_index=True)
+    owners = (((keys >> 32) * np.uint64(len(shards))) >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
     cuts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
     return pa.record_batch(
         {
             "block": np.full(len(cuts), block, np.int64),
-            "shard": used.astype(np.int64) + shards.start,
+            "shard": owners[starts] + shards.start,
             "keys": pa.array([pack_keys(keys[cut]) for cut in cuts], pa.binary()),
             "values": pa.array([pack(*(row[cut] for row in values)) for cut in cuts], pa.binary()),
         }
@@ -100,7 +107,7 @@ def corpus_totals(requests: DataFrame) -> DataFrame:
     def reply(shard: pa.Table) -> pa.Table:
         keys, places = distinct_keys(shard)
         summed = _sum_values(shard, places, len(keys))
-        return _replies(shard, [pack(*summed[:, own]) for own in places])
+        return _replies(shard, [pack(*summed.take(own, axis=1)) for own in places])
 
     return requests.groupBy("shard").applyInArrow(reply, REPLIES)
 
@@ -118,7 +125,7 @@ def look_up(requests: DataFrame, table: DataFrame) -> DataFrame:
         found = []
         for wanted in map(unpack_keys, asking["keys"].to_pylist()):
             places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-            found.append(pack(*values[:, places] * (keys[places] == wanted)))
+            found.append(pack(*values.take(places, axis=1) * (keys[places] == wanted)))
         return _replies(asking, found)
 
     held = table.select("shard", "keys", "values").groupBy("shard")
@@ -129,7 +136,8 @@ def _sum_values(shard: pa.Table, places: list[np.ndarray], size: int) -> np.ndar
     each = [unpack(values) for values in shard["values"].to_pylist()]
     summed = np.zeros((max(map(len, each)), size), np.int64)
     for values, own in zip(each, places):
-        summed[: len(values), own] += values
+        for total, row in zip(summed, values):
+            total[own] += row
     return summed
 
 
