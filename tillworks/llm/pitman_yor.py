@@ -12,11 +12,13 @@ restaurant that it is the context of. Seats are stored as their shortfall agains
 is 0 for an n-gram seen once, so the sweeps need only the repeated ones.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +51,9 @@ class _Layout:
         return len(self.priors)
 
     def shards(self, length: int) -> range:
-        return range(length * self.shards_each, (length + 1) * self.shards_each)
+        # Single words repeat within a block, so they fill fewer shards than longer n-grams do.
+        count = self.shards_each if length > 1 else math.ceil(self.shards_each / 3)
+        return range(length * self.shards_each, length * self.shards_each + count)
 
 
 @dataclass(frozen=True)
@@ -98,21 +102,25 @@ def fit_pitman_yor(
     return PitmanYorModel(samples=samples, layout=layout, grams=grams, **totals)
 
 
-def score_texts(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: PitmanYorModel, waves: int = 2) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``score`` and ``perplexity``.
 
     The score is the log10 probability of the whole text and its end token. ``unigram_score`` is
     the same under add-one word frequencies, to compare with. A null text is empty, repeated rows
     and null ids are scored like any others, and other columns are ignored. A model that has learned
     nothing knows only the unknown word, and scores every text 0.
+
+    The shards are consulted in ``waves``, so that only one wave's shuffle is on disk at a time.
     """
     scorer = _Scorer(model.layout, model.tokens, model.vocabulary, model.samples)
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
     def compute() -> DataFrame:
         blocks = word_blocks(documents)
-        replies = stored(packed.look_up(blocks.mapInArrow(scorer.ask, packed.PIECES), model.grams))
-        scores = _with_replies(blocks, replies, scorer.score, schema)
+        requests = blocks.mapInArrow(scorer.ask, packed.PIECES)
+        turns = (F.col("shard") % waves == wave for wave in range(waves))
+        replies = [stored(packed.look_up(requests.where(t), model.grams.where(t))) for t in turns]
+        scores = _with_replies(blocks, stack(*replies), scorer.score, schema)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     return stored_result(documents.sparkSession, compute)
@@ -124,7 +132,7 @@ def _count_grams(texts: DataFrame, layout: _Layout) -> DataFrame:
     def count_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(WordBlock.of_texts, text_blocks(batches)):
             for length, (words, _) in enumerate(_text_grams(block, layout.order)):
-                keys, places = np.unique(_keys(words), return_inverse=True)
+                keys, places = _distinct(_keys(words), length)
                 contexts = np.empty((max(length - 1, 0), len(keys)), np.uint64)
                 contexts[:, places] = words[:-1]
                 yield packed.pieces(0, layout.shards(length), keys, np.bincount(places), *contexts)
@@ -186,9 +194,9 @@ class _Sampler:
         dishes, restaurants = [], []
         for shorter, keys in enumerate(related):
             values = packed.answers(replies, self.layout.shards(shorter), 1 + _SEATS)
-            seats, places = values[-1] - values[:-1], np.unique(keys, return_inverse=True)[1]
-            dishes.append(seats[_AS_DISH, places[0]])
-            restaurants.append(seats[_AS_CONTEXT, places[-1]])
+            seats, places = values[-1] - values[:-1], _distinct(keys, shorter)[1]
+            dishes.append(seats[_AS_DISH].take(places[0], axis=1))
+            restaurants.append(seats[_AS_CONTEXT].take(places[-1], axis=1))
 
         parent = self.base
         for prior, dish, restaurant in zip(priors[: length - 1], dishes[1:], restaurants):
@@ -199,7 +207,7 @@ class _Sampler:
         tables = sample_tables(customers, new_table, priors[length - 1].discount, seeds)
 
         own = counts - tables, counts - customers
-        keys, (parents, contexts) = np.unique(related[length - 1], return_inverse=True)
+        keys, (parents, contexts) = _distinct(related[length - 1], length - 1)
         above = [np.zeros(len(keys), np.int64), sums(parents, own[0], len(keys))]
         above += [sums(contexts, shortfall, len(keys)) for shortfall in own]
         return pa.Table.from_batches(
@@ -273,7 +281,7 @@ class _Scorer:
         levels = []
         for length, (words, tokens) in enumerate(_text_grams(block, self.layout.order)):
             places = np.full(len(tokens), -1, np.int32)
-            places[tokens] = np.unique(_keys(words), return_inverse=True)[1]
+            places[tokens] = _distinct(_keys(words), length)[1]
             levels.append((packed.answers(replies, self.layout.shards(length)), places))
 
         mean = sum(self._predict(levels, sample) for sample in range(self.samples)) / self.samples
@@ -329,6 +337,14 @@ def _keys(words: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _distinct(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and where each key is among them. Few are best found by hashing."""
+    if length > 1:
+        return np.unique(keys, return_inverse=True)
+    places, distinct = pd.factorize(keys.ravel(), sort=True)
+    return distinct, places.reshape(keys.shape)
+
+
 def _dishes(row: dict) -> tuple[np.ndarray, np.ndarray]:
     repeated = packed.unpack(row["repeated"])
     return repeated[0], repeated[1:].view(np.uint64)
