@@ -17,7 +17,6 @@ from tillworks.functions.requests import (
 from tillworks.functions.text import first_match
 from tillworks.functions.times import utc_day
 from tillworks.operators.joins import stack
-from tillworks.sources.folders import materialize
 
 # The cart form names a line's quantity field by this prefix and the product's id.
 QUANTITY_FIELD = "quantity-"
@@ -39,17 +38,25 @@ def merge_deliveries(arrivals: DataFrame, stored: DataFrame | None = None) -> Da
     Copies are counted per file in ``delivered_by``. A file that is loaded again, say because it
     has grown, therefore adds nothing to the ``deliveries`` of the rows it held before.
     """
-    per_file = arrivals.groupBy("seq", "file_id").agg(F.count("*").alias("copies"))
     if stored is not None:
-        earlier = stored.select("seq", F.explode("delivered_by").alias("file_id", "copies"))
-        both = stack(per_file, earlier)
-        per_file = both.groupBy("seq", "file_id").agg(F.max("copies").alias("copies"))
-    deliveries = per_file.groupBy("seq").agg(
-        F.sum("copies").alias("deliveries"),
-        F.map_from_entries(F.collect_list(F.struct("file_id", "copies"))).alias("delivered_by"),
+        stored = stored.select("*", F.explode("delivered_by").alias("file_id", "copies"))
+    copies = F.greatest(F.count_if(F.col("copies").isNull()), F.max("copies"))
+    merged = (
+        stack(arrivals.withColumn("copies", F.lit(None).cast("bigint")), stored)
+        .repartition("seq")
+        .groupBy("seq", "file_id")
+        .agg(
+            copies.alias("copies"),
+            F.first(F.struct("session_id", "ts", "query", "form")).alias("content"),
+        )
+        .groupBy("seq")
+        .agg(
+            F.first("content").alias("content"),
+            F.sum("copies").alias("deliveries"),
+            F.map_from_entries(F.collect_list(F.struct("file_id", "copies"))).alias("delivered_by"),
+        )
+        .select("seq", "content.*", "deliveries", "delivered_by")
     )
-    content = stack(arrivals, stored).select("seq", "session_id", "ts", "query", "form")
-    merged = content.dropDuplicates(["seq"]).join(deliveries, "seq")
     return resolve_pages(merged).withColumn("day", utc_day())
 
 
@@ -88,7 +95,7 @@ def decode_cart_requests(requests: DataFrame) -> DataFrame:
 def web_cart_events(requests: DataFrame, account_events: DataFrame) -> DataFrame:
     """The cart events of the web shop, where logging out ends the session and so its cart.
 
-    They are stored, so that replaying them decodes the far larger request log only once.
+    Works on streams too. Store them before a replay, so as to decode the requests only once.
     """
     logouts = account_events.where(F.col("op") == "logout").select(
         "session_id",
@@ -97,7 +104,7 @@ def web_cart_events(requests: DataFrame, account_events: DataFrame) -> DataFrame
         F.lit(_LOGOUT_SUB_SEQ).alias("sub_seq"),
         F.lit("clear").alias("op"),
     )
-    return materialize(stack(decode_cart_requests(requests), logouts))
+    return stack(decode_cart_requests(requests), logouts)
 
 
 def explode_quantity_updates(requests: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import utc_day
 from tillworks.operators.joins import stack
 from tillworks.operators.requests import merge_deliveries
+from tillworks.sources.arrivals import Arrivals
 from tillworks.sources.database import Database
 from tillworks.sources.database_snapshots import publish_to_database
-from tillworks.sources.schemas import SCHEMAS
-from tillworks.sources.snapshots import Draft, publishing
-from tillworks.sources.tables import Source, conform, read_table, table_path
+from tillworks.sources.snapshots import publishing
+from tillworks.sources.tables import Source, read_table
 
 SNAPSHOT_TABLES = ("products", "users")
 
@@ -37,16 +37,13 @@ def ingest_request_log(spark: SparkSession, source: str, target: str | None = No
     they touch are rewritten, late rows included.
     """
     with publishing(spark, target) as snapshot:
-        if files := _claim_new_files(snapshot, table_path(source, "requests")):
-            raw = spark.read.parquet(*files)
-            arrivals = conform(raw, SCHEMAS["requests"], source).withColumn(
-                "file_id", F.xxhash64(raw.metadataColumn("_metadata")["file_path"])
-            )
-            stored = None
-            if "requests" in snapshot:
-                days = arrivals.agg(F.collect_set(utc_day())).first()[0]
-                stored = snapshot.read("requests").where(F.col("day").isin(days))
-            snapshot.replace_partitions("requests", merge_deliveries(arrivals, stored), "day")
+        arrivals = Arrivals(snapshot, "requests", source, requests=None)
+        new, stored = arrivals.rows("requests"), None
+        if "requests" in snapshot:
+            days = new.agg(F.collect_set(utc_day())).first()[0]
+            stored = snapshot.read("requests").where(F.col("day").isin(days))
+        snapshot.replace_partitions("requests", merge_deliveries(new, stored), "day")
+        arrivals.record(snapshot)
     return snapshot.read("requests").select(
         "seq", "session_id", "ts", "day", "page", "page_number", "deliveries"
     )
@@ -65,12 +62,3 @@ def _column_counts(table_name: str, rows: DataFrame) -> DataFrame:
         for name in rows.columns
     )
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-
-
-def _claim_new_files(snapshot: Draft, path: str) -> list[str]:
-    """Enter the files not loaded yet into the snapshot's ledger, and return their paths."""
-    identity = ["path", "length", "modificationTime"]
-    files = snapshot.spark.read.format("binaryFile").load(path).select(*identity)
-    if "loaded_files" in snapshot:
-        files = files.join(snapshot.read("loaded_files"), identity, "anti")
-    return [file.path for file in snapshot.append("loaded_files", files).select("path").collect()]

@@ -1,13 +1,16 @@
 """Folders on the cluster's shared file system, and intermediate tables kept there."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet options for a sorted table, so that a filter on its order reads little beside its rows.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
+
 _steps_to_discard: ContextVar[list[str] | None] = ContextVar("steps_to_discard", default=None)
 
 
@@ -87,7 +90,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillworks-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute rows once into the shared folder and read them back, in ``spark`` if given.
 
     This cuts lineage in a way that survives lost executors. Unlike ``checkpoint()``, it also
@@ -95,7 +100,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     if (steps := _steps_to_discard.get()) is not None:
         steps.append(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ unless it is marked ``deleted``.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.sources.folders import Folder, new_folder
+from tillworks.sources.folders import SMALL_PAGES, Folder, new_folder
 
 VERSION = "version"
 DELETED = "deleted"
@@ -40,11 +40,19 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """A table as of this snapshot. ``narrow`` filters stored rows before changes are merged."""
+    def read(
+        self,
+        name: str,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        folders: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """A table as of this snapshot, or the part of it that is in some of its ``folders``.
+
+        ``narrow`` filters stored rows before changes are merged.
+        """
         if name not in self:
             raise FileNotFoundError(f"no table {name} has been published in {self.target}")
-        folders, key = self.folders(name), self.tables[name]["key"]
+        folders, key = self.folders(name) if folders is None else folders, self.tables[name]["key"]
         rows = self.read_folders(name, folders)
         if narrow:
             rows = narrow(rows)
@@ -65,6 +73,8 @@ class Snapshot:
     def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
         """Some of a table's folders, each row with the ``version`` that wrote it."""
         schema = StructType.fromJson(self.tables[name]["schema"]).add(VERSION, "long")
+        if not folders:
+            return no_rows(self.spark, schema)
         root = f"{self.target}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
@@ -84,23 +94,32 @@ class Draft(Snapshot):
         """Add rows to a table."""
         return self.write_after(name, self.folders(name), rows, partition_by)
 
-    def append_new(self, name: str, rows: DataFrame, identity: str) -> DataFrame:
-        """Add the rows whose value in the column ``identity`` the table does not hold yet."""
+    def append_new(self, name: str, rows: DataFrame, *identity: str) -> DataFrame:
+        """Add the rows whose values in the columns ``identity`` the table does not hold yet."""
         if name in self:
-            rows = rows.join(self.read(name).select(identity), identity, "anti")
+            held = self.read(name).select(*identity)
+            rows = rows.join(held, list(identity), "anti").select(*rows.columns)
         return self.append(name, rows)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace the partitions that the rows fall in, and keep all others."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, emptied: Collection[Any] = ()
+    ) -> DataFrame:
+        """Replace the partitions that the rows fall in, and keep all others unless ``emptied``."""
         earlier = self.folders(name)
         written = self.write(name, rows, partition_by)
-        current = {folder.partition("/")[2]: folder for folder in earlier}
-        for entry in Folder(self.spark, self.path(name)).names():
-            if entry.startswith(f"{partition_by}="):
-                current[entry] = f"{VERSION}={self.version}/{entry}"
-        self.tables[name]["folders"] = list(current.values())
+        gone = {*self.list_partitions(name), *(f"{partition_by}={value}" for value in emptied)}
+        kept = [folder for folder in earlier if folder.partition("/")[2] not in gone]
+        self.tables[name]["folders"][:0] = kept
         return written
 
+    def list_partitions(self, name: str) -> list[str]:
+        """Enter the partitions just written as folders in their own right, and name them."""
+        *earlier, written = self.folders(name)
+        names = Folder(self.spark, self.new_path(name)).names()
+        entries = sorted(entry for entry in names if "=" in entry)
+        self.tables[name]["folders"] = earlier + [f"{written}/{entry}" for entry in entries]
+        return entries
+
     def write_after(
         self,
         name: str,
@@ -108,14 +127,19 @@ class Draft(Snapshot):
         rows: DataFrame,
         partition_by: str | None = None,
         key: Sequence[str] = (),
+        sorted_by: str | None = None,
     ) -> DataFrame:
         """Make a table of some of its earlier folders and a new one that holds the rows."""
         folder = f"{VERSION}={self.version}"
-        writer = rows.write
+        partitioning = [partition_by] if partition_by else []
         if partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.parquet(self.new_path(name))
+            rows = rows.hint("rebalance", partition_by)
+        writer = rows.write
+        if sorted_by:
+            ordered = rows.sortWithinPartitions(*partitioning, sorted_by)
+            writer = ordered.write.options(**SMALL_PAGES)
+        writer.parquet(self.new_path(name), partitionBy=partition_by)
         schema = rows.schema.jsonValue()
         self.tables[name] = {"folders": [*kept, folder], "key": list(key), "schema": schema}
         return self.read_folders(name, [folder]).drop(VERSION)
@@ -125,6 +149,11 @@ class Draft(Snapshot):
         return f"{self.target}/{name}/{VERSION}={self.version}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+
+
 def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row of the highest version for each key."""
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
