@@ -36,23 +36,32 @@ def cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def cart_item_counts(carts: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
-    """The cart badge: lines, not units, delisted ones too. ``sessions`` adds empty carts."""
-    lines = _with_empty_carts(carts, sessions)
-    return lines.groupBy("session_id").agg(F.count("product_id").alias("item_count"))
+def with_cart_figures(lines: DataFrame) -> DataFrame:
+    """Priced lines, each with the ``item_count`` and ``subtotal`` of its cart."""
+    return lookup(lines, lines.groupBy("session_id").agg(*cart_figures()), "session_id")
+
+
+def cart_item_counts(
+    carts: DataFrame, sessions: DataFrame | None = None, *figures: Column
+) -> DataFrame:
+    """The cart badge, beside any further aggregates: lines, not units, delisted ones too.
+
+    ``sessions`` adds empty carts.
+    """
+    lines = carts if sessions is None else stack(carts, sessions.select("session_id"))
+    return lines.groupBy("session_id").agg(_item_count(), *figures)
 
 
 def cart_subtotals(
     carts: DataFrame, products: DataFrame, sessions: DataFrame | None = None
 ) -> DataFrame:
     """Each cart's badge and subtotal. ``sessions`` adds empty carts, which are worth 0."""
-    lines = _with_empty_carts(with_product(carts, products, "price"), sessions)
-    return lines.groupBy("session_id").agg(*cart_figures())
+    return cart_item_counts(with_product(carts, products, "price"), sessions, _subtotal())
 
 
 def cart_figures() -> list[Column]:
     """The aggregates ``item_count`` and ``subtotal``, over priced lines."""
-    return [F.count("product_id").alias("item_count"), total_amount(line_total()).alias("subtotal")]
+    return [_item_count(), _subtotal()]
 
 
 def totals_with_shipping(
@@ -166,6 +175,12 @@ def admit_cart_adds(events: DataFrame, products: DataFrame) -> DataFrame:
     return looked_up.select(*events.columns, outcome.alias("outcome"))
 
 
+def refused_adds(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct adds that reach no cart, each with its ``reason``."""
+    adds = admit_cart_adds(events.where(F.col("op") == "add"), products)
+    return adds.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason").distinct()
+
+
 def accumulate_carts(carts: DataFrame, adds: DataFrame) -> DataFrame:
     """Carts after admitted adds, with how much was ``added`` and whether the line ``is_new``."""
     saved, added = F.sum("quantity"), F.zeroifnull(F.sum("added"))
@@ -211,5 +226,9 @@ def cart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _with_empty_carts(lines: DataFrame, sessions: DataFrame | None) -> DataFrame:
-    return lines if sessions is None else stack(lines, sessions.select("session_id"))
+def _item_count() -> Column:
+    return F.count("product_id").alias("item_count")
+
+
+def _subtotal() -> Column:
+    return total_amount(line_total()).alias("subtotal")

@@ -21,6 +21,7 @@ from tillworks.operators.joins import stack
 from tillworks.operators.timeline import Timeline, nearest, tally, total
 
 EVENT_ORDER = ["seq", "sub_seq"]
+ACTION_COLUMNS = [*LINE_KEY, *EVENT_ORDER, "action", "quantity"]
 
 # Saved lines enter the log as adds at this position, before every real event.
 _OPENING = {"seq": -(2**63), "sub_seq": -(2**31)}
@@ -48,24 +49,35 @@ def cart_actions(events: DataFrame, products: DataFrame) -> DataFrame:
     return priced.withColumn("action", F.when(valid, op).otherwise("none")).drop("listed")
 
 
+def opening_actions(saved: DataFrame) -> DataFrame:
+    """Saved lines as adds that precede every real event."""
+    # They are spread over the opening positions, so that a huge cart can be sliced.
+    spread = F.pmod(F.xxhash64("product_id"), F.lit(2**30)).cast("int")
+    return saved.select(
+        *LINE_KEY,
+        "quantity",
+        F.lit(_OPENING["seq"]).alias("seq"),
+        (spread + _OPENING["sub_seq"]).alias("sub_seq"),
+        F.lit("add").alias("action"),
+    )
+
+
 def replay_carts(
     events: DataFrame, products: DataFrame, saved: DataFrame | None = None
 ) -> DataFrame:
     """The lines left in every cart after the whole log, starting from ``saved`` or from empty."""
-    actions = cart_actions(events, products).select(*LINE_KEY, *EVENT_ORDER, "action", "quantity")
-    like = events
-    if saved is not None:
-        # Saved lines are spread over the opening positions, so that a huge cart can be sliced.
-        spread = F.pmod(F.xxhash64("product_id"), F.lit(2**30)).cast("int")
-        opening = saved.select(
-            *LINE_KEY,
-            "quantity",
-            F.lit(_OPENING["seq"]).alias("seq"),
-            (spread + _OPENING["sub_seq"]).alias("sub_seq"),
-            F.lit("add").alias("action"),
-        )
-        actions, like = stack(actions, opening), stack(events, opening)
-    return final_lines(surviving_actions(actions, like=like))
+    opening = None if saved is None else opening_actions(saved)
+    return final_lines(merge_actions(events, products, opening))
+
+
+def merge_actions(events: DataFrame, products: DataFrame, kept: DataFrame | None) -> DataFrame:
+    """The ``surviving_actions`` of some events and of actions kept before.
+
+    The events may be late, or may have been merged already.
+    """
+    kept = None if kept is None else kept.select(*ACTION_COLUMNS)
+    actions = stack(cart_actions(events, products).select(*ACTION_COLUMNS), kept)
+    return surviving_actions(actions, like=stack(events, kept))
 
 
 def surviving_actions(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import carts, replay, requests
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import stack
+from tillworks.sources.arrivals import Arrivals
 from tillworks.sources.folders import materialize, new_folder
 from tillworks.sources.snapshots import open_snapshot, publishing, write_table
 from tillworks.sources.tables import Source, read_table, read_tables
@@ -32,15 +33,12 @@ def carts_from_requests(
     Publishes ``carts``, each line with its cart's figures, and ``refused_adds``.
     """
     products, *logs = read_tables(spark, source, "products", "requests", "account_events")
-    events = requests.web_cart_events(*logs)
-    adds = carts.admit_cart_adds(events.where(F.col("op") == "add"), products)
-    refused = adds.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
+    events = materialize(requests.web_cart_events(*logs))
     final = replay.replay_carts(events, products)
     lines = materialize(carts.cart_lines(final, products).drop("img", "stock"))
-    figures = lines.groupBy("session_id").agg(*carts.cart_figures())
     with publishing(spark, target) as snapshot:
-        snapshot.write("refused_adds", refused.distinct())
-        return snapshot.write("carts", lookup(lines, figures, "session_id"))
+        snapshot.write("refused_adds", carts.refused_adds(events, products))
+        return snapshot.write("carts", carts.with_cart_figures(lines))
 
 
 def replay_carts(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,24 +59,35 @@ def merge_cart_log(
 
     Each load publishes the next ``saved_carts`` and marks the ``last_seq`` applied, and a later
     run carries on from there. A load covers ``seqs_per_load`` values of seq, or all that remain.
-    The log must be complete up to its highest seq: where it may not be, stream it instead.
+    Events that arrive late, at or below the mark, take their place in the order all the same: the
+    snapshot keeps the ``surviving_actions`` behind its carts, and a ledger of the files seen.
+
     ``saved_carts`` and ``log`` are the paths of those tables, if not the source's own.
     """
     target = target or new_folder(spark, "output")
     start = read_table(spark, source, "saved_carts", saved_carts)
+    snapshot = open_snapshot(spark, target)
+    arrivals = Arrivals(snapshot, "saved_carts", source, cart_events=log)
     events = read_table(spark, source, "cart_events", log)
     products = read_table(spark, source, "products")
-    snapshot = open_snapshot(spark, target)
-    while True:
-        applied = snapshot.marks.get("last_seq")
-        load, last_seq = _next_load(events, applied, seqs_per_load)
-        resumed = "saved_carts" in snapshot
-        if last_seq is None and resumed:
-            return carts.cart_changes(start, snapshot.read("saved_carts"))
-        current = snapshot.read("saved_carts") if resumed else start
+    applied = snapshot.marks.get("last_seq")
+    load, last_seq = _next_load(events, applied, seqs_per_load)
+    if applied is not None:
+        load = stack(load, arrivals.rows("cart_events").where(F.col("seq") <= applied))
+
+    has_arrivals = "saved_carts" not in snapshot or arrivals.exist()
+    while has_arrivals or last_seq is not None:
+        resumed = "surviving_actions" in snapshot
+        kept = snapshot.read("surviving_actions") if resumed else replay.opening_actions(start)
+        applied = applied if last_seq is None else last_seq
         with publishing(spark, target) as snapshot:
-            snapshot.write("saved_carts", replay.replay_carts(load, products, current))
-            snapshot.marks["last_seq"] = last_seq
+            merged = snapshot.write("surviving_actions", replay.merge_actions(load, products, kept))
+            snapshot.write("saved_carts", replay.final_lines(merged))
+            snapshot.marks["last_seq"] = applied
+            if has_arrivals:
+                arrivals.record(snapshot)
+        (load, last_seq), has_arrivals = _next_load(events, applied, seqs_per_load), False
+    return carts.cart_changes(start, snapshot.read("saved_carts"))
 
 
 def cart_size_history(spark: SparkSession, source: Source) -> DataFrame:
