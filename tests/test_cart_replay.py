@@ -5,9 +5,21 @@ from collections import defaultdict
 import pytest
 
 from tests.crowded_shop import crowded_shop
-from tests.support import account_event, cart_event, frame, product, request, values, write_part
+from tests.support import (
+    STATEMENTS,
+    account_event,
+    assert_matches_sql,
+    at,
+    cart_event,
+    frame,
+    product,
+    request,
+    values,
+    write_part,
+)
+from tillworks.jobs import JOBS
 from tillworks.operators import orders
-from tillworks.operators.replay import EVENT_ORDER, cart_history, replay_carts
+from tillworks.operators.replay import EVENT_ORDER, cart_history, merge_actions, replay_carts
 from tillworks.plans import cart_log
 from tillworks.plans.orders import order_lines, order_mail_outbox, orders_from_requests
 from tillworks.sources.snapshots import open_snapshot, published_versions
@@ -111,10 +123,10 @@ def test_merging_load_by_load_resumes_after_a_stop(spark, shop, target, monkeypa
     def stop_on_the_second_load(*arguments):
         if published_versions(spark, target):
             raise InterruptedError
-        return replay_carts(*arguments)
+        return merge_actions(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(cart_log.replay, "replay_carts", stop_on_the_second_load)
+        patch.setattr(cart_log.replay, "merge_actions", stop_on_the_second_load)
         cart_log.merge_cart_log(spark, source, target, seqs_per_load=300)
     write_part(source, "cart_events", tables["cart_events"], part=1)
     cart_log.merge_cart_log(spark, source, target, seqs_per_load=300)
@@ -127,6 +139,41 @@ def test_merging_load_by_load_resumes_after_a_stop(spark, shop, target, monkeypa
     assert len(published_versions(spark, target)) == 3
 
 
+def test_events_that_arrive_below_the_mark_take_their_place(spark, shop, target):
+    source = shop(products=[product(1)], cart_events=[cart_event(10, "add", 1, 2)])
+    cart_log.merge_cart_log(spark, source, target)
+    arrivals = [(cart_event(5, "add", 1, 3), 5), (cart_event(7, "set", 1, 20), 22)]
+    for part, (late, quantity) in enumerate(arrivals, 1):
+        write_part(source, "cart_events", [late, cart_event(10, "add", 1, 2)], part)
+        assert values(cart_log.merge_cart_log(spark, source, target), "quantity") == [quantity]
+    assert open_snapshot(spark, target).marks["last_seq"] == 10
+
+
+@pytest.mark.parametrize("name", ["order_lines", "orders_from_requests", "order_lines_from_requests"])
+def test_orders_loaded_in_shuffled_pieces_equal_those_of_the_whole_log(
+    spark, shop, side_by_side, name
+):
+    def load_in_pieces(name: str) -> None:
+        tables, logs = crowded_shop(6), ("cart_events", "requests", "account_events")
+        whole = shop(**tables)
+        for piece in (0, 1):
+            source = shop(**tables | {log: tables[log][piece::2] for log in logs})
+            result = JOBS[name](spark, source, f"{whole}-target")
+        assert_matches_sql(result, whole, STATEMENTS[name], min_rows=1)
+
+    side_by_side(load_in_pieces, name)
+
+
+def test_a_late_logout_withdraws_an_order_and_touches_no_other_day(spark, shop, target):
+    requests = [request(1, CART, {"product_id": "1", "quantity": "1"})]
+    requests += [request(2 * n, CART, {"placeorder": ""}, ts=at(days=n)) for n in (1, 2)]
+    source, job = shop(products=[product(1)], requests=requests), JOBS["order_lines_from_requests"]
+    assert values(job(spark, source, target), "seq") == [2, 4]
+    write_part(source, "account_events", [account_event(3, "logout")], part=1)
+    assert values(job(spark, source, target), "seq") == [2]
+    assert open_snapshot(spark, target).folders("web_order_lines") == ["version=1/day=2025-03-04"]
+
+
 def test_quantities_that_were_removed_again_cannot_overflow(spark):
     events = [cart_event(n, "remove" if n % 2 else "add", 1, 9 * 10**17) for n in range(41)]
     history = cart_history(
@@ -164,7 +211,7 @@ def test_only_orders_placed_while_logged_in_are_mailed_and_only_once(spark, shop
     snapshot = open_snapshot(spark, target)
     ((recipient, body),) = values(snapshot.read("order_outbox"), "recipient", "body")
     assert recipient == "ann@x.test"
-    assert "order 4.0. Products: 1. Units: 3. Subtotal: $7.50." in body
+    assert "order 4.0. Products: 1. Units: 3. Subtotal: $7.50.<br>3 x Product 1: $7.50" in body
     assert values(snapshot.read("unaddressed_orders"), "seq") == [2, 6]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import average_amount, line_total, total_amount
+from tillworks.functions.requests import asks_for
 from tillworks.functions.text import first_match
 from tillworks.functions.times import micros_between, report_periods, utc_day, week_start
 from tillworks.operators.carts import LINE_KEY
@@ -32,25 +33,6 @@ def checkout_outcomes(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def checkouts_affected(new: DataFrame, earlier: DataFrame, products: DataFrame) -> DataFrame:
-    """The outcomes that new events can add or alter, given the events that arrived earlier.
-
-    A session is replayed from its last clear before its first new event, and checkouts before
-    that event are left as they were.
-    """
-    first_new = new.groupBy("session_id").agg(F.min(position()).alias("first_new"))
-    clears = (
-        lookup(earlier.where(F.col("op") == "clear"), first_new, "session_id", "inner")
-        .where(position() < F.col("first_new"))
-        .groupBy("session_id")
-        .agg(F.max(position()).alias("cleared"))
-    )
-    is_later = F.col("cleared").isNull() | (position() > F.col("cleared"))
-    context = materialize(lookup(earlier, clears, "session_id").where(is_later).drop("cleared"))
-    checkouts = lookup(checkout_outcomes(stack(new, context), products), first_new, "session_id")
-    return checkouts.where(position() >= F.col("first_new")).drop("first_new")
-
-
 def order_lines(events: DataFrame, products: DataFrame) -> DataFrame:
     """One priced row per order and line in the cart at that moment."""
     spans = materialize(
@@ -81,6 +63,37 @@ def order_lines(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_confirmations(placed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pair each placed web order with the view of the confirmation page that directly follows it.
+
+    An order is 'confirmed' or 'unconfirmed'. A view without a partner is 'shown_again' if its
+    session has ordered before, and else has 'no_order'.
+    """
+    request, is_order = ["seq", "session_id", "ts"], F.col("is_order")
+    steps = materialize(
+        stack(
+            placed.select(*request, "subtotal", F.lit(True).alias("is_order")),
+            requests.where(asks_for("placeorder")).select(*request, F.lit(False).alias("is_order")),
+        )
+    )
+    confirmation_seq = F.when(is_order & ~F.col("next.is_order"), F.col("next.seq"))
+    status = first_match(
+        "no_order",
+        confirmed=confirmation_seq.isNotNull(),
+        unconfirmed=is_order,
+        shown_again=F.col("orders") > 0,
+    )
+    return (
+        Timeline.of(steps, ["session_id"], ["seq"], distinct=True)
+        .running(after_order=nearest("is_order", inclusive=False), orders=tally(is_order))
+        .running(backwards=True, next=nearest(F.struct("seq", "is_order"), inclusive=False))
+        .rows()
+        .where(is_order | ~F.col("after_order").eqNullSafe(True))
+        .withColumns({"status": status, "confirmation_seq": confirmation_seq})
+        .select(*request, "status", "confirmation_seq", "subtotal")
+    )
+
+
 def order_value_rollup(checkouts: DataFrame) -> DataFrame:
     """Checkouts, orders, buyers and order value per day, per week and overall."""
     per_session = (

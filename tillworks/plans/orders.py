@@ -1,16 +1,21 @@
 """Jobs that recover orders from the cart logs and report on them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import is_blank
-from tillworks.functions.times import utc_day
-from tillworks.operators import idle_carts, mail, orders
+from tillworks.operators import customers, idle_carts, mail, orders
+from tillworks.operators.catalog import with_product
+from tillworks.operators.joins import lookup, stack
 from tillworks.operators.logins import with_logged_in_user
+from tillworks.operators.replay import EVENT_ORDER
 from tillworks.operators.requests import web_cart_events
+from tillworks.plans.order_loads import OrderLoad
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import publishing, write_table
-from tillworks.sources.tables import Source, read_tables
+from tillworks.sources.tables import Source, read_table, read_tables
 
 
 def orders_from_requests(
@@ -18,15 +23,42 @@ def orders_from_requests(
 ) -> DataFrame:
     """Decide each place-order request in the raw log from the cart as it stood then.
 
-    Publishes ``orders`` by day, and ``refused_checkouts``.
+    Keeps ``orders`` and ``refused_checkouts`` by day. A later run reads only new files, and
+    corrects the checkouts that their late requests and logouts change.
     """
-    products, *logs = read_tables(spark, source, "products", "requests", "account_events")
-    checkouts = materialize(orders.checkout_outcomes(web_cart_events(*logs), products))
-    placed = F.col("outcome") == "placed"
+    products, placed = read_table(spark, source, "products"), F.col("outcome") == "placed"
     with publishing(spark, target) as snapshot:
-        snapshot.write("orders", checkouts.where(placed).withColumn("day", utc_day()), "day")
-        snapshot.write("refused_checkouts", checkouts.where(~placed))
-    return checkouts.drop("sub_seq")
+        load = OrderLoad.of_web(snapshot, source, "orders")
+        checkouts = materialize(orders.checkout_outcomes(load.history, products))
+        return stack(
+            load.publish("orders", checkouts.where(placed)),
+            load.publish("refused_checkouts", checkouts.where(~placed)),
+        ).drop("sub_seq")
+
+
+def order_lines_from_requests(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Keep the contents of every web order by day, from raw requests and logouts.
+
+    The logs may be loaded into ``web_order_lines`` piece by piece, in any order.
+    """
+    products = read_table(spark, source, "products")
+    with publishing(spark, target) as snapshot:
+        load = OrderLoad.of_web(snapshot, source, "web_order_lines")
+        lines = with_product(orders.order_lines(load.history, products), products, "name")
+        line = ("product_id", "quantity", "name", "price", "line_total")
+        lines = lines.select(*EVENT_ORDER, "session_id", "ordered_at", *line)
+        return load.publish("web_order_lines", lines, "ordered_at").drop("sub_seq")
+
+
+def reconcile_order_confirmations(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Match web orders with views of the confirmation page, which anyone can open unasked."""
+    products, requests = read_tables(spark, source, "products", "requests")
+    placed = _placed(_web_events(spark, source), products)
+    return write_table(orders.reconcile_confirmations(placed, requests), target, "reconciliation")
 
 
 def checkout_outcomes(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,23 +67,32 @@ def checkout_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish the contents of every order by day, which the shop itself never stores."""
-    lines = orders.order_lines(*_log_and_catalog(spark, source))
-    dated = lines.withColumn("day", utc_day("ordered_at"))
-    return write_table(dated, target, "order_lines", partition_by="day").drop("day")
+    """Keep the contents of every order of the app and the kiosk by day, as the shop stores none.
+
+    A later run reads only new files, and rewrites only the days that they change.
+    """
+    products = read_table(spark, source, "products")
+    with publishing(spark, target) as snapshot:
+        load = OrderLoad.of_app(snapshot, source, "order_lines")
+        return load.publish("order_lines", orders.order_lines(load.history, products), "ordered_at")
 
 
 def order_mail_outbox(
     spark: SparkSession, source: Source, target: str | None = None, *, sender: str = mail.SENDER
 ) -> DataFrame:
-    """Queue the mail that the confirmation page promises, for each order placed while logged in.
+    """Queue the itemised mail that the confirmation page promises, for web and app orders.
 
-    Messages go to ``order_outbox``, and orders without an address to ``unaddressed_orders``.
+    Messages go to ``order_outbox``. Orders of guests, and of accounts without an address, go to
+    ``unaddressed_orders``.
     """
-    account_events, users = read_tables(spark, source, "account_events", "users")
-    placed = materialize(checkout_outcomes(spark, source).where(F.col("outcome") == "placed"))
-    buyers = materialize(with_logged_in_user(placed, account_events, users, "email", "full_name"))
-    messages = mail.order_mail(buyers.where(~is_blank("email")), sender)
+    products, *accounts = read_tables(spark, source, "products", "account_events", "users")
+    order = ["by_web", *EVENT_ORDER]
+    lines = materialize(_both_channels(spark, source, orders.order_lines))
+    placed = lines.select(*order, "session_id", "ordered_at").distinct()
+    buyers = materialize(with_logged_in_user(placed, *accounts, "email", "full_name"))
+    addressed = buyers.where(~is_blank("email"))
+    named = with_product(lookup(lines, addressed, order, "semi"), products, "name")
+    messages = mail.order_mail(mail.order_details(named, *order).join(addressed, order), sender)
     with publishing(spark, target) as snapshot:
         snapshot.append_new("order_outbox", messages, "message_id")
         unaddressed = buyers.where(is_blank("email")).select(*placed.columns, "user_id")
@@ -61,6 +102,13 @@ def order_mail_outbox(
     )
 
 
+def customer_value(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Publish each buying account's orders and spend, rated by recency, frequency and value."""
+    placed = materialize(_both_channels(spark, source, _placed))
+    owned = with_logged_in_user(placed, *read_tables(spark, source, "account_events", "users"))
+    return write_table(customers.customer_value(owned), target, "customers")
+
+
 def order_value_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Report checkouts, orders, buyers and order value by day, by week and overall."""
     return orders.order_value_rollup(checkout_outcomes(spark, source))
@@ -89,3 +137,23 @@ def abandoned_carts(spark: SparkSession, source: Source) -> DataFrame:
 
 def _log_and_catalog(spark: SparkSession, source: Source) -> list[DataFrame]:
     return read_tables(spark, source, "cart_events", "products")
+
+
+def _web_events(spark: SparkSession, source: Source) -> DataFrame:
+    return materialize(web_cart_events(*read_tables(spark, source, "requests", "account_events")))
+
+
+def _placed(events: DataFrame, products: DataFrame) -> DataFrame:
+    placed = orders.checkout_outcomes(events, products).where(F.col("outcome") == "placed")
+    return placed.select(*EVENT_ORDER, "session_id", "ts", "subtotal")
+
+
+def _both_channels(
+    spark: SparkSession, source: Source, replay: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Replay the web shop's carts and the app's, which are separate, and mark those ``by_web``."""
+    app_events, products = _log_and_catalog(spark, source)
+    return stack(
+        replay(_web_events(spark, source), products).withColumn("by_web", F.lit(True)),
+        replay(app_events, products).withColumn("by_web", F.lit(False)),
+    )

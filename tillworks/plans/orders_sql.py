@@ -1,7 +1,6 @@
 """The results of the order jobs, in DuckDB's SQL."""
 
-from tillworks.plans.access_sql import CHECKOUTS_BY_USER
-from tillworks.plans.shared_sql import APP_LOG, REPLAY, UTC_DAY, WEB_LOG, amount
+from tillworks.plans.shared_sql import APP_LOG, LOGINS, REPLAY, UTC_DAY, WEB_LOG, amount
 
 _CHECKOUTS = """
 SELECT seq, sub_seq, session_id, ts, outcome, item_count, units, subtotal FROM checkout"""
@@ -18,13 +17,70 @@ SELECT seq, sub_seq, session_id, ts AS ordered_at, product_id, quantity,
 FROM order_line
 """
 
+ORDER_LINES_FROM_REQUESTS = f"""
+WITH {WEB_LOG}, {REPLAY}
+SELECT seq, session_id, ts AS ordered_at, product_id, l.quantity, name, p.price,
+       {amount("l.price * l.quantity")} AS line_total
+FROM order_line l JOIN products p ON p.id = l.product_id
+"""
+
+RECONCILE_ORDER_CONFIRMATIONS = f"""
+WITH {WEB_LOG}, {REPLAY},
+listed AS (
+    SELECT seq, session_id, ts, subtotal, true AS is_order FROM checkout WHERE outcome = 'placed'
+    UNION ALL
+    SELECT seq, session_id, ts, NULL, false FROM request WHERE page = 'placeorder'
+)
+SELECT seq, session_id, ts,
+       CASE WHEN is_order AND NOT lead(is_order) OVER visit THEN 'confirmed'
+            WHEN is_order THEN 'unconfirmed'
+            WHEN bool_or(is_order) OVER visit THEN 'shown_again'
+            ELSE 'no_order' END AS status,
+       CASE WHEN is_order AND NOT lead(is_order) OVER visit THEN lead(seq) OVER visit END
+           AS confirmation_seq,
+       subtotal
+FROM listed
+WINDOW visit AS (PARTITION BY session_id ORDER BY seq)
+QUALIFY is_order OR NOT lag(is_order, 1, false) OVER visit
+"""
+
+_MEMBERS_ORDERS = f"""{LOGINS},
+members_order AS (
+    SELECT o.*, user_id FROM (
+        SELECT *, 'W' AS channel FROM (WITH {WEB_LOG}, {REPLAY} {_CHECKOUTS})
+        UNION ALL
+        SELECT *, '' FROM ({CHECKOUT_OUTCOMES})
+    ) o
+    ASOF JOIN decision d ON d.session_id = o.session_id AND d.seq < o.seq
+    WHERE outcome = 'placed'
+)"""
+
 ORDER_MAIL_OUTBOX = f"""
-SELECT 'order-' || seq || '.' || sub_seq AS message_id, user_id, u.email AS recipient,
+WITH {_MEMBERS_ORDERS}
+SELECT 'order-' || channel || seq || '.' || sub_seq AS message_id, user_id, email AS recipient,
        concat('Dear ', full_name, ',') AS greeting, item_count, units, subtotal
-FROM ({CHECKOUT_OUTCOMES})
-JOIN ({CHECKOUTS_BY_USER}) USING (seq, sub_seq)
-JOIN users u ON u.id = user_id
-WHERE outcome = 'placed' AND u.email <> ''
+FROM members_order JOIN users ON id = user_id
+WHERE email <> ''
+"""
+
+CUSTOMER_VALUE = f"""
+WITH {_MEMBERS_ORDERS},
+customer AS (
+    SELECT user_id, count(*) FILTER (channel = 'W') AS web_orders,
+           count(*) FILTER (channel = '') AS app_orders, count(DISTINCT session_id) AS sessions,
+           min(ts) AS first_order_at, max(ts) AS last_order_at, sum(subtotal) AS order_value
+    FROM members_order JOIN users ON id = user_id GROUP BY user_id
+),
+smaller AS (
+    SELECT user_id, count(*) OVER () AS n, rank() OVER (ORDER BY last_order_at) - 1 AS recency,
+           rank() OVER (ORDER BY web_orders + app_orders) - 1 AS frequency,
+           rank() OVER (ORDER BY order_value) - 1 AS spend
+    FROM customer
+)
+SELECT customer.*, CAST(1 + 5 * recency // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * frequency // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * spend // n AS INTEGER) AS value_score
+FROM customer JOIN smaller USING (user_id)
 """
 
 ORDER_VALUE_ROLLUP = f"""
