@@ -1,6 +1,8 @@
 """Changing accounts in bulk. Every name, address, digest and token here is made up."""
 
-from tests.support import account_event, frame, values
+import pytest
+
+from tests.support import account_event, frame, values, write_part
 from tillworks.operators.accounts import user_profile
 from tillworks.plans import access, accounts
 from tillworks.sources.schemas import SCHEMAS
@@ -142,6 +144,42 @@ def test_repeating_a_batch_doubles_no_account_or_message(spark, shop, target):
         assert values(again.read("outbox"), "message_id") == ["reset-4", "verification-2"]
 
 
+@pytest.mark.parametrize("job", [accounts.register_users, accounts.apply_account_batch])
+def test_late_signups_and_later_days_change_no_id_and_lose_no_account(
+    spark, shop, side_by_side, job
+):
+    def load_three_times(job) -> None:
+        source = shop(users=[ANN], account_events=[signup(10, "a@x.test"), signup(20, "b@x.test")])
+        target = f"{source}-target"
+        job(spark, source, target)
+        write_part(source, "account_events", [signup(5, "B@x.test")], part=1)
+        job(spark, source, target)
+        refused = open_snapshot(spark, target).read("quarantine")
+        assert values(refused, "seq", "reason") == [(5, "email_exists")]
+
+        job(spark, shop(users=[ANN], account_events=[signup(30, "c@x.test")]), target)
+        snapshot, added = open_snapshot(spark, target), enumerate("abc", 8)
+        added = [(id, f"{name}@x.test") for id, name in added]
+        assert values(snapshot.read("users"), "id", "email") == [(7, "ann@x.test"), *added]
+        assert values(snapshot.read("outbox"), "user_id", "recipient") == added
+        with pytest.raises(ValueError, match="id 8"):
+            job(spark, shop(users=[ANN | {"id": 8}]), target)
+
+    side_by_side(load_three_times, job)
+
+
+def test_every_request_that_breaks_a_form_rule_is_quarantined_for_it(spark, shop, target):
+    events = [account_event(seq, op) for seq, op in enumerate(["LOGOUT", "signin", "forgot"])]
+    events += [account_event(3, "logout"), account_event(4, "forgot", email="cy@x.test")]
+    accounts.apply_account_batch(spark, shop(account_events=events * 2), target)
+    assert values(open_snapshot(spark, target).read("quarantine"), "seq", "reason") == [
+        (0, "unknown_op"),
+        (1, "missing_field"),
+        (2, "missing_field"),
+        (4, "email_not_found"),
+    ]
+
+
 def test_an_unknown_token_logs_out_and_a_failed_signin_does_not(spark, shop):
     events = [
         profile(1, 7),

@@ -17,7 +17,10 @@ from tillworks.sources.snapshots import write_table
 from tillworks.sources.tables import Source
 from tillworks.streaming.runner import StreamOptions
 
-_OPTION_TYPES = {int: int, int | None: int, str: str, str | None: str, Decimal: Decimal}
+_OPTION_TYPES = {
+    **{kind: kind for kind in (int, float, str, Decimal)},
+    **{kind | None: kind for kind in (int, str, Database)},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

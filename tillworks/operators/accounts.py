@@ -73,20 +73,18 @@ def screen_signups(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct sign-up with its ``email_key`` and ``outcome``.
 
     Form rules come first. Of the valid sign-ups for an email that no account has, the one with
-    the lowest seq is 'ok'; for all others the 'email_exists'.
+    the lowest seq is 'ok'; for all others the 'email_exists'. So that a log can be applied again,
+    the sign-up that an account names as its ``signup_seq`` is 'ok' too.
     """
     signups = checked_requests(events, "signup").withColumn("email_key", email_key())
+    made_by = F.col("signup_seq") if "signup_seq" in users.columns else F.lit(None).cast("bigint")
     claims = stack(
         accepted(signups).select("email_key", "seq"),
-        users.select(email_key().alias("email_key"), "id"),
+        users.select(email_key().alias("email_key"), "id", made_by.alias("signup_seq")),
     )
-    winners = (
-        claims.groupBy("email_key")
-        .agg(F.min("seq").alias("seq"), (F.count("id") == 0).alias("won"))
-        .where("won")
-        .select("seq", "won")
-    )
-    screened = signups.distinct().join(winners, "seq", "left")
+    winner = F.when(F.count("id") == 0, F.min("seq")).otherwise(F.min("signup_seq"))
+    winners = claims.groupBy("email_key").agg(winner.alias("seq"), F.lit(True).alias("won"))
+    screened = signups.distinct().join(winners, ["seq", "email_key"], "left")
     return refuse_also(screened, email_exists=F.col("won").isNull()).drop("won")
 
 
@@ -122,11 +120,18 @@ def new_accounts(signups: DataFrame, after_id: int) -> DataFrame:
 def register_users(users: DataFrame, screened: DataFrame) -> DataFrame:
     """The accounts plus the accepted of the screened sign-ups, which have a ``signup_seq``.
 
-    A new account keeps the token that its verification mail carries.
+    An account ``is_new`` if its sign-up is among these, even if it was made in an earlier run. It
+    keeps the token that its verification mail carries.
     """
     signups = accepted(screened).select("seq", "full_name", "email", "password", "token")
-    added = new_accounts(signups, highest_id(users))
-    return stack(users, added.withColumnRenamed("seq", "signup_seq"))
+    kept = users.withColumn("is_new", F.lit(False))
+    if "signup_seq" in users.columns:
+        same = ["signup_seq", "email"]
+        here = signups.select("seq", "email", F.lit(True)).toDF(*same, "is_new")
+        kept = lookup(users, here, same).fillna(False, "is_new")
+        signups = signups.join(users.select(*same).toDF("seq", "email"), ["seq", "email"], "anti")
+    added = new_accounts(signups, highest_id(users)).withColumn("is_new", F.lit(True))
+    return stack(kept, added.withColumnRenamed("seq", "signup_seq"))
 
 
 def verify_users(users: DataFrame, events: DataFrame) -> DataFrame:

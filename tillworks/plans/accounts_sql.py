@@ -93,3 +93,14 @@ LEFT JOIN verification v ON v.token = a.token
 LEFT JOIN last_reset r ON r.token = a.token
 LEFT JOIN last_profile p ON p.user_id = a.id AND origin = 'existing'
 """
+
+SYNC_ACCOUNTS_TO_DATABASE = f"""
+SELECT a.*, p.photo,
+       CASE WHEN origin = 'signup' THEN 'inserted'
+            WHEN applied_seq IS NOT NULL OR a.password IS DISTINCT FROM u.password
+              OR a.status IS DISTINCT FROM u.status THEN 'updated'
+            ELSE 'kept' END AS action
+FROM ({APPLY_ACCOUNT_BATCH}) a
+LEFT JOIN ({UPDATE_PROFILES}) p ON p.id = a.id
+LEFT JOIN users u ON u.id = a.id
+"""

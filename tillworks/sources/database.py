@@ -1,12 +1,17 @@
 """Tables in a relational database, over JDBC."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from tillworks.sources.folders import materialize
+
 # The databases that do not quote column names with double quotes.
 _BACKTICK_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -17,6 +22,19 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def in_memory(cls, spark: SparkSession) -> "Database":
+        """A new Derby database inside the session's JVM, for trial runs. It opens no port.
+
+        No other process can see it, so it serves only a session with a local master.
+        """
+        context = spark.sparkContext
+        if not context._jsc.sc().isLocal():
+            raise ValueError("name a database: executors cannot reach one in this process's memory")
+        silence = "java.io.OutputStream.nullOutputStream"
+        context._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", silence)
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, in parallel ranges of the integer column ``split_by`` if it has one."""
         reader = self._reader(spark).option("dbtable", table)
@@ -24,7 +42,7 @@ class Database:
         column = next((name for name in whole.columns if name.lower() == split_by), None)
         if column is None:
             return whole
-        quoted = f"`{column}`" if self.url.startswith(_BACKTICK_URLS) else f'"{column}"'
+        quoted = self.quoted(column)
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
         lowest, highest = self._reader(spark).option("query", bounds).load().first()
         return reader.options(
@@ -39,6 +57,67 @@ class Database:
         writer = rows.write.format("jdbc").mode(mode).options(**self.options)
         writer.options(url=self.url, dbtable=table, numPartitions=self.connections).save()
 
+    def stage(self, rows: DataFrame, label: str, key: str) -> str:
+        """Write rows to a new table with a unique index on their key, and return its name.
+
+        An executor lost just after its task's commit leaves those rows there twice. The table is
+        therefore counted, and written afresh if the count is off.
+        """
+        spark, rows = rows.sparkSession, materialize(rows)
+        for _ in range(_WRITE_ATTEMPTS):
+            suffix = uuid.uuid4().hex[:12]
+            table = f"{label}_{suffix}"
+            self.write(rows, table)
+            if self.read(spark, table, split_by=key).count() == rows.count():
+                index = f"CREATE UNIQUE INDEX key_{suffix} ON {table} ({self.quoted(key)})"
+                self.execute(spark, index)
+                return table
+            self.execute(spark, f"DROP TABLE {table}")
+        raise RuntimeError("the database does not hold the rows that were written to it")
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """True if the table exists. A database that cannot be reached is an error."""
+        with self._connection(spark) as connection:
+            return _jdbc(spark).JdbcUtils.tableExists(connection, self._jvm_options(spark, table))
+
+    def rename(self, spark: SparkSession, table: str, new_name: str) -> None:
+        """Give a table another name within its schema."""
+        if not self.url.startswith(_BACKTICK_URLS):
+            new_name = new_name.rpartition(".")[2]
+        if self.url.startswith("jdbc:derby:"):
+            self.execute(spark, f"RENAME TABLE {table} TO {new_name}")
+        else:
+            self.execute(spark, f"ALTER TABLE {table} RENAME TO {new_name}")
+
+    def quoted(self, column: str) -> str:
+        """A column name as it stands in a statement."""
+        return f"`{column}`" if self.url.startswith(_BACKTICK_URLS) else f'"{column}"'
+
+    def _connection(self, spark: SparkSession) -> closing:
+        """A connection made as Spark's own readers make theirs."""
+        dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return closing(dialect.createConnectionFactory(self._jvm_options(spark, "none")).apply(-1))
+
+    def _jvm_options(self, spark: SparkSession, table: str):
+        options = {**self.options, "url": self.url, "dbtable": table}
+        as_scala = spark.sparkContext._jvm.PythonUtils.toScalaMap(options)
+        return _jdbc(spark).JdbcOptionsInWrite(as_scala)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=10_000)
         return reader.options(url=self.url, **self.options)
+
+
+def _jdbc(spark: SparkSession):
+    return spark.sparkContext._jvm.org.apache.spark.sql.execution.datasources.jdbc
