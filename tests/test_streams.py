@@ -16,6 +16,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     cart_event,
+    frame,
     product,
     request,
     values,
@@ -118,13 +119,45 @@ def test_an_earlier_signup_that_arrives_late_takes_over_the_account(spark, shop,
     assert values(snapshot.read("quarantine"), "seq", "reason") == [(2, "email_exists")]
 
 
-def test_a_lateness_limit_ignores_only_rows_beyond_it(spark, shop, target):
-    options = StreamOptions(lateness="48 hours")
-    source = shop(requests=[request(1, ts=at(days=5))])
-    traffic.stream_page_traffic(spark, source, target, options=options)
-    write_part(source, "requests", [request(2, ts=at(days=1)), request(3, ts=at(days=4))], part=1)
-    hours = traffic.stream_page_traffic(spark, source, target, options=options)
-    assert values(hours, "hour_start") == [at(days=4), at(days=5)]
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_folder_without_files_gives_an_empty_table(spark, shop, side_by_side, name):
+    def run_before_any_file(name: str) -> None:
+        source = Path(shop(), "unborn")
+        for table in STREAMED_TABLES:
+            (source / f"{table}.parquet").mkdir(parents=True)
+        for table in ("products", "users"):
+            write_part(source, table, [])
+        result = JOBS[name](spark, str(source))
+        assert_matches_sql(result, source.parent, STATEMENTS[name])
+
+    side_by_side(run_before_any_file, name)
+
+
+def test_a_row_that_is_a_week_late_counts_once_without_any_state_store(spark, shop, target):
+    early, late = request(1, ts=at()), request(3, ts=at(minutes=1))
+    source = shop(requests=[early, request(2, ts=at(days=7))])
+    traffic.stream_page_traffic(spark, source, target)
+    for part in (1, 2):
+        write_part(source, "requests", [early, late, late], part)
+    hours = traffic.stream_page_traffic(spark, source, target, options=FILE_BY_FILE)
+    assert values(hours, "hour_start", "request_count", "sessions") == [
+        (at(), 2, 1),
+        (at(days=7), 1, 1),
+    ]
+    assert not Path(target, "_stream", "state").exists()
+
+
+def test_a_dated_table_reads_and_folds_only_the_days_concerned(spark, target, monkeypatch):
+    monkeypatch.setattr(live_tables, "FOLD_EVERY", 3)
+    table = live_tables.LiveTable("log", dated_by="ts", sorted_by="seq")
+    for seq, day in enumerate([0, 1, 1, 1]):
+        rows = frame(spark, "requests", [request(seq, ts=at(days=day))]).select("seq", "ts")
+        with publishing(spark, target) as snapshot:
+            table.add(snapshot, rows)
+    assert snapshot.folders("log") == ["version=1/day=2025-03-03", "version=4/day=2025-03-04"]
+    last_day = table.read(snapshot, days=live_tables.days_of(rows, "ts"))
+    assert values(last_day, "seq") == [1, 2, 3]
+    assert all("day=2025-03-04" in file for file in last_day.inputFiles())
 
 
 def test_with_an_interval_a_stream_follows_its_folder_until_stopped(spark, shop, target):

@@ -22,7 +22,7 @@ GUEST_ONLY_OPS = ("signup", "signin", "forgot", "reset")
 def match_signins(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each sign-in with the ``user_id`` that it opens. All failures alike are 'invalid'.
 
-    Works on streams too. Copies stay copies, and no digest is passed on.
+    Copies stay copies, and no digest is passed on.
     """
     accounts = (
         users.where((F.col("status") == VERIFIED) & ~is_blank("password"))
@@ -42,8 +42,7 @@ def match_signins(events: DataFrame, users: DataFrame) -> DataFrame:
 def login_decisions(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each request with its ``decision``, or null if it leaves the login as it is.
 
-    A decision holds its ``seq`` and the ``user_id`` logged in by it, null for a logout. Works on
-    streams too.
+    A decision holds its ``seq`` and the ``user_id`` logged in by it, null for a logout.
     """
     request = ["seq", "session_id", "op"]
 
@@ -60,11 +59,17 @@ def login_decisions(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def current_logins(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Each session's user after its last decision. Works on streams, in any order of arrival."""
+def current_logins(
+    events: DataFrame, users: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each session's user after its last decision, among these events and an ``earlier`` result."""
+    if earlier is not None:
+        decided = F.struct(F.col("decided_seq").alias("seq"), "user_id")
+        decision = F.when(F.col("decided_seq").isNotNull(), decided).alias("decision")
+        earlier = earlier.select("session_id", F.col("last_seq").alias("seq"), decision)
     latest = F.max("decision")
     return (
-        login_decisions(events, users)
+        stack(login_decisions(events, users), earlier)
         .groupBy("session_id")
         .agg(
             latest["user_id"].alias("user_id"),

@@ -3,4 +3,7 @@
 Batch boundaries, order of arrival, repeated deliveries and restarts do not change what the tables
 end up holding. By default a job handles what has arrived and returns; run again with the same
 target, it carries on from there.
+
+All state is kept in the target's tables and none in Spark's state store, so there is no watermark,
+and a row counts however late it comes.
 """

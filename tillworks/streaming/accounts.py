@@ -14,20 +14,21 @@ from tillworks.operators.logins import current_logins, match_signins
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import Draft
 from tillworks.sources.tables import read_table
-from tillworks.streaming.live_tables import LiveTable, time_span
-from tillworks.streaming.runner import DRAIN, StreamOptions, once_each, read_stream, run_stream
+from tillworks.streaming.live_tables import LiveTable, StaticTable, days_of
+from tillworks.streaming.runner import DRAIN, StreamOptions, read_stream, run_stream
 
-LOGINS = LiveTable("logins", ["session_id"])
-NEW_ACCOUNTS = LiveTable("new_accounts", ["email_key"])
+LOGINS = LiveTable("logins", ["session_id"], sorted_by="session_id")
+NEW_ACCOUNTS = LiveTable("new_accounts", ["email_key"], sorted_by="email_key")
 OUTBOX = LiveTable("outbox", ["user_id"])
-QUARANTINE = LiveTable("quarantine", ["seq"])
-USERS = LiveTable("users", ["id"])
+QUARANTINE = LiveTable("quarantine", ["seq"], dated_by="ts")
+USERS = LiveTable("users", ["id"], sorted_by="id")
 ALERTS = LiveTable("alerts", ["session_id", "window_start"])
 
-_ATTEMPTS = LiveTable("attempts")
+_ATTEMPTS = LiveTable("attempts", dated_by="window_start", sorted_by="session_id")
 
 # What an account keeps of its sign-up, so that a late rival can be screened against it.
 _SIGNUP_FIELDS = ("seq", "session_id", "ts", "email", "full_name", "password", "token")
+_LOGIN_FIELDS = ("seq", "session_id", "ts", "op", "email", "password")
 
 ALERT_WINDOW = timedelta(minutes=10)
 ALERT_FAILURES = 5
@@ -37,13 +38,17 @@ def stream_session_access(
     spark: SparkSession, source: str, target: str | None = None, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
     """Keep every session's logged-in user current. The state is one small row per session."""
-    events = read_stream(spark, source, "account_events", options)
-    logins = current_logins(events, read_table(spark, source, "users"))
+    users = read_table(spark, source, "users")
+    by_email = _credentials(users)
+    by_token = StaticTable(users.groupBy("token").agg(F.min("id").alias("id")), "token")
 
-    def apply(changed: DataFrame, snapshot: Draft) -> None:
-        LOGINS.add(snapshot, changed)
+    def apply(events: DataFrame, snapshot: Draft) -> None:
+        named = stack(by_email.matching(events, email_key()), by_token.matching(events, "token"))
+        earlier = LOGINS.matching(snapshot, events.select("session_id"))
+        LOGINS.add(snapshot, current_logins(events, named, earlier))
 
-    return LOGINS.read(run_stream(logins, apply, target, options))
+    events = read_stream(spark, source, "account_events", options).select(*_LOGIN_FIELDS, "token")
+    return LOGINS.read(run_stream(events, apply, target, options))
 
 
 def stream_signups(
@@ -61,11 +66,12 @@ def stream_signups(
     message replaces the other's. The sign-up that it displaces goes to quarantine.
     """
     users = read_table(spark, source, "users")
-    highest_id = accounts.highest_id(users)
+    highest_id, by_email = accounts.highest_id(users), _lowest_by_email(users)
 
     def apply(signups: DataFrame, snapshot: Draft) -> None:
         held = NEW_ACCOUNTS.matching(snapshot, signups.select(email_key().alias("email_key")))
-        screened = materialize(accounts.screen_signups(_with_holders(signups, held), users))
+        taken = by_email.matching(signups, email_key())
+        screened = materialize(accounts.screen_signups(_with_holders(signups, held), taken))
         newcomers, successors = _new_winners(screened, held)
         last_id = max(highest_id, snapshot.marks.get("last_id", 0))
         created = accounts.new_accounts(newcomers, last_id).withColumnRenamed("id", "user_id")
@@ -89,12 +95,14 @@ def stream_user_updates(
     The first batch copies all accounts, and later ones write only those that they change.
     """
     users = read_table(spark, source, "users")
+    by_id, by_token = (StaticTable(users.select("id", "token"), key) for key in ("id", "token"))
 
     def apply(requests: DataFrame, snapshot: Draft) -> None:
-        changes = materialize(accounts.changes_per_user(requests, users))
+        named, holders = by_id.matching(requests, "user_id"), by_token.matching(requests, "token")
+        changes = materialize(accounts.changes_per_user(requests, holders))
         current = USERS.matching(snapshot, changes.select("id"))
         USERS.add(snapshot, accounts.merge_changes(users if current is None else current, changes))
-        QUARANTINE.add(snapshot, refusals(accounts.screen_updates(requests, users)))
+        QUARANTINE.add(snapshot, refusals(accounts.screen_updates(requests, named, holders)))
 
     events = read_stream(spark, source, "account_events", options)
     snapshot = run_stream(checked_requests(events, *accounts.UPDATE_OPS), apply, target, options)
@@ -110,11 +118,11 @@ def stream_signin_alerts(
     options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Raise one of the ``alerts`` when a session fails many sign-ins in a ten-minute window."""
-    users = read_table(spark, source, "users")
+    by_email = _credentials(read_table(spark, source, "users"))
 
     def apply(signins: DataFrame, snapshot: Draft) -> None:
         attempts = materialize(
-            match_signins(signins, users)
+            match_signins(signins, by_email.matching(signins, email_key()))
             .groupBy(
                 "session_id", slot_start("ts", ALERT_WINDOW).alias("window_start"), "email_key"
             )
@@ -124,7 +132,7 @@ def stream_signin_alerts(
             )
         )
         touched = attempts.select(*ALERTS.key)
-        earlier = _ATTEMPTS.matching(snapshot, touched, time_span(touched, "window_start"))
+        earlier = _ATTEMPTS.matching(snapshot, touched, days=days_of(touched, "window_start"))
         windows = (
             stack(attempts, earlier)
             .groupBy(*ALERTS.key)
@@ -138,10 +146,19 @@ def stream_signin_alerts(
         _ATTEMPTS.add(snapshot, attempts)
 
     events = read_stream(spark, source, "account_events", options)
-    signins = events.where(is_op("signin")).select(
-        "seq", "session_id", "ts", "op", "email", "password"
-    )
-    return ALERTS.read(run_stream(once_each(signins, options, "seq"), apply, target, options))
+    signins = events.where(is_op("signin")).select(*_LOGIN_FIELDS)
+    return ALERTS.read(run_stream(signins, apply, target, options, once_per=["seq"]))
+
+
+def _credentials(users: DataFrame) -> StaticTable:
+    """The accounts that a sign-in can open."""
+    return _lowest_by_email(users.where(F.col("status") == accounts.VERIFIED), "password", "status")
+
+
+def _lowest_by_email(users: DataFrame, *alike: str) -> StaticTable:
+    """Of the accounts that share an email and some other fields, the one with the lowest id."""
+    lowest = users.groupBy(email_key().alias("email"), *alike).agg(F.min("id").alias("id"))
+    return StaticTable(lowest, "email")
 
 
 def _with_holders(signups: DataFrame, held: DataFrame | None) -> DataFrame:

@@ -7,33 +7,44 @@ sessions that a batch touches, with the batch operators that split hot sessions.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_total, total_amount
-from tillworks.functions.times import DAY, instant, utc_day
-from tillworks.operators.carts import LINE_KEY, admit_cart_adds
+from tillworks.functions.times import DAY, instant, micros, slot_start
+from tillworks.operators import carts
+from tillworks.operators.carts import LINE_KEY
 from tillworks.operators.catalog import with_product
 from tillworks.operators.idle_carts import cart_spells, carts_at_expiry
-from tillworks.operators.joins import stack
-from tillworks.operators.orders import checkout_outcomes, checkouts_affected
-from tillworks.operators.replay import EVENT_ORDER, cart_actions, final_lines, surviving_actions
-from tillworks.operators.requests import decode_cart_requests
+from tillworks.operators.joins import lookup, stack
+from tillworks.operators.orders import checkout_outcomes
+from tillworks.operators.replay import (
+    ACTION_COLUMNS,
+    EVENT_ORDER,
+    final_lines,
+    merge_actions,
+    position,
+)
+from tillworks.operators.requests import decode_cart_requests, web_cart_events
 from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import Draft
 from tillworks.sources.tables import read_table
-from tillworks.streaming.live_tables import LiveTable, time_bounds
-from tillworks.streaming.runner import DRAIN, StreamOptions, once_each, read_stream, run_stream
+from tillworks.streaming.live_tables import LiveTable, days_from, days_of, time_bounds
+from tillworks.streaming.runner import DRAIN, StreamOptions, read_stream, run_stream
 
-CART_EVENTS = LiveTable("cart_events", partition_by="day")
-REFUSED_ADDS = LiveTable("refused_adds")
-CARTS = LiveTable("carts", ["session_id"])
-CHECKOUTS = LiveTable("checkouts", EVENT_ORDER)
-EXPIRED_CARTS = LiveTable("expired_carts", ["session_id", "expired_at"])
+CART_EVENTS = LiveTable("cart_events", dated_by="ts")
+REFUSED_ADDS = LiveTable("refused_adds", dated_by="ts")
+CARTS = LiveTable("carts", ["session_id"], sorted_by="session_id")
+WEB_CARTS = LiveTable("carts", LINE_KEY, sorted_by="session_id")
+REFUSED_WEB_ADDS = LiveTable("refused_adds", EVENT_ORDER, dated_by="ts")
+CHECKOUTS = LiveTable("checkouts", EVENT_ORDER, dated_by="ts")
+EXPIRED_CARTS = LiveTable("expired_carts", ["session_id", "expired_at"], "expired_at", "session_id")
 
-_SURVIVING_ACTIONS = LiveTable("surviving_actions", ["session_id", *EVENT_ORDER])
-_SPELLS = LiveTable("spells", EXPIRED_CARTS.key)
-_JOURNAL = LiveTable("journal")
+_SURVIVING = LiveTable("surviving_actions", ["session_id", *EVENT_ORDER], sorted_by="session_id")
+_SPELLS = LiveTable("spells", EXPIRED_CARTS.key, dated_by="expired_at", sorted_by="session_id")
+_JOURNAL = LiveTable("journal", dated_by="ts", sorted_by="session_id")
+# For each batch, session and day: the last event and the last clear that went into the journal.
+_JOURNAL_INDEX = LiveTable("journal_index", sorted_by="session_id")
 
 
 def stream_cart_requests(
@@ -44,11 +55,11 @@ def stream_cart_requests(
     decoded = decode_cart_requests(read_stream(spark, source, "requests", options))
 
     def apply(events: DataFrame, snapshot: Draft) -> None:
-        checked, is_ok = admit_cart_adds(events, products), F.col("outcome") == "ok"
-        CART_EVENTS.add(snapshot, checked.where(is_ok).withColumn("day", utc_day()))
+        checked, is_ok = carts.admit_cart_adds(events, products), F.col("outcome") == "ok"
+        CART_EVENTS.add(snapshot, checked.where(is_ok))
         REFUSED_ADDS.add(snapshot, checked.where(~is_ok))
 
-    snapshot = run_stream(once_each(decoded, options, *EVENT_ORDER), apply, target, options)
+    snapshot = run_stream(decoded, apply, target, options, once_per=EVENT_ORDER)
     return stack(CART_EVENTS.read(snapshot), REFUSED_ADDS.read(snapshot)).select(
         *EVENT_ORDER, "session_id", "ts", "op", "product_id", "quantity", "outcome"
     )
@@ -64,19 +75,36 @@ def stream_carts(
     products = read_table(spark, source, "products")
 
     def apply(events: DataFrame, snapshot: Draft) -> None:
-        sessions = events.select("session_id")
-        kept = _SURVIVING_ACTIONS.matching(snapshot, sessions)
-        new = cart_actions(events, products).select(*LINE_KEY, *EVENT_ORDER, "action", "quantity")
-        surviving = materialize(surviving_actions(stack(new, kept), like=stack(events, kept)))
-        carts = CARTS.matching(snapshot, sessions)
-        seqs = stack(events.withColumnRenamed("seq", "last_seq"), carts)
-        _SURVIVING_ACTIONS.replace(snapshot, kept, surviving.select(*new.columns))
-        CARTS.add(snapshot, _whole_carts(final_lines(surviving), seqs, products))
+        lines = _current_lines(events, products, snapshot)
+        before = CARTS.matching(snapshot, events.select("session_id"))
+        seqs = stack(events.withColumnRenamed("seq", "last_seq"), before)
+        CARTS.add(snapshot, _whole_carts(lines, seqs, products))
 
     events = read_stream(spark, source, "cart_events", options)
     return CARTS.read(run_stream(events, apply, target, options))
 
 
+def stream_carts_from_requests(
+    spark: SparkSession, source: str, target: str | None = None, *, options: StreamOptions = DRAIN
+) -> DataFrame:
+    """Keep every web visitor's priced cart lines current, from raw requests and logouts.
+
+    Either log may run ahead of the other: a late logout undoes only what precedes it in seq order.
+    Adds that reach no cart go to ``refused_adds``.
+    """
+    products = read_table(spark, source, "products")
+
+    def apply(events: DataFrame, snapshot: Draft) -> None:
+        priced = carts.cart_lines(_current_lines(events, products, snapshot), products)
+        lines = carts.with_cart_figures(materialize(priced.drop("img", "stock")))
+        before = WEB_CARTS.matching(snapshot, events.select("session_id"))
+        WEB_CARTS.replace(snapshot, before, lines)
+        REFUSED_WEB_ADDS.add(snapshot, carts.refused_adds(events, products))
+
+    logs = (read_stream(spark, source, name, options) for name in ("requests", "account_events"))
+    return WEB_CARTS.read(run_stream(web_cart_events(*logs), apply, target, options))
+
+
 def stream_orders(
     spark: SparkSession, source: str, target: str | None = None, *, options: StreamOptions = DRAIN
 ) -> DataFrame:
@@ -85,13 +113,20 @@ def stream_orders(
 
     def apply(events: DataFrame, snapshot: Draft) -> None:
         if _JOURNAL.name in snapshot:
-            earlier = _JOURNAL.read(snapshot, events.select("session_id"))
-            checkouts = checkouts_affected(events, earlier, products)
+            first_new = events.groupBy("session_id").agg(F.min(position()).alias("first_new"))
+            replayed = checkout_outcomes(stack(events, _lead_up(first_new, snapshot)), products)
+            checkouts = lookup(replayed, first_new, "session_id")
+            checkouts = checkouts.where(position() >= F.col("first_new"))
         else:
             checkouts = checkout_outcomes(events, products)
         figures = ("session_id", "ts", "item_count", "subtotal", "outcome")
         CHECKOUTS.add(snapshot, checkouts.select(*EVENT_ORDER, *figures))
         _JOURNAL.add(snapshot, events)
+        index = events.groupBy("session_id", slot_start("ts", DAY).alias("day_start")).agg(
+            F.max(position()).alias("last_event"),
+            F.max(F.when(F.col("op") == "clear", position())).alias("last_clear"),
+        )
+        _JOURNAL_INDEX.add(snapshot, index)
 
     events = read_stream(spark, source, "cart_events", options)
     return CHECKOUTS.read(run_stream(events, apply, target, options))
@@ -109,37 +144,62 @@ def stream_expired_carts(
 
     The clock is the latest time in the stream. A live session is one row that says since when and
     until when it has been active, and its events are replayed only once it expires. A late event
-    that shows it was not silent after all withdraws the expiry.
+    that shows it was not silent after all withdraws the expiry, so past days stay on disk, but
+    they are read only if such an event comes.
     """
     products = read_table(spark, source, "products")
 
     def apply(events: DataFrame, snapshot: Draft) -> None:
-        was = instant(snapshot.marks.get("clock"))
-        snapshot.marks["clock"] = events.agg(F.unix_micros(F.greatest(F.max("ts"), was))).first()[0]
-        is_over = F.col("expired_at") < instant(snapshot.marks["clock"])
-
-        first, _ = time_bounds(events, "ts")
-        known = _SPELLS.matching(
-            snapshot, events.select("session_id"), F.col("expired_at") >= first
-        )
+        was = snapshot.marks.get("clock")
+        clock = events.agg(F.unix_micros(F.greatest(F.max("ts"), instant(was)))).first()[0]
+        snapshot.marks["clock"] = clock
+        expired_at = F.col("expired_at")
+        is_over = expired_at < instant(clock)
+
+        (first, _), days = time_bounds(events, "ts"), days_from(days_of(events, "ts"))
+        known = _SPELLS.matching(snapshot, events.select("session_id"), expired_at >= first, days)
         touched = materialize(cart_spells(events, known, idle))
         _SPELLS.replace(snapshot, known, touched)
         _JOURNAL.add(snapshot, events)
 
-        falling_due = _SPELLS.read(snapshot, where=is_over & (F.col("expired_at") >= was))
-        over = stack(touched.where(is_over), falling_due)
-        since, _ = time_bounds(over, "started_at")
-        history = _JOURNAL.read(snapshot, where=F.col("ts") >= since)
-        expired = carts_at_expiry(over.distinct(), history, products, idle)
-        recorded = None
-        if known is not None:
-            recorded = EXPIRED_CARTS.matching(snapshot, known.select(*EXPIRED_CARTS.key))
-        EXPIRED_CARTS.replace(snapshot, recorded, expired)
+        over, recorded = touched.where(is_over), None
+        if was is not None:
+            passed = range(was // micros(DAY), clock // micros(DAY) + 1)
+            due = _SPELLS.read(snapshot, where=is_over & (expired_at >= instant(was)), days=passed)
+            over = materialize(stack(over, due).distinct())
+            recorded = EXPIRED_CARTS.matching(snapshot, known.select(*_SPELLS.key), days=days)
+        spanned = days_of(over, "started_at", "ended_at")
+        history = _JOURNAL.read(snapshot, over.select("session_id"), days=spanned)
+        EXPIRED_CARTS.replace(snapshot, recorded, carts_at_expiry(over, history, products, idle))
 
     events = read_stream(spark, source, "cart_events", options)
     return EXPIRED_CARTS.read(run_stream(events, apply, target, options))
 
 
+def _current_lines(events: DataFrame, products: DataFrame, snapshot: Draft) -> DataFrame:
+    """Merge a batch into the surviving actions, and give the lines of the carts that it touches."""
+    kept = _SURVIVING.matching(snapshot, events.select("session_id"))
+    surviving = materialize(merge_actions(events, products, kept))
+    _SURVIVING.replace(snapshot, kept, surviving.select(*ACTION_COLUMNS))
+    return final_lines(surviving)
+
+
+def _lead_up(first_new: DataFrame, snapshot: Draft) -> DataFrame:
+    """The journal's events of some sessions, from a clear before each one's ``first_new`` on."""
+    index = _JOURNAL_INDEX.matching(snapshot, first_new.select("session_id"))
+    earlier_clear = F.when(F.col("last_clear") < F.col("first_new"), F.col("last_clear"))
+    by_session = lookup(index, first_new, "session_id").groupBy("session_id")
+    starts = materialize(by_session.agg(F.max(earlier_clear).alias("cleared")))
+
+    def since_clear(rows: DataFrame, event: Column) -> DataFrame:
+        is_later = F.col("cleared").isNull() | (event > F.col("cleared"))
+        return lookup(rows, starts, "session_id").where(is_later).drop("cleared")
+
+    days = days_of(since_clear(index, F.col("last_event")), "day_start")
+    events = _JOURNAL.read(snapshot, starts.select("session_id"), days=days)
+    return materialize(since_clear(events, position()))
+
+
 def _whole_carts(lines: DataFrame, seqs: DataFrame, products: DataFrame) -> DataFrame:
     """One row for each session in ``seqs``, with its lines as lists."""
     line = F.when(F.col("product_id").isNotNull(), F.struct("product_id", "quantity"))

@@ -1,5 +1,6 @@
 """What the cart streams end up holding, in DuckDB's SQL over the whole log."""
 
+from tillworks.plans.cart_log_sql import CARTS_FROM_REQUESTS
 from tillworks.plans.shared_sql import APP_LOG, DECODED_EVENTS, REPLAY, amount
 
 STREAM_CART_REQUESTS = f"""
@@ -23,6 +24,8 @@ SELECT cart AS session_id, coalesce(ids, []) AS product_ids, coalesce(units, [])
 FROM (SELECT cart, max(seq) AS last_seq FROM cart_log GROUP BY cart) LEFT JOIN filled USING (cart)
 """
 
+STREAM_CARTS_FROM_REQUESTS = CARTS_FROM_REQUESTS
+
 STREAM_ORDERS = f"""
 WITH {APP_LOG}, {REPLAY}
 SELECT seq, sub_seq, session_id, ts, item_count, subtotal, outcome FROM checkout

@@ -8,7 +8,7 @@ from tillworks.sources.snapshots import Draft
 from tillworks.streaming.live_tables import LiveTable
 from tillworks.streaming.runner import DRAIN, StreamOptions, read_stream, run_stream
 
-OFFERS = LiveTable("offers", ["id"])
+OFFERS = LiveTable("offers", ["id"], sorted_by="id")
 QUARANTINE = LiveTable("quarantine")
 
 

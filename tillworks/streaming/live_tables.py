@@ -1,58 +1,92 @@
-"""Tables that a stream keeps current by writing only what each micro-batch changes."""
+"""Tables that a stream keeps current, reading and writing only what each micro-batch concerns.
 
-from collections.abc import Sequence
+A table that is read by time is kept in a folder per day. One that is read by key is sorted by it
+in small Parquet pages, so that the reader can skip to a batch's keys.
+"""
+
+from collections import defaultdict
+from collections.abc import Container, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import instant, shifted
+from tillworks.functions.times import DAY, instant, shifted, slot_number, utc_day
 from tillworks.operators.joins import lookup, stack
-from tillworks.sources.folders import materialize
+from tillworks.sources.folders import SMALL_PAGES, materialize
 from tillworks.sources.snapshots import DELETED, VERSION, Draft, Snapshot, latest_changes
 
-# Every 8th batch folds the last 8 into one folder, every 64th the last 64, and so on. Both the
-# folders that a reader opens and the times that a row is rewritten grow only logarithmically.
+# Every 8th write to a day, or to an undated table, folds the last 8 into one folder, every 64th
+# the last 64, and so on. Both the folders that a reader opens and the times that a row is
+# rewritten grow only logarithmically, and days that no batch touches any more are left alone.
 FOLD_EVERY = 8
+# Up to this many keys are named to the reader. For more, it is given their range.
+MAX_NAMED_KEYS = 1_000
+
+_EPOCH = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table of a stream's target. With a ``key``, a later row replaces an earlier one."""
+    """A table of a stream's target. With a ``key``, a later row replaces an earlier one.
+
+    ``dated_by`` names the time that decides a row's ``day``. Rows with one key must agree on it.
+    """
 
     name: str
     key: Sequence[str] = ()
-    partition_by: str | None = None
+    dated_by: str | None = None
+    sorted_by: str | None = None
 
     def read(
-        self, snapshot: Snapshot, wanted: DataFrame | None = None, where: Column | None = None
+        self,
+        snapshot: Snapshot,
+        wanted: DataFrame | None = None,
+        where: Column | None = None,
+        days: Container[int] | None = None,
     ) -> DataFrame:
-        """The current rows, or those of them that agree with a ``wanted`` row and meet ``where``.
+        """The current rows, or those on some ``days`` that meet ``where`` and match ``wanted``.
 
-        Both are applied before versions are merged, so in a keyed table they may use only key
-        columns.
+        These apply before versions are merged, so in a keyed table they may use only key columns.
         """
 
         def narrow(rows: DataFrame) -> DataFrame:
             if where is not None:
                 rows = rows.where(where)
-            if wanted is not None:
-                rows = lookup(rows, wanted.distinct(), wanted.columns, "semi")
-            return rows
+            return rows if wanted is None else _agreeing(rows, wanted, self.sorted_by)
 
-        return snapshot.read(self.name, narrow)
+        folders = snapshot.folders(self.name)
+        if days is not None:
+            folders = [folder for folder in folders if _day_number(folder) in days]
+        rows = snapshot.read(self.name, narrow, folders)
+        return rows.drop("day") if self.dated_by else rows
 
-    def matching(
-        self, snapshot: Snapshot, wanted: DataFrame | None = None, where: Column | None = None
-    ) -> DataFrame | None:
+    def matching(self, snapshot: Snapshot, *filters, **named_filters) -> DataFrame | None:
         """Like ``read``, but stored for repeated use, and None until the table is first written."""
-        return materialize(self.read(snapshot, wanted, where)) if self.name in snapshot else None
+        if self.name not in snapshot:
+            return None
+        return materialize(self.read(snapshot, *filters, **named_filters))
 
     def add(self, snapshot: Draft, rows: DataFrame) -> None:
         """Insert rows, in place of any with the same key. A batch writes a table once."""
         self._write(snapshot, rows.withColumn(DELETED, F.lit(False)) if self.key else rows)
 
+    def add_unseen(self, snapshot: Draft, rows: DataFrame, *identity: str) -> DataFrame:
+        """Use a dated table as a ledger: enter the identities that it lacks, and return their rows.
+
+        Copies share their time, so only the days of the rows are consulted, however late they are.
+        """
+        entry = [*identity, self.dated_by]
+        unseen = rows.dropDuplicates(entry)
+        if self.name in snapshot:
+            seen = self.read(snapshot, rows.select(*entry), days=days_of(rows, self.dated_by))
+            unseen = unseen.join(seen, entry, "anti")
+        unseen = materialize(unseen.select(*rows.columns))
+        self.add(snapshot, unseen.select(*entry))
+        return unseen
+
     def replace(self, snapshot: Draft, before: DataFrame | None, after: DataFrame) -> None:
         """Swap some current rows for others, writing only the difference."""
         if before is None:
@@ -63,17 +97,50 @@ class LiveTable:
         self._write(snapshot, stack(changed, gone.withColumn(DELETED, F.lit(True))))
 
     def _write(self, snapshot: Draft, changes: DataFrame) -> None:
-        folders = snapshot.folders(self.name)
-        kept = folders[: max(0, len(folders) - _folders_to_fold(snapshot.marks["batch_id"] + 1))]
-        if kept != folders:
-            folded = snapshot.read_folders(self.name, folders[len(kept) :])
-            changes = stack(changes.withColumn(VERSION, F.lit(snapshot.version)), folded)
-            if self.key:
-                changes = latest_changes(changes, self.key)
+        writes = snapshot.marks.setdefault("writes", {}).setdefault(self.name, {})
+        by_day, kept, folded = defaultdict(list), [], []
+        for folder in snapshot.folders(self.name):
+            by_day[_partition(folder)].append(folder)
+        for day, folders in by_day.items():
+            cut = max(0, len(folders) - _folders_to_fold(writes.get(day, 0) + 1))
+            kept += folders[:cut]
+            folded += folders[cut:]
+
+        if self.dated_by:
+            changes = changes.withColumn("day", utc_day(self.dated_by))
+        if folded:
+            earlier = snapshot.read_folders(self.name, folded)
+            changes = stack(changes.withColumn(VERSION, F.lit(snapshot.version)), earlier)
+            changes = (latest_changes(changes, self.key) if self.key else changes).drop(VERSION)
         if self.key and not kept:
             # With no older folder left to mask, deletions can be forgotten.
             changes = changes.where(~F.col(DELETED))
-        snapshot.write_after(self.name, kept, changes.drop(VERSION), self.partition_by, self.key)
+        partition_by = "day" if self.dated_by else None
+        snapshot.write_after(self.name, kept, changes, partition_by, self.key, self.sorted_by)
+        written = snapshot.list_partitions(self.name) if self.dated_by else [""]
+        for day in {*map(_partition, folded), *written}:
+            writes[day] = writes.get(day, 0) + 1
+
+
+class StaticTable:
+    """A table that does not change while a stream runs, and of which a batch needs a few keys.
+
+    Once a second batch asks, it is computed one last time and stored, sorted by its key.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key, self._uses = rows, key, 0
+        # The stored copy must outlive the intermediate tables of the batch that makes it.
+        self._outside_batches = copy_context()
+
+    def matching(self, rows: DataFrame, key: Column | str) -> DataFrame:
+        """The table's rows with a key that some of the given rows have."""
+        self._uses += 1
+        if self._uses == 2:
+            ordered = self._rows.orderBy(self._key)
+            self._rows = self._outside_batches.run(materialize, ordered, options=SMALL_PAGES)
+        wanted = rows.select(key).toDF(self._key)
+        return _agreeing(self._rows, wanted, self._key if self._uses > 1 else None)
 
 
 def time_bounds(
@@ -84,12 +151,43 @@ def time_bounds(
     return shifted(instant(first), -margin), shifted(instant(last), margin)
 
 
-def time_span(rows: DataFrame, name: str, margin: timedelta = timedelta(0)) -> Column:
-    """A filter for the times that a batch covers, by which a scan can skip older files."""
-    return F.col(name).between(*time_bounds(rows, name, margin))
+def days_of(
+    rows: DataFrame, start: str, end: str | None = None, margin: timedelta = timedelta(0)
+) -> set[int]:
+    """The days, counted from 1970, that lie within a margin of some row's time or span."""
+    ends = shifted(start, -margin), shifted(end or start, margin)
+    days = F.explode(F.sequence(*(slot_number(time, DAY) for time in ends)))
+    return {day for (day,) in rows.select(days).distinct().collect()}
+
+
+def days_from(days: set[int]) -> range:
+    """All days from the earliest of some on."""
+    last = (date.max - _EPOCH).days
+    return range(min(days, default=last), last)
+
+
+def _agreeing(rows: DataFrame, wanted: DataFrame, sorted_by: str | None) -> DataFrame:
+    """The rows that agree with a wanted row, behind a filter by which sorted files are skipped."""
+    if sorted_by in wanted.columns:
+        keys = wanted.select(sorted_by).dropna()
+        named = [key for (key,) in keys.distinct().limit(MAX_NAMED_KEYS + 1).collect()]
+        if len(named) <= MAX_NAMED_KEYS:
+            rows = rows.where(F.col(sorted_by).isin(named))
+        else:
+            lowest, highest = keys.agg(F.min(sorted_by), F.max(sorted_by)).first()
+            rows = rows.where(F.col(sorted_by).between(lowest, highest))
+    return lookup(rows, wanted.distinct(), wanted.columns, "semi").select(*rows.columns)
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _day_number(folder: str) -> int:
+    return (date.fromisoformat(folder.rpartition("=")[2]) - _EPOCH).days
 
 
-def _folders_to_fold(batch_number: int) -> int:
-    if batch_number % FOLD_EVERY:
+def _folders_to_fold(write_number: int) -> int:
+    if write_number % FOLD_EVERY:
         return 0
-    return FOLD_EVERY - 1 + _folders_to_fold(batch_number // FOLD_EVERY)
+    return FOLD_EVERY - 1 + _folders_to_fold(write_number // FOLD_EVERY)

@@ -1,15 +1,17 @@
 """Reading a log as a stream, and applying each micro-batch to a target exactly once."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.folders import Folder, discarding_steps, materialize, new_folder
 from tillworks.sources.schemas import SCHEMAS
-from tillworks.sources.snapshots import Draft, Snapshot, open_snapshot, publishing
+from tillworks.sources.snapshots import Draft, Snapshot, no_rows, open_snapshot, publishing
 from tillworks.sources.tables import read_table, table_path
+from tillworks.streaming.live_tables import LiveTable
 
 
 @dataclass(frozen=True)
@@ -20,19 +22,17 @@ class StreamOptions:
         bytes_per_batch: About how much input one micro-batch takes.
         files_per_batch: How many files it takes, in place of a number of bytes.
         every: An interval such as '1 minute', to keep running until stopped.
-        lateness: A delay such as '48 hours'. Jobs that keep rows in Spark's state store then
-            forget those older than this, and ignore any that arrive later. Without it, every
-            row counts however late it is, and the state grows with the log.
     """
 
     bytes_per_batch: int = 64 * 2**30
     files_per_batch: int | None = None
     every: str | None = None
-    lateness: str | None = None
 
 
 DRAIN = StreamOptions()
 
+_DELIVERED = LiveTable("delivered", dated_by="ts", sorted_by="seq")
+
 # PySpark sets up its callbacks on the first ``foreachBatch``, and only one thread may do that.
 _STARTING = threading.Lock()
 
@@ -40,9 +40,12 @@ _STARTING = threading.Lock()
 def read_stream(spark: SparkSession, source: str, name: str, options: StreamOptions) -> DataFrame:
     """One of the shop's tables as a stream of its Parquet files, in its declared schema."""
     path, schema = table_path(source, name), SCHEMAS[name]
-    if spark.read.schema(schema).parquet(path).inputFiles():
+    try:
         # A stream would read a missing column as nulls; the batch reader refuses it.
         read_table(spark, source, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if options.files_per_batch:
@@ -55,44 +58,45 @@ def read_stream(spark: SparkSession, source: str, name: str, options: StreamOpti
     return reader.parquet(table_path(source, "{" + name + "}"))
 
 
-def once_each(stream: DataFrame, options: StreamOptions, *key: str) -> DataFrame:
-    """A stream without repeated deliveries. Copies share their ``ts``, which lets state expire."""
-    if options.lateness:
-        stream = stream.withWatermark("ts", options.lateness)
-    return stream.dropDuplicates([*key, "ts"])
-
-
 def run_stream(
     stream: DataFrame,
     apply: Callable[[DataFrame, Draft], None],
     target: str | None,
     options: StreamOptions,
+    once_per: Sequence[str] = (),
 ) -> Snapshot:
     """Publish one snapshot per micro-batch, written by ``apply``, and return the last.
 
-    ``apply`` gets the stream's new rows, or the changed groups if it is an aggregate. A snapshot
-    marks its batch, so a batch that Spark repeats after a stop is recognised and not applied
-    again. Spark's own checkpoint lives in the target, where it cannot get out of step with it.
+    ``apply`` gets the stream's new rows: with ``once_per``, only those whose values in these
+    columns it has not had before. If the log has no files yet, it gets one batch without rows.
+
+    A snapshot marks its batch, so a batch that Spark repeats after a stop is not applied again.
+    Spark's own checkpoint lives in the target, where it cannot get out of step with it.
     """
     spark = stream.sparkSession
     target = str(target or new_folder(spark, "output"))
 
     @discarding_steps(spark)
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch must be computed, for Spark to commit its state. Reading it back
-        # in the job's own session also restores adaptive execution, which streams turn off.
-        rows = materialize(batch, spark)
+        with publishing(spark, target) as snapshot:
+            snapshot.marks["batch_id"] = batch_id
+            # Reading the batch back in the job's own session restores adaptive execution, which
+            # streams turn off.
+            rows = materialize(batch, spark)
+            apply(_DELIVERED.add_unseen(snapshot, rows, *once_per) if once_per else rows, snapshot)
+
+    def publish_if_new(batch: DataFrame, batch_id: int) -> None:
         if batch_id > open_snapshot(spark, target).marks.get("batch_id", -1):
-            with publishing(spark, target) as snapshot:
-                snapshot.marks["batch_id"] = batch_id
-                apply(rows, snapshot)
+            publish(batch, batch_id)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger)
+    writer = stream.writeStream.trigger(**trigger)
     with _STARTING:
-        query = writer.foreachBatch(publish).start(checkpointLocation=f"{target}/_stream")
+        query = writer.foreachBatch(publish_if_new).start(checkpointLocation=f"{target}/_stream")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if "batch_id" not in open_snapshot(spark, target).marks:
+        publish(no_rows(spark, stream.schema), -1)
     return open_snapshot(spark, target)

@@ -1,6 +1,6 @@
 """Live traffic counts, trending products, visits, and the views that lead to adds.
 
-Exact counts of distinct sessions are kept as one state row per session and period, never as a
+Exact counts of distinct sessions are kept as one row per session and period, never as a
 set per period, so a busy page or product is spread over all tasks.
 """
 
@@ -10,26 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.requests import asks_for, routed_page
-from tillworks.functions.times import DAY, shifted
+from tillworks.functions.times import DAY, shifted, slot_start
 from tillworks.operators.carts import positive_adds
 from tillworks.operators.catalog import only_listed
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.ranking import top_per_group
+from tillworks.operators.replay import EVENT_ORDER
 from tillworks.operators.spells import activity_slots, merge_spells
 from tillworks.operators.traffic import VIEW_TO_ADD, VISIT_GAP, product_touches, views_before_adds
+from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import Draft
 from tillworks.sources.tables import read_table
-from tillworks.streaming.live_tables import LiveTable, time_bounds, time_span
-from tillworks.streaming.runner import DRAIN, StreamOptions, once_each, read_stream, run_stream
+from tillworks.streaming.live_tables import LiveTable, days_from, days_of, time_bounds
+from tillworks.streaming.runner import DRAIN, StreamOptions, read_stream, run_stream
 
 PAGE_TRAFFIC = LiveTable("page_traffic", ["hour_start", "page"])
 TRENDING = LiveTable("trending", ["window_start", "place"])
-VISITS = LiveTable("visits", ["session_id", "ended_at"])
+VISITS = LiveTable("visits", ["session_id", "ended_at"], "ended_at", sorted_by="session_id")
 MATCHED_ADDS = LiveTable("matched_adds", ["seq"])
 
-_SESSION_HOURS = LiveTable("session_hours", ["hour_start", "page", "session_id"])
-_SESSION_ADDS = LiveTable("session_adds", ["step_start", "product_id", "session_id"])
-_TOUCHES = LiveTable("touches")
+_SESSION_HOURS = LiveTable("session_hours", dated_by="hour_start", sorted_by="session_id")
+_SESSION_ADDS = LiveTable("session_adds", dated_by="step_start", sorted_by="step_start")
+_TOUCHES = LiveTable("touches", dated_by="ts", sorted_by="session_id")
 
 TREND_WINDOW = DAY
 TREND_STEP = timedelta(hours=6)
@@ -41,21 +43,20 @@ def stream_page_traffic(
     """Keep hourly counts of requests and of distinct sessions for each of the shop's pages."""
     requests = read_stream(spark, source, "requests", options)
     pages = requests.select("seq", "ts", "session_id", routed_page().alias("page"))
-    session_hours = (
-        once_each(pages, options, "seq")
-        .groupBy(F.window("ts", "1 hour"), "page", "session_id")
-        .agg(F.count("*").alias("requests"))
-        .select(F.col("window.start").alias("hour_start"), "page", "session_id", "requests")
-    )
+    hour_start = slot_start("ts", timedelta(hours=1)).alias("hour_start")
 
-    def apply(changed: DataFrame, snapshot: Draft) -> None:
-        _SESSION_HOURS.add(snapshot, changed)
-        touched = changed.select(*PAGE_TRAFFIC.key)
-        hours = _SESSION_HOURS.read(snapshot, touched, time_span(touched, "hour_start"))
-        counts = F.sum("requests").alias("request_count"), F.count("*").alias("sessions")
-        PAGE_TRAFFIC.add(snapshot, hours.groupBy(*PAGE_TRAFFIC.key).agg(*counts))
+    def apply(new: DataFrame, snapshot: Draft) -> None:
+        hits = new.select(hour_start, "page", "session_id")
+        newcomers = _SESSION_HOURS.add_unseen(snapshot, hits, "page", "session_id")
+        parts = stack(
+            hits.withColumn("request_count", F.lit(1)),
+            newcomers.withColumn("sessions", F.lit(1)),
+            PAGE_TRAFFIC.matching(snapshot, hits.select(*PAGE_TRAFFIC.key)),
+        )
+        sums = (F.sum(name).alias(name) for name in ("request_count", "sessions"))
+        PAGE_TRAFFIC.add(snapshot, parts.groupBy(*PAGE_TRAFFIC.key).agg(*sums))
 
-    return PAGE_TRAFFIC.read(run_stream(session_hours, apply, target, options))
+    return PAGE_TRAFFIC.read(run_stream(pages, apply, target, options, once_per=["seq"]))
 
 
 def stream_trending_products(
@@ -72,22 +73,18 @@ def stream_trending_products(
     """
     products = read_table(spark, source, "products")
     adds = positive_adds(read_stream(spark, source, "cart_events", options))
-    step = F.window("ts", f"{TREND_STEP.total_seconds():.0f} seconds")
-    session_adds = (
-        once_each(adds, options, "seq", "sub_seq")
-        .groupBy(step, "product_id", "session_id")
-        .agg(F.sum("quantity").alias("units"))
-        .select(F.col("window.start").alias("step_start"), "product_id", "session_id", "units")
-    )
+    step = slot_start("ts", TREND_STEP).alias("step_start")
     starts = [shifted("step_start", -n * TREND_STEP) for n in range(TREND_WINDOW // TREND_STEP)]
     window_start = F.explode(F.array(*starts)).alias("window_start")
 
-    def apply(changed: DataFrame, snapshot: Draft) -> None:
-        _SESSION_ADDS.add(snapshot, only_listed(changed, products))
-        nearby = time_span(changed, "step_start", margin=TREND_WINDOW - TREND_STEP)
-        in_windows = _SESSION_ADDS.read(snapshot, where=nearby).select("*", window_start)
+    def apply(new: DataFrame, snapshot: Draft) -> None:
+        by_session = only_listed(new, products).groupBy(step, "product_id", "session_id")
+        _SESSION_ADDS.add(snapshot, by_session.agg(F.sum("quantity").alias("units")))
+        steps = new.select(step).distinct()
+        nearby = days_of(steps, "step_start", margin=TREND_WINDOW - TREND_STEP)
+        in_windows = _SESSION_ADDS.read(snapshot, days=nearby).select("*", window_start)
         counts = (
-            lookup(in_windows, changed.select(window_start).distinct(), "window_start", "semi")
+            lookup(in_windows, steps.select(window_start).distinct(), "window_start", "semi")
             .groupBy("window_start", "product_id")
             .agg(F.count_distinct("session_id").alias("sessions"), F.sum("units").alias("units"))
         )
@@ -95,7 +92,7 @@ def stream_trending_products(
         top = top_per_group(counts, ["window_start"], order, places)
         TRENDING.add(snapshot, top.select(*TRENDING.key, "product_id", "sessions", "units"))
 
-    return TRENDING.read(run_stream(session_adds, apply, target, options))
+    return TRENDING.read(run_stream(adds, apply, target, options, once_per=EVENT_ORDER))
 
 
 def stream_visits(
@@ -115,12 +112,13 @@ def stream_visits(
         counts = F.count("*").alias("request_count"), F.count_if("on_cart").alias("cart_requests")
         slots = activity_slots(new, VISIT_GAP, *counts, confirmed)
         first, _ = time_bounds(new, "ts", margin=VISIT_GAP)
-        in_reach = VISITS.matching(snapshot, new.select("session_id"), F.col("ended_at") >= first)
+        sessions, days = new.select("session_id"), days_from(days_of(new, "ts", margin=VISIT_GAP))
+        in_reach = VISITS.matching(snapshot, sessions, F.col("ended_at") >= first, days)
         sums = (F.sum(name).alias(name) for name in ("request_count", "cart_requests"))
         merged = merge_spells(stack(slots, in_reach), VISIT_GAP, *sums, confirmed)
         VISITS.replace(snapshot, in_reach, merged.drop("spell_no"))
 
-    return VISITS.read(run_stream(once_each(requests, options, "seq"), apply, target, options))
+    return VISITS.read(run_stream(requests, apply, target, options, once_per=["seq"]))
 
 
 def stream_view_to_add(
@@ -132,10 +130,12 @@ def stream_view_to_add(
     def apply(new: DataFrame, snapshot: Draft) -> None:
         first, last = time_bounds(new, "ts", margin=VIEW_TO_ADD)
         same_products = new.select("session_id", "raw_product_id")
-        nearby = _TOUCHES.matching(snapshot, same_products, F.col("ts").between(first, last))
+        days = days_of(new, "ts", margin=VIEW_TO_ADD)
+        days = range(min(days, default=0), max(days, default=0) + 1)
+        nearby = _TOUCHES.matching(snapshot, same_products, F.col("ts").between(first, last), days)
         # An add from before the new rows cannot change, and its own view may be out of reach.
         affected = F.col("is_view") | (F.col("ts") >= shifted(first, VIEW_TO_ADD))
         MATCHED_ADDS.add(snapshot, views_before_adds(stack(new, nearby).where(affected)))
         _TOUCHES.add(snapshot, new)
 
-    return MATCHED_ADDS.read(run_stream(once_each(touches, options, "seq"), apply, target, options))
+    return MATCHED_ADDS.read(run_stream(touches, apply, target, options, once_per=["seq"]))
