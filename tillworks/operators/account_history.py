@@ -7,10 +7,13 @@ most accounts together, so the log cannot be cut into independent pieces either.
 
 The owners of the profile changes are therefore guessed, the sign-ins decided from the guess, the
 owners derived again, and so on until they hold still. Requests depend only on earlier ones, so
-each pass corrects at least the earliest mistake and the one stable answer is the true one. The
-passes needed grow with the longest chain of dependent password changes, not with the log.
+each pass corrects at least the earliest mistake and the one stable answer is the true one. A pass
+may settle only one link of a chain of password changes, so the chains that are still moving after
+a few passes are settled in one ordered fold each, which the next pass confirms.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,13 @@ from tillworks.functions.text import email_key, non_empty
 from tillworks.operators.accounts import UNVERIFIED, VERIFIED
 from tillworks.operators.forms import MAX_PHOTO_BYTES, is_op, password_confirmed
 from tillworks.operators.joins import lookup, stack
+from tillworks.operators.password_chains import settled_owners
 from tillworks.operators.timeline import Slicing, nearest
 from tillworks.sources.folders import materialize
 
+# Most logs hold still within this many passes, and need no fold.
+PASSES_BEFORE_FOLDING = 3
+
 _CREDENTIALS = ["email_key", "password"]
 _KEYED = ["account", "account.email_key", "account.token"]
 
@@ -36,13 +43,21 @@ def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
     attempts = materialize(_plausible_signins(requests, accounts, reset_digests))
     steps = materialize(_steps_around_profiles(requests, accounts, attempts))
 
-    checker = _SigninChecker(requests, accounts, reset_digests, attempts)
+    uses = requests.where(is_op("verify", "reset") & F.col("token").isNotNull())
+    uses = uses.select("token", "seq", "op", "password")
+    checker = _SigninChecker(uses, accounts, reset_digests, attempts)
     sessions = Slicing.measure(steps, ["session_id"], ["seq"])
     certain, uncertain = steps.where(~is_op("signin")), steps.where(is_op("signin"))
-    assumed, profiles = None, materialize(_owned_profiles(steps, sessions))
-    while assumed is None or not _same_owners(assumed, profiles):
+    profiles = materialize(_owned_profiles(steps, sessions))
+    for passes in itertools.count(1):
         decided = stack(certain, checker.successes(uncertain, profiles))
         assumed, profiles = profiles, materialize(_owned_profiles(decided, sessions))
+        if (moved := _changed_owners(assumed, profiles)).isEmpty():
+            break
+        if passes == PASSES_BEFORE_FOLDING:
+            owners = materialize(settled_owners(sessions.line_up(steps), accounts, uses, moved))
+            settled = steps.drop("account").join(owners.dropna(), "seq").select(*profiles.columns)
+            profiles = materialize(stack(profiles.join(owners, "seq", "anti"), settled))
     return _final_accounts(requests, accounts, profiles, checker.successes(attempts, profiles))
 
 
@@ -50,11 +65,9 @@ class _SigninChecker:
     """Decides sign-ins against the accounts of their moment, given who made each profile change."""
 
     def __init__(
-        self, requests: DataFrame, accounts: DataFrame, reset_digests: DataFrame, like: DataFrame
+        self, token_uses: DataFrame, accounts: DataFrame, reset_digests: DataFrame, like: DataFrame
     ):
-        self._accounts, self._reset_digests = accounts, reset_digests
-        uses = requests.where(is_op("verify", "reset") & F.col("token").isNotNull())
-        self._token_uses = uses.select("token", "seq", "op", "password")
+        self._token_uses, self._accounts, self._reset_digests = token_uses, accounts, reset_digests
         by_token = stack(self._token_uses, like.select("account.token", "seq"))
         self._by_token = Slicing.measure(by_token, ["token"], ["seq"])
         self._by_account = Slicing.measure(like, ["account"], ["seq"])
@@ -200,9 +213,9 @@ def _owned_profiles(steps: DataFrame, sessions: Slicing) -> DataFrame:
     )
 
 
-def _same_owners(assumed: DataFrame, derived: DataFrame) -> bool:
+def _changed_owners(assumed: DataFrame, derived: DataFrame) -> DataFrame:
     votes = stack(assumed, derived).groupBy("seq", "account.is_new", "account.origin_id").count()
-    return votes.where(F.col("count") == 1).isEmpty()
+    return votes.where(F.col("count") == 1).select("seq")
 
 
 def _final_accounts(
