@@ -27,6 +27,7 @@ def test_an_id_is_an_integer_bare_or_quoted(spark):
 def test_a_price_is_a_decimal_taken_to_cents(spark):
     prices = {"12": "12", '"12.5"': "12.5", "1.005": "1.01", "-1.005": "-1.01", "1.0049999": "1"}
     prices |= {"1.25e1": "12.5", '"1E2"': "100", "9999999999.994": "9999999999.99"}
+    prices |= {"1.00499999999999999999e0": "1", "1.004" + "9" * 50: "1"}
     expected = {literal: Decimal(price) for literal, price in prices.items()}
     expected |= dict.fromkeys(["9999999999.995", "1e400", '"ask"', '"NaN"', "true", "{}", "null"])
     assert read_field(spark, "price", expected) == expected
@@ -34,7 +35,8 @@ def test_a_price_is_a_decimal_taken_to_cents(spark):
 
 def test_a_title_is_a_string_unescaped_and_otherwise_unchanged(spark):
     expected = {r'" aé\n\"b\" "': ' aé\n"b" ', '""': "", '"null"': "null"}
-    expected |= dict.fromkeys(["5", "true", '["a"]', '{"a": 1}', "null"])
+    expected |= {r'"|a\": 1, \\"': '|a": 1, \\', '"$1"': "$1"}
+    expected |= dict.fromkeys(["5", "true", '["a"]', '{"a": 1, "a": 2}', "null"])
     assert read_field(spark, "title", expected) == expected
 
 

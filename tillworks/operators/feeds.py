@@ -15,8 +15,14 @@ from tillworks.sources.folders import materialize
 # Of two entries for one product, the later in these columns counts.
 ENTRY_ORDER = ("received_at", "feed_id", "entry_no")
 
-# Fields are read as variants, so that one value of the wrong type spoils nothing but itself.
-_ENTRY = "struct<id: variant, title: variant, image: variant, price: variant, category: variant>"
+# Fields are read as text, so that one value of the wrong type spoils nothing but itself. Before
+# that, every field's string is rewritten as "|text" and every number as "number|". This tells the
+# two apart, and keeps a number's exact digits from being rounded to a double.
+_TEXT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_A_VALUE = rf'(?:[^":]++|"{_TEXT}"|:(?!\s*+["\d-]))*+:\s*+'
+_FIELD_VALUE = rf'\G({_UP_TO_A_VALUE})(?:({_NUMBER})|"({_TEXT})")'
+_ENTRY = "struct<id: string, title: string, image: string, price: string, category: string>"
 _ENVELOPE_SCHEMA = f"parts array<struct<products: array<{_ENTRY}>, seal: string>>, error string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -32,7 +38,8 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     # Spark's parser ignores text after the first JSON value. Parsing the body inside an envelope
     # that must end with a seal shows up such text, and still takes a single pass.
     seal = F.xxhash64("body").cast("string")
-    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    marked = F.regexp_replace("body", _FIELD_VALUE, '$1"$2|$3"')
+    envelope = F.concat(F.lit('{"parts":['), marked, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = feeds.withColumn("parsed", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
     entries = F.get("parsed.parts", 0)["products"]
     sound = (
@@ -229,17 +236,19 @@ def duplicate_files(feeds: DataFrame) -> DataFrame:
 
 
 def _typed_entry(entry: Column) -> Column:
-    def text(field: str, *kinds: str) -> Column:
-        value = entry[field].try_cast("string")
-        return F.when(F.schema_of_variant(entry[field]).isin(*kinds), value) if kinds else value
+    def string(field: str) -> Column:
+        return F.when(entry[field].startswith("|"), F.substr(entry[field], F.lit(2)))
+
+    def number(field: str, pattern: str, kind: str) -> Column:
+        text = F.coalesce(string(field), F.substring_index(entry[field], "|", 1))
+        return F.when(text.rlike(pattern), text.try_cast(kind))
 
-    id_text, price_text = text("id", "BIGINT", "STRING"), text("price")
     return F.struct(
-        F.when(id_text.rlike(_INTEGER), id_text.try_cast("bigint")).alias("id"),
-        text("title", "STRING").alias("title"),
-        text("image", "STRING").alias("image"),
-        F.when(price_text.rlike(_DECIMAL), price_text.try_cast(PRICE)).alias("price"),
-        text("category", "STRING").alias("category"),
+        number("id", _INTEGER, "bigint").alias("id"),
+        string("title").alias("title"),
+        string("image").alias("image"),
+        number("price", _DECIMAL, PRICE).alias("price"),
+        string("category").alias("category"),
     )
 
 

@@ -1,6 +1,5 @@
 """Catalog files straight from a folder, as rows like those of the ``catalog_feeds`` table."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,17 @@ def read_catalog_feed(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("body"),
     )
     # Spark lists files of zero bytes but never scans them. They get a row without a body.
-    paths = pa.array([uri.replace(":///", ":/", 1) for uri in texts.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": paths}))
     scanned = spark.read.load(folder, "binaryFile", **_JSON_FILES).select(file_name)
-    files = feeds.unionByName(listed.join(scanned, "file_name", "anti"), allowMissingColumns=True)
+    empty = _listed_files(texts).join(scanned, "file_name", "anti")
+    files = feeds.unionByName(empty, allowMissingColumns=True)
     return files.select(F.xxhash64("file_name").alias("feed_id"), "*")
+
+
+def _listed_files(rows: DataFrame) -> DataFrame:
+    """The reader's own listing as a table, made within the JVM that holds it anyway."""
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    file_name = F.regexp_replace("value", "^([^:]+):///", "$1:/").alias("file_name")
+    return DataFrame(uris.toDF(), spark).select(file_name)
