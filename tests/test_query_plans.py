@@ -48,6 +48,7 @@ def test_the_newest_products_need_no_sort_of_the_catalog(spark, source, plan):
     newest = plan(catalog.recent_products(spark, source))
     assert "TakeOrderedAndProject" in newest
     assert shuffles(newest) == 0
+    assert "description" not in newest
 
 
 @pytest.mark.parametrize("job", [cart_log.replay_carts, cart_log.cart_size_history])

@@ -81,7 +81,8 @@ def product_page(products: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> D
 
 def recent_products(products: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """Cards for the ``n`` newest products."""
-    return product_cards(product_page(products, 1, n)).select(
+    shown = products.select("id", "name", "price", "rrp", "img", "date_added")
+    return product_cards(product_page(shown, 1, n)).select(
         F.col("position").cast("int"),
         "id",
         "name",
@@ -101,7 +102,7 @@ def catalog_pages(products: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 def page_navigation(rows: DataFrame, products: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Add the catalog size and whether each ``page_number`` has neighbours; null below page 1."""
-    total = products.count()
+    (total,) = product_count(products).first()
     page, last_page = F.col("page_number"), (total + size - 1) // size
     return rows.withColumns(
         {
