@@ -57,15 +57,20 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed)[0].view(np.uint64))
 
 
+def shards_of(keys: np.ndarray, shards: range) -> np.ndarray:
+    """The shard of each key. Each shard has an equal range of them."""
+    return ((keys >> 32).view(np.int64) * len(shards) >> 32) + shards.start
+
+
 def pieces(block: int, shards: range, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Cut a block's sorted keys, and the values that go with them, into ``PIECES``."""
-    owners = (((keys >> 32) * np.uint64(len(shards))) >> 32).view(np.int64)
+    owners = shards_of(keys, shards)
     starts = np.flatnonzero(np.diff(owners, prepend=-1))
     cuts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
     return pa.record_batch(
         {
             "block": np.full(len(cuts), block, np.int64),
-            "shard": owners[starts] + shards.start,
+            "shard": owners[starts],
             "keys": pa.array([pack_keys(keys[cut]) for cut in cuts], pa.binary()),
             "values": pa.array([pack(*(row[cut] for row in values)) for cut in cuts], pa.binary()),
         }

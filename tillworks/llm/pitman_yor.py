@@ -60,7 +60,8 @@ class _Layout:
 class PitmanYorModel:
     """The training tokens, the distinct ones, and pieces that hold every n-gram.
 
-    An n-gram's values are its count, and then each of its seats in all the samples.
+    An n-gram's values are its count, and then each of its seats in all the samples. The longest
+    have only their tables, summed over the samples, since predictions are linear in those.
     """
 
     tokens: int
@@ -117,9 +118,11 @@ def score_texts(documents: DataFrame, model: PitmanYorModel, waves: int = 2) ->
 
     def compute() -> DataFrame:
         blocks = word_blocks(documents)
-        requests = blocks.mapInArrow(scorer.ask, packed.PIECES)
-        turns = (F.col("shard") % waves == wave for wave in range(waves))
-        replies = [stored(packed.look_up(requests.where(t), model.grams.where(t))) for t in turns]
+        replies = []
+        for wave in range(waves):
+            requests = blocks.mapInArrow(partial(scorer.ask, wave, waves), packed.PIECES)
+            grams = model.grams.where(F.col("shard") % waves == wave)
+            replies.append(stored(packed.look_up(requests, grams)))
         scores = _with_replies(blocks, stack(*replies), scorer.score, schema)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -131,11 +134,12 @@ def _count_grams(texts: DataFrame, layout: _Layout) -> DataFrame:
 
     def count_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(WordBlock.of_texts, text_blocks(batches)):
-            for length, (words, _) in enumerate(_text_grams(block, layout.order)):
-                keys, places = _distinct(_keys(words), length)
+            for length, (words, columns) in enumerate(_text_grams(block, layout.order)):
+                keys, places = np.unique(_keys(words), return_inverse=True)
+                counts = np.bincount(places[columns[columns >= 0]])
                 contexts = np.empty((max(length - 1, 0), len(keys)), np.uint64)
                 contexts[:, places] = words[:-1]
-                yield packed.pieces(0, layout.shards(length), keys, np.bincount(places), *contexts)
+                yield packed.pieces(0, layout.shards(length), keys, counts, *contexts)
 
     def count_shard(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
@@ -244,7 +248,8 @@ def _sample_seats(counted: DataFrame, sampler: _Sampler, burn_in: int, samples:
             reseated = _with_replies(dishes, replies, partial(sampler.reseat, sweep), packed.PIECES)
             shortfalls[length] = stored(reseated.where(~is_longest | F.lit(sweep >= burn_in)))
         if sweep >= burn_in:
-            kept.append(stack(*shortfalls.values()).withColumn("sample", F.lit(sweep - burn_in)))
+            sample = F.when(is_longest, 0).otherwise(sweep - burn_in)
+            kept.append(stack(*shortfalls.values()).withColumn("sample", sample))
 
     def gather(shard: pa.Table) -> pa.Table:
         keys, places = packed.distinct_keys(shard)
@@ -269,46 +274,55 @@ class _Scorer:
     vocabulary: int
     samples: int
 
-    def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(
+        self, wave: int, waves: int, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             grams = _text_grams(WordBlock.of_row(row), self.layout.order)
             for length, (words, _) in enumerate(grams):
-                wanted = sorted_distinct(_keys(words))
-                yield packed.pieces(row["block"], self.layout.shards(length), wanted)
+                keys, shards = _keys(words), self.layout.shards(length)
+                wanted = sorted_distinct(keys[packed.shards_of(keys, shards) % waves == wave])
+                yield packed.pieces(row["block"], shards, wanted)
 
     def score(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = WordBlock.of_row(rows.to_pylist()[0])
-        levels = []
-        for length, (words, tokens) in enumerate(_text_grams(block, self.layout.order)):
-            places = np.full(len(tokens), -1, np.int32)
-            places[tokens] = _distinct(_keys(words), length)[1]
-            levels.append((packed.answers(replies, self.layout.shards(length)), places))
-
-        mean = sum(self._predict(levels, sample) for sample in range(self.samples)) / self.samples
-        counts = levels[1][0][0][levels[1][1]]
+        values, places = [], []
+        for length, (words, columns) in enumerate(_text_grams(block, self.layout.order)):
+            values.append(packed.answers(replies, self.layout.shards(length)))
+            places.append(np.append(np.unique(_keys(words), return_inverse=True)[1], -1)[columns])
+
+        counts = values[1][0]
+        frequencies = (counts + 1) / (self.tokens + self.vocabulary + 1)
         per_token = {
-            "n_known": (counts > 0).astype(np.int64),
-            "unigram_score": np.log10((counts + 1) / (self.tokens + self.vocabulary + 1)),
-            "score": np.log10(mean),
+            "n_known": (counts > 0).astype(np.int64)[places[1]],
+            "unigram_score": np.log10(frequencies)[places[1]],
+            "score": np.log10(self._predict(values, places)),
         }
         starts = starts_of(block.lengths + 1)
-        per_text = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+        per_text = {name: np.add.reduceat(own, starts) for name, own in per_token.items()}
         return pa.table({"doc_id": block.doc_ids, "n_tokens": block.lengths + 1} | per_text)
 
-    def _predict(self, levels: list[tuple[np.ndarray, np.ndarray]], sample: int) -> np.ndarray:
-        """Each token's probability in one sample, from each length's values and tokens' places."""
-
-        def seats(values: np.ndarray, places: np.ndarray, which: slice) -> list[np.ndarray]:
-            shortfalls = [*values[1 + sample :: self.samples], *[0] * _SEATS]
-            return [(values[0] - shortfall)[places] for shortfall in shortfalls[which]]
-
-        probability = 1 / (self.vocabulary + 1)
-        for prior, (above, before), (values, places) in zip(self.layout.priors, levels, levels[1:]):
-            dish = seats(values, places, _AS_DISH) if values.size else (0, 0)
-            restaurant = seats(above, np.roll(before, 1), _AS_CONTEXT) if above.size else (0, 0)
-            longer = prior.predict(dish, restaurant, probability)
-            probability = np.where(places >= 0, longer, probability)
-        return probability
+    def _predict(self, values: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
+        """Each token's mean probability, from each length's n-grams and the tokens' places there."""
+        by_token = np.empty(len(places[0]))
+        by_gram = [np.full(1, 1 / (self.vocabulary + 1))] * self.samples
+        for length, prior in enumerate(self.layout.priors, 1):
+            tokens = np.flatnonzero(places[length] >= 0)
+            examples = np.empty(values[length].shape[1], int)
+            examples[places[length][tokens]] = tokens
+            parents, contexts = places[length - 1][examples], places[length - 1][examples - 1]
+            for sample in range(self.samples):
+                dish = self._seats(values[length], length, sample, _AS_DISH)
+                above = self._seats(values[length - 1], length - 1, sample, _AS_CONTEXT)
+                restaurant = [seat[contexts] for seat in above]
+                by_gram[sample] = prior.predict(dish, restaurant, by_gram[sample][parents])
+            by_token[tokens] = (sum(by_gram) / self.samples)[places[length][tokens]]
+        return by_token
+
+    def _seats(self, values: np.ndarray, length: int, sample: int, which: slice) -> list:
+        is_summed = length == self.layout.order
+        shortfalls = values[1:] / self.samples if is_summed else values[1 + sample :: self.samples]
+        return [values[0] - shortfall for shortfall in [*shortfalls, *[0] * _SEATS][which]]
 
 
 def _with_replies(blocks: DataFrame, replies: DataFrame, work, schema: str) -> DataFrame:
@@ -318,15 +332,20 @@ def _with_replies(blocks: DataFrame, replies: DataFrame, work, schema: str) -> D
 
 
 def _text_grams(block: WordBlock, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 0: the n-grams as columns of words, and which tokens end one."""
-    words = np.insert(block.vocabulary[block.tokens], np.cumsum(block.lengths), _END)
-    longest = ranges(2, block.lengths + 1)
-    for length in range(order + 1):
-        tokens = longest >= length
-        grams = np.empty((length, tokens.sum()), np.uint64)
-        for back, row in enumerate(grams[::-1]):
-            row[:] = np.roll(words, back)[tokens]
-        yield grams, tokens
+    """For each length from 0: n-grams as columns of words, and the column that each token ends.
+
+    That is -1 for a token too near the start of its text.
+    """
+    vocabulary = np.append(block.vocabulary, _END)
+    tokens = np.insert(block.tokens, np.cumsum(block.lengths), len(block.vocabulary))
+    yield np.empty((0, 1), np.uint64), np.zeros(len(tokens), int)
+    yield vocabulary[None], tokens
+    words, longest = vocabulary[tokens], ranges(2, block.lengths + 1)
+    for length in range(2, order + 1):
+        ends = np.flatnonzero(longest >= length)
+        columns = np.full(len(tokens), -1)
+        columns[ends] = np.arange(len(ends))
+        yield np.array([words[ends - back] for back in reversed(range(length))]), columns
 
 
 def _keys(words: np.ndarray) -> np.ndarray:
