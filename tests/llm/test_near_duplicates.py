@@ -1,6 +1,7 @@
 """The prefix-tree join, against comparing all pairs."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,8 +11,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, supplied, with_clashing_columns, words
 from tests.support import values
-from tillworks.llm import jobs
-from tillworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillworks.llm import jobs, packed
+from tillworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillworks.llm.prefix_tree import PrefixTree
 
 COLUMNS = "doc_id", "n_shingles", "component_id"
@@ -27,11 +28,15 @@ def plain_labels(sets: list[set], percent: int, labels: list[int]) -> list[int]:
     return labels
 
 
-def plain_groups(texts: list[str | None], width: int, percent: int) -> list[tuple]:
-    sets = [
+def plain_sets(texts: list[str | None], width: int) -> list[set]:
+    return [
         {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
         for own in map(words, texts)
     ]
+
+
+def plain_groups(texts: list[str | None], width: int, percent: int) -> list[tuple]:
+    sets = plain_sets(texts, width)
     roots = plain_labels(sets, percent, list(range(len(sets))))
     return [(id, len(own), root) for id, (own, root) in enumerate(zip(sets, roots))]
 
@@ -59,10 +64,9 @@ def test_the_supplied_documents(spark, data_dir):
     assert values(found, *COLUMNS) == plain_groups([row["text"] for row in rows], 3, 90)
 
 
-@pytest.mark.parametrize("width, percent, part_sets", [(3, 90, 4), (5, 80, 256), (1, 85, 8)])
-def test_crowds_of_drifting_copies(spark, width, percent, part_sets):
-    # Made-up copies, each a few words away from an earlier one.
-    draw = random.Random(percent)
+def drifting_copies(seed: int) -> list[str]:
+    """Made-up copies, each a few words away from an earlier one."""
+    draw = random.Random(seed)
     texts = [prose(draw, length) for length in (30, 70, 90)]
     for _ in range(200):
         own = draw.choice(texts).split()
@@ -70,13 +74,36 @@ def test_crowds_of_drifting_copies(spark, width, percent, part_sets):
             at = draw.randrange(len(own))
             own[at : at + draw.randrange(2)] = prose(draw, draw.randrange(2)).split()
         texts.append(" ".join(own))
-    draw.shuffle(texts)
+    return draw.sample(texts, len(texts))
+
+
+@pytest.mark.parametrize("width, percent, part_sets", [(3, 90, 4), (5, 80, 256), (1, 85, 8)])
+def test_crowds_of_drifting_copies(spark, side_by_side, width, percent, part_sets):
+    side_by_side(partial(group_drifting_copies, spark), width, percent, part_sets)
+
+
+def group_drifting_copies(spark, width: int, percent: int, part_sets: int) -> None:
+    texts = drifting_copies(percent)
     expected = plain_groups(texts, width, percent)
     assert 3 < len({root for *_, root in expected}) < 150
     found = near_duplicate_groups(documents(spark, texts), width, percent, part_sets)
     assert values(found, *COLUMNS) == expected
 
 
+def test_every_link_is_found_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(packed, "SHARD_KEYS", 700)
+    monkeypatch.setattr(packed, "MAX_PIECES", 3)
+    texts = drifting_copies(0)
+    sets, expected = plain_sets(texts, 3), []
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        both, either = len(first & second), len(first | second)
+        if sets.index(first) == a and sets.index(second) in (a, b) and 10 * both >= 9 * either:
+            expected.append((a, b, both, either))
+    found = similar_pairs(documents(spark, [*texts, None, (None, texts[0])]), 3, 90, part_sets=16)
+    assert values(found, *found.columns) == expected
+    assert packed.Route.for_keys(spark, len(words(" ".join(texts)))).relays == 2
+
+
 def test_odd_rows(spark):
     long, twelve = prose(random.Random(0), 300_000), "a b c d e f g h i j k l"
     texts = [None, None, "", " \n", "Hi", "hi\t", "hi there", "HI  there", "É", "é", "x x x x x"]

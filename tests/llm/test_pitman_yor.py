@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import documents, supplied, with_clashing_columns, words
 from tests.support import records, values
-from tillworks.llm import jobs
+from tillworks.llm import jobs, packed
 from tillworks.llm.pitman_yor import fit_pitman_yor, score_texts
 from tillworks.llm.seating import Prior, sample_tables
 
@@ -68,7 +68,7 @@ def test_trigrams_match_kneser_ney_counts_when_no_dish_can_afford_a_second_table
     rows = [*enumerate([*texts, "", "a NEW b\te", "a b c " * 100_000]), (None, "a"), (0, texts[0])]
     found = score_texts(with_clashing_columns(documents(spark, rows)), model)
     expected = {
-        id: sum(count * math.log10(probability(gram)) for gram, count in Counter(grams(text)).items())
+        id: sum(n * math.log10(probability(gram)) for gram, n in Counter(grams(text)).items())
         for id, text in rows
     }
     scores = values(found, "doc_id", "score")
@@ -77,7 +77,7 @@ def test_trigrams_match_kneser_ney_counts_when_no_dish_can_afford_a_second_table
     assert score_texts(documents(spark, []), model).isEmpty()
 
 
-def test_sampled_predictions_sum_to_one_and_do_not_depend_on_partitions(spark):
+def test_sampled_predictions_sum_to_one_and_do_not_depend_on_the_route(spark, monkeypatch):
     # With one word, texts are runs of it, between which the unknown word may stand. The chain of
     # start, word and unknown word is then known from a few scores, and must end with certainty.
     corpus = documents(spark, ["a " * length for length in (0, 0, 1, 1, 2, 3, 5, 400)])
@@ -88,6 +88,9 @@ def test_sampled_predictions_sum_to_one_and_do_not_depend_on_partitions(spark):
         return [10**score for score in values(score_texts(probes, model), "score", by="doc_id")]
 
     empty, a, aa, x, xx, ax, xa = found = probabilities(corpus)
+    monkeypatch.setattr(packed, "SHARD_KEYS", 20)
+    monkeypatch.setattr(packed, "MAX_PIECES", 3)
+    assert packed.Route.for_keys(spark, 140).relays == 1
     assert probabilities(corpus.coalesce(1)) == found
     leave_a, leave_x = 1 - aa / a, 1 - xx / x
     ending = (a * leave_x + x * leave_a + ax + xa) / (leave_a * leave_x - ax * xa / (a * x))

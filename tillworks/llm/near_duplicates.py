@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import packed
@@ -39,25 +39,44 @@ def near_duplicate_groups(
     count, and other columns are ignored. A null or wordless text has no shingles and stays alone.
     Repeated rows each get the same result, and a row with a null id gets a null component.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("need a word per shingle, and a percentage from 1 to 100")
-    spark = documents.sparkSession
 
     def compute() -> DataFrame:
-        shingled = stored_result(spark, lambda: _shingle(documents, shingle_words, min_percent))
-        shapes = (F.first(name).alias(name) for name in ("n_shingles", "shared", "rarest"))
-        sets = stored(
-            shingled.dropna(subset=["doc_id", "shared"])
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("node"), *shapes)
-        )
+        shingled, sets = _distinct_sets(documents, shingle_words, min_percent)
         roots = sets.join(_components(sets, min_percent, part_sets), "node", "left")
         roots = roots.select("digest", F.coalesce("root", "node").alias("root"))
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
         found = lookup(shingled, roots, "digest")
         return found.select("doc_id", "n_shingles", component.alias("component_id"))
 
-    return stored_result(spark, compute)
+    return stored_result(documents.sparkSession, compute)
+
+
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, part_sets: int = PART_SETS
+) -> DataFrame:
+    """The links themselves: ``doc_id``, a higher ``other_id``, ``intersection`` and ``union``.
+
+    Of documents with equal sets the lowest stands for all, and the others are paired with it alone.
+    Rows without an id or without words have no pairs. Unlike ``near_duplicate_groups``, which has
+    the same rules, this grows with the square of a group of unequal near copies.
+    """
+
+    def join(tile: pa.Table) -> pa.Table:
+        *ends, overlaps = _tree(tile).links(min_percent)
+        ids, sizes = (tile[name].to_numpy()[np.array(ends)] for name in ("node", "n_shingles"))
+        columns = [ids.min(axis=0), ids.max(axis=0), overlaps, sizes.sum(axis=0) - overlaps]
+        return pa.table(columns, ["doc_id", "other_id", "intersection", "union"])
+
+    def compute() -> DataFrame:
+        shingled, sets = _distinct_sets(documents, shingle_words, min_percent)
+        tiles = _crowd_tiles(_guests(sets, part_sets).withColumn("label", F.col("node")))
+        schema = "doc_id long, other_id long, intersection long, union long"
+        links = _by_tile(tiles, sets).applyInArrow(join, schema)
+        copies = lookup(shingled, sets.select("digest", "node"), "digest", "inner")
+        copies = copies.select("node", "doc_id", "n_shingles", "n_shingles").toDF(*links.columns)
+        return stack(links, copies).where(F.col("doc_id") < F.col("other_id")).distinct()
+
+    return stored_result(documents.sparkSession, compute)
 
 
 def drop_near_duplicates(
@@ -74,6 +93,19 @@ def drop_near_duplicates(
     return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 
+def _distinct_sets(
+    documents: DataFrame, shingle_words: int, min_percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``_shingle``, and one for each set that may link, its lowest id as ``node``."""
+    if shingle_words < 1 or not 0 < min_percent <= 100:
+        raise ValueError("need a word per shingle, and a percentage from 1 to 100")
+    spark = documents.sparkSession
+    shingled = stored_result(spark, lambda: _shingle(documents, shingle_words, min_percent))
+    shapes = (F.first(name).alias(name) for name in ("n_shingles", "shared", "rarest"))
+    by_set = shingled.dropna(subset=["doc_id", "shared"]).groupBy("digest")
+    return shingled, stored(by_set.agg(F.min("doc_id").alias("node"), *shapes))
+
+
 def _shingle(documents: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Each document's ``n_shingles`` and a ``digest`` of their set.
 
@@ -82,7 +114,8 @@ def _shingle(documents: DataFrame, shingle_words: int, min_percent: int) -> Data
     """
     blocks = word_blocks(documents)
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    shards = range(packed.shard_count(documents.sparkSession, words))
+    route = packed.Route.for_keys(documents.sparkSession, words)
+    shards = range(route.shards)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -95,7 +128,7 @@ def _shingle(documents: DataFrame, shingle_words: int, min_percent: int) -> Data
         counts = packed.answers(replies, shards)[0]
         return _ordered_sets(block.doc_ids, texts, keys[places], counts[places], min_percent)
 
-    replies = stored(packed.corpus_totals(blocks.mapInArrow(ask, packed.PIECES)))
+    replies = stored(route.corpus_totals(blocks.mapInArrow(ask, packed.PIECES)))
     schema = "doc_id long, n_shingles long, digest binary, shared binary, rarest array<long>"
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(order, schema)
 
@@ -139,15 +172,24 @@ def _ordered_sets(
     )
 
 
+def _guests(sets: DataFrame, part_sets: int) -> DataFrame:
+    """Each ``host`` with every ``node`` invited to it, and that one's ``load`` on a part."""
+    load = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / part_sets))
+    invited = sets.select(
+        "node", F.least(load, F.lit(0.5)).alias("load"), F.explode("rarest").alias("shingle")
+    )
+    hosts = (
+        invited.groupBy("shingle")
+        .agg(F.min("node").alias("host"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    guests = lookup(invited, hosts, "shingle", "inner").select("host", "node", "load")
+    return stored(guests.distinct())
+
+
 def _components(sets: DataFrame, min_percent: int, part_sets: int) -> DataFrame:
     """The ``root`` of each ``node`` that links to a lower one, directly or not."""
-    # How much of a part a set takes up.
-    load = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / part_sets))
-    invited = sets.select("node", F.least(load, F.lit(0.5)).alias("load"), F.explode("rarest"))
-    hosts = invited.groupBy("col").agg(F.min("node").alias("host"), F.count("*").alias("holders"))
-    hosts = hosts.where(F.col("holders") > 1)
-    guests = lookup(invited, hosts, "col", "inner").select("host", "node", "load")
-    guests = stored(guests.distinct())
+    guests = _guests(sets, part_sets)
     parties = guests.groupBy("host").agg(F.ceil(F.sum("load")).alias("parts"))
 
     # The host joins all its parts, which ties them together if they are copies of it.
@@ -162,14 +204,13 @@ def _components(sets: DataFrame, min_percent: int, part_sets: int) -> DataFrame:
     crowds = stored(lookup(guests, parties.where(F.col("parts") > 1), "host", "semi"))
     if crowds.isEmpty():
         return roots
-    links = _links(_crowd_tiles(crowds, roots), sets, min_percent)
+    labelled = crowds.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    links = _links(_crowd_tiles(stored(labelled)), sets, min_percent)
     return connected_components(stack(roots, links))
 
 
-def _crowd_tiles(crowds: DataFrame, roots: DataFrame) -> DataFrame:
-    """Deal each crowd to tiles so that any two guests of different components share one."""
-    labelled = crowds.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    labelled = stored(labelled)
+def _crowd_tiles(labelled: DataFrame) -> DataFrame:
+    """Deal each host's guests to tiles, so that any two with different labels share one."""
     loads = labelled.groupBy("host", "label").agg(F.sum("load").alias("load"))
     main = stored(
         loads.groupBy("host")
@@ -194,14 +235,21 @@ def _links(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Join the sets of each tile. Each label that links to a lower one is given the lowest."""
 
     def join(tile: pa.Table) -> pa.Table:
-        ordered = [np.frombuffer(own, np.uint64) for own in tile["shared"].to_pylist()]
         labels = tile["label"].to_numpy()
-        roots = PrefixTree(ordered, tile["n_shingles"].to_numpy()).connect(labels, min_percent)
+        roots = _tree(tile).connect(labels, min_percent)
         return pa.table({"node": labels[roots != labels], "root": roots[roots != labels]})
 
-    members = tiles.join(sets.select("node", "n_shingles", "shared"), "node")
-    by_tile = spread(members, "host", "tile").groupBy("host", "tile")
-    return by_tile.applyInArrow(join, "node long, root long")
+    return _by_tile(tiles, sets).applyInArrow(join, "node long, root long")
+
+
+def _by_tile(tiles: DataFrame, sets: DataFrame) -> GroupedData:
+    members = lookup(tiles, sets.select("node", "n_shingles", "shared"), "node", "inner")
+    return spread(members, "host", "tile").groupBy("host", "tile")
+
+
+def _tree(tile: pa.Table) -> PrefixTree:
+    ordered = [np.frombuffer(own, np.uint64) for own in tile["shared"].to_pylist()]
+    return PrefixTree(ordered, tile["n_shingles"].to_numpy())
 
 
 def _part_among(parts: Column) -> Column:

@@ -7,23 +7,122 @@ is hot. The values of some keys are a matrix of integers, with a column for each
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.llm.arrays import mix
 
 PIECES = "block long, shard long, keys binary, values binary"
 REPLIES = "block long, shard long, values binary"
 
 # About how many keys the task of one shard holds at a time.
 SHARD_KEYS = 1_200_000
+# No task cuts its keys into more pieces than this, so pieces stay large however large the corpus.
+MAX_PIECES = 256
+
 
+@dataclass(frozen=True)
+class Route:
+    """The way of pieces to their final shards.
 
-def shard_count(spark: SparkSession, keys: int) -> int:
-    """Enough shards for so many keys, and for all cores."""
-    return max(math.ceil(keys / SHARD_KEYS), spark.sparkContext.defaultParallelism)
+    A block cuts its keys into ``shards`` pieces. If that many shards would be too large, ``relays``
+    follow: each merges a *bundle* of one shard's pieces and cuts it as many ways again.
+    """
+
+    shards: int
+    relays: int
+
+    @classmethod
+    def for_keys(cls, spark: SparkSession, keys: int) -> "Route":
+        """A route with enough final shards for so many keys."""
+        cores = min(spark.sparkContext.defaultParallelism, MAX_PIECES)
+        needed = max(math.ceil(keys / SHARD_KEYS), cores)
+        cuts = max(math.ceil(math.log(needed, MAX_PIECES)), 1)
+        return cls(math.ceil(needed ** (1 / cuts)), cuts - 1)
+
+    @property
+    def branches(self) -> int:
+        """How many consecutive final shards each first shard leads to."""
+        return self.shards**self.relays
+
+    def deliver(self, sent: DataFrame, additive: int | None = None) -> DataFrame:
+        """Pieces addressed to their final shards. Relays merge them as ``totals`` does."""
+        for hop in range(self.relays):
+            sent = self._relay(self._bundled(sent, hop), hop, additive)
+        return sent
+
+    def corpus_totals(self, requests: DataFrame) -> DataFrame:
+        """Reply to each piece with the sums, over all pieces, of the values of its keys."""
+
+        def reply(shard: pa.Table) -> pa.Table:
+            keys, places = _distinct_keys(shard)
+            return _replies(shard, _merged_values(shard, places, len(keys)), places)
+
+        return self._ask(requests, lambda sent: sent.groupBy("shard").applyInArrow(reply, REPLIES))
+
+    def look_up(self, requests: DataFrame, table: DataFrame) -> DataFrame:
+        """Reply to each piece with the values that a table has for its keys.
+
+        The table is made of delivered pieces, whose values add up. A key that it lacks gets zeros.
+        """
+
+        def reply(asking: pa.Table, held: pa.Table) -> pa.Table:
+            keys, values = np.zeros(1, np.uint64), np.zeros((1, 1), np.int64)
+            if held.num_rows and asking.num_rows:
+                keys, values = totals(held)
+            places = []
+            for wanted in map(unpack_keys, asking["keys"].to_pylist()):
+                nearest = np.searchsorted(keys[:-1], wanted)
+                places.append(np.where(keys[nearest] == wanted, nearest, len(keys)))
+            return _replies(asking, np.pad(values, [(0, 0), (0, 1)]), places)
+
+        def join(sent: DataFrame) -> DataFrame:
+            held = table.select("shard", "keys", "values").groupBy("shard")
+            return sent.groupBy("shard").cogroup(held).applyInArrow(reply, REPLIES)
+
+        return self._ask(requests, join)
+
+    def _ask(
+        self, requests: DataFrame, answer: Callable[[DataFrame], DataFrame], hop: int = 0
+    ) -> DataFrame:
+        """Have the final shards answer, and hand their replies back through the relays."""
+        if hop == self.relays:
+            return answer(requests)
+
+        def hand_back(bundle: pa.Table, replies: pa.Table) -> pa.Table:
+            keys, places = _distinct_keys(bundle)
+            sent_as = np.argsort(np.argsort(self._branch(keys, hop), kind="stable"))
+            values = values_of(replies.sort_by("shard"))
+            return _replies(bundle, values, [sent_as[own] for own in places])
+
+        bundles = self._bundled(requests, hop)
+        replies = self._ask(self._relay(bundles, hop), answer, hop + 1).groupBy("block")
+        return bundles.groupBy("bundle").cogroup(replies).applyInArrow(hand_back, REPLIES)
+
+    def _bundled(self, sent: DataFrame, hop: int) -> DataFrame:
+        per_shard = self.shards ** (self.relays - hop)
+        within = F.pmod(F.xxhash64("block"), F.lit(per_shard))
+        return sent.withColumn("bundle", F.col("shard") * per_shard + within)
+
+    def _relay(self, bundles: DataFrame, hop: int, additive: int | None = None) -> DataFrame:
+        def merge_and_cut(bundle: pa.Table) -> pa.Table:
+            keys, values = totals(bundle, additive)
+            shards = bundle["shard"][0].as_py() * self.shards + self._branch(keys, hop)
+            order = np.argsort(shards, kind="stable")
+            cut = _cut(bundle["bundle"][0].as_py(), shards[order], keys[order], *values[:, order])
+            return pa.Table.from_batches([cut])
+
+        return bundles.groupBy("bundle").applyInArrow(merge_and_cut, PIECES)
+
+    def _branch(self, keys: np.ndarray, hop: int) -> np.ndarray:
+        return mix(keys + np.uint64(hop)).view(np.int64) % self.shards
 
 
 def pack(*rows: np.ndarray) -> bytes:
@@ -64,24 +163,7 @@ def shards_of(keys: np.ndarray, shards: range) -> np.ndarray:
 
 def pieces(block: int, shards: range, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Cut a block's sorted keys, and the values that go with them, into ``PIECES``."""
-    owners = shards_of(keys, shards)
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    cuts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
-    return pa.record_batch(
-        {
-            "block": np.full(len(cuts), block, np.int64),
-            "shard": owners[starts],
-            "keys": pa.array([pack_keys(keys[cut]) for cut in cuts], pa.binary()),
-            "values": pa.array([pack(*(row[cut] for row in values)) for cut in cuts], pa.binary()),
-        }
-    )
-
-
-def distinct_keys(shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sorted keys of some pieces, and for each piece where its own are among them."""
-    each = [unpack_keys(keys) for keys in shard["keys"].to_pylist()]
-    keys, places = np.unique(np.concatenate(each), return_inverse=True)
-    return keys, np.split(places, np.cumsum([len(own) for own in each])[:-1])
+    return _cut(block, shards_of(keys, shards), keys, *values)
 
 
 def values_of(rows: pa.Table, height: int = 1) -> np.ndarray:
@@ -94,10 +176,13 @@ def values_of(rows: pa.Table, height: int = 1) -> np.ndarray:
     return values
 
 
-def totals(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of some pieces, with the sums of their values."""
-    keys, places = distinct_keys(shard)
-    return keys, _sum_values(shard, places, len(keys))
+def totals(shard: pa.Table, additive: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of some pieces, with the sums of their values.
+
+    If only the first rows are ``additive``, the pieces must agree on the others.
+    """
+    keys, places = _distinct_keys(shard)
+    return keys, _merged_values(shard, places, len(keys), additive)
 
 
 def answers(replies: pa.Table, shards: range, height: int = 1) -> np.ndarray:
@@ -106,45 +191,37 @@ def answers(replies: pa.Table, shards: range, height: int = 1) -> np.ndarray:
     return values_of(replies.filter(wanted).sort_by("shard"), height)
 
 
-def corpus_totals(requests: DataFrame) -> DataFrame:
-    """Reply to each piece with the sums, over all pieces, of the values of its keys."""
-
-    def reply(shard: pa.Table) -> pa.Table:
-        keys, places = distinct_keys(shard)
-        summed = _sum_values(shard, places, len(keys))
-        return _replies(shard, [pack(*summed.take(own, axis=1)) for own in places])
-
-    return requests.groupBy("shard").applyInArrow(reply, REPLIES)
-
-
-def look_up(requests: DataFrame, table: DataFrame) -> DataFrame:
-    """Reply to each piece with the values that a table has for its keys.
-
-    The table is made of pieces too. Their values add up, and a key that none holds gets zeros.
-    """
+def _cut(block: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    cuts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(keys)])]
+    return pa.record_batch(
+        {
+            "block": np.full(len(cuts), block, np.int64),
+            "shard": shards[starts],
+            "keys": pa.array([pack_keys(keys[cut]) for cut in cuts], pa.binary()),
+            "values": pa.array([pack(*(row[cut] for row in values)) for cut in cuts], pa.binary()),
+        }
+    )
 
-    def reply(asking: pa.Table, held: pa.Table) -> pa.Table:
-        keys, values = np.zeros(1, np.uint64), np.zeros((1, 1), np.int64)
-        if held.num_rows and asking.num_rows:
-            keys, values = totals(held)
-        found = []
-        for wanted in map(unpack_keys, asking["keys"].to_pylist()):
-            places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-            found.append(pack(*values.take(places, axis=1) * (keys[places] == wanted)))
-        return _replies(asking, found)
 
-    held = table.select("shard", "keys", "values").groupBy("shard")
-    return requests.groupBy("shard").cogroup(held).applyInArrow(reply, REPLIES)
+def _distinct_keys(shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted keys of some pieces, and for each piece where its own are among them."""
+    each = [unpack_keys(keys) for keys in shard["keys"].to_pylist()]
+    keys, places = np.unique(np.concatenate(each), return_inverse=True)
+    return keys, np.split(places, np.cumsum([len(own) for own in each])[:-1])
 
 
-def _sum_values(shard: pa.Table, places: list[np.ndarray], size: int) -> np.ndarray:
+def _merged_values(
+    shard: pa.Table, places: list[np.ndarray], size: int, additive: int | None = None
+) -> np.ndarray:
     each = [unpack(values) for values in shard["values"].to_pylist()]
-    summed = np.zeros((max(map(len, each)), size), np.int64)
+    merged = np.zeros((max(map(len, each)), size), np.int64)
     for values, own in zip(each, places):
-        for total, row in zip(summed, values):
-            total[own] += row
-    return summed
+        for index, (total, row) in enumerate(zip(merged, values)):
+            total[own] = total[own] + row if additive is None or index < additive else row
+    return merged
 
 
-def _replies(asking: pa.Table, values: list[bytes]) -> pa.Table:
-    return asking.select(["block", "shard"]).append_column("values", pa.array(values, pa.binary()))
+def _replies(asking: pa.Table, values: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    found = pa.array([pack(*values.take(own, axis=1)) for own in places], pa.binary())
+    return asking.select(["block", "shard"]).append_column("values", found)

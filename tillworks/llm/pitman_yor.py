@@ -41,10 +41,10 @@ _BYTES_PER_WORD = 6
 
 @dataclass(frozen=True)
 class _Layout:
-    """The prior of each n-gram length from 1, and how many shards hold each length."""
+    """The prior of each n-gram length from 1, and the route to each length's own shards."""
 
     priors: Sequence[Prior]
-    shards_each: int
+    route: packed.Route
 
     @property
     def order(self) -> int:
@@ -52,8 +52,8 @@ class _Layout:
 
     def shards(self, length: int) -> range:
         # Single words repeat within a block, so they fill fewer shards than longer n-grams do.
-        count = self.shards_each if length > 1 else math.ceil(self.shards_each / 3)
-        return range(length * self.shards_each, length * self.shards_each + count)
+        first, count = length * self.route.shards, self.route.shards
+        return range(first, first + (count if length > 1 else math.ceil(count / 3)))
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def fit_pitman_yor(
         raise ValueError("need a sample, discounts between 0 and 1, and positive strengths")
     spark, texts = documents.sparkSession, ids_and_texts(documents)
     size, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    layout = _Layout(priors, packed.shard_count(spark, (size or 0) // _BYTES_PER_WORD + rows))
+    layout = _Layout(priors, packed.Route.for_keys(spark, (size or 0) // _BYTES_PER_WORD + rows))
     totals = {}
 
     def count_and_sample() -> DataFrame:
@@ -118,11 +118,11 @@ def score_texts(documents: DataFrame, model: PitmanYorModel, waves: int = 2) ->
 
     def compute() -> DataFrame:
         blocks = word_blocks(documents)
-        replies = []
+        route, replies = model.layout.route, []
         for wave in range(waves):
             requests = blocks.mapInArrow(partial(scorer.ask, wave, waves), packed.PIECES)
-            grams = model.grams.where(F.col("shard") % waves == wave)
-            replies.append(stored(packed.look_up(requests, grams)))
+            grams = model.grams.where(F.floor(F.col("shard") / route.branches) % waves == wave)
+            replies.append(stored(route.look_up(requests, grams)))
         scores = _with_replies(blocks, stack(*replies), scorer.score, schema)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -143,13 +143,12 @@ def _count_grams(texts: DataFrame, layout: _Layout) -> DataFrame:
 
     def count_shard(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
-        length = number // layout.shards_each
-        keys, places = packed.distinct_keys(shard)
-        places, values = np.concatenate(places), packed.values_of(shard)
-        counts = sums(places, values[0], len(keys))
+        length = number // (layout.route.shards * layout.route.branches)
+        keys, values = packed.totals(shard, additive=1)
+        counts = values[0]
         # The last word need not be shuffled: it is what the key adds to that of its context.
         words = np.zeros((length, len(keys)), np.uint64)
-        words[:-1, places] = values[1:].view(np.uint64)
+        words[:-1] = values[1:].view(np.uint64)
         words[-1:] = keys - _keys(words)
         row = {
             "shard": number,
@@ -166,8 +165,9 @@ def _count_grams(texts: DataFrame, layout: _Layout) -> DataFrame:
         "shard long, length long, tokens long, vocabulary long,"
         " keys binary, values binary, repeated binary"
     )
-    by_shard = texts.mapInArrow(count_block, packed.PIECES).groupBy("shard")
-    return by_shard.applyInArrow(count_shard, schema)
+    # Blocks may be cut differently when a task is retried, so all of a task's take the same route.
+    sent = texts.mapInArrow(count_block, packed.PIECES).withColumn("block", F.spark_partition_id())
+    return layout.route.deliver(sent, additive=1).groupBy("shard").applyInArrow(count_shard, schema)
 
 
 @dataclass(frozen=True)
@@ -183,7 +183,7 @@ class _Sampler:
         for row in each_row(batches):
             counts, words = _dishes(row)
             values = [*np.zeros((_SEATS, len(counts)), np.int64), counts]
-            yield packed.pieces(0, self.layout.shards(len(words)), _keys(words), *values)
+            yield packed.pieces(row["block"], self.layout.shards(len(words)), _keys(words), *values)
 
     def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -193,7 +193,8 @@ class _Sampler:
 
     def reseat(self, sweep: int, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Draw new tables, and report the shortfalls of the dishes and of the n-grams above."""
-        counts, words = _dishes(block.to_pylist()[0])
+        (row,) = block.to_pylist()
+        counts, words = _dishes(row)
         length, priors, related = len(words), self.layout.priors, self._related(words)
         dishes, restaurants = [], []
         for shorter, keys in enumerate(related):
@@ -216,8 +217,8 @@ class _Sampler:
         above += [sums(contexts, shortfall, len(keys)) for shortfall in own]
         return pa.Table.from_batches(
             [
-                packed.pieces(0, self.layout.shards(length), _keys(words), own[0]),
-                packed.pieces(0, self.layout.shards(length - 1), keys, *above),
+                packed.pieces(row["block"], self.layout.shards(length), _keys(words), own[0]),
+                packed.pieces(row["block"], self.layout.shards(length - 1), keys, *above),
             ]
         )
 
@@ -234,7 +235,7 @@ class _Sampler:
 
 def _sample_seats(counted: DataFrame, sampler: _Sampler, burn_in: int, samples: int) -> DataFrame:
     """One piece per shard with the sampled shortfalls, in the places that the model has them."""
-    order = sampler.layout.order
+    order, route = sampler.layout.order, sampler.layout.route
     is_longest = F.col("shard") >= sampler.layout.shards(order).start
     blocks = counted.select("length", F.col("shard").alias("block"), "repeated")
     counts = stored(blocks.where(F.col("length") < order).mapInArrow(sampler.counts, packed.PIECES))
@@ -243,26 +244,31 @@ def _sample_seats(counted: DataFrame, sampler: _Sampler, burn_in: int, samples:
     for sweep in range(burn_in + samples):
         for length in range(order, 0, -1):
             dishes = blocks.where(F.col("length") == length)
-            seating = stack(counts, *shortfalls.values()).where(~is_longest)
-            replies = packed.look_up(dishes.mapInArrow(sampler.ask, packed.PIECES), seating)
+            seating = route.deliver(stack(counts, *shortfalls.values()).where(~is_longest))
+            replies = route.look_up(dishes.mapInArrow(sampler.ask, packed.PIECES), seating)
             reseated = _with_replies(dishes, replies, partial(sampler.reseat, sweep), packed.PIECES)
             shortfalls[length] = stored(reseated.where(~is_longest | F.lit(sweep >= burn_in)))
         if sweep >= burn_in:
             sample = F.when(is_longest, 0).otherwise(sweep - burn_in)
             kept.append(stack(*shortfalls.values()).withColumn("sample", sample))
 
+    @F.arrow_udf("binary")
+    def in_place(pieces: pa.Array, numbers: pa.Array) -> pa.Array:
+        def placed(seats: np.ndarray, sample: int) -> bytes:
+            values = np.zeros((1 + samples * len(seats), seats.shape[1]), np.int64)
+            values[1 + sample :: samples] = seats
+            return packed.pack(*values[: np.flatnonzero(values.any(axis=1)).max(initial=0) + 1])
+
+        each = (packed.unpack(piece.as_py()) for piece in pieces)
+        return pa.array(map(placed, each, numbers.to_pylist()), pa.binary())
+
     def gather(shard: pa.Table) -> pa.Table:
-        keys, places = packed.distinct_keys(shard)
-        each = [packed.unpack(values) for values in shard["values"].to_pylist()]
-        values = np.zeros((1 + samples * max(map(len, each)), len(keys)), np.int64)
-        for sample, own, seats in zip(shard["sample"].to_pylist(), places, each):
-            values[1 + sample :: samples][: len(seats), own] += seats
-        used = values[: np.flatnonzero(values.any(axis=1)).max(initial=0) + 1]
-        piece = {"keys": [packed.pack_keys(keys)], "values": [packed.pack(*used)]}
+        keys, values = packed.totals(shard)
+        piece = {"keys": [packed.pack_keys(keys)], "values": [packed.pack(*values)]}
         return pa.table({"shard": shard["shard"][:1]} | piece)
 
-    schema = "shard long, keys binary, values binary"
-    return stack(*kept).groupBy("shard").applyInArrow(gather, schema)
+    sampled = route.deliver(stack(*kept).withColumn("values", in_place("values", "sample")))
+    return sampled.groupBy("shard").applyInArrow(gather, "shard long, keys binary, values binary")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """A trie of ordered sets, and the Jaccard self-join on it, for the sets of one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -25,13 +25,29 @@ class PrefixTree:
         self._bitmaps = np.zeros((len(sets), len(distinct) // 64 + 1), np.uint64)
         np.add.at(self._bitmaps, (holders, self._items >> 6), _bit(self._items))
 
+    def links(self, percent: int) -> np.ndarray:
+        """A column of two sets and their overlap for each pair of this Jaccard similarity."""
+        found = [np.empty((3, 0), int)]
+        for probes, leaf, overlaps in self._walk(np.arange(len(self._order)), percent):
+            ends = np.take(self._order, [probes, np.full(len(probes), leaf)])
+            found.append(np.vstack([ends, overlaps]))
+        return np.hstack(found)
+
     def connect(self, labels: np.ndarray, percent: int) -> np.ndarray:
-        """Give sets of at least this Jaccard similarity the same label, the lowest among them.
+        """Give sets of at least this Jaccard similarity the same label, the lowest among them."""
+        labels = labels[self._order]
+        for probes, leaf, _ in self._walk(labels, percent):
+            joined = labels[np.append(probes, leaf)]
+            labels[np.isin(labels, joined)] = joined.min()
+        return labels[np.argsort(self._order)]
+
+    def _walk(self, labels: np.ndarray, percent: int) -> Iterator[tuple]:
+        """For each leaf in turn, the earlier sets that link to it, the leaf, and their overlaps.
 
         All sets descend the tree together as probes, each with its overlap so far. A probe leaves
         a subtree if what remains of both could not reach the threshold, or if it has their label.
         """
-        labels, count = labels[self._order], len(self._order)
+        count = len(self._order)
         nodes = [(0, count, 0, np.arange(count), np.zeros(count, int))]
         while nodes:
             low, high, start, probes, overlaps = nodes.pop()
@@ -52,14 +68,12 @@ class PrefixTree:
             both_sizes = self._sizes[probes] + self._sizes[low:high].min()
             within_reach = 100 * best >= percent * (both_sizes - best)
             probes, overlaps = probes[within_reach], overlaps[within_reach]
-            if is_leaf:
-                joined = labels[np.append(probes, low)]
-                labels[np.isin(labels, joined)] = joined.min()
+            if len(probes) and is_leaf:
+                yield probes, low, overlaps
             elif len(probes):
                 cuts = [low, *(low + 1 + np.flatnonzero(self._common[low : high - 1] == depth))]
                 children = zip(cuts, [*cuts[1:], high])
                 nodes += reversed([(*child, depth, probes, overlaps) for child in children])
-        return labels[np.argsort(self._order)]
 
     def _held(self, probes: np.ndarray, items: np.ndarray) -> np.ndarray:
         """How many of some ascending items each probe holds."""
