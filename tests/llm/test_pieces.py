@@ -56,9 +56,10 @@ def test_any_text_decodes_to_itself(vocabulary, library, some, dropout):
     assert [library.decode(own) for own in ids] == some
 
 
-def test_runs_merged_side_by_side_equal_runs_merged_singly(vocabulary, model_file, texts, monkeypatch):
+def test_batches_equal_single_runs_in_small_parts(vocabulary, model_file, texts, monkeypatch):
     side_by_side = encoded(vocabulary, texts[-30:], 0.2)
     monkeypatch.setattr(pieces, "_PLACE_BITS", 0)
+    monkeypatch.setattr(pieces, "_BATCH_CHARS", 300)
     assert encoded(Vocabulary(model_file), texts[-30:], 0.2) == side_by_side
 
 

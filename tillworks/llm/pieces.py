@@ -7,7 +7,7 @@ record's key, the position and the piece says to skip it (after Provilkov et al.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from tillworks.llm.words import text_blocks
 
 # How a model writes a space.
 _SPACE = "▁"
-_BLOCK_BYTES = 2**19
+_BATCH_CHARS = 2**19
 # Runs of up to 2 ** _PLACE_BITS characters are merged side by side, and longer ones singly.
 _PLACE_BITS = 5
 _NO_MERGE = np.iinfo(np.int32).max
@@ -73,35 +73,61 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of some texts, each with its own 64-bit key."""
-        spelled = [text and self._prefix + text for text in each_text(texts)]
-        lengths, joined = np.array([len(text) for text in spelled], int), "".join(spelled)
+        limit, batches, room, last_parts = np.uint64(round(dropout * 2**32)), [], 0, [0]
+        for text, key in zip(each_text(texts), keys.tolist()):
+            parts = list(self._parts(text and self._prefix + text))
+            last_parts.append(last_parts[-1] + len(parts))
+            for start, part in parts:
+                if room <= 0:
+                    batches.append([])
+                    room = _BATCH_CHARS
+                batches[-1].append((part, (key + start * int(GOLDEN)) % 2**64))
+                room -= len(part)
+        encoded = [self._encode_parts(*zip(*batch), limit) for batch in batches]
+        by_part = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        offsets = by_part.offsets.take(last_parts)
+        return pa.ListArray.from_arrays(offsets, by_part.values, mask=texts.is_null())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of piece ids spell."""
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+        spellings = self._spellings.take(ids.flatten()).fill_null(b"")
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), spellings)
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
+        texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in joined]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+    def _parts(self, text: str) -> Iterator[tuple[int, str]]:
+        """A text in parts of about a batch, with their offsets, cut where no piece can lie."""
+        start = 0
+        while start < len(text):
+            end = start + _BATCH_CHARS
+            while end < len(text) and (ord(text[end - 1]) << 32 | ord(text[end])) in self._adjacent:
+                end += 1
+            yield start, text[start:end]
+            start = end
+
+    def _encode_parts(
+        self, parts: Sequence[str], first_salts: Sequence[int], limit: np.uint64
+    ) -> pa.ListArray:
+        """The ids of some parts. Each character's salt is ``GOLDEN`` more than the one before."""
+        lengths, joined = np.array([len(part) for part in parts]), "".join(parts)
         codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
-        salts = np.repeat(keys.view(np.uint64), lengths) + ranges(0, lengths).view("u8") * GOLDEN
-        limit = np.uint64(round(dropout * 2**32))
+        salts = np.array(first_salts, "u8").repeat(lengths) + ranges(0, lengths).view("u8") * GOLDEN
 
         symbols = self._characters.take(codes, mode="clip")
         for starts, length in self._runs(codes, np.cumsum(lengths)):
-            places = starts + np.arange(length)[:, None]
             if length <= 2**_PLACE_BITS:
+                places = starts + np.arange(length)[:, None]
                 symbols[places] = self._merge_together(symbols[places], salts[places], limit)
             else:
-                for start in starts:
-                    run = slice(start, start + length)
+                for run in map(slice, starts, starts + length):
                     self._merge_singly(joined[run], symbols[run], salts[run], limit)
 
         kept = np.flatnonzero(symbols != _ABSORBED)
         ids, ends = self._with_bytes(symbols[kept], codes[kept])
         offsets = np.append(0, ends)[np.searchsorted(kept, np.append(0, np.cumsum(lengths)))]
-        return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
-
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The texts that lists of piece ids spell."""
-        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        spellings = self._spellings.take(ids.flatten()).fill_null(b"")
-        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), spellings)
-        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
-        texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in joined]
-        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def _runs(self, codes: np.ndarray, text_ends: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         """The starts of the runs of each length. No piece reaches from one run into the next."""
@@ -197,7 +223,7 @@ def encode_texts(
     @F.arrow_udf("piece_ids array<int>, lossless boolean")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
-            for block in text_blocks([pa.record_batch([*columns], ["text", "key"])], _BLOCK_BYTES):
+            for block in text_blocks([pa.record_batch([*columns], ["text", "key"])], _BATCH_CHARS):
                 texts = block["text"].combine_chunks()
                 ids = vocabulary.encode(texts, block["key"].to_numpy(), dropout)
                 lossless = pc.equal(vocabulary.decode(ids), texts).fill_null(True)
