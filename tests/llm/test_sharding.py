@@ -55,6 +55,13 @@ def test_slots_do_not_depend_on_partitions_and_files_are_in_slot_order(spark, tm
     assert written == [id for *_, id in placed]
 
 
+def test_a_group_stays_in_one_shard_and_is_numbered_by_its_rows(spark):
+    corpus = documents(spark, ["hot"] * 200 + [f"cold {n}" for n in range(100)])
+    rows = records(assign_shards(corpus, [1, 2], key="text", row_id="doc_id"))
+    assert len({row["shard"] for row in rows if row["text"] == "hot"}) == 1
+    assert_gapless(rows)
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [None, "", "é" * 1_000_000, (1, ""), (None, "a"), (None, "b")]
     corpus = with_clashing_columns(documents(spark, rows))

@@ -33,25 +33,29 @@ def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
     return F.array_min(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
-def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    records: DataFrame, weights: Sequence[float], key: str = "doc_id", row_id: str | None = None
+) -> DataFrame:
     """Add each record's ``shard`` and its ``slot`` there, in place of any columns of those names.
 
-    Slots run from 0 without gaps, in a shuffled order that the keys decide. No task sorts a whole
-    shard. Rows with equal keys, or with null ones, all stay, and share a run of slots in any order.
+    Slots run from 0 without gaps, in a shuffled order that ``row_id`` decides, and no task sorts a
+    whole shard. The id is the key unless one is named, as it should be if the key is that of a
+    group, such as a source. Rows with equal ids, or null ones, all stay and get slots in any order.
     """
+    row_id = row_id or key
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = math.ceil(min(16 * partitions, _MAX_STRETCHES) / len(weights))
     record = F.struct(*(records[f"`{name}`"] for name in records.drop("shard", "slot").columns))
     placed = records.select(
         record.alias("record"),
-        F.col(key).alias("key"),
+        F.col(row_id).alias("id"),
         shard_of(key, weights).alias("shard"),
-        F.floor(draw(key) * stretches).alias("stretch"),
+        F.floor(draw(row_id) * stretches).alias("stretch"),
     )
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
     sizes = placed.groupBy("shard", "stretch").count()
     offsets = sizes.select("shard", "stretch", (so_far - F.col("count")).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy(draw("key"), "key"))
+    place = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy(draw("id"), "id"))
     return (
         placed.withColumn("place", place)
         .join(F.broadcast(offsets), ["shard", "stretch"])
