@@ -95,7 +95,9 @@ def fit_language_model(
     # Least squares also copes with landmarks that are copies of each other.
     coefficients = np.linalg.lstsq(gram + ridge * among_landmarks, targets, rcond=1e-12)[0]
     weights = present.T @ (coefficients / lengths[:, None]).astype(np.float32)
-    return LanguageModel(spectrum, languages, weights)
+    # On this grid every sum of weights is exact, so a text's score does not depend on its batch.
+    grid = np.exp2(np.ceil(np.log2(np.abs(weights).sum(axis=0) + 1)) - 23)
+    return LanguageModel(spectrum, languages, np.round(weights / grid) * grid)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
