@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from typing import Any
 
@@ -23,36 +23,35 @@ _OPTION_TYPES = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and show the start of its result if it has no target."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(jobs).parse_args(argv))
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     name = arguments.pop("job")
     spark = build_session(f"tillworks {name}")
     with discarding_steps(spark):
-        result = _run(spark, name, **arguments)
+        result = _run(spark, jobs[name], **arguments)
         if arguments["target"] is None:
             result.show()
 
 
 def _run(
-    spark: SparkSession, name: str, source: Source, target: Source | None, **options: Any
+    spark: SparkSession, job: Callable, source: Source, target: Source | None, **options: Any
 ) -> DataFrame:
-    job = JOBS[name]
     if _takes(job, "options"):
         pacing = {key: options.pop(key) for key in inspect.signature(StreamOptions).parameters}
         options["options"] = StreamOptions(**pacing)
     if _takes(job, "target"):
         return job(spark, source, target, **options)
     result = job(spark, source, **options)
-    return result if target is None else write_table(result, target, name)
+    return result if target is None else write_table(result, target, job.__name__)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Run one of the shop's jobs.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillworks", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
