@@ -130,6 +130,23 @@ def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_groups(read_texts(spark, source), shingle_words=3, min_percent=90)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        document_quality,
+        embedding_neighbours,
+        document_perplexity,
+        document_personal_data,
+        document_pieces,
+        document_toxicity,
+        document_shards,
+        document_contamination,
+        document_near_duplicates,
+    )
+}
+
+
 def learn_quality(spark: SparkSession, source: str) -> QualityModel:
     """The quality model of a source's labels, with a fifth of them held out."""
     labels = _labels(spark, source, "quality").where(~in_fold(0, of=5))
