@@ -24,7 +24,7 @@ DIGESTS = ["d1"] * 4 + ["d2"] * 3 + ["d3", "", None]
 
 
 def crowded_shop(seed: int) -> dict[str, list[dict]]:
-    """All ten tables, as lists of rows."""
+    """The shop's tables, as lists of rows."""
     return _Generator(seed).tables()
 
 

@@ -77,7 +77,7 @@ def test_checkouts_are_predicted_better_than_chance_by_a_model_that_reloads(
     area = np.mean((np.sign(buyers[:, None] - others) + 1) / 2)
     marks = open_snapshot(spark, target).marks
     assert area >= 0.6
-    assert marks["metrics"]["area_under_roc"] == pytest.approx(area, abs=0.001)
+    assert marks["metrics"]["area_under_roc"] == pytest.approx(area)
 
     sessions = checkout.opening_features(*read_tables(spark, supplied, "requests", "products"))
     again = checkout.predict(LogisticRegressionModel.load(marks["model"]), sessions)
@@ -177,17 +177,33 @@ def test_planted_robots_stand_out_from_real_visitors(spark, supplied, shop):
         account_event(-n, "signin", session_id=4, ts=at(minutes=n), email=f"{n}@x.test")
         for n in range(300, 320)
     ]
+    keen = [request(-n, session_id=5, ts=at(seconds=20 * n)) for n in range(400, 460)]
+    forgetful = [account_event(-n, "signin", session_id=6) for n in range(500, 505)]
+    shared = [
+        account_event(-n, op, session_id=7, ts=at(hours=n - 600), email=f"{n}@x.test")
+        for n, op in enumerate(["signin", "signin", "logout"] * 100, 600)
+    ]
     source = shop(
-        requests=stored_rows(supplied, "requests") + flooder + crawler + prober,
-        account_events=stored_rows(supplied, "account_events") + guesser,
+        requests=stored_rows(supplied, "requests") + flooder + crawler + prober + keen,
+        account_events=stored_rows(supplied, "account_events") + guesser + forgetful + shared,
     )
     scored = values(
         learning.detect_robot_sessions(spark, source), "session_id", "is_robot", "main_signal"
     )
-    assert scored[:4] == [
+    assert scored[:7] == [
         (1, True, "peak_per_minute"),
         (2, True, "active_hours"),
         (3, True, "probes"),
-        (4, True, "signins"),
+        (4, True, "retries"),
+        *((session, False, None) for session in (5, 6, 7)),
     ]
     assert np.mean([is_robot for _, is_robot, _ in scored[4:]]) < 0.02
+
+
+def test_robot_scores_mostly_agree_with_every_kind_of_verdict(spark, data_dir):
+    reviewed = learning.review_robot_scores(spark, str(data_dir / "sf0.1"))
+    agreement = dict(values(reviewed, "verdict", "agreement"))
+    assert min(agreement["crawler"], agreement["guesser"]) >= 0.8
+    assert agreement["person"] >= 0.99
+    # Up to a tenth of the rarer verdicts are wrong themselves.
+    assert agreement["shared"] >= 0.95

@@ -76,7 +76,7 @@ def area_under_roc(predictions: DataFrame) -> float | None:
     )
     if tested.select("label").distinct().count() < 2:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(tested)
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(tested)
 
 
 def _features() -> list[Column]:

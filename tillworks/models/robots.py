@@ -1,9 +1,10 @@
 """Scoring sessions for being robots, by how far they exceed ordinary browsing.
 
-No session is labelled, so the model learns what is ordinary: each signal's median and spread on
+Few sessions are reviewed, so the model learns what is ordinary: each signal's median and spread on
 a logarithmic scale, over sessions. Quantiles keep the robots themselves out of that picture, and
 a session counts once however many requests it makes. Only excess counts: a quiet session is not
-a robot.
+a robot. Nor is a device that many people share, so totals are divided among a session's turns,
+which logouts separate.
 """
 
 from datetime import timedelta
@@ -17,7 +18,10 @@ from tillworks.functions.times import slot_number
 from tillworks.operators.forms import is_op
 from tillworks.operators.joins import stack
 
-SIGNALS = ("requests", "peak_per_minute", "active_hours", "probes", "signins", "emails_tried")
+SIGNALS = ("requests", "peak_per_minute", "active_hours", "probes", "retries", "emails_tried")
+
+# The verdicts of staff that decide a session, and whether each means a robot.
+VERDICTS = {"crawler": True, "guesser": True, "person": False, "shared": False}
 
 # A session this many spreads beyond the ordinary in any signal scores 0.5 and counts as a robot.
 ROBOT_EXCESS = 4.0
@@ -31,20 +35,24 @@ Norms = dict[str, tuple[float, float]]
 
 
 def session_signals(requests: DataFrame, account_events: DataFrame) -> DataFrame:
-    """Each session of either log with its value of every signal."""
+    """Each session of either log with its value of every signal.
+
+    ``retries`` are the sign-ins beyond the first of a turn.
+    """
     signin = is_op("signin")
     logs = stack(
         requests.select("session_id", "seq", "ts", is_probe().alias("probe")),
-        account_events.select("session_id", "seq", "ts", signin.alias("signin")),
+        account_events.select("session_id", "seq", "ts", "op"),
     ).distinct()
     minute, hour = (slot_number("ts", timedelta(minutes=n)) for n in (1, 60))
-    sums = [F.sum(name).alias(name) for name in ("requests", "probes", "signins")]
+    sums = [F.sum(name).alias(name) for name in ("requests", "probes", "signins", "logouts")]
     activity = (
         logs.groupBy("session_id", hour.alias("hour"), minute)
         .agg(
             F.count("*").alias("requests"),
             F.count_if("probe").alias("probes"),
-            F.count_if("signin").alias("signins"),
+            F.count_if(signin).alias("signins"),
+            F.count_if(is_op("logout")).alias("logouts"),
         )
         .groupBy("session_id")
         .agg(
@@ -59,7 +67,10 @@ def session_signals(requests: DataFrame, account_events: DataFrame) -> DataFrame
         .agg(F.count_distinct(email_key()).alias("emails_tried"))
     )
     joined = activity.join(emails, "session_id", "left").fillna(0, "emails_tried")
-    return joined.select("session_id", *SIGNALS)
+    turns = F.col("logouts") + 1
+    per_turn = {name: F.col(name) / turns for name in ("requests", "active_hours", "emails_tried")}
+    per_turn["retries"] = F.greatest(F.col("signins") / turns - 1, F.lit(0.0))
+    return joined.withColumns(per_turn).select("session_id", *SIGNALS)
 
 
 def fit_norms(signals: DataFrame) -> Norms:
@@ -90,3 +101,17 @@ def score_sessions(signals: DataFrame, norms: Norms) -> DataFrame:
             "main_signal": F.when(is_robot, strongest["name"]),
         }
     )
+
+
+def agreement(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each deciding verdict, its scored sessions and the share that the model agrees on."""
+    is_robot = F.col("verdict").isin([verdict for verdict, robot in VERDICTS.items() if robot])
+    return (
+        scores.join(reviews.where(F.col("verdict").isin(*VERDICTS)), "session_id")
+        .groupBy("verdict")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if("is_robot").alias("flagged"),
+            F.avg((F.col("is_robot") == is_robot).cast("int")).alias("agreement"),
+        )
+    )

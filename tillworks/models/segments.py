@@ -30,8 +30,9 @@ def assign_segments(sessions: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     segments = min(segments, points.count())
     if segments < 2:
         return sessions.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=1)
-    model = k_means.fit(points.withColumn("features", point))
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=1)
+    # Every step lowers the cost, so the centres come to rest without a limit on the steps.
+    model = k_means.setMaxIter(2**31 - 1).fit(points.withColumn("features", point))
     return model.transform(sessions.withColumn("features", point)).drop("features")
 
 

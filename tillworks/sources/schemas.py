@@ -81,6 +81,7 @@ SCHEMAS = {
     "widget_adds": _table(
         session_id=_LONG, seq=_LONG, ts=_INSTANT, page_id=_LONG, product_id=_LONG
     ),
+    "session_reviews": _table(session_id=_LONG, verdict=_TEXT),
 }
 
 # The columns that identify a row of each log. Rows that agree on them are copies.
