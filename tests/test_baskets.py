@@ -14,7 +14,7 @@ from tillworks.operators.baskets import Baskets, frequent_itemsets, top_partners
 @pytest.fixture(scope="module")
 def carts() -> list[list[int]]:
     draw = random.Random(0)
-    sizes = [draw.randrange(1, 6) for _ in range(60)] + [12, 14, 16, 20, 25, 30]
+    sizes = [draw.randrange(1, 6) for _ in range(150)] + [12, 14, 16, 20, 25, 30]
     return [sorted(draw.sample(range(40 if size > 6 else 20), size)) for size in sizes]
 
 

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.models.holdout import is_test
-from tillworks.operators.baskets import Baskets, top_partners
+from tillworks.operators.baskets import Baskets, ordinary_partners
 from tillworks.operators.carts import LINE_KEY
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.ranking import numbered, top_per_group
 from tillworks.operators.timeline import Timeline, tally
 
 SUGGESTIONS = 4
-NEIGHBOURS = 20
+MIN_BOOST = 0.001
 
-# A neighbour needs this many shared carts, and its boost is damped as if its product had been in
-# this many more carts without it.
+# A neighbour needs this many shared carts, not all of them large, and its boost is damped as if its
+# product had been in this many more carts without it.
 _MIN_TOGETHER = 2
 _DAMPING_CARTS = 5
 _MIN_TEST_CART = 3
@@ -37,9 +37,9 @@ class Recommender:
 
     @classmethod
     def fit(
-        cls, baskets: Baskets, products: DataFrame, neighbours: int = NEIGHBOURS
+        cls, baskets: Baskets, products: DataFrame, min_boost: float = MIN_BOOST
     ) -> "Recommender":
-        """Learn from carts of listed products."""
+        """Learn from carts of listed products. Every partner above ``min_boost`` is a neighbour."""
         catalog = products.select(F.col("id").alias("product_id"))
         counted = catalog.join(baskets.popularity, "product_id", "left").fillna(0, "carts")
         popularity = numbered(counted, [F.desc("carts"), "product_id"], "rank").select(
@@ -48,9 +48,9 @@ class Recommender:
         beyond_chance = F.col("together") * (1 - 1 / F.col("lift"))
         own_carts = F.col("together") / F.col("confidence")
         boosts = (
-            top_partners(baskets, neighbours, _MIN_TOGETHER)
-            .where(F.col("lift") > 1)
+            ordinary_partners(baskets, _MIN_TOGETHER)
             .withColumn("boost", beyond_chance / (own_carts + _DAMPING_CARTS))
+            .where(F.col("boost") > min_boost)
         )
         return cls(boosts.select("product_id", "other_id", "boost"), popularity)
 

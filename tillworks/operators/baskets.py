@@ -1,8 +1,8 @@
 """Which products share carts, counted exactly over all carts, however large.
 
 Only an ordinary cart is paired with itself, which gives a bounded number of pairs per line. For
-a large cart, each product instead notes that it is in it, and a pair's count is completed by
-intersecting the two products' notes.
+large carts, each product instead notes which of them it is in, as one bit mask per *shelf* of 64
+carts. A pair's count is completed from the bits that the two products' notes have in common.
 """
 
 from dataclasses import dataclass
@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.carts import LINE_KEY
 from tillworks.operators.joins import lookup, spread, stack
-from tillworks.operators.ranking import first_rows, top_per_group
+from tillworks.operators.ranking import numbered, top_per_group
 from tillworks.sources.folders import materialize
 
 # A cart with more lines than this is large.
 LARGE_CART = 256
-# So that a product's notes stay short, only this many of the largest carts are noted. Any others
-# are counted like ordinary ones.
-_MOST_LARGE_CARTS = 10_000
 
 _PAIR = ["product_id", "other_id"]
 
@@ -32,7 +29,7 @@ class Baskets:
         lines: One row per session and product.
         count: The number of carts.
         popularity: The number of ``carts`` that hold each product.
-        large_carts: The large carts, if any, each with its ``cart_no`` from the largest down.
+        large_carts: The large carts, if any, with a ``cart_no`` from 0 for the largest.
     """
 
     lines: DataFrame
@@ -48,12 +45,11 @@ class Baskets:
         is_large = F.col("size") > large_cart
         count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
         by_size = [-F.col("size"), F.col("session_id")]
-        largest = first_rows(sizes.where(is_large), by_size, _MOST_LARGE_CARTS, "cart_no")
         return cls(
             lines,
             count,
             materialize(lines.groupBy("product_id").agg(F.count("*").alias("carts"))),
-            materialize(largest) if large_count else None,
+            numbered(sizes.where(is_large), by_size, "cart_no", start=0) if large_count else None,
         )
 
 
@@ -61,16 +57,12 @@ def top_partners(baskets: Baskets, n: int = 4, min_together: int = 3) -> DataFra
     """Each product's ``n`` most frequent partners, with confidence and lift."""
     pairs = _pair_counts(baskets, min_together, top=n)
     top = top_per_group(pairs, ["product_id"], [F.desc("together"), "other_id"], n)
-    confidence = F.col("together") / F.col("carts")
-    counted = top.join(baskets.popularity, "product_id")
-    return lookup(counted, baskets.popularity.toDF("other_id", "other_carts"), "other_id").select(
-        "product_id",
-        "place",
-        "other_id",
-        "together",
-        confidence.alias("confidence"),
-        (confidence * baskets.count / F.col("other_carts")).alias("lift"),
-    )
+    return _with_strength(top.select("product_id", "place", "other_id", "together"), baskets)
+
+
+def ordinary_partners(baskets: Baskets, min_together: int) -> DataFrame:
+    """All partners that share an ordinary cart with a product, counted over all carts."""
+    return _with_strength(_pair_counts(baskets, min_together, top=0), baskets)
 
 
 def frequent_itemsets(
@@ -103,7 +95,7 @@ def frequent_itemsets(
         .agg(F.collect_list("product_id").alias("options"))
         .select(F.array().cast("array<bigint>").alias("items"), "options")
     )
-    held = extended(narrowed(extended(carts)))
+    held = extended(narrowed(spread(extended(carts), "items", "options")))
     found = [pairs.select(F.array(*_PAIR).alias("items"), F.col("together").alias("carts"))]
     for _ in range(max_size - 2):
         held = extended(narrowed(held))
@@ -118,78 +110,126 @@ def frequent_itemsets(
     )
 
 
+def _with_strength(pairs: DataFrame, baskets: Baskets) -> DataFrame:
+    confidence = F.col("together") / F.col("carts")
+    counted = lookup(pairs, baskets.popularity, "product_id")
+    return lookup(counted, baskets.popularity.toDF("other_id", "other_carts"), "other_id").select(
+        *pairs.columns,
+        confidence.alias("confidence"),
+        (confidence * baskets.count / F.col("other_carts")).alias("lift"),
+    )
+
+
 def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) -> DataFrame:
     """The pairs that enough carts hold ``together``, in both directions.
 
-    With ``top``, a pair that cannot be among a product's first ``top`` may be left out.
+    With ``top``, a pair that shares only large carts may be left out unless it is among its
+    product's first ``top``.
     """
     common = baskets.popularity.where(F.col("carts") >= min_together)
     lines = lookup(baskets.lines, common, "product_id", "semi")
     if baskets.large_carts is None:
         return _ordinary_pairs(lines).where(F.col("together") >= min_together)
 
-    large_carts = F.broadcast(baskets.large_carts)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("cart_no") % 64).cast("int"))
     notes = materialize(
-        lines.join(large_carts, "session_id")
-        .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list("cart_no")).alias("large_carts"))
+        lookup(lines, baskets.large_carts, "session_id", "inner")
+        .groupBy("product_id", F.shiftright("cart_no", 6).alias("shelf"))
+        .agg(F.bit_or(bit).alias("mask"))
     )
-    candidates = (
-        stack(
-            _ordinary_pairs(lines.join(large_carts, "session_id", "anti")),
-            _large_cart_pairs(notes, min_together, top),
-        )
-        .groupBy(*_PAIR)
-        .agg(F.zeroifnull(F.sum("together")).alias("together"))
-    )
-    noted = lookup(candidates, notes, "product_id")
-    noted = lookup(noted, notes.toDF("other_id", "other_large_carts"), "other_id")
-    completed = noted.select(*_PAIR, (F.col("together") + _shared_large_carts()).alias("together"))
-    return completed.where(F.col("together") >= min_together)
+    ordinary = _ordinary_pairs(lookup(lines, baskets.large_carts, "session_id", "anti"))
+    counts = _completed(ordinary, notes)
+    if top != 0:
+        both = stack(counts, _large_cart_pairs(notes, min_together, top))
+        counts = both.groupBy(*_PAIR).agg(F.max("together").alias("together"))
+    return counts.where(F.col("together") >= min_together)
 
 
 def _ordinary_pairs(lines: DataFrame) -> DataFrame:
-    swapped = F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id"))
     by_cart = spread(lines, "session_id")
-    return (
+    return _both_ways(
         by_cart.join(by_cart.withColumnRenamed("product_id", "other_id"), "session_id")
         .where(F.col("product_id") < F.col("other_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("together"))
-        .select(F.inline(F.array(F.struct(*_PAIR), swapped)), "together")
     )
 
 
+def _completed(pairs: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add the large carts that each pair shares, walking the shorter of its two products' notes."""
+    lengths = notes.groupBy("product_id").agg(F.count("*").alias("shelves"))
+    noted = lookup(pairs, lengths, "product_id", "inner")
+    noted = lookup(noted, lengths.toDF("other_id", "other_shelves"), "other_id", "inner")
+    ends = F.array(*_PAIR)
+    ends = F.when(F.col("shelves") <= F.col("other_shelves"), ends).otherwise(F.reverse(ends))
+    walks = noted.select(*_PAIR, ends[0].alias("short"), ends[1].alias("long"))
+    walks = lookup(walks, notes.toDF("short", "shelf", "mask"), "short", "inner")
+    walks = lookup(walks, notes.toDF("long", "shelf", "other_mask"), ["long", "shelf"], "inner")
+    parts = stack(pairs, walks.select(*_PAIR, F.bit_count(_shared()).alias("together")))
+    return parts.groupBy(*_PAIR).agg(F.sum("together").alias("together"))
+
+
 def _large_cart_pairs(notes: DataFrame, min_together: int, top: int | None) -> DataFrame:
-    """The pairs that large carts alone make frequent.
+    """The pairs that large carts alone make frequent, with the number of those carts.
 
-    Products that are in exactly the same large carts form a family, and families are compared
-    in place of products. Ties go to the lowest id, so only a family's first few members can be
-    anyone's top partners by large carts alone. A frequent pair cannot be confined to the
-    ``min_together - 1`` largest carts, so those are not searched for pairs at all.
+    Products that are in exactly the same large carts form a family, and only its lowest member,
+    the ``head``, is compared. Ties go to the lowest id, so only the first few members of the first
+    few families can be anyone's top partners by large carts alone.
     """
-    notes = notes.where(F.size("large_carts") >= min_together)
-    families = notes.groupBy("large_carts").agg(F.min("product_id").alias("family"))
-    members = lookup(notes, families, "large_carts", "inner").select("family", "product_id")
-    held = families.select("family", "large_carts", F.explode("large_carts").alias("cart_no"))
-    held = held.where(F.col("cart_no") >= min_together)
-    others = held.toDF("other_family", "other_large_carts", "cart_no")
-    overlaps = (
-        lookup(spread(held, "family"), others, "cart_no", "inner")
-        .select("family", "other_family", _shared_large_carts().alias("overlap"))
-        .where(F.col("overlap") >= min_together)
-        .distinct()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "shelf", "mask")) for half in (0, 1)))
+    products = (
+        notes.groupBy("product_id")
+        .agg(digest.alias("family"), F.sum(F.bit_count("mask")).alias("carts"))
+        .where(F.col("carts") >= min_together)
     )
-    partners = members.toDF("other_family", "other_id")
-    # One more than asked for is kept, because a product is not its own partner.
-    if top:
-        partners = top_per_group(partners, ["other_family"], ["other_id"], top + 1)
-    reach = lookup(overlaps, partners, "other_family", "inner")
-    if top:
-        reach = top_per_group(reach, ["family"], [F.desc("overlap"), "other_id"], top + 1)
-    pairs = lookup(members, reach, "family", "inner").select(*_PAIR)
-    return pairs.where(F.col("product_id") != F.col("other_id"))
-
-
-def _shared_large_carts() -> Column:
-    return F.zeroifnull(F.array_size(F.array_intersect("large_carts", "other_large_carts")))
+    heads = products.groupBy("family").agg(F.min("product_id").alias("head"))
+    members = materialize(lookup(products, heads, "family", "inner").select("head", "product_id"))
+    heads = members.where(F.col("head") == F.col("product_id"))
+    overlaps = _overlaps(notes.join(heads, "product_id", "semi"), min_together)
+
+    def first(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+        # One more than asked for is kept, because a product is not its own partner.
+        return top_per_group(rows, [key], order, top + 1).drop("place") if top else rows
+
+    overlaps = overlaps.toDF("head", "other_head", "together")
+    overlaps = first(overlaps, "head", F.desc("together"), "other_head")
+    partners = first(members.toDF("other_head", "other_id"), "other_head", "other_id")
+    reach = lookup(overlaps, partners, "other_head", "inner")
+    pairs = lookup(members, first(reach, "head", F.desc("together"), "other_id"), "head", "inner")
+    return pairs.where(F.col("product_id") != F.col("other_id")).select(*_PAIR, "together")
+
+
+def _overlaps(notes: DataFrame, min_together: int) -> DataFrame:
+    """The pairs of noted products, equal ones too, that enough large carts hold ``together``.
+
+    A pair is emitted once per shelf, at the last cart there that it shares. It cannot be confined
+    to the ``min_together - 1`` largest carts, so those are counted without being searched.
+    """
+    largest = F.when(F.col("shelf") == 0, 2 ** min(min_together - 1, 63) - 1).otherwise(0)
+    notes = notes.withColumn("largest", F.col("mask").bitwiseAND(largest))
+    in_largest = notes.groupBy("product_id").agg(F.max("largest").alias("largest"))
+    others = notes.select("product_id", "shelf", (F.col("mask") - F.col("largest")).alias("mask"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get("mask", place) == 1)
+    held = others.join(in_largest, "product_id").withColumn("place", F.explode(places))
+    partners = held.toDF("other_id", "shelf", "other_mask", "other_largest", "place")
+    unsearched = F.bit_count(F.col("largest").bitwiseAND(F.col("other_largest")))
+    return _both_ways(
+        lookup(spread(held, "product_id"), partners, ["shelf", "place"], "inner")
+        .where(F.col("product_id") <= F.col("other_id"))
+        .where(F.call_function("shiftrightunsigned", _shared(), F.col("place")) == 1)
+        .groupBy(*_PAIR)
+        .agg((F.sum(F.bit_count(_shared())) + F.max(unsearched)).alias("together"))
+        .where(F.col("together") >= min_together)
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    first, second = (F.col(name) for name in _PAIR)
+    swapped = F.struct(second.alias("product_id"), first.alias("other_id"))
+    ways = pairs.select(F.posexplode(F.array(F.struct(*_PAIR), swapped)), "together")
+    ways = ways.select("pos", "col.*", "together")
+    return ways.where((F.col("pos") == 0) | (first != second)).drop("pos")
+
+
+def _shared() -> Column:
+    return F.col("mask").bitwiseAND(F.col("other_mask"))

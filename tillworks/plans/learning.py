@@ -20,16 +20,23 @@ from tillworks.sources.tables import Source, read_documents, read_table, read_ta
 _log = logging.getLogger(__name__)
 
 
-def recommend_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def recommend_products(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    min_boost: float = recommender.MIN_BOOST,
+) -> DataFrame:
     """Suggest four products for each saved cart, and test that against suggesting best sellers.
 
-    One product of each test cart is hidden from the model, to see whether it gets suggested.
+    One product of each test cart is hidden from the model, to see whether it gets suggested. A
+    product's neighbours are all those that it makes likelier by more than ``min_boost``.
     """
     saved, products = read_tables(spark, source, "saved_carts", "products")
     lines = materialize(only_listed(saved.select(*LINE_KEY), products))
     hidden = materialize(recommender.hidden_lines(lines))
     visible = Baskets.of(lines.join(hidden, LINE_KEY, "anti"))
-    fitted = recommender.Recommender.fit(visible, products)
+    fitted = recommender.Recommender.fit(visible, products, min_boost)
     with publishing(spark, target) as snapshot:
         model = recommender.Recommender(
             snapshot.write("neighbours", fitted.neighbours),
@@ -125,6 +132,12 @@ def detect_robot_sessions(
     return scores
 
 
+def review_robot_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure the robot scores against the verdicts of staff, which the model never learns from."""
+    reviews = read_table(spark, source, "session_reviews")
+    return robots.agreement(detect_robot_sessions(spark, source), reviews)
+
+
 def _report(snapshot: Draft, metrics: Mapping[str, float | None]) -> None:
     snapshot.marks["metrics"] = dict(metrics)
     _log.info("metrics of %s: %s", snapshot.target, metrics)
