@@ -61,7 +61,8 @@ def test_every_window_is_found_among_few_words(spark, monkeypatch, window, bitma
     def text(length: int) -> str:
         return "".join(draw.choice("aAÉ") + draw.choice([" ", "_", ",\n"]) for _ in range(length))
 
-    items = list(enumerate([*map(text, [8, 9, 11, 12, 13, 14, 20, 30, 40, 13]), "7", "x y", "a " * 15]))
+    lengths = [8, 9, 11, 12, 13, 14, 20, 30, 40, 13]
+    items = list(enumerate([*map(text, lengths), "7", "x y", "a " * 15]))
     items += [(20, None), (21, "?!"), (None, "p q r"), items[4], (100, items[5][1])]
     texts = [text(draw.randrange(60)) for _ in range(200)] + [own for _, own in items]
     texts += ["x", "y", "x 7 y", f"{prose(draw, 200_000)} {items[8][1]}"]

@@ -99,7 +99,7 @@ def test_odd_rows(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [steps.BROADCAST_BYTES, -1])
-def test_terms_that_reveal_an_entity_are_removed_or_generalised(spark, monkeypatch, broadcast_bytes):
+def test_revealing_terms_are_removed_or_generalised(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(steps, "BROADCAST_BYTES", broadcast_bytes)
     verbs = ["ask", "call", "mail", "see"]
     texts = [f"{verb} Quillfeather of Umberton at q@x.test" for verb in verbs]

@@ -48,7 +48,8 @@ def test_slots_do_not_depend_on_partitions_and_files_are_in_slot_order(spark, tm
     assigned = assign_shards(corpus, [1, 1])
     placed = values(assigned, "shard", "slot", "doc_id")
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert values(assign_shards(corpus.coalesce(1), [1, 1]), "shard", "slot", "doc_id") == placed
+        again = assign_shards(corpus.coalesce(1), [1, 1])
+        assert values(again, "shard", "slot", "doc_id") == placed
     write_shards(assigned, str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     written = [id for file in files for id in pq.read_table(file)["doc_id"].to_pylist()]

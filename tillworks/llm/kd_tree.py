@@ -9,7 +9,7 @@ from tillworks.llm.arrays import ranges
 
 LEAF_ROWS = 64
 
-_MOST_LEAVES_A_ROUND = 16
+_MOST_LEAVES_AT_ONCE = 16
 
 
 class KdTree(NamedTuple):
@@ -100,7 +100,7 @@ class Shard:
         nearest_first, floors = np.argsort(distances, axis=1, kind="stable"), floors.copy()
         best, taken = (np.empty(0, int), np.empty(0, int), np.empty(0)), 0
         while True:
-            ahead = nearest_first[:, taken : taken + min(max(taken, 1), _MOST_LEAVES_A_ROUND)]
+            ahead = nearest_first[:, taken : taken + min(max(taken, 1), _MOST_LEAVES_AT_ONCE)]
             reach = self._projection.reach(queries, floors)
             askers, turns = np.nonzero(np.take_along_axis(distances, ahead, 1) <= reach[:, None])
             if not len(askers):

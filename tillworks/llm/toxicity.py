@@ -47,7 +47,10 @@ class Cues:
         self._likely[buckets(hashes, _FILTER_BITS)] = True
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The spans of the sentences with cues, and for each find its sentence and its cue."""
+        """The spans of the sentences with cues, and for each find its sentence and its cue.
+
+        A cue counts at most twice in a sentence, so that stuttering cannot make a weak one strong.
+        """
         found = [np.empty((2, 0), int)]
         for hashes, offsets in _features(text):
             likely = np.flatnonzero(self._likely[buckets(hashes, _FILTER_BITS)])
@@ -59,7 +62,9 @@ class Cues:
         spans = np.array([match.span() for match in _SENTENCE.finditer(text)])
         sentences = np.searchsorted(spans[:, 0], offsets, side="right") - 1
         used, sentences = np.unique(sentences, return_inverse=True)
-        return spans[used], sentences, cues
+        finds = np.sort(sentences * len(self.hashes) + cues)
+        finds = np.delete(finds, np.flatnonzero(finds[2:] == finds[:-2]))
+        return spans[used], *np.divmod(finds, len(self.hashes))
 
 
 @dataclass(frozen=True)
