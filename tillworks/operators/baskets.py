@@ -17,6 +17,8 @@ from tillworks.sources.folders import materialize
 
 # A cart with more lines than this is large.
 LARGE_CART = 256
+# Comparing a product with this many others first shows how good its top partners are at least.
+_YARDSTICKS = 64
 
 _PAIR = ["product_id", "other_id"]
 
@@ -183,9 +185,11 @@ def _large_cart_pairs(notes: DataFrame, min_together: int, top: int | None) -> D
         .where(F.col("carts") >= min_together)
     )
     heads = products.groupBy("family").agg(F.min("product_id").alias("head"))
-    members = materialize(lookup(products, heads, "family", "inner").select("head", "product_id"))
+    members = materialize(lookup(products, heads, "family", "inner").drop("family"))
     heads = members.where(F.col("head") == F.col("product_id"))
-    overlaps = _overlaps(notes.join(heads, "product_id", "semi"), min_together)
+    notes, members = notes.join(heads, "product_id", "semi"), members.select("head", "product_id")
+    floors = _floors(notes, heads, top + 1) if top else None
+    overlaps = _overlaps(notes, min_together, floors)
 
     def first(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
         # One more than asked for is kept, because a product is not its own partner.
@@ -199,26 +203,50 @@ def _large_cart_pairs(notes: DataFrame, min_together: int, top: int | None) -> D
     return pairs.where(F.col("product_id") != F.col("other_id")).select(*_PAIR, "together")
 
 
-def _overlaps(notes: DataFrame, min_together: int) -> DataFrame:
+def _floors(notes: DataFrame, heads: DataFrame, place: int) -> DataFrame:
+    """For each product, a ``floor`` that the count of its partner in this place must reach."""
+    widest = heads.orderBy(F.desc("carts"), "product_id").limit(_YARDSTICKS)
+    yardsticks = notes.join(widest, "product_id", "semi").toDF("other_id", "shelf", "other_mask")
+    compared = lookup(notes, yardsticks, "shelf", "inner").groupBy(*_PAIR)
+    counts = compared.agg(F.sum(F.bit_count(_shared())).alias("floor"))
+    best = top_per_group(counts, ["product_id"], [F.desc("floor")], place)
+    return best.where(F.col("place") == place).select("product_id", "floor")
+
+
+def _overlaps(notes: DataFrame, min_together: int, floors: DataFrame | None) -> DataFrame:
     """The pairs of noted products, equal ones too, that enough large carts hold ``together``.
 
-    A pair is emitted once per shelf, at the last cart there that it shares. It cannot be confined
-    to the ``min_together - 1`` largest carts, so those are counted without being searched.
+    A pair is emitted once per shelf, at the last cart there that it shares, and only if it can
+    still reach the floor of one of its products. It cannot be confined to the ``min_together - 1``
+    largest carts, so those are counted without being searched.
     """
     largest = F.when(F.col("shelf") == 0, 2 ** min(min_together - 1, 63) - 1).otherwise(0)
-    notes = notes.withColumn("largest", F.col("mask").bitwiseAND(largest))
-    in_largest = notes.groupBy("product_id").agg(F.max("largest").alias("largest"))
-    others = notes.select("product_id", "shelf", (F.col("mask") - F.col("largest")).alias("mask"))
+    largest = F.col("mask").bitwiseAND(largest)
+    notes = notes.withColumns({"largest": largest, "mask": F.col("mask") - largest})
+    floored = stack(notes.withColumn("floor", F.lit(min_together)), floors)
+    totals = floored.groupBy("product_id").agg(
+        F.max("largest").alias("largest"),
+        F.sum(F.bit_count("mask")).alias("searched"),
+        F.max("floor").alias("floor"),
+    )
     places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get("mask", place) == 1)
-    held = others.join(in_largest, "product_id").withColumn("place", F.explode(places))
-    partners = held.toDF("other_id", "shelf", "other_mask", "other_largest", "place")
+    elsewhere = F.col("searched") - F.bit_count("mask")
+    held = materialize(notes.drop("largest").join(totals, "product_id")).withColumns(
+        {"elsewhere": elsewhere, "place": F.explode(places)}
+    )
+    compared = "mask", "largest", "elsewhere", "floor"
+    others = (F.col(name).alias(f"other_{name}") for name in compared)
+    partners = held.select("shelf", "place", F.col("product_id").alias("other_id"), *others)
+    here = F.bit_count(_shared())
     unsearched = F.bit_count(F.col("largest").bitwiseAND(F.col("other_largest")))
+    at_best = here + unsearched + F.least("elsewhere", "other_elsewhere")
     return _both_ways(
         lookup(spread(held, "product_id"), partners, ["shelf", "place"], "inner")
         .where(F.col("product_id") <= F.col("other_id"))
         .where(F.call_function("shiftrightunsigned", _shared(), F.col("place")) == 1)
+        .where(at_best >= F.least("floor", "other_floor"))
         .groupBy(*_PAIR)
-        .agg((F.sum(F.bit_count(_shared())) + F.max(unsearched)).alias("together"))
+        .agg((F.sum(here) + F.max(unsearched)).alias("together"))
         .where(F.col("together") >= min_together)
     )
 
