@@ -149,7 +149,9 @@ def test_events_that_arrive_below_the_mark_take_their_place(spark, shop, target)
     assert open_snapshot(spark, target).marks["last_seq"] == 10
 
 
-@pytest.mark.parametrize("name", ["order_lines", "orders_from_requests", "order_lines_from_requests"])
+@pytest.mark.parametrize(
+    "name", ["order_lines", "orders_from_requests", "order_lines_from_requests"]
+)
 def test_orders_loaded_in_shuffled_pieces_equal_those_of_the_whole_log(
     spark, shop, side_by_side, name
 ):

@@ -100,10 +100,9 @@ def accumulate_carts(run):
 @example
 def resolve_tokens(run):
     uses = [("verify", "t1"), ("reset", "T1"), ("verify", ""), ("signup", "n1"), ("verify", "n1")]
-    assert run(
-        users=[ANN, ANN | {"id": 3, "status": "0"}, ANN | {"id": 1, "token": ""}],
-        account_events=[account_event(n, op, token=token) for n, (op, token) in enumerate(uses)] * 2,
-    ) == [
+    events = [account_event(seq, op, token=token) for seq, (op, token) in enumerate(uses)]
+    users = [ANN, ANN | {"id": 3, "status": "0"}, ANN | {"id": 1, "token": ""}]
+    assert run(users=users, account_events=events * 2) == [
         (0, 1, "verify", 3, 2),
         (1, 1, "reset", None, 0),
         (2, 1, "verify", None, 0),
@@ -188,8 +187,8 @@ def category_cart_value(run):
 
 @example
 def order_value_rollup(run):
-    events = actions(1, 1, ("checkout",), ("add", 1, 2), ("checkout",), ("set", 1, 3), ("checkout",))
-    events += actions(2, 9, ("checkout",), ts=at(days=7))
+    steps = ("checkout",), ("add", 1, 2), ("checkout",), ("set", 1, 3), ("checkout",)
+    events = actions(1, 1, *steps) + actions(2, 9, ("checkout",), ts=at(days=7))
     value, average = Decimal("0.05"), Decimal("0.03")
     assert run(products=[product(1, "0.01")], cart_events=events * 2) == [
         ("all", "all", 4, 2, 1, value, average),
@@ -413,7 +412,8 @@ def stream_orders(run):
 def stream_cart_requests(run):
     adds = [("9", "0"), ("1", "0.9"), ("1", "1")]
     log = [post(n, ts=at(), product_id=id, quantity=units) for n, (id, units) in enumerate(adds)]
-    assert run(products=[product(1)], requests=[*log, *log, page(3, "cart", 1, at(), remove="9")]) == [
+    log.append(page(3, "cart", ts=at(), remove="9"))
+    assert run(products=[product(1)], requests=log * 2) == [
         (0, 0, 1, at(), "add", 9, 0, "unknown_product"),
         (1, 0, 1, at(), "add", 1, 0, "bad_quantity"),
         (2, 0, 1, at(), "add", 1, 1, "ok"),

@@ -92,7 +92,7 @@ def hidden_lines(lines: DataFrame) -> DataFrame:
     return (
         Timeline.of(lines.where(is_test("session_id")), ["session_id"], ["product_id"])
         .running(below=tally(inclusive=False))
-        .running(backwards=True, above=tally(inclusive=False))
+        .alongside(backwards=True, above=tally(inclusive=False))
         .rows()
         .where((above - below).isin(0, 1) & (above + below + 1 >= _MIN_TEST_CART))
         .select(*LINE_KEY)

@@ -181,7 +181,7 @@ def price_history(entries: DataFrame) -> DataFrame:
     return (
         Timeline.of(_price_observations(entries), ["product_id"], ["ts"])
         .running(previous_price=nearest("price", inclusive=False))
-        .running(backwards=True, remaining=tally())
+        .alongside(backwards=True, remaining=tally())
         .where(changed)
         .running(backwards=True, successor=nearest(F.struct("ts", "remaining"), inclusive=False))
         .rows()

@@ -86,7 +86,7 @@ def reconcile_confirmations(placed: DataFrame, requests: DataFrame) -> DataFrame
     return (
         Timeline.of(steps, ["session_id"], ["seq"], distinct=True)
         .running(after_order=nearest("is_order", inclusive=False), orders=tally(is_order))
-        .running(backwards=True, next=nearest(F.struct("seq", "is_order"), inclusive=False))
+        .alongside(backwards=True, next=nearest(F.struct("seq", "is_order"), inclusive=False))
         .rows()
         .where(is_order | ~F.col("after_order").eqNullSafe(True))
         .withColumns({"status": status, "confirmation_seq": confirmation_seq})
@@ -265,7 +265,7 @@ def _line_spans(history: Timeline, counter: str, counted: Column) -> DataFrame:
     return (
         history.where(counted | (F.col("change") != 0))
         .running(within=["epoch"], backwards=True, epoch_end=greatest(counter))
-        .running(
+        .alongside(
             within=["epoch", "product_id"],
             backwards=True,
             next_change=nearest(F.when(F.col("change") != 0, F.col(counter)), inclusive=False),

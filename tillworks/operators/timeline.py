@@ -99,6 +99,8 @@ class Timeline:
     order: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
+    # The hot rows as the last ``running`` stored them, unless another step has come since.
+    stored: DataFrame | None = None
 
     @classmethod
     def of(
@@ -124,11 +126,22 @@ class Timeline:
         self, *, within: Sequence[str] = (), backwards: bool = False, **folds: Fold
     ) -> Timeline:
         """Add a column for each fold, accumulated per key and per value of ``within``."""
+        stored = None if self.hot is None else materialize(self.hot)
+        start = replace(self, hot=stored, stored=stored)
+        return start.alongside(within=within, backwards=backwards, **folds)
+
+    def alongside(
+        self, *, within: Sequence[str] = (), backwards: bool = False, **folds: Fold
+    ) -> Timeline:
+        """Like ``running``, directly after one whose results these folds do not need.
+
+        The hot rows then need not be stored again.
+        """
         keys = [*self.keys, *within]
         ordinary = self.ordinary.withColumns(_windowed(folds, keys, self.order, backwards))
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        hot = _across_slices(self.hot, folds, keys, self.order, backwards)
+        hot = _across_slices(self.hot, self.stored, folds, keys, self.order, backwards)
         return replace(self, ordinary=ordinary, hot=hot)
 
     def derive(self, **columns: Column) -> Timeline:
@@ -146,7 +159,7 @@ class Timeline:
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a step that treats each row alone and passes on columns it does not know."""
         hot = None if self.hot is None else step(self.hot)
-        return replace(self, ordinary=step(self.ordinary), hot=hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot, stored=None)
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far, in no particular order."""
@@ -279,13 +292,18 @@ def _windowed(
 
 def _across_slices(
     rows: DataFrame,
+    stored: DataFrame,
     folds: Mapping[str, Fold],
     keys: Sequence[str],
     order: Sequence[str],
     backwards: bool,
 ) -> DataFrame:
-    """Fold each slice alone, after one extra row that carries in all the slices before it."""
-    rows = materialize(rows.withColumns({name: _column(f.value) for name, f in folds.items()}))
+    """Fold each slice alone, after one extra row that carries in all the slices before it.
+
+    The slices are summed up from ``stored``, a cheap copy of the same rows.
+    """
+    inputs = {name: _column(fold.value) for name, fold in folds.items()}
+    rows, stored = rows.withColumns(inputs), stored.withColumns(inputs)
     folds = {name: replace(fold, value=name) for name, fold in folds.items()}
 
     def summary(name: str) -> Column:
@@ -294,7 +312,7 @@ def _across_slices(
         position = F.when(F.col(name).isNotNull(), F.struct(*order))
         return (F.min_by if backwards else F.max_by)(name, position)
 
-    summaries = rows.groupBy(*keys, _SLICE).agg(*(summary(name).alias(name) for name in folds))
+    summaries = stored.groupBy(*keys, _SLICE).agg(*(summary(name).alias(name) for name in folds))
     earlier = {name: replace(fold, inclusive=False) for name, fold in folds.items()}
     earlier["_slices_before"] = tally(inclusive=False)
     carried = summaries.withColumns(_windowed(earlier, keys, [_SLICE], backwards))

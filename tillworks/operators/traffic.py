@@ -106,7 +106,7 @@ def page_transitions(requests: DataFrame) -> DataFrame:
     path = (
         Timeline.of(pages, ["session_id"], ["seq"], distinct=True)
         .running(previous=nearest("page", inclusive=False))
-        .running(backwards=True, following=nearest("page", inclusive=False))
+        .alongside(backwards=True, following=nearest("page", inclusive=False))
         .rows()
     )
 

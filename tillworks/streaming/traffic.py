@@ -18,7 +18,6 @@ from tillworks.operators.ranking import top_per_group
 from tillworks.operators.replay import EVENT_ORDER
 from tillworks.operators.spells import activity_slots, merge_spells
 from tillworks.operators.traffic import VIEW_TO_ADD, VISIT_GAP, product_touches, views_before_adds
-from tillworks.sources.folders import materialize
 from tillworks.sources.snapshots import Draft
 from tillworks.sources.tables import read_table
 from tillworks.streaming.live_tables import LiveTable, days_from, days_of, time_bounds
