@@ -111,7 +111,7 @@ def score_texts(documents: DataFrame, model: PitmanYorModel, waves: int = 2) ->
     and null ids are scored like any others, and other columns are ignored. A model that has learned
     nothing knows only the unknown word, and scores every text 0.
 
-    The shards are consulted in ``waves``, so that only one wave's shuffle is on disk at a time.
+    Shards are consulted and blocks scored in ``waves``, with one wave's shuffle on disk at a time.
     """
     scorer = _Scorer(model.layout, model.tokens, model.vocabulary, model.samples)
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
@@ -123,7 +123,9 @@ def score_texts(documents: DataFrame, model: PitmanYorModel, waves: int = 2) ->
             requests = blocks.mapInArrow(partial(scorer.ask, wave, waves), packed.PIECES)
             grams = model.grams.where(F.floor(F.col("shard") / route.branches) % waves == wave)
             replies.append(stored(route.look_up(requests, grams)))
-        scores = _with_replies(blocks, stack(*replies), scorer.score, schema)
+        turns = (F.pmod(F.xxhash64("block"), F.lit(waves)) == wave for wave in range(waves))
+        both = ((blocks.where(turn), stack(*replies).where(turn)) for turn in turns)
+        scores = stack(*(stored(_with_replies(*own, scorer.score, schema)) for own in both))
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     return stored_result(documents.sparkSession, compute)
@@ -292,11 +294,8 @@ class _Scorer:
 
     def score(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = WordBlock.of_row(rows.to_pylist()[0])
-        values, places = [], []
-        for length, (words, columns) in enumerate(_text_grams(block, self.layout.order)):
-            values.append(packed.answers(replies, self.layout.shards(length)))
-            places.append(np.append(np.unique(_keys(words), return_inverse=True)[1], -1)[columns])
-
+        places = [_places(*grams) for grams in _text_grams(block, self.layout.order)]
+        values = [packed.answers(replies, self.layout.shards(n)) for n in range(len(places))]
         counts = values[1][0]
         frequencies = (counts + 1) / (self.tokens + self.vocabulary + 1)
         per_token = {
@@ -309,20 +308,20 @@ class _Scorer:
         return pa.table({"doc_id": block.doc_ids, "n_tokens": block.lengths + 1} | per_text)
 
     def _predict(self, values: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
-        """Each token's mean probability, from each length's n-grams and the tokens' places there."""
+        """Each token's mean probability, from each length's values and the tokens' places."""
         by_token = np.empty(len(places[0]))
         by_gram = [np.full(1, 1 / (self.vocabulary + 1))] * self.samples
         for length, prior in enumerate(self.layout.priors, 1):
-            tokens = np.flatnonzero(places[length] >= 0)
-            examples = np.empty(values[length].shape[1], int)
-            examples[places[length][tokens]] = tokens
+            has_gram = places[length] >= 0
+            examples = np.empty(values[length].shape[1], np.int32)
+            examples[places[length][has_gram]] = np.flatnonzero(has_gram)
             parents, contexts = places[length - 1][examples], places[length - 1][examples - 1]
             for sample in range(self.samples):
                 dish = self._seats(values[length], length, sample, _AS_DISH)
                 above = self._seats(values[length - 1], length - 1, sample, _AS_CONTEXT)
                 restaurant = [seat[contexts] for seat in above]
                 by_gram[sample] = prior.predict(dish, restaurant, by_gram[sample][parents])
-            by_token[tokens] = (sum(by_gram) / self.samples)[places[length][tokens]]
+            by_token[has_gram] = (sum(by_gram) / self.samples)[places[length][has_gram]]
         return by_token
 
     def _seats(self, values: np.ndarray, length: int, sample: int, which: slice) -> list:
@@ -343,15 +342,13 @@ def _text_grams(block: WordBlock, order: int) -> Iterator[tuple[np.ndarray, np.n
     That is -1 for a token too near the start of its text.
     """
     vocabulary = np.append(block.vocabulary, _END)
-    tokens = np.insert(block.tokens, np.cumsum(block.lengths), len(block.vocabulary))
-    yield np.empty((0, 1), np.uint64), np.zeros(len(tokens), int)
+    tokens = np.insert(block.tokens.astype("i4"), np.cumsum(block.lengths), len(block.vocabulary))
+    yield np.empty((0, 1), np.uint64), np.zeros(len(tokens), np.int8)
     yield vocabulary[None], tokens
-    words, longest = vocabulary[tokens], ranges(2, block.lengths + 1)
     for length in range(2, order + 1):
-        ends = np.flatnonzero(longest >= length)
-        columns = np.full(len(tokens), -1)
-        columns[ends] = np.arange(len(ends))
-        yield np.array([words[ends - back] for back in reversed(range(length))]), columns
+        fits = ranges(2, block.lengths + 1) >= length
+        grams = [np.roll(tokens, back)[fits] for back in reversed(range(length))]
+        yield vocabulary[np.array(grams)], fits * fits.cumsum(dtype=np.int32) - 1
 
 
 def _keys(words: np.ndarray) -> np.ndarray:
@@ -362,6 +359,11 @@ def _keys(words: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _places(words: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Where each token's n-gram is among the sorted distinct keys, or -1."""
+    return np.append(np.unique(_keys(words), return_inverse=True)[1], -1).astype("i4")[columns]
+
+
 def _distinct(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and where each key is among them. Few are best found by hashing."""
     if length > 1:

@@ -44,6 +44,8 @@ def sample_tables(
         joining = log_stirling + np.log(size - 1 - discount * np.arange(1, size))
         log_stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
         dishes = order[bounds[size] : bounds[size + 1]]
+        if not len(dishes):
+            continue
         logits = log_stirling[:, None] + np.outer(np.arange(size), np.log(new_table[dishes]))
         mass = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
         tables[dishes] += (mass < draws[dishes] * mass[-1]).sum(axis=0)
