@@ -99,7 +99,8 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_pat
 def test_only_the_steps_made_within_a_block_are_discarded(spark, target):
     earlier = materialize(spark.range(3))
     with discarding_steps(spark):
-        step = materialize(earlier)
+        with discarding_steps(spark):
+            step = materialize(earlier, outlive_block=True)
         published = write_table(step, target, "numbers")
     assert not any(Path(urlparse(file).path).exists() for file in step.inputFiles())
     assert values(earlier, "id") == values(published, "id") == [0, 1, 2]

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Parquet options for a sorted table, so that a filter on its order reads little beside its rows.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
 
-_steps_to_discard: ContextVar[list[str] | None] = ContextVar("steps_to_discard", default=None)
+# The folders made within each open block of ``discarding_steps``, the innermost last.
+_steps_to_discard: ContextVar[tuple[list[str], ...]] = ContextVar("steps_to_discard", default=())
 
 
 class Folder:
@@ -91,18 +92,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    *,
+    options: Mapping[str, str] | None = None,
+    outlive_block: bool = False,
 ) -> DataFrame:
     """Compute rows once into the shared folder and read them back, in ``spark`` if given.
 
     This cuts lineage in a way that survives lost executors. Unlike ``checkpoint()``, it also
-    gives later steps column pruning and a true size to choose joins by.
+    gives later steps column pruning and a true size to choose joins by. With ``outlive_block``,
+    the innermost block of ``discarding_steps`` leaves the table to the one around it.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.options(**options or {}).parquet(path)
-    if (steps := _steps_to_discard.get()) is not None:
-        steps.append(path)
+    if blocks := _steps_to_discard.get()[: -1 if outlive_block else None]:
+        blocks[-1].append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -110,7 +116,7 @@ def materialize(
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that ``materialize`` created within it."""
     steps: list[str] = []
-    outer = _steps_to_discard.set(steps)
+    outer = _steps_to_discard.set((*_steps_to_discard.get(), steps))
     try:
         yield
     finally:

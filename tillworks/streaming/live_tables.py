@@ -6,7 +6,6 @@ in small Parquet pages, so that the reader can skip to a batch's keys.
 
 from collections import defaultdict
 from collections.abc import Container, Sequence
-from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -130,15 +129,13 @@ class StaticTable:
 
     def __init__(self, rows: DataFrame, key: str):
         self._rows, self._key, self._uses = rows, key, 0
-        # The stored copy must outlive the intermediate tables of the batch that makes it.
-        self._outside_batches = copy_context()
 
     def matching(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """The table's rows with a key that some of the given rows have."""
         self._uses += 1
         if self._uses == 2:
             ordered = self._rows.orderBy(self._key)
-            self._rows = self._outside_batches.run(materialize, ordered, options=SMALL_PAGES)
+            self._rows = materialize(ordered, options=SMALL_PAGES, outlive_block=True)
         wanted = rows.select(key).toDF(self._key)
         return _agreeing(self._rows, wanted, self._key if self._uses > 1 else None)
 

@@ -2,7 +2,9 @@
 
 import threading
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -89,14 +91,25 @@ def run_stream(
         if batch_id > open_snapshot(spark, target).marks.get("batch_id", -1):
             publish(batch, batch_id)
 
+    with discarding_steps(spark):
+        _follow(stream, publish_if_new, f"{target}/_stream", options)
+        if "batch_id" not in open_snapshot(spark, target).marks:
+            publish(no_rows(spark, stream.schema), -1)
+    return open_snapshot(spark, target)
+
+
+def _follow(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    options: StreamOptions,
+) -> None:
+    """Hand each micro-batch over until the stream ends, in the context of the calling thread."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.trigger(**trigger)
+    writer, in_context = stream.writeStream.trigger(**trigger), partial(copy_context().run, handle)
     with _STARTING:
-        query = writer.foreachBatch(publish_if_new).start(checkpointLocation=f"{target}/_stream")
+        query = writer.foreachBatch(in_context).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if "batch_id" not in open_snapshot(spark, target).marks:
-        publish(no_rows(spark, stream.schema), -1)
-    return open_snapshot(spark, target)
