@@ -1,7 +1,6 @@
 """Intermediate tables of corpus jobs, which are too large to leave behind."""
 
 from collections.abc import Callable
-from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ BROADCAST_BYTES = 16 * 2**20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
     """Compute rows into the shared folder, and free the shuffle files that it took.
 
     Spark would keep those until the plan happens to be garbage collected.
@@ -22,16 +21,15 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, outlive_block=outlive_block)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
 
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a computation, and discard the tables that it stored on the way."""
-    outside = copy_context()
     with discarding_steps(spark):
-        return outside.run(stored, compute())
+        return stored(compute(), outlive_block=True)
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
