@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import words
 from tillworks.llm import packed
+from tillworks.llm.arrays import distinct_places
 from tillworks.llm.subwords import PASSAGE_CHARS, passages, subwords
 from tillworks.llm.words import WHITE_SPACE, hashed_words, text_blocks
 
@@ -20,6 +21,13 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_placed_exactly_even_if_only_their_lowest_bits_differ(hashes):
+    distinct, places = distinct_places(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes))
+    assert distinct[places].tolist() == hashes
+
+
 def test_blocks_keep_every_text_whole_and_in_order():
     texts = ["x" * size for size in (10, 500, 0, 40, 90, 90, 90)] + [None]
     batches = pa.table({"text": texts}).to_batches(3)

@@ -60,3 +60,23 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order. Sorting is much faster here than ``np.unique``."""
     values = np.sort(values)
     return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))
+
+
+def distinct_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and where each hash is among them.
+
+    Sorting values is much faster than sorting indices. The indices therefore ride along in the
+    lowest bits, which leaves a second sort next to nothing to put right.
+    """
+    flat, bits = hashes.ravel(), hashes.size.bit_length()
+    order = np.sort(flat >> bits << bits | np.arange(flat.size, dtype=np.uint64))
+    order = order.view(np.int64) & (2**bits - 1)
+    ordered = flat[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = flat[order]
+    is_first = np.ones(flat.size, bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(flat.size, np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], places.reshape(hashes.shape)

@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import packed
-from tillworks.llm.arrays import mix, owners, ranges, run_hashes, sorted_distinct, starts_of, sums
+from tillworks.llm.arrays import (
+    distinct_places,
+    mix,
+    owners,
+    ranges,
+    run_hashes,
+    sorted_distinct,
+    starts_of,
+    sums,
+)
 from tillworks.llm.prefix_tree import PrefixTree
 from tillworks.llm.steps import stored, stored_result
 from tillworks.llm.words import WordBlock, each_row, word_blocks
@@ -140,7 +149,7 @@ def _block_shingles(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarra
     words, lengths = np.insert(block.vocabulary[block.tokens], ends, 0), block.lengths + padding
     counts = (lengths - width + 1).clip(min=0)
     shingles = run_hashes(words, width)[ranges(starts_of(lengths), counts)]
-    keys, places = np.unique(shingles, return_inverse=True)
+    keys, places = distinct_places(shingles)
     return keys, *np.divmod(sorted_distinct(owners(counts) << 32 | places), 2**32)
 
 

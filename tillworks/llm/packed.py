@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import mix
+from tillworks.llm.arrays import distinct_places, mix
 
 PIECES = "block long, shard long, keys binary, values binary"
 REPLIES = "block long, shard long, values binary"
@@ -207,7 +207,7 @@ def _cut(block: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray)
 def _distinct_keys(shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     """The sorted keys of some pieces, and for each piece where its own are among them."""
     each = [unpack_keys(keys) for keys in shard["keys"].to_pylist()]
-    keys, places = np.unique(np.concatenate(each), return_inverse=True)
+    keys, places = distinct_places(np.concatenate(each))
     return keys, np.split(places, np.cumsum([len(own) for own in each])[:-1])
 
 

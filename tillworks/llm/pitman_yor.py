@@ -18,13 +18,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import packed
-from tillworks.llm.arrays import GOLDEN, mix, ranges, sorted_distinct, starts_of, sums
+from tillworks.llm.arrays import (
+    GOLDEN,
+    distinct_places,
+    mix,
+    ranges,
+    sorted_distinct,
+    starts_of,
+    sums,
+)
 from tillworks.llm.seating import Prior, sample_tables
 from tillworks.llm.steps import stored, stored_result
 from tillworks.llm.words import WordBlock, each_row, ids_and_texts, text_blocks, word_blocks
@@ -137,7 +144,7 @@ def _count_grams(texts: DataFrame, layout: _Layout) -> DataFrame:
     def count_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(WordBlock.of_texts, text_blocks(batches)):
             for length, (words, columns) in enumerate(_text_grams(block, layout.order)):
-                keys, places = np.unique(_keys(words), return_inverse=True)
+                keys, places = distinct_places(_keys(words))
                 counts = np.bincount(places[columns[columns >= 0]])
                 contexts = np.empty((max(length - 1, 0), len(keys)), np.uint64)
                 contexts[:, places] = words[:-1]
@@ -201,7 +208,7 @@ class _Sampler:
         dishes, restaurants = [], []
         for shorter, keys in enumerate(related):
             values = packed.answers(replies, self.layout.shards(shorter), 1 + _SEATS)
-            seats, places = values[-1] - values[:-1], _distinct(keys, shorter)[1]
+            seats, places = values[-1] - values[:-1], distinct_places(keys)[1]
             dishes.append(seats[_AS_DISH].take(places[0], axis=1))
             restaurants.append(seats[_AS_CONTEXT].take(places[-1], axis=1))
 
@@ -214,7 +221,7 @@ class _Sampler:
         tables = sample_tables(customers, new_table, priors[length - 1].discount, seeds)
 
         own = counts - tables, counts - customers
-        keys, (parents, contexts) = _distinct(related[length - 1], length - 1)
+        keys, (parents, contexts) = distinct_places(related[length - 1])
         above = [np.zeros(len(keys), np.int64), sums(parents, own[0], len(keys))]
         above += [sums(contexts, shortfall, len(keys)) for shortfall in own]
         return pa.Table.from_batches(
@@ -361,15 +368,7 @@ def _keys(words: np.ndarray) -> np.ndarray:
 
 def _places(words: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Where each token's n-gram is among the sorted distinct keys, or -1."""
-    return np.append(np.unique(_keys(words), return_inverse=True)[1], -1).astype("i4")[columns]
-
-
-def _distinct(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, and where each key is among them. Few are best found by hashing."""
-    if length > 1:
-        return np.unique(keys, return_inverse=True)
-    places, distinct = pd.factorize(keys.ravel(), sort=True)
-    return distinct, places.reshape(keys.shape)
+    return np.append(distinct_places(_keys(words))[1], -1).astype("i4")[columns]
 
 
 def _dishes(row: dict) -> tuple[np.ndarray, np.ndarray]:
