@@ -44,6 +44,8 @@ _END = np.uint64(1)
 _SEATS = 4
 _AS_DISH, _AS_CONTEXT = slice(0, 2), slice(2, 4)
 _BYTES_PER_WORD = 6
+# Few of a shard's n-grams are repeated, so the sampler takes those of several shards together.
+_SHARDS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -179,6 +181,20 @@ def _count_grams(texts: DataFrame, layout: _Layout) -> DataFrame:
     return layout.route.deliver(sent, additive=1).groupBy("shard").applyInArrow(count_shard, schema)
 
 
+def _dish_blocks(counted: DataFrame) -> DataFrame:
+    """The ``repeated`` n-grams of each ``length`` in numbered blocks, sorted by key in each."""
+
+    def merge(shards: pa.Table) -> pa.Table:
+        repeated = np.hstack([packed.unpack(own) for own in shards["repeated"].to_pylist()])
+        order = np.argsort(_keys(repeated[1:].view(np.uint64)), kind="stable")
+        block = shards.select(["length", "block"])[:1]
+        return block.append_column("repeated", pa.array([packed.pack(*repeated[:, order])]))
+
+    block = F.floor(F.col("shard") / _SHARDS_PER_BLOCK).alias("block")
+    grouped = counted.select("length", block, "repeated").groupBy("length", "block")
+    return grouped.applyInArrow(merge, "length long, block long, repeated binary")
+
+
 @dataclass(frozen=True)
 class _Sampler:
     """The work of a Gibbs step on a block of repeated n-grams of one length."""
@@ -246,15 +262,18 @@ def _sample_seats(counted: DataFrame, sampler: _Sampler, burn_in: int, samples:
     """One piece per shard with the sampled shortfalls, in the places that the model has them."""
     order, route = sampler.layout.order, sampler.layout.route
     is_longest = F.col("shard") >= sampler.layout.shards(order).start
-    blocks = counted.select("length", F.col("shard").alias("block"), "repeated")
+    blocks = stored(_dish_blocks(counted))
     counts = stored(blocks.where(F.col("length") < order).mapInArrow(sampler.counts, packed.PIECES))
+    levels = {}
+    for length in range(order, 0, -1):
+        dishes = blocks.where(F.col("length") == length)
+        levels[length] = dishes, stored(dishes.mapInArrow(sampler.ask, packed.PIECES))
     # With no shortfalls yet, the chain starts with every customer at a table of their own.
     shortfalls, kept = {}, []
     for sweep in range(burn_in + samples):
-        for length in range(order, 0, -1):
-            dishes = blocks.where(F.col("length") == length)
+        for length, (dishes, requests) in levels.items():
             seating = route.deliver(stack(counts, *shortfalls.values()).where(~is_longest))
-            replies = route.look_up(dishes.mapInArrow(sampler.ask, packed.PIECES), seating)
+            replies = route.look_up(requests, seating)
             reseated = _with_replies(dishes, replies, partial(sampler.reseat, sweep), packed.PIECES)
             shortfalls[length] = stored(reseated.where(~is_longest | F.lit(sweep >= burn_in)))
         if sweep >= burn_in:
