@@ -114,6 +114,9 @@ class LiveTable:
         if self.key and not kept:
             # With no older folder left to mask, deletions can be forgotten.
             changes = changes.where(~F.col(DELETED))
+        if self.sorted_by and not self.dated_by and (folded or not kept):
+            # A folder that will last gives each key to one file, so that the others stay closed.
+            changes = changes.repartitionByRange(self.sorted_by, *self.key)
         partition_by = "day" if self.dated_by else None
         snapshot.write_after(self.name, kept, changes, partition_by, self.key, self.sorted_by)
         written = snapshot.list_partitions(self.name) if self.dated_by else [""]

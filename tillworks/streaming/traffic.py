@@ -23,7 +23,7 @@ from tillworks.sources.tables import read_table
 from tillworks.streaming.live_tables import LiveTable, days_from, days_of, time_bounds
 from tillworks.streaming.runner import DRAIN, StreamOptions, read_stream, run_stream
 
-PAGE_TRAFFIC = LiveTable("page_traffic", ["hour_start", "page"])
+PAGE_TRAFFIC = LiveTable("page_traffic", ["hour_start", "page"], dated_by="hour_start")
 TRENDING = LiveTable("trending", ["window_start", "place"])
 VISITS = LiveTable("visits", ["session_id", "ended_at"], "ended_at", sorted_by="session_id")
 MATCHED_ADDS = LiveTable("matched_adds", ["seq"])
@@ -47,10 +47,11 @@ def stream_page_traffic(
     def apply(new: DataFrame, snapshot: Draft) -> None:
         hits = new.select(hour_start, "page", "session_id")
         newcomers = _SESSION_HOURS.add_unseen(snapshot, hits, "page", "session_id")
+        days = days_of(hits, "hour_start")
         parts = stack(
             hits.withColumn("request_count", F.lit(1)),
             newcomers.withColumn("sessions", F.lit(1)),
-            PAGE_TRAFFIC.matching(snapshot, hits.select(*PAGE_TRAFFIC.key)),
+            PAGE_TRAFFIC.matching(snapshot, hits.select(*PAGE_TRAFFIC.key), days=days),
         )
         sums = (F.sum(name).alias(name) for name in ("request_count", "sessions"))
         PAGE_TRAFFIC.add(snapshot, parts.groupBy(*PAGE_TRAFFIC.key).agg(*sums))
