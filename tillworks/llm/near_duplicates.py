@@ -37,6 +37,9 @@ from tillworks.operators.joins import lookup, spread, stack
 PART_SETS = 256
 PART_SHINGLES = 250_000
 
+# Shingles seldom repeat within a block, so larger blocks would only take more memory.
+_BLOCK_BYTES = 4 * 2**20
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, part_sets: int = PART_SETS
@@ -121,7 +124,7 @@ def _shingle(documents: DataFrame, shingle_words: int, min_percent: int) -> Data
     One that may link also has the shingles that are ``shared`` with others, most frequent first,
     and the ``rarest`` of them, of which any linked document must hold one among its own.
     """
-    blocks = word_blocks(documents)
+    blocks = word_blocks(documents, _BLOCK_BYTES)
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
     route = packed.Route.for_keys(documents.sparkSession, words)
     shards = range(route.shards)

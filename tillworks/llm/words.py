@@ -50,11 +50,11 @@ class WordBlock(NamedTuple):
         return cls(pa.array(row["doc_ids"], pa.int64()), lengths, vocabulary.view("u8"), tokens)
 
 
-def word_blocks(documents: DataFrame) -> DataFrame:
+def word_blocks(documents: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
     """Store documents as numbered blocks, which later passes can meet again by ``block``."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(WordBlock.of_texts, text_blocks(batches)):
+        for block in map(WordBlock.of_texts, text_blocks(batches, size)):
             row = {name: [pack(getattr(block, name))] for name in WordBlock._fields[1:]}
             row["doc_ids"] = pa.ListArray.from_arrays([0, len(block.doc_ids)], block.doc_ids)
             yield pa.record_batch(row | {"n_words": [len(block.tokens)]})
