@@ -1,6 +1,8 @@
 """Intermediate tables of corpus jobs, which are too large to leave behind."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +13,18 @@ BROADCAST_BYTES = 16 * 2**20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session that is storing tables: how many, and the setting as the first one found it.
+_open_writes: dict[SparkSession, tuple[int, str]] = {}
+_open_writes_lock = threading.Lock()
+
 
 def stored(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
     """Compute rows into the shared folder, and free the shuffle files that it took.
 
     Spark would keep those until the plan happens to be garbage collected.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, outlive_block=outlive_block)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -48,3 +49,21 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     holder = names[0]
     fields = {name: F.col(holder)[name] for name in names}
     return rows.withColumn(holder, struct).withColumns(fields)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the setting on. Threads share a session, so the last one to leave restores it."""
+    with _open_writes_lock:
+        writes, before = _open_writes.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _open_writes[spark] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _open_writes_lock:
+            writes, before = _open_writes.pop(spark)
+            if writes > 1:
+                _open_writes[spark] = writes - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
