@@ -10,6 +10,9 @@ owners derived again, and so on until they hold still. Requests depend only on e
 each pass corrects at least the earliest mistake and the one stable answer is the true one. A pass
 may settle only one link of a chain of password changes, so the chains that are still moving after
 a few passes are settled in one ordered fold each, which the next pass confirms.
+
+A sign-in depends only on the accounts of its email. After the first pass, only the sessions that
+sign in with the email of a changed owner are therefore revisited, against those accounts alone.
 """
 
 import itertools
@@ -47,17 +50,20 @@ def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
     uses = uses.select("token", "seq", "op", "password")
     checker = _SigninChecker(uses, accounts, reset_digests, attempts)
     sessions = Slicing.measure(steps, ["session_id"], ["seq"])
-    certain, uncertain = steps.where(~is_op("signin")), steps.where(is_op("signin"))
-    profiles = materialize(_owned_profiles(steps, sessions))
+    profiles, revisited = materialize(_owned_profiles(steps, sessions)), steps
     for passes in itertools.count(1):
-        decided = stack(certain, checker.successes(uncertain, profiles))
-        assumed, profiles = profiles, materialize(_owned_profiles(decided, sessions))
-        if (moved := _changed_owners(assumed, profiles)).isEmpty():
+        logins = checker.successes(revisited.where(is_op("signin")), profiles)
+        decided = stack(revisited.where(~is_op("signin")), logins)
+        derived = materialize(_owned_profiles(decided, sessions))
+        if (moved := _changed_owners(profiles.join(revisited, "seq", "semi"), derived)).isEmpty():
             break
+        profiles = materialize(stack(profiles.join(revisited, "seq", "anti"), derived))
         if passes == PASSES_BEFORE_FOLDING:
             owners = materialize(settled_owners(sessions.line_up(steps), accounts, uses, moved))
             settled = steps.drop("account").join(owners.dropna(), "seq").select(*profiles.columns)
+            moved = stack(moved, profiles.join(owners, "seq", "semi"), settled)
             profiles = materialize(stack(profiles.join(owners, "seq", "anti"), settled))
+        revisited = materialize(_sessions_depending_on(moved, steps))
     return _final_accounts(requests, accounts, profiles, checker.successes(attempts, profiles))
 
 
@@ -74,9 +80,14 @@ class _SigninChecker:
 
     def successes(self, attempts: DataFrame, profiles: DataFrame) -> DataFrame:
         """The attempts that succeed, each with the lowest ``account`` that it opens."""
-        tries = lookup(attempts.drop("account"), self._candidates(profiles), _CREDENTIALS, "inner")
+        emails = attempts.select("email_key").distinct()
+        accounts = materialize(lookup(self._accounts.select(*_KEYED), emails, "email_key", "semi"))
+        uses = lookup(self._token_uses, accounts.select("token").distinct(), "token", "semi")
+        profiles = lookup(profiles, accounts, "account", "semi")
+        candidates = self._candidates(accounts, profiles)
+        tries = lookup(attempts.drop("account"), candidates, _CREDENTIALS, "inner")
         tries = (
-            self._by_token.line_up(stack(tries.drop("email_key"), self._token_uses))
+            self._by_token.line_up(stack(tries.drop("email_key"), uses))
             .running(verify=nearest(_request("verify")), reset=nearest(_request("reset")))
             .rows()
             .where(is_op("signin"))
@@ -90,14 +101,14 @@ class _SigninChecker:
             .agg(_lowest())
         )
 
-    def _candidates(self, profiles: DataFrame) -> DataFrame:
+    def _candidates(self, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
         """Each email and digest with the accounts that it may open at some time.
 
         Accounts with the same email, token, status and digest stay alike until a profile change
         sets one apart, so the lowest of those without such a change stands for them all.
         """
         changed = profiles.select("account").distinct()
-        unchanged = self._accounts.join(changed, "account", "anti")
+        unchanged = accounts.join(changed, "account", "anti")
 
         def stand_ins(*alike: str) -> DataFrame:
             fields = (f"account.{name}" for name in ("email_key", "token", "status", *alike))
@@ -214,8 +225,16 @@ def _owned_profiles(steps: DataFrame, sessions: Slicing) -> DataFrame:
 
 
 def _changed_owners(assumed: DataFrame, derived: DataFrame) -> DataFrame:
-    votes = stack(assumed, derived).groupBy("seq", "account.is_new", "account.origin_id").count()
-    return votes.where(F.col("count") == 1).select("seq")
+    """The ``seq`` of each profile change that moved, with each ``account`` that lost or won it."""
+    votes = stack(assumed, derived).groupBy("seq", "account").count()
+    return votes.where(F.col("count") == 1).drop("count")
+
+
+def _sessions_depending_on(owners: DataFrame, steps: DataFrame) -> DataFrame:
+    """All steps of the sessions that try to sign in with the email of some ``account``."""
+    emails = owners.select("account.email_key").distinct()
+    signins = lookup(steps.where(is_op("signin")), emails, "email_key", "semi")
+    return lookup(steps, signins.select("session_id").distinct(), "session_id", "semi")
 
 
 def _final_accounts(
