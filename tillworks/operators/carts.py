@@ -177,8 +177,12 @@ def admit_cart_adds(events: DataFrame, products: DataFrame) -> DataFrame:
 
 def refused_adds(events: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct adds that reach no cart, each with its ``reason``."""
-    adds = admit_cart_adds(events.where(F.col("op") == "add"), products)
-    return adds.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason").distinct()
+    return refusals(admit_cart_adds(events.where(F.col("op") == "add"), products))
+
+
+def refusals(decided: DataFrame) -> DataFrame:
+    """``refused_adds``, of events that ``admit_cart_adds`` has decided already."""
+    return decided.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason").distinct()
 
 
 def accumulate_carts(carts: DataFrame, adds: DataFrame) -> DataFrame:

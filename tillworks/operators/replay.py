@@ -39,14 +39,8 @@ def position() -> Column:
 
 def cart_actions(events: DataFrame, products: DataFrame) -> DataFrame:
     """Add each event's catalog ``price`` and its ``action``: its op, or 'none' if refused."""
-    op, positive = F.col("op"), F.col("quantity") > 0
-    valid = (
-        ((op == "add") & positive & F.col("listed"))
-        | ((op == "set") & positive)
-        | op.isin("remove", "clear", "checkout")
-    )
     priced = with_product(events, products, "listed", "price")
-    return priced.withColumn("action", F.when(valid, op).otherwise("none")).drop("listed")
+    return priced.withColumn("action", _action(F.col("listed"))).drop("listed")
 
 
 def opening_actions(saved: DataFrame) -> DataFrame:
@@ -70,6 +64,12 @@ def replay_carts(
     return final_lines(merge_actions(events, products, opening))
 
 
+def replay_admitted(events: DataFrame) -> DataFrame:
+    """``replay_carts`` from empty, for a log whose refused adds have been taken out already."""
+    actions = events.withColumn("action", _action(is_listed=F.lit(True)))
+    return final_lines(surviving_actions(actions.select(*ACTION_COLUMNS)))
+
+
 def merge_actions(events: DataFrame, products: DataFrame, kept: DataFrame | None) -> DataFrame:
     """The ``surviving_actions`` of some events and of actions kept before.
 
@@ -177,3 +177,13 @@ def cart_history(events: DataFrame, products: DataFrame) -> Timeline:
             subtotal=amount(unless_cleared("subtotal")),
         )
     )
+
+
+def _action(is_listed: Column) -> Column:
+    op, positive = F.col("op"), F.col("quantity") > 0
+    valid = (
+        ((op == "add") & positive & is_listed)
+        | ((op == "set") & positive)
+        | op.isin("remove", "clear", "checkout")
+    )
+    return F.when(valid, op).otherwise("none")

@@ -33,11 +33,11 @@ def carts_from_requests(
     Publishes ``carts``, each line with its cart's figures, and ``refused_adds``.
     """
     products, *logs = read_tables(spark, source, "products", "requests", "account_events")
-    events = materialize(requests.web_cart_events(*logs))
-    final = replay.replay_carts(events, products)
+    events = materialize(carts.admit_cart_adds(requests.web_cart_events(*logs), products))
+    final = replay.replay_admitted(events.where(F.col("outcome") == "ok"))
     lines = materialize(carts.cart_lines(final, products).drop("img", "stock"))
     with publishing(spark, target) as snapshot:
-        snapshot.write("refused_adds", carts.refused_adds(events, products))
+        snapshot.write("refused_adds", carts.refusals(events))
         return snapshot.write("carts", carts.with_cart_figures(lines))
 
 
