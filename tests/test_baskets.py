@@ -18,11 +18,19 @@ def carts() -> list[list[int]]:
     return [sorted(draw.sample(range(40 if size > 6 else 20), size)) for size in sizes]
 
 
+@pytest.fixture(params=["broadcast", "masks"])
+def either_method(request, monkeypatch) -> None:
+    """Run a test twice: with its large carts broadcast, and with them noted in bit masks."""
+    if request.param == "masks":
+        monkeypatch.setattr("tillworks.operators.baskets.FEW_PAIRS", 0)
+
+
 def baskets(spark, carts, large_cart) -> Baskets:
     lines = [cart_line(session, id) for session, cart in enumerate(carts) for id in cart]
     return Baskets.of(frame(spark, "saved_carts", lines), large_cart)
 
 
+@pytest.mark.usefixtures("either_method")
 @pytest.mark.parametrize("large_cart", [100, 20, 6, 0])
 def test_top_partners_do_not_depend_on_which_carts_are_large(spark, carts, large_cart):
     together = Counter(pair for cart in carts for pair in permutations(cart, 2))
@@ -34,6 +42,7 @@ def test_top_partners_do_not_depend_on_which_carts_are_large(spark, carts, large
     assert values(found, "product_id", "place", "other_id", "together") == expected
 
 
+@pytest.mark.usefixtures("either_method")
 @pytest.mark.parametrize("large_cart", [100, 6])
 def test_itemsets_do_not_depend_on_which_carts_are_large(spark, carts, large_cart):
     held = Counter(

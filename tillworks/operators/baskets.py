@@ -3,6 +3,7 @@
 Only an ordinary cart is paired with itself, which gives a bounded number of pairs per line. For
 large carts, each product instead notes which of them it is in, as one bit mask per *shelf* of 64
 carts. A pair's count is completed from the bits that the two products' notes have in common.
+Those steps only pay off for many pairs, so the lines of a few large carts are broadcast instead.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,10 @@ from tillworks.sources.folders import materialize
 
 # A cart with more lines than this is large.
 LARGE_CART = 256
+# Large carts with at most this many pairs in all are broadcast. That is under 80,000 lines.
+FEW_PAIRS = 10_000_000
+# The partners of one product are then counted in this many separate groups.
+_LANES = 16
 # Comparing a product with this many others first shows how good its top partners are at least.
 _YARDSTICKS = 64
 
@@ -31,13 +36,15 @@ class Baskets:
         lines: One row per session and product.
         count: The number of carts.
         popularity: The number of ``carts`` that hold each product.
-        large_carts: The large carts, if any, with a ``cart_no`` from 0 for the largest.
+        large_carts: The large carts, if any, with their ``size``.
+        large_pairs: A close upper bound on the pairs in the large carts, summed over them.
     """
 
     lines: DataFrame
     count: int
     popularity: DataFrame
     large_carts: DataFrame | None
+    large_pairs: float
 
     @classmethod
     def of(cls, carts: DataFrame, large_cart: int = LARGE_CART) -> "Baskets":
@@ -45,13 +52,14 @@ class Baskets:
         lines = materialize(carts.select(*LINE_KEY))
         sizes = lines.groupBy("session_id").agg(F.count("*").alias("size"))
         is_large = F.col("size") > large_cart
-        count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
-        by_size = [-F.col("size"), F.col("session_id")]
+        pairs = F.when(is_large, F.pow("size", 2) / 2)
+        count, large_pairs = sizes.agg(F.count("*"), F.zeroifnull(F.sum(pairs))).first()
         return cls(
             lines,
             count,
             materialize(lines.groupBy("product_id").agg(F.count("*").alias("carts"))),
-            numbered(sizes.where(is_large), by_size, "cart_no", start=0) if large_count else None,
+            sizes.where(is_large) if large_pairs else None,
+            large_pairs,
         )
 
 
@@ -133,13 +141,18 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
     if baskets.large_carts is None:
         return _ordinary_pairs(lines).where(F.col("together") >= min_together)
 
+    ordinary = _ordinary_pairs(lookup(lines, baskets.large_carts, "session_id", "anti"))
+    if top != 0 and baskets.large_pairs <= FEW_PAIRS:
+        few = lookup(lines, baskets.large_carts, "session_id", "semi")
+        return _both_ways(_with_few_carts(ordinary, few).where(F.col("together") >= min_together))
+
+    by_size = numbered(baskets.large_carts, [-F.col("size"), "session_id"], "cart_no", start=0)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("cart_no") % 64).cast("int"))
     notes = materialize(
-        lookup(lines, baskets.large_carts, "session_id", "inner")
+        lookup(lines, by_size, "session_id", "inner")
         .groupBy("product_id", F.shiftright("cart_no", 6).alias("shelf"))
         .agg(F.bit_or(bit).alias("mask"))
     )
-    ordinary = _ordinary_pairs(lookup(lines, baskets.large_carts, "session_id", "anti"))
     counts = _completed(ordinary, notes)
     if top != 0:
         both = stack(counts, _large_cart_pairs(notes, min_together, top))
@@ -157,6 +170,30 @@ def _ordinary_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_few_carts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The counts of ascending pairs, after adding carts that hold ``FEW_PAIRS`` at most.
+
+    The lines multiply only in the task that sums their pairs, so no such pair is shuffled.
+    """
+
+    def lane(product: str) -> Column:
+        return F.pmod(F.hash(product), F.lit(_LANES))
+
+    partners = F.broadcast(lines.select(*LINE_KEY).toDF("cart", "partner"))
+    in_lane = (F.col("session_id") == F.col("cart")) & (F.col("lane") == lane("partner"))
+    in_all_lanes = lines.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    rows = stack(pairs.withColumn("lane", lane("other_id")), in_all_lanes)
+    return (
+        spread(rows, "product_id", "lane")
+        .join(partners, in_lane & (F.col("product_id") < F.col("partner")), "left")
+        .withColumn("other_id", F.coalesce("other_id", "partner"))
+        .where(F.col("product_id") < F.col("other_id"))
+        .groupBy(*_PAIR, "lane")
+        .agg(F.sum(F.coalesce("together", F.lit(1))).alias("together"))
+        .drop("lane")
+    )
+
+
 def _completed(pairs: DataFrame, notes: DataFrame) -> DataFrame:
     """Add the large carts that each pair shares, walking the shorter of its two products' notes."""
     lengths = notes.groupBy("product_id").agg(F.count("*").alias("shelves"))
