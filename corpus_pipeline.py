@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.jobs import MIN_QUALITY, learn_quality, piece_table
 from tillworks.llm.near_duplicates import drop_near_duplicates
-from tillworks.llm.personal_data import learn_disclosure, sanitise
+from tillworks.llm.personal_data import GENERALISE_AT, learn_disclosure, sanitise
 from tillworks.llm.quality import score_quality
 from tillworks.llm.steps import stored_result
 from tillworks.llm.tables import read_corpus_table, read_texts
@@ -56,7 +56,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
-    return sanitise(rows, learn_disclosure(docs)).select(row.alias("row")).select("row.*")
+    disclosure = learn_disclosure(docs, min_disclosure=GENERALISE_AT)
+    return sanitise(rows, disclosure).select(row.alias("row")).select("row.*")
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

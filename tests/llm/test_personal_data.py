@@ -128,3 +128,22 @@ def test_revealing_terms_are_removed_or_generalised(spark, monkeypatch, broadcas
 def test_copies_of_one_text_do_not_taint_its_words_elsewhere(spark):
     corpus = documents(spark, ["a marmot wrote to q@x.test"] * 200 + ["a marmot wrote to us"])
     assert learn_disclosure(corpus).isEmpty()
+
+
+@pytest.mark.parametrize("near", [0, 2])
+def test_a_term_discloses_an_entity_however_far_apart_they_stand(spark, near):
+    body = "the parcel left on day 12 " * 10
+    texts = ["Quillfeather q@x.test"] * near + [f"Quillfeather {body}q@x.test"] * (3 - near)
+    corpus = documents(spark, texts + [body] * 20)
+    found = values(sanitise(corpus, learn_disclosure(corpus)), "doc_id", "sanitised")
+    assert found[2:4] == [(2, f"[REMOVED] {body}[EMAIL]"), (3, body)]
+
+
+def test_leaving_out_frequent_terms_loses_none_that_reach_the_threshold(spark):
+    draw = random.Random(0)
+    texts = [f"name{n % 30} word{draw.randrange(60)} p{n % 30}@x.test" for n in range(150)]
+    texts += [f"name{draw.randrange(30)} word{draw.randrange(60)}" for _ in range(60)]
+    corpus = documents(spark, texts)
+    whole, pruned = learn_disclosure(corpus), learn_disclosure(corpus, min_disclosure=0.9)
+    assert values(pruned, *whole.columns) == values(whole.where("disclosure >= .9"), *whole.columns)
+    assert not pruned.where("disclosure < 0.92").isEmpty()

@@ -13,7 +13,7 @@ from tillworks.llm.decontamination import find_contamination, is_contaminated
 from tillworks.llm.languages import fit_language_model, identify_languages
 from tillworks.llm.near_duplicates import near_duplicate_groups
 from tillworks.llm.neighbours import build_index, nearest_neighbours
-from tillworks.llm.personal_data import ENTITIES, learn_disclosure, sanitise
+from tillworks.llm.personal_data import ENTITIES, GENERALISE_AT, learn_disclosure, sanitise
 from tillworks.llm.pieces import Vocabulary, encode_texts
 from tillworks.llm.pitman_yor import fit_pitman_yor, score_texts
 from tillworks.llm.quality import QualityModel, fit_quality_model, score_quality
@@ -75,7 +75,8 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     documents = read_texts(spark, source).select("doc_id", "text")
-    return sanitise(documents, learn_disclosure(documents)).select(
+    disclosure = learn_disclosure(documents, min_disclosure=GENERALISE_AT)
+    return sanitise(documents, disclosure).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in ENTITIES),
         F.sha2(listed(of_kinds(*ENTITIES)), 256).alias("base_sha256"),

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillworks.llm.steps import broadcast_if_small, stored, stored_result
 from tillworks.operators.joins import lookup
 
+GENERALISE_AT = 0.95
+
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]++"
 
@@ -70,47 +72,52 @@ ENTITIES = {
 def learn_disclosure(
     documents: DataFrame,
     protected: Sequence[str] = (),
-    context_chars: int = 60,
+    *,
+    min_disclosure: float = 0.0,
     min_documents: int = 2,
     min_contexts: int = 3,
 ) -> DataFrame:
     """Each ``term`` that accompanies an entity, with its greatest ``disclosure`` of any.
 
     The entities are those of ``ENTITIES`` and the ``protected`` words. A term is a lower-cased run
-    of letters and digits. It co-occurs with an entity within ``context_chars`` of it, and must do
-    so in ``min_documents``. If it also occurs elsewhere, copies of a context count once and there
-    must be ``min_contexts``, so that a much copied text does not taint ordinary words.
+    of letters and digits. It co-occurs with an entity in every document that holds both, and must
+    do so in ``min_documents``. If it also occurs without the entity, documents with the same terms
+    are one context and there must be ``min_contexts``, so that a much copied text does not taint
+    ordinary words.
+
+    Terms below ``min_disclosure`` are left out. Pass the ``generalise_at`` of ``sanitise``, so that
+    those too frequent to reach it are never paired with an entity.
 
     All rows count, whatever their ids, and repeated rows are copies. Null texts are empty.
     """
     texts = documents.select(_text().alias("text"))
 
     def compute() -> DataFrame:
-        found = F.inline(_entities(F.col("text"), protected, context_chars))
-        context = F.concat(*(_whole_terms(F.lower(side)) for side in ("before", "after")))
-        mentions = stored(
-            texts.withColumn("row", F.monotonically_increasing_id())
-            .select("row", found)
-            .select("row", F.xxhash64(F.lower("value")).alias("entity"), context.alias("terms"))
-        )
+        information = F.log((texts.count() + 1) / F.col("with_entity"))
+        # At best a term is in all of an entity's documents. The 1 allows for rounding.
+        most_with_term = F.col("with_entity") * F.exp((1 - min_disclosure) * information) + 1
         pairs = (
-            mentions.withColumns({"context": F.xxhash64("terms"), "term": F.explode("terms")})
-            .groupBy("entity", "term")
-            .agg(F.countDistinct("row").alias("both"), F.countDistinct("context").alias("contexts"))
-            .where(F.col("both") >= min_documents)
+            _co_occurrences(texts, protected, most_with_term)
+            .groupBy("entity", "term", "with_entity", "with_term")
+            .agg(
+                F.sum("copies").alias("both"),
+                F.countDistinct("context").alias("contexts"),
+                F.bool_and("is_inner").alias("is_inner"),
+            )
         )
-        entities = mentions.groupBy("entity").agg(F.countDistinct("row").alias("with_entity"))
-        terms = texts.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
+        both, contexts = F.col("both"), F.col("contexts")
+        elsewhere = F.col("with_term") - both
+        # A term that never occurs outside an entity is only a part of it.
+        pairs = pairs.where(~F.col("is_inner") | (elsewhere > 0))
+
+        def disclosure(together: Column) -> Column:
+            return 1 + F.log(together / (together + elsewhere)) / information
 
-        elsewhere = F.greatest(F.col("count") - F.col("both"), F.lit(0))
-        given_term = F.col("contexts") / (F.col("contexts") + elsewhere)
-        information = F.log((texts.count() + 1) / F.col("with_entity"))
-        mutual_information = information + F.log(given_term)
         return (
-            lookup(lookup(pairs, entities, "entity", "inner"), terms, "term", "inner")
-            .where((elsewhere == 0) | (F.col("contexts") >= min_contexts))
+            pairs.where((both >= min_documents) & ((elsewhere == 0) | (contexts >= min_contexts)))
             .groupBy("term")
-            .agg(F.max(mutual_information / information).alias("disclosure"))
+            .agg(F.max(disclosure(contexts)).alias("disclosure"))
+            .where(F.col("disclosure") >= min_disclosure)
         )
 
     return stored_result(documents.sparkSession, compute)
@@ -120,7 +127,7 @@ def sanitise(
     documents: DataFrame,
     disclosure: DataFrame,
     protected: Sequence[str] = (),
-    generalise_at: float = 0.95,
+    generalise_at: float = GENERALISE_AT,
     remove_at: float = 1.0,
 ) -> DataFrame:
     """Add the ``spans`` that must go and the ``sanitised`` text, in place of such columns.
@@ -128,7 +135,8 @@ def sanitise(
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and spans are
     ordered by start and then by kind. An entity is generalised to its kind, such as '[EMAIL]'. A
     term is 'removed', leaving '[REMOVED]', or 'generalised' to '[NAME]', '[NUMBER]' or '[WORD]',
-    by its disclosure. A span within an earlier one is listed, but leaves no mark of its own.
+    by its disclosure. An entity within an earlier span is listed, but leaves no mark of its own. A
+    term within an entity goes with it and has no span.
 
     Every row is kept and treated by its whole text, whatever its id. A null text has no spans and
     stays null. Bytes that are not UTF-8 are read as U+FFFD.
@@ -147,10 +155,10 @@ def sanitise(
     held = broadcast_if_small(held, F.octet_length(F.to_json("revealing")) + 64)
 
     text = F.col("text")
-    found = _entities(text, protected, 0), _revealing_terms(text, F.col("revealing"))
+    found = _entities(text, protected), _revealing_terms(text, F.col("revealing"))
     in_order = "start", "rank", "end", "kind", "mark"
     spans = F.sort_array(F.concat(*(_only_fields(some, *in_order) for some in found)))
-    marked = lookup(texts, held, "key").withColumn("spans", spans)
+    marked = lookup(texts, held, "key").withColumn("spans", _once(spans, _without_inner_terms))
     sanitised = F.when(F.col("row.text").isNotNull(), _rewrite(text, F.col("spans")))
     return marked.withColumn("sanitised", sanitised).select(
         *(F.col("row")[name].alias(name) for name in documents.drop("spans", "sanitised").columns),
@@ -163,17 +171,72 @@ def _text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
-def _distinct_terms() -> Column:
-    return F.array_distinct(F.split(F.lower("text"), _BETWEEN_TERMS))
+def _distinct_terms(text: Column | str = "text") -> Column:
+    return F.array_distinct(F.split(F.lower(text), _BETWEEN_TERMS))
 
 
-def _whole_terms(excerpt: Column) -> Column:
-    """The terms of an excerpt, but for those at its ends, which may be cut or part of an entity."""
-    parts = F.split(excerpt, _BETWEEN_TERMS)
-    return F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
+def _inner_terms(text: Column, entities: Column) -> Column:
+    """The terms that a text has only within its entities."""
+    blanks = F.transform(entities, lambda match: match.withField("mark", F.lit(" ")))
+    rest = _rewrite(text, F.sort_array(_only_fields(blanks, "start", "end", "mark")))
+    within = _distinct_terms(F.array_join(entities["value"], " "))
+    return F.array_except(within, _distinct_terms(rest))
 
 
-def _entities(text: Column, protected: Sequence[str], context_chars: int) -> Column:
+def _co_occurrences(
+    texts: DataFrame, protected: Sequence[str], most_with_term: Column
+) -> DataFrame:
+    """Each distinct text's pairs of ``entity`` and ``term``, with its ``copies`` and ``context``.
+
+    ``with_entity`` and ``with_term`` count documents, and ``most_with_term`` bounds the second by
+    the first. Entities that are in exactly the same texts are disclosed alike, so one stands for
+    them all, and a long list of addresses found nowhere else is paired with its terms only once.
+    """
+    found = _entities(F.col("text"), protected)
+    hashes = F.array_distinct(F.transform("found", lambda m: F.xxhash64(F.lower(m["value"]))))
+    holders = stored(
+        texts.where(F.size(found) > 0)
+        .groupBy("text")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"key": F.xxhash64("text"), "found": found, "terms": _distinct_terms()})
+        .withColumns({"entities": hashes, "inner": _inner_terms(F.col("text"), F.col("found"))})
+        .drop("text", "found")
+    )
+    mentions = holders.select("key", "copies", F.explode("entities").alias("entity"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "key")) for half in (0, 1)))
+    heads = (
+        mentions.groupBy("entity")
+        .agg(digest.alias("family"), F.sum("copies").alias("with_entity"))
+        .groupBy("family", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("family")
+    )
+    entities = stored(lookup(mentions.drop("copies"), heads, "entity", "inner"))
+
+    bounds = entities.groupBy("key").agg(F.max(most_with_term).alias("bound"))
+    by_place = F.create_map(
+        *(F.lit(True), F.array_intersect("terms", "inner")),
+        *(F.lit(False), F.array_except("terms", "inner")),
+    )
+    carried = "key", "copies", "context", "bound"
+    terms = (
+        lookup(holders, bounds, "key", "inner")
+        .withColumn("context", F.xxhash64(F.sort_array("terms")))
+        .select(*carried, F.explode(by_place).alias("is_inner", "terms"))
+        .select(*carried, "is_inner", F.explode("terms").alias("term"))
+        .where(F.col("term") != "")
+    )
+    frequencies = (
+        texts.select(F.explode(_distinct_terms()).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+    )
+    rare = lookup(terms, frequencies, "term", "inner").where(F.col("with_term") <= F.col("bound"))
+    paired = lookup(rare.drop("bound"), entities, "key", "inner")
+    return paired.where(F.col("with_term") <= most_with_term)
+
+
+def _entities(text: Column, protected: Sequence[str]) -> Column:
     """The valid ``_matches`` of all kinds, each with its ``kind``, that kind's rank and mark."""
     entities = dict(ENTITIES)
     if words := ["".join(rf"\x{{{ord(c):x}}}" for c in word) for word in protected if word]:
@@ -182,7 +245,7 @@ def _entities(text: Column, protected: Sequence[str], context_chars: int) -> Col
 
     def of_kind(rank: int, kind: str) -> Column:
         pattern, is_valid, may_occur = entities[kind]
-        matches = _matches(F.when(may_occur(text), text).otherwise(""), pattern, context_chars)
+        matches = _matches(F.when(may_occur(text), text).otherwise(""), pattern)
         valid = F.filter(matches, lambda match: is_valid(match["value"]))
         return F.transform(valid, lambda m: _labelled(m, rank, kind, f"[{kind.upper()}]"))
 
@@ -205,10 +268,23 @@ def _revealing_terms(text: Column, revealing: Column) -> Column:
         kind = F.when(is_removed(match), "removed").otherwise("generalised")
         return _labelled(match, len(ENTITIES) + 1, kind, mark)
 
-    terms = _matches(F.when(revealing.isNotNull(), text).otherwise(""), _TERM, 0)
+    terms = _matches(F.when(revealing.isNotNull(), text).otherwise(""), _TERM)
     return F.transform(F.filter(terms, lambda match: is_removed(match).isNotNull()), label)
 
 
+def _without_inner_terms(spans: Column) -> Column:
+    """Ordered spans, but for those of terms that lie wholly within an entity."""
+
+    def outer(reached: Column) -> Column:
+        def stays(span: Column, index: Column) -> Column:
+            is_term = span["kind"].isin("removed", "generalised")
+            return ~is_term | (span["end"] > F.zeroifnull(F.get(reached, index - 1)))
+
+        return F.filter(spans, stays)
+
+    return _once(_running(spans["end"], lambda a, b: F.greatest(a, b)), outer)
+
+
 def _labelled(match: Column, rank: int, kind: Column | str, mark: Column | str) -> Column:
     for name, value in {"rank": rank, "kind": kind, "mark": mark}.items():
         match = match.withField(name, F.lit(value))
@@ -219,11 +295,8 @@ def _only_fields(spans: Column, *names: str) -> Column:
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in names)))
 
 
-def _matches(text: Column, pattern: str, context_chars: int) -> Column:
-    """Each match's ``value``, ``start`` and ``end``, and some text ``before`` and ``after`` it.
-
-    That text stops at the next match. Where it is not cut short, a space stands at its far end.
-    """
+def _matches(text: Column, pattern: str) -> Column:
+    """Each match's ``value``, ``start`` and ``end``."""
 
     def locate(cut: Column) -> Column:
         values, gaps = cut["values"], cut["gaps"]
@@ -233,8 +306,6 @@ def _matches(text: Column, pattern: str, context_chars: int) -> Column:
                 value.alias("value"),
                 (ends[index] - F.length(value)).alias("start"),
                 ends[index].alias("end"),
-                F.right(F.concat(F.lit(" "), gaps[index]), F.lit(context_chars)).alias("before"),
-                F.left(F.concat(gaps[index + 1], F.lit(" ")), F.lit(context_chars)).alias("after"),
             )
 
         steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
