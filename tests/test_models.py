@@ -11,7 +11,9 @@ from tests.crowded_shop import crowded_shop
 from tests.support import account_event, at, cart_line, frame, product, request, stored_rows, values
 from tillworks.models import checkout
 from tillworks.models.categories import CategoryModel
+from tillworks.models.recommender import Recommender
 from tillworks.models.segments import PAGE_COUNTS
+from tillworks.operators.baskets import FEW_PAIRS, LARGE_CART, Baskets
 from tillworks.plans import learning
 from tillworks.sources.snapshots import open_snapshot
 from tillworks.sources.tables import read_tables
@@ -66,6 +68,20 @@ def test_a_cart_with_nearly_everything_is_offered_the_rest(spark, shop):
     assert suggested == [(1, 1, 17), (1, 2, 300), (2, 1, 0), (2, 2, 1), (2, 3, 2), (2, 4, 3)]
 
 
+@pytest.mark.parametrize("few_pairs", [FEW_PAIRS, 0])
+def test_products_that_share_only_large_carts_suggest_each_other(spark, monkeypatch, few_pairs):
+    monkeypatch.setattr("tillworks.operators.baskets.FEW_PAIRS", few_pairs)
+    carts = [[1, 2, *range(n * LARGE_CART, (n + 1) * LARGE_CART - 1)] for n in (1, 2, 3)]
+    carts += [[1]] + [[3, 4, 5, 6]] * 4 + [[id] for id in range(10, 42)]
+    lines = [cart_line(session, id) for session, cart in enumerate(carts) for id in cart]
+    baskets = Baskets.of(frame(spark, "saved_carts", lines))
+    model = Recommender.fit(baskets, spark.range(4 * LARGE_CART))
+    suggested = model.recommend(baskets.lines.where("session_id = 3"))
+    share, boost = 3 / 40, (3 - 4 * 3 / 40) / (4 + 5)
+    best = values(suggested, "place", "product_id", "score")[0]
+    assert best == (1, 2, pytest.approx(share + boost))
+
+
 def test_checkouts_are_predicted_better_than_chance_by_a_model_that_reloads(
     spark, supplied, target
 ):

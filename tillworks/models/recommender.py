@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.models.holdout import is_test
-from tillworks.operators.baskets import Baskets, ordinary_partners
+from tillworks.operators.baskets import Baskets, all_partners
 from tillworks.operators.carts import LINE_KEY
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.ranking import numbered, top_per_group
@@ -21,8 +21,8 @@ from tillworks.operators.timeline import Timeline, tally
 SUGGESTIONS = 4
 MIN_BOOST = 0.001
 
-# A neighbour needs this many shared carts, not all of them large, and its boost is damped as if its
-# product had been in this many more carts without it.
+# A neighbour needs this many shared carts, and its boost is damped as if its product had been in
+# this many more carts without it.
 _MIN_TOGETHER = 2
 _DAMPING_CARTS = 5
 _MIN_TEST_CART = 3
@@ -48,7 +48,7 @@ class Recommender:
         beyond_chance = F.col("together") * (1 - 1 / F.col("lift"))
         own_carts = F.col("together") / F.col("confidence")
         boosts = (
-            ordinary_partners(baskets, _MIN_TOGETHER)
+            all_partners(baskets, _MIN_TOGETHER)
             .withColumn("boost", beyond_chance / (own_carts + _DAMPING_CARTS))
             .where(F.col("boost") > min_boost)
         )

@@ -70,9 +70,9 @@ def top_partners(baskets: Baskets, n: int = 4, min_together: int = 3) -> DataFra
     return _with_strength(top.select("product_id", "place", "other_id", "together"), baskets)
 
 
-def ordinary_partners(baskets: Baskets, min_together: int) -> DataFrame:
-    """All partners that share an ordinary cart with a product, counted over all carts."""
-    return _with_strength(_pair_counts(baskets, min_together, top=0), baskets)
+def all_partners(baskets: Baskets, min_together: int) -> DataFrame:
+    """All partners that share enough carts of any size with a product, with confidence and lift."""
+    return _with_strength(_pair_counts(baskets, min_together), baskets)
 
 
 def frequent_itemsets(
@@ -142,7 +142,7 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
         return _ordinary_pairs(lines).where(F.col("together") >= min_together)
 
     ordinary = _ordinary_pairs(lookup(lines, baskets.large_carts, "session_id", "anti"))
-    if top != 0 and baskets.large_pairs <= FEW_PAIRS:
+    if baskets.large_pairs <= FEW_PAIRS:
         few = lookup(lines, baskets.large_carts, "session_id", "semi")
         return _both_ways(_with_few_carts(ordinary, few).where(F.col("together") >= min_together))
 
@@ -153,10 +153,8 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
         .groupBy("product_id", F.shiftright("cart_no", 6).alias("shelf"))
         .agg(F.bit_or(bit).alias("mask"))
     )
-    counts = _completed(ordinary, notes)
-    if top != 0:
-        both = stack(counts, _large_cart_pairs(notes, min_together, top))
-        counts = both.groupBy(*_PAIR).agg(F.max("together").alias("together"))
+    both = stack(_completed(ordinary, notes), _large_cart_pairs(notes, min_together, top))
+    counts = both.groupBy(*_PAIR).agg(F.max("together").alias("together"))
     return counts.where(F.col("together") >= min_together)
 
 
