@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import documents, supplied, with_clashing_columns
 from tests.support import records, values
 from tillworks.llm import jobs, steps
-from tillworks.llm.personal_data import learn_disclosure, sanitise
+from tillworks.llm.personal_data import GENERALISE_AT, learn_disclosure, sanitise
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -90,9 +90,15 @@ def test_odd_rows(spark):
     }
     rows = [*expected, (None, "a@b" + ".c" * 200_000), (1, "")]
     corpus = with_clashing_columns(documents(spark, rows))
-    found = records(sanitise(corpus, learn_disclosure(corpus)))
+    disclosure = learn_disclosure(corpus)
+    found = records(sanitise(corpus, disclosure.where("key IS NULL")))
     assert len(found) == len(rows)
     assert all(row["sanitised"] == expected[row["text"]] for row in found)
+    # No term here ever occurs without its entity, so each goes from its own text.
+    bare = {raw: kept and re.sub("[a-z1éü]+", "[REMOVED]", kept) for raw, kept in expected.items()}
+    found = records(sanitise(corpus, disclosure))
+    assert len(found) == len(rows)
+    assert all(row["sanitised"] == bare[row["text"]] for row in found)
     assert {row[name] for row in found for name in ("row", "key", "term", "a.b")} == {"mine"}
     empty = documents(spark, [])
     assert sanitise(empty, learn_disclosure(empty)).isEmpty()
@@ -127,7 +133,21 @@ def test_revealing_terms_are_removed_or_generalised(spark, monkeypatch, broadcas
 
 def test_copies_of_one_text_do_not_taint_its_words_elsewhere(spark):
     corpus = documents(spark, ["a marmot wrote to q@x.test"] * 200 + ["a marmot wrote to us"])
-    assert learn_disclosure(corpus).isEmpty()
+    disclosure = learn_disclosure(corpus)
+    assert disclosure.where("key IS NULL").isEmpty()
+    assert sanitise(corpus, disclosure).where("sanitised NOT LIKE 'a marmot wrote to %'").isEmpty()
+
+
+def test_a_term_with_little_support_goes_only_where_its_entity_is(spark):
+    texts = ["Quillfeather q@x.test"] * 50 + ["Quillfeather sings", "ask Fenwort f@x.test"]
+    corpus = documents(spark, texts + ["ask us"] * 100)
+    found = sanitise(corpus, learn_disclosure(corpus, min_disclosure=GENERALISE_AT))
+    assert set(values(found, "sanitised")) == {
+        "[NAME] [EMAIL]",
+        "Quillfeather sings",
+        "ask [REMOVED] [EMAIL]",
+        "ask us",
+    }
 
 
 @pytest.mark.parametrize("near", [0, 2])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,6 +45,10 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_d
     model_file = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=str(model_file))
     texts = {row["doc_id"]: library.decode(row["piece_ids"]) for row in rows}
+    # A word that no other kept document has only ever accompanies the address, and goes with it.
+    others = " ".join(text for id, text in texts.items() if id != ids["private"])
+    common = set(re.findall(r"[^\W_]+", others.lower()))
+    private = re.sub(r"\w+", lambda m: m[0] if m[0].lower() in common else "[REMOVED]", private)
     assert {name: texts[id] for name, id in ids.items() if id in texts} == {
         "clean": clean,
         "original": copied,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.steps import broadcast_if_small, stored, stored_result
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, stack
 
 GENERALISE_AT = 0.95
 
@@ -80,10 +80,13 @@ def learn_disclosure(
     """Each ``term`` that accompanies an entity, with its greatest ``disclosure`` of any.
 
     The entities are those of ``ENTITIES`` and the ``protected`` words. A term is a lower-cased run
-    of letters and digits. It co-occurs with an entity in every document that holds both, and must
-    do so in ``min_documents``. If it also occurs without the entity, documents with the same terms
-    are one context and there must be ``min_contexts``, so that a much copied text does not taint
-    ordinary words.
+    of letters and digits. It co-occurs with an entity in every document that holds both.
+
+    A row with a ``key`` applies to the text of that hash, which holds the entity, and needs no
+    further support. A row without one applies to all texts. For that, the two must share
+    ``min_documents``. If the term also occurs without the entity, documents with the same terms are
+    one context and there must be ``min_contexts``, so that a much copied text does not taint
+    ordinary words elsewhere.
 
     Terms below ``min_disclosure`` are left out. Pass the ``generalise_at`` of ``sanitise``, so that
     those too frequent to reach it are never paired with an entity.
@@ -91,33 +94,35 @@ def learn_disclosure(
     All rows count, whatever their ids, and repeated rows are copies. Null texts are empty.
     """
     texts = documents.select(_text().alias("text"))
+    is_enough = F.col("disclosure") >= min_disclosure
 
     def compute() -> DataFrame:
         information = F.log((texts.count() + 1) / F.col("with_entity"))
         # At best a term is in all of an entity's documents. The 1 allows for rounding.
         most_with_term = F.col("with_entity") * F.exp((1 - min_disclosure) * information) + 1
-        pairs = (
-            _co_occurrences(texts, protected, most_with_term)
-            .groupBy("entity", "term", "with_entity", "with_term")
-            .agg(
-                F.sum("copies").alias("both"),
-                F.countDistinct("context").alias("contexts"),
-                F.bool_and("is_inner").alias("is_inner"),
-            )
+        together = stored(_co_occurrences(texts, protected, most_with_term))
+        pairs = together.groupBy("entity", "term", "with_entity", "with_term").agg(
+            F.sum("copies").alias("both"),
+            F.countDistinct("context").alias("contexts"),
+            F.bool_and("is_inner").alias("is_inner"),
         )
         both, contexts = F.col("both"), F.col("contexts")
         elsewhere = F.col("with_term") - both
         # A term that never occurs outside an entity is only a part of it.
         pairs = pairs.where(~F.col("is_inner") | (elsewhere > 0))
 
-        def disclosure(together: Column) -> Column:
-            return 1 + F.log(together / (together + elsewhere)) / information
+        def disclosure(shared: Column) -> Column:
+            return (1 + F.log(shared / (shared + elsewhere)) / information).alias("disclosure")
 
+        pairs = stored(pairs.select("*", disclosure(both)).where(is_enough))
+        mentions = together.select("key", "entity", "term")
+        beside_entity = lookup(mentions, pairs, ["entity", "term"], "inner")
+        is_supported = (both >= min_documents) & ((elsewhere == 0) | (contexts >= min_contexts))
+        anywhere = pairs.where(is_supported).select("term", disclosure(contexts)).where(is_enough)
         return (
-            pairs.where((both >= min_documents) & ((elsewhere == 0) | (contexts >= min_contexts)))
-            .groupBy("term")
-            .agg(F.max(disclosure(contexts)).alias("disclosure"))
-            .where(F.col("disclosure") >= min_disclosure)
+            stack(beside_entity, anywhere)
+            .groupBy("term", "key")
+            .agg(F.max("disclosure").alias("disclosure"))
         )
 
     return stored_result(documents.sparkSession, compute)
@@ -136,21 +141,27 @@ def sanitise(
     ordered by start and then by kind. An entity is generalised to its kind, such as '[EMAIL]'. A
     term is 'removed', leaving '[REMOVED]', or 'generalised' to '[NAME]', '[NUMBER]' or '[WORD]',
     by its disclosure. An entity within an earlier span is listed, but leaves no mark of its own. A
-    term within an entity goes with it and has no span.
+    term within an entity goes with it and has no span. A row of ``disclosure`` that has a ``key``
+    applies only to the text that it was learned from.
 
     Every row is kept and treated by its whole text, whatever its id. A null text has no spans and
     stays null. Bytes that are not UTF-8 are read as U+FFFD.
     """
     revealing = disclosure.where(F.col("disclosure") >= generalise_at)
-    revealing = broadcast_if_small(revealing, F.octet_length("term") + 64)
+    if "key" not in revealing.columns:
+        revealing = revealing.withColumn("key", F.lit(None).cast("bigint"))
+    anywhere = revealing.where(F.col("key").isNull()).drop("key")
+    anywhere = broadcast_if_small(anywhere, F.octet_length("term") + 64)
     texts = documents.select(F.struct("*").alias("row"), _text().alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("row.doc_id", "text"))
+    texts = texts.withColumn("key", F.xxhash64("text"))
     terms = texts.select("key", F.explode(_distinct_terms()).alias("term"))
     entry = F.struct("term", (F.col("disclosure") >= remove_at).alias("is_removed"))
     held = stored(
-        lookup(terms, revealing, "term", "inner")
+        stack(lookup(terms, anywhere, "term", "inner"), revealing.where(F.col("key").isNotNull()))
+        .groupBy("key", "term")
+        .agg(F.max("disclosure").alias("disclosure"))
         .groupBy("key")
-        .agg(F.map_from_entries(F.collect_set(entry)).alias("revealing"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("revealing"))
     )
     held = broadcast_if_small(held, F.octet_length(F.to_json("revealing")) + 64)
 
