@@ -114,7 +114,7 @@ def learn_disclosure(
         def disclosure(shared: Column) -> Column:
             return (1 + F.log(shared / (shared + elsewhere)) / information).alias("disclosure")
 
-        pairs = stored(pairs.select("*", disclosure(both)).where(is_enough))
+        pairs = pairs.select("*", disclosure(both)).where(is_enough)
         mentions = together.select("key", "entity", "term")
         beside_entity = lookup(mentions, pairs, ["entity", "term"], "inner")
         is_supported = (both >= min_documents) & ((elsewhere == 0) | (contexts >= min_contexts))
@@ -222,7 +222,7 @@ def _co_occurrences(
         .agg(F.min("entity").alias("entity"))
         .drop("family")
     )
-    entities = stored(lookup(mentions.drop("copies"), heads, "entity", "inner"))
+    entities = lookup(mentions.drop("copies"), heads, "entity", "inner")
 
     bounds = entities.groupBy("key").agg(F.max(most_with_term).alias("bound"))
     by_place = F.create_map(
