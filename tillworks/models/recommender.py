@@ -4,6 +4,9 @@ A product's score for a cart is the share of all carts that hold it, plus a boos
 product in the cart that has it as a neighbour. Carts and catalog are never crossed. A product
 without a boost can only win on popularity, and the most popular products that a cart lacks
 either lead the popularity ranking or closely follow one of the cart's own in it.
+
+A cart has many more boosts than lines. Neighbours therefore travel to their carts as lists, which
+are unpacked only in the task that sums them, and the number of tasks follows the number of boosts.
 """
 
 from dataclasses import dataclass
@@ -12,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.models.holdout import is_test
-from tillworks.operators.baskets import Baskets, all_partners
+from tillworks.operators.baskets import PAIRS_PER_ROW, Baskets, all_partners
 from tillworks.operators.carts import LINE_KEY
-from tillworks.operators.joins import lookup, stack
+from tillworks.operators.joins import lookup, spread, stack
 from tillworks.operators.ranking import numbered, top_per_group
 from tillworks.operators.timeline import Timeline, tally
+from tillworks.sources.folders import materialize
 
 SUGGESTIONS = 4
 MIN_BOOST = 0.001
@@ -26,6 +30,13 @@ MIN_BOOST = 0.001
 _MIN_TOGETHER = 2
 _DAMPING_CARTS = 5
 _MIN_TEST_CART = 3
+# A list holds about this many neighbours at most, and a lane this many of a cart's candidates.
+_LIST_LENGTH = 1_000
+_LANE_CANDIDATES = 100_000
+# Sums differ in their last bits from run to run, which must not reorder equal scores.
+_SCORE_DIGITS = 12
+
+_LISTED = ("rank", "share", "boost")
 
 
 @dataclass(frozen=True)
@@ -60,30 +71,92 @@ class Recommender:
 
     def recommend(self, lines: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
         """The ``n`` highest-scoring products of the whole catalog that each cart lacks."""
-        boosted = lookup(lines, self.neighbours, "product_id", "inner").select(
-            "session_id", F.col("other_id").alias("product_id"), "boost"
+        lists = materialize(self._neighbour_lists())
+        carts = materialize(self._measured_carts(lines, lists, n))
+        size = carts.agg(F.zeroifnull(F.sum("candidates"))).first()[0] / PAIRS_PER_ROW
+        lines = lookup(lines.select(*LINE_KEY), carts, "session_id")
+        # Lines without a session match no measurement, and are scored as one cart in one lane.
+        lines = lines.fillna({"lanes": 1, "floor": 0})
+        held = lookup(lines, self.popularity, "product_id", "inner").withColumn("held", F.lit(1))
+        boosted = lookup(lines, lists, "product_id", "inner")
+        # The candidates of a cart with several lanes part ways, so they travel one by one.
+        is_split = F.col("lanes") > 1
+        singles = stack(
+            held, self._popular_candidates(held, carts, n), _unpacked(boosted.where(is_split))
+        ).withColumns({name: F.array(name) for name in _LISTED})
+        lane = F.pmod(F.col("rank")[0], F.col("lanes")).alias("lane")
+        offers = stack(boosted.where(~is_split), singles).select(
+            "session_id", lane, "floor", "held", *_LISTED
+        )
+        at_best = F.col("share") + F.greatest("boost", F.lit(0)) + 10.0 ** (1 - _SCORE_DIGITS)
+        scored = (
+            _unpacked(spread(offers, "session_id", "lane", size=size))
+            .groupBy("session_id", "lane", "rank")
+            .agg(
+                F.zeroifnull(F.sum("boost")).alias("boost"),
+                *(F.max(name).alias(name) for name in ("share", "floor", "held")),
+            )
+            .where(F.col("held").isNull() & (at_best >= F.col("floor")))
+            .withColumn("score", F.round(F.col("share") + F.col("boost"), _SCORE_DIGITS))
+        )
+        order = [F.desc("score"), "rank"]
+        leaders = top_per_group(scored, ["session_id", "lane"], order, n)
+        best = top_per_group(leaders.drop("place"), ["session_id"], order, n)
+        named = lookup(best, self.popularity, "rank")
+        return named.select("session_id", "place", "product_id", "score")
+
+    def _neighbour_lists(self) -> DataFrame:
+        """Each product's neighbours as parallel lists, in several rows if there are many."""
+        parts = self.neighbours.groupBy("product_id").agg(
+            F.ceil(F.count("*") / _LIST_LENGTH).alias("parts")
+        )
+        others = self.popularity.withColumnRenamed("product_id", "other_id")
+        return (
+            lookup(lookup(self.neighbours, others, "other_id", "inner"), parts, "product_id")
+            .groupBy("product_id", F.pmod(F.hash("other_id"), F.col("parts")))
+            .agg(F.collect_list(F.struct(*_LISTED)).alias("list"))
+            .select("product_id", *(F.col("list")[name].alias(name) for name in _LISTED))
         )
-        candidates = (
-            stack(boosted, self._popular_candidates(lines, n), lines.withColumn("held", F.lit(1)))
-            .groupBy(*LINE_KEY)
-            .agg(F.zeroifnull(F.sum("boost")).alias("boost"), F.count("held").alias("held"))
-            .where(F.col("held") == 0)
+
+    def _measured_carts(self, lines: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+        """Each cart's ``size``, ``candidates`` and ``lanes``, and a ``floor`` for its best scores.
+
+        A cart lacks ``n`` of the products that rank up to its size plus ``n``, so no suggestion
+        scores less than the share of the last of those.
+        """
+        lengths = lists.groupBy("product_id").agg(F.sum(F.size("rank")).alias("length"))
+        candidates = F.sum(F.zeroifnull("length") + 1) + n
+        carts = (
+            lookup(lines, lengths, "product_id")
+            .groupBy("session_id")
+            .agg(F.count("*").alias("size"), candidates.alias("candidates"))
+            .withColumn("rank", F.col("size") + n)
+        )
+        lanes = F.ceil(F.col("candidates") / _LANE_CANDIDATES)
+        return lookup(carts, self.popularity, "rank").select(
+            "session_id",
+            "size",
+            "candidates",
+            F.when(F.col("session_id").isNull(), 1).otherwise(lanes).alias("lanes"),
+            F.zeroifnull("share").alias("floor"),
         )
-        # Sums differ in their last bits from run to run, which must not reorder equal scores.
-        score = F.round(F.col("share") + F.col("boost"), 12)
-        scored = lookup(candidates, self.popularity, "product_id").withColumn("score", score)
-        best = top_per_group(scored, ["session_id"], [F.desc("score"), "rank"], n)
-        return best.select("session_id", "place", "product_id", "score")
-
-    def _popular_candidates(self, lines: DataFrame, n: int) -> DataFrame:
-        ranked = lookup(lines, self.popularity, "product_id", "inner")
-        sizes = lines.groupBy("session_id").agg(F.count("*").alias("size"))
+
+    def _popular_candidates(self, held: DataFrame, carts: DataFrame, n: int) -> DataFrame:
         # The products sought rank no lower than the cart's size plus n.
-        near_top = lookup(ranked, sizes, "session_id").where(F.col("rank") < F.col("size") + n)
-        starts = stack(near_top, sizes.withColumn("rank", F.lit(0)))
+        near_top = held.where(F.col("rank") < F.col("size") + n)
+        starts = stack(near_top, carts.withColumn("rank", F.lit(0)))
         following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)).alias("rank")
-        wanted = starts.select("session_id", following)
-        return lookup(wanted, self.popularity, "rank", "inner").select(*LINE_KEY)
+        wanted = starts.select("session_id", "lanes", "floor", following)
+        deepest = carts.agg(F.zeroifnull(F.max("size"))).first()[0] + 2 * n
+        return lookup(wanted, self.popularity.where(F.col("rank") <= deepest), "rank", "inner")
+
+
+def _unpacked(lists: DataFrame) -> DataFrame:
+    """One row for each place in the parallel lists."""
+    others = (name for name in lists.columns if name != "rank")
+    places = lists.select(*others, F.posexplode("rank").alias("index", "rank"))
+    values = {name: F.get(name, F.col("index")) for name in ("share", "boost")}
+    return places.withColumns(values).drop("index")
 
 
 def hidden_lines(lines: DataFrame) -> DataFrame:

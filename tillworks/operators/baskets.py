@@ -24,6 +24,8 @@ FEW_PAIRS = 10_000_000
 _LANES = 16
 # Comparing a product with this many others first shows how good its top partners are at least.
 _YARDSTICKS = 64
+# Pairs of ids are narrow, so a task holds this many in the room of one ordinary row.
+PAIRS_PER_ROW = 4
 
 _PAIR = ["product_id", "other_id"]
 
@@ -38,6 +40,7 @@ class Baskets:
         popularity: The number of ``carts`` that hold each product.
         large_carts: The large carts, if any, with their ``size``.
         large_pairs: A close upper bound on the pairs in the large carts, summed over them.
+        ordinary_pairs: The same for all other carts.
     """
 
     lines: DataFrame
@@ -45,6 +48,7 @@ class Baskets:
     popularity: DataFrame
     large_carts: DataFrame | None
     large_pairs: float
+    ordinary_pairs: float
 
     @classmethod
     def of(cls, carts: DataFrame, large_cart: int = LARGE_CART) -> "Baskets":
@@ -52,14 +56,16 @@ class Baskets:
         lines = materialize(carts.select(*LINE_KEY))
         sizes = lines.groupBy("session_id").agg(F.count("*").alias("size"))
         is_large = F.col("size") > large_cart
-        pairs = F.when(is_large, F.pow("size", 2) / 2)
-        count, large_pairs = sizes.agg(F.count("*"), F.zeroifnull(F.sum(pairs))).first()
+        pairs = (F.sum(F.when(kind, F.pow("size", 2) / 2)) for kind in (is_large, ~is_large))
+        totals = sizes.agg(F.count("*"), *map(F.zeroifnull, pairs))
+        count, large_pairs, ordinary_pairs = totals.first()
         return cls(
             lines,
             count,
             materialize(lines.groupBy("product_id").agg(F.count("*").alias("carts"))),
             sizes.where(is_large) if large_pairs else None,
             large_pairs,
+            ordinary_pairs,
         )
 
 
@@ -138,13 +144,15 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
     """
     common = baskets.popularity.where(F.col("carts") >= min_together)
     lines = lookup(baskets.lines, common, "product_id", "semi")
+    size = baskets.ordinary_pairs / PAIRS_PER_ROW
     if baskets.large_carts is None:
-        return _ordinary_pairs(lines).where(F.col("together") >= min_together)
+        return _ordinary_pairs(lines, size).where(F.col("together") >= min_together)
 
-    ordinary = _ordinary_pairs(lookup(lines, baskets.large_carts, "session_id", "anti"))
+    ordinary = _ordinary_pairs(lookup(lines, baskets.large_carts, "session_id", "anti"), size)
     if baskets.large_pairs <= FEW_PAIRS:
         few = lookup(lines, baskets.large_carts, "session_id", "semi")
-        return _both_ways(_with_few_carts(ordinary, few).where(F.col("together") >= min_together))
+        counts = _with_few_carts(ordinary, few, size + baskets.large_pairs / PAIRS_PER_ROW)
+        return _both_ways(counts.where(F.col("together") >= min_together))
 
     by_size = numbered(baskets.large_carts, [-F.col("size"), "session_id"], "cart_no", start=0)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("cart_no") % 64).cast("int"))
@@ -158,8 +166,8 @@ def _pair_counts(baskets: Baskets, min_together: int, top: int | None = None) ->
     return counts.where(F.col("together") >= min_together)
 
 
-def _ordinary_pairs(lines: DataFrame) -> DataFrame:
-    by_cart = spread(lines, "session_id")
+def _ordinary_pairs(lines: DataFrame, size: float) -> DataFrame:
+    by_cart = spread(lines, "session_id", size=size)
     return _both_ways(
         by_cart.join(by_cart.withColumnRenamed("product_id", "other_id"), "session_id")
         .where(F.col("product_id") < F.col("other_id"))
@@ -168,7 +176,7 @@ def _ordinary_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_few_carts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_few_carts(pairs: DataFrame, lines: DataFrame, size: float) -> DataFrame:
     """The counts of ascending pairs, after adding carts that hold ``FEW_PAIRS`` at most.
 
     The lines multiply only in the task that sums their pairs, so no such pair is shuffled.
@@ -182,7 +190,7 @@ def _with_few_carts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     in_all_lanes = lines.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
     rows = stack(pairs.withColumn("lane", lane("other_id")), in_all_lanes)
     return (
-        spread(rows, "product_id", "lane")
+        spread(rows, "product_id", "lane", size=size)
         .join(partners, in_lane & (F.col("product_id") < F.col("partner")), "left")
         .withColumn("other_id", F.coalesce("other_id", "partner"))
         .where(F.col("product_id") < F.col("other_id"))

@@ -1,10 +1,15 @@
 """Combining tables in ways that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A step that holds its rows in memory gets one task for this many of them.
+TASK_ROWS_SETTING = "spark.tillworks.rowsPerTask"
+TASK_ROWS = 250_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -22,9 +27,25 @@ def lookup(
     return routed.join(routed_table, [*keys, "_route"], how).drop("_route")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows that are about to multiply, over all shuffle partitions however few they are now."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def tasks_for(spark: SparkSession, size: float) -> int:
+    """How many tasks it takes to hold ``size`` rows.
+
+    Adaptive execution cannot tell: it goes by compressed bytes, and never adds partitions.
+    """
+    return max(1, math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))))
+
+
+def partitions_for(spark: SparkSession, size: float) -> int:
+    """The session's shuffle partitions, or more if ``size`` rows need more tasks."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, size))
+
+
+def spread(rows: DataFrame, *keys: str, size: float = 0) -> DataFrame:
+    """Rows that are about to multiply, over all shuffle partitions however few they are now.
+
+    Given the ``size`` that they come to, they get as many more partitions as it needs.
+    """
+    return rows.repartition(partitions_for(rows.sparkSession, size), *keys)
 
 
 def stack(*tables: DataFrame | None) -> DataFrame:
