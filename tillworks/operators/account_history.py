@@ -13,6 +13,10 @@ a few passes are settled in one ordered fold each, which the next pass confirms.
 
 A sign-in depends only on the accounts of its email. After the first pass, only the sessions that
 sign in with the email of a changed owner are therefore revisited, against those accounts alone.
+
+Most of a log takes no part in this. The passes see only requests that precede a profile change,
+and the accounts that those name. Once the owners are known, an account that shares neither its
+email nor its token has a history of its own, and one ordered pass over that counts its sign-ins.
 """
 
 import itertools
@@ -25,7 +29,7 @@ from tillworks.operators.accounts import UNVERIFIED, VERIFIED
 from tillworks.operators.forms import MAX_PHOTO_BYTES, is_op, password_confirmed
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.password_chains import settled_owners
-from tillworks.operators.timeline import Slicing, nearest
+from tillworks.operators.timeline import Slicing, Timeline, nearest
 from tillworks.sources.folders import materialize
 
 # Most logs hold still within this many passes, and need no fold.
@@ -33,6 +37,7 @@ PASSES_BEFORE_FOLDING = 3
 
 _CREDENTIALS = ["email_key", "password"]
 _KEYED = ["account", "account.email_key", "account.token"]
+_IDENTITY = ["account.origin_id", "account.is_new"]
 
 
 def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -42,13 +47,22 @@ def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
     """
     requests = materialize(_effective_requests(events))
     accounts = materialize(_all_accounts(requests, users))
-    reset_digests = materialize(_reset_digests(requests, accounts))
-    attempts = materialize(_plausible_signins(requests, accounts, reset_digests))
-    steps = materialize(_steps_around_profiles(requests, accounts, attempts))
-
     uses = requests.where(is_op("verify", "reset") & F.col("token").isNotNull())
     uses = uses.select("token", "seq", "op", "password")
-    checker = _SigninChecker(uses, accounts, reset_digests, attempts)
+    early = materialize(_up_to_last_profile(requests))
+    shared = materialize(_shared_emails(accounts))
+    contested = materialize(_among(_signins(requests), "email_key", shared))
+
+    tried = stack(_signins(early), contested)
+    named = materialize(_among(accounts, "account.email_key", _hashes(tried, "email_key")))
+    named_uses = materialize(_among(uses, "token", _hashes(named, "account.token")))
+    reset_digests = materialize(_reset_digests(stack(tried, named_uses), named))
+    asked = stack(early, contested.withColumn("contested", F.lit(True)))
+    attempts = materialize(_plausible_signins(asked, named, reset_digests))
+    guesses = attempts.where(F.col("contested").isNull()).drop("contested")
+    steps = materialize(_steps_around_profiles(early, accounts, guesses))
+
+    checker = _SigninChecker(named_uses, named, reset_digests, attempts)
     sessions = Slicing.measure(steps, ["session_id"], ["seq"])
     profiles, revisited = materialize(_owned_profiles(steps, sessions)), steps
     for passes in itertools.count(1):
@@ -59,12 +73,18 @@ def replay_account_history(events: DataFrame, users: DataFrame) -> DataFrame:
             break
         profiles = materialize(stack(profiles.join(revisited, "seq", "anti"), derived))
         if passes == PASSES_BEFORE_FOLDING:
-            owners = materialize(settled_owners(sessions.line_up(steps), accounts, uses, moved))
+            owners = materialize(settled_owners(sessions.line_up(steps), named, named_uses, moved))
             settled = steps.drop("account").join(owners.dropna(), "seq").select(*profiles.columns)
             moved = stack(moved, profiles.join(owners, "seq", "semi"), settled)
             profiles = materialize(stack(profiles.join(owners, "seq", "anti"), settled))
         revisited = materialize(_sessions_depending_on(moved, steps))
-    return _final_accounts(requests, accounts, profiles, checker.successes(attempts, profiles))
+
+    sole = _among(accounts, "account.email_key", shared, "anti")
+    logins = stack(
+        _sole_logins(_signins(requests), sole, uses, profiles),
+        checker.successes(attempts.where("contested"), profiles).select(*_IDENTITY),
+    )
+    return _final_accounts(uses, accounts, profiles, logins)
 
 
 class _SigninChecker:
@@ -158,6 +178,45 @@ def _all_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def _signins(requests: DataFrame) -> DataFrame:
+    """The sign-ins that give both an email and a digest."""
+    signins = requests.where(is_op("signin")).dropna(subset=_CREDENTIALS)
+    return signins.select("session_id", "seq", "op", *_CREDENTIALS)
+
+
+def _hashes(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_hash")).distinct()
+
+
+def _among(rows: DataFrame, key: str, hashes: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose key has one of some hashes, which are far cheaper to join than texts.
+
+    This only narrows down the work. A collision adds rows that exact comparisons then decide.
+    """
+    return rows.join(hashes, F.xxhash64(key) == F.col("_hash"), how)
+
+
+def _up_to_last_profile(requests: DataFrame) -> DataFrame:
+    """Profile changes, and the requests before them that may alter their session's login."""
+    last_profiles = (
+        requests.where(is_op("profile")).groupBy("session_id").agg(F.max("seq").alias("until"))
+    )
+    steps = requests.where(is_op("signin", "verify", "logout", "profile"))
+    relevant = lookup(steps, last_profiles, "session_id", "inner")
+    return relevant.where(F.col("seq") <= F.col("until")).drop("until")
+
+
+def _shared_emails(accounts: DataFrame) -> DataFrame:
+    """The hashed emails of the accounts that share their email or their token with another."""
+
+    def repeated(key: str) -> DataFrame:
+        hashed = accounts.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_hash"))
+        return hashed.count().where(F.col("count") > 1).drop("count")
+
+    by_token = _among(accounts, "account.token", repeated("account.token"))
+    return stack(repeated("account.email_key"), _hashes(by_token, "account.email_key"))
+
+
 def _reset_digests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per email and token of an account, the digests set by the token and tried on the email.
 
@@ -193,24 +252,21 @@ def _plausible_signins(
     signins = lookup(requests.where(is_op("signin")), by_email, "email_key", "inner")
     signins = lookup(lookup(signins, by_digest, _CREDENTIALS), chosen, "password")
     guess = F.coalesce("exact", F.when(F.col("chosen") < F.col("seq"), F.col("lowest")))
-    guessed = signins.select("session_id", "seq", "op", *_CREDENTIALS, guess.alias("account"))
+    guessed = signins.select(
+        "session_id", "seq", "op", *_CREDENTIALS, "contested", guess.alias("account")
+    )
     return guessed.where(F.col("account").isNotNull())
 
 
-def _steps_around_profiles(
-    requests: DataFrame, accounts: DataFrame, attempts: DataFrame
-) -> DataFrame:
+def _steps_around_profiles(early: DataFrame, accounts: DataFrame, attempts: DataFrame) -> DataFrame:
     """Profile changes and what may alter the login before them, with the ``account`` logged in."""
-    first_holders = accounts.groupBy("account.token").agg(_lowest())
-    verifications = lookup(requests.where(is_op("verify")), first_holders, "token").withColumn(
+    verifications = early.where(is_op("verify"))
+    holders = _among(accounts, "account.token", _hashes(verifications, "token"))
+    first_holders = holders.groupBy("account.token").agg(_lowest())
+    verifications = lookup(verifications, first_holders, "token").withColumn(
         "account", F.when(_exists_at(F.col("seq")), F.col("account"))
     )
-    steps = stack(attempts, verifications, requests.where(is_op("logout", "profile")))
-    last_profiles = (
-        requests.where(is_op("profile")).groupBy("session_id").agg(F.max("seq").alias("until"))
-    )
-    relevant = lookup(steps, last_profiles, "session_id", "inner")
-    return relevant.where(F.col("seq") <= F.col("until")).drop("until", "token")
+    return stack(attempts, verifications, early.where(is_op("logout", "profile"))).drop("token")
 
 
 def _owned_profiles(steps: DataFrame, sessions: Slicing) -> DataFrame:
@@ -237,25 +293,60 @@ def _sessions_depending_on(owners: DataFrame, steps: DataFrame) -> DataFrame:
     return lookup(steps, signins.select("session_id").distinct(), "session_id", "semi")
 
 
+def _sole_logins(
+    signins: DataFrame, accounts: DataFrame, token_uses: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """The account of each successful sign-in, among accounts that share no email and no token."""
+    holders = accounts.select("account.email_key", "account.token", _created().alias("created"))
+    uses = lookup(token_uses, holders, "token", "inner")
+    uses = uses.where(F.coalesce(F.col("created") < F.col("seq"), F.col("seq").isNotNull()))
+    first_states = accounts.select(
+        *(f"account.{name}" for name in (*_CREDENTIALS, "status")),
+        _created().alias("seq"),
+        F.struct(*_IDENTITY).alias("account"),
+    )
+    history = (
+        stack(
+            first_states,
+            materialize(uses.select(*_CREDENTIALS, "seq", "op")),
+            profiles.select("account.email_key", "password", "seq", "op"),
+            signins.drop("session_id"),
+        )
+        .where(F.col("email_key").isNotNull())
+        .withColumn("_hash", F.xxhash64("email_key"))
+    )
+    sets_digest = F.col("op").isNull() | is_op("reset", "profile")
+    return (
+        # Many emails begin alike, so they sort much faster behind their hash.
+        Timeline.of(history, ["_hash", "email_key"], ["seq", "op"])
+        .running(
+            opened=nearest("account"),
+            digest=nearest(F.when(sets_digest, F.col("password"))),
+            state=nearest(F.when(is_op("verify"), VERIFIED).otherwise(F.col("status"))),
+        )
+        .rows()
+        .where(is_op("signin") & (F.col("password") == F.col("digest")))
+        .where(F.col("state") == VERIFIED)
+        .select("opened.*")
+    )
+
+
 def _final_accounts(
-    requests: DataFrame, accounts: DataFrame, profiles: DataFrame, signins: DataFrame
+    token_uses: DataFrame, accounts: DataFrame, profiles: DataFrame, logins: DataFrame
 ) -> DataFrame:
-    last_uses = (
-        requests.where(is_op("verify", "reset"))
-        .groupBy("token")
-        .agg(*(F.max(_request(op)).alias(op) for op in ("verify", "reset")))
+    last_uses = token_uses.groupBy("token").agg(
+        *(F.max(_request(op)).alias(op) for op in ("verify", "reset"))
+    )
+    last_profiles = profiles.groupBy(*_IDENTITY).agg(
+        F.max(_request("profile", "full_name")).alias("profile")
     )
     per_account = (
-        stack(accounts, profiles, signins)
-        .groupBy("account")
-        .agg(
-            F.max(F.when(F.col("op").isNull(), F.col("full_name"))).alias("first_name"),
-            F.max(_request("profile", "full_name")).alias("profile"),
-            F.count_if(is_op("signin")).alias("signins"),
-        )
-        .withColumn("token", F.col("account.token"))
+        accounts.select("*", *_IDENTITY, "account.token")
+        .join(last_profiles, logins.columns, "left")
+        .join(logins.groupBy(*logins.columns).count(), logins.columns, "left")
+        .withColumn("signins", F.zeroifnull("count"))
     )
-    name = F.when(F.col("profile").isNull(), F.col("first_name"))
+    name = F.when(F.col("profile").isNull(), F.col("full_name"))
     return lookup(per_account, last_uses, "token").select(
         F.when(F.col("account.is_new"), "signup").otherwise("existing").alias("origin"),
         "account.origin_id",
@@ -274,6 +365,11 @@ def _request(op: str, *fields: str) -> Column:
     return F.when(is_op(op), F.struct("seq", "password", *fields))
 
 
+def _created() -> Column:
+    """The ``seq`` of an account's sign-up; null if it is older than the log."""
+    return F.when(F.col("account.is_new"), F.col("account.origin_id"))
+
+
 def _exists_at(seq: Column) -> Column:
     return seq.isNotNull() & (~F.col("account.is_new") | (F.col("account.origin_id") < seq))
 
