@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, settings, values
-from tillworks.operators.joins import lookup
+from tests.support import assert_matches_sql, at, settings, values
+from tillworks.operators.joins import TASK_ROWS_SETTING, lookup
 from tillworks.operators.ranking import numbered
 from tillworks.operators.timeline import (
     Timeline,
@@ -18,6 +18,8 @@ from tillworks.operators.timeline import (
     tally,
     total,
 )
+from tillworks.plans.orders import repeated_orders
+from tillworks.plans.orders_sql import REPEATED_ORDERS
 
 
 def table(spark, rows):
@@ -73,6 +75,22 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
     assert timeline.hot.where(F.pow((F.col("position") - 1) * 3, 2) != F.col("seq")).isEmpty()
 
 
+def test_no_task_holds_more_rows_as_the_table_outgrows_the_shuffle_partitions(spark):
+    key = F.when(F.col("id") % 10 == 0, -1).otherwise(F.col("id") % 5_000)
+    rows = spark.range(200_000).withColumn("key", key)
+    with settings(spark, {TASK_ROWS_SETTING: "10000"}):
+        folded = Timeline.of(rows, ["key"], ["id"]).running(position=tally())
+        sizes = values(folded.ordinary.groupBy(F.spark_partition_id()).count(), "count")
+    assert (sum(sizes), folded.hot.count()) == (180_000, 20_000)
+    assert max(sizes) < 12_000
+
+
+def test_repeated_orders_are_the_same_in_many_small_tasks(spark, data_dir, sliced):
+    source = str(data_dir / "sf0.01")
+    with settings(spark, {TASK_ROWS_SETTING: "400"}):
+        assert_matches_sql(repeated_orders(spark, source), source, REPEATED_ORDERS, min_rows=100)
+
+
 def test_nothing_is_sliced_without_a_hot_key(spark):
     rows = spark.range(100_000).withColumn("key", F.col("id") % 1_000)
     assert Timeline.of(rows, ["key"], ["id"]).hot is None

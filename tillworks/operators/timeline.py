@@ -7,6 +7,9 @@ slice from the sums of those before it. The results are the same either way.
 
 Hot keys and their cuts are found from a sample, as for a range shuffle. The sample only decides
 where work runs, and never which rows count.
+
+A task holds its rows once for every order that they are folded in. The number of tasks therefore
+follows the number of rows, and a key that would overfill one task is hot.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import stack
+from tillworks.operators.joins import partitions_for, spread, stack, tasks_for
 from tillworks.sources.folders import materialize
 
 # A key is hot if it alone would overfill an average shuffle partition and has more rows than this.
@@ -72,23 +75,30 @@ def nearest(value: Column | str, inclusive: bool = True) -> Fold:
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the hot keys of a table are cut. One measurement can serve many timelines."""
+    """A table's size and where its hot keys are cut. One measurement can serve many timelines."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: pa.Table | None
+    size: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
         """Count the rows and, unless they are too few for any key to be hot, sample them."""
-        return cls(tuple(keys), tuple(order), _hot_key_cuts(rows, keys, order))
+        size = rows.count()
+        return cls(tuple(keys), tuple(order), _hot_key_cuts(rows, size, keys, order), size)
 
     def line_up(self, rows: DataFrame) -> Timeline:
         """The timeline of rows whose key and order columns are typed like the measured ones."""
         hot = None
         if self.cuts:
             rows, hot = _split(rows, self.keys, self.order, self.cuts)
-        return Timeline(self.keys, self.order, rows.repartition(*self.keys), hot)
+        spark = rows.sparkSession
+        # Adaptive execution may merge the partitions of a small table, down to one for each core.
+        fewest = min(spark.sparkContext.defaultParallelism, partitions_for(spark, 0))
+        if tasks_for(spark, self.size) <= fewest:
+            return Timeline(self.keys, self.order, rows.repartition(*self.keys), hot)
+        return Timeline(self.keys, self.order, spread(rows, *self.keys, size=self.size), hot)
 
 
 @dataclass(frozen=True)
@@ -228,17 +238,18 @@ def count_recent(
     return counts.where("_reads").select(*rows.columns, name)
 
 
-def _hot_key_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+def _hot_key_cuts(
+    rows: DataFrame, size: int, keys: Sequence[str], order: Sequence[str]
+) -> pa.Table | None:
     """Per hot key, its hash and the ascending positions at which to cut it.
 
-    The sample and the cuts both grow with the number of shuffle partitions and not with the
-    data: all keys together get about ``_SLICES_PER_PARTITION`` cuts per partition.
+    The sample and the cuts both grow only with the number of partitions: all keys together get
+    about ``_SLICES_PER_PARTITION`` cuts per partition.
     """
-    settings = rows.sparkSession.conf
-    size = rows.count()
+    spark = rows.sparkSession
     hot_size = max(
-        int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))),
-        size // int(settings.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))),
+        size // partitions_for(spark, size),
         1,
     )
     if size <= hot_size:
