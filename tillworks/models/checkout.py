@@ -11,7 +11,8 @@ from tillworks.functions.requests import SHOP_PAGES, posts_to_cart, query_param,
 from tillworks.functions.times import micros_between
 from tillworks.models.holdout import split_name
 from tillworks.operators.catalog import with_product
-from tillworks.operators.ranking import top_per_group
+from tillworks.operators.timeline import Timeline, tally
+from tillworks.sources.folders import materialize
 
 OPENING_REQUESTS = 5
 
@@ -27,25 +28,44 @@ def opening_features(requests: DataFrame, products: DataFrame) -> DataFrame:
         posts_to_cart("product_id").alias("adds"),
         posts_to_cart("update").alias("updates"),
         posts_to_cart("placeorder").alias("submits"),
-    ).distinct()
-    opening = top_per_group(actions, ["session_id"], ["seq"], OPENING_REQUESTS)
-    sessions = (
-        with_product(opening, products, "price")
-        .groupBy("session_id")
+    )
+    opening = (
+        Timeline.of(actions, ["session_id"], ["seq"], distinct=True, like=requests)
+        .running(place=tally())
+        .rows()
+        .where(F.col("place") <= OPENING_REQUESTS)
+    )
+
+    def at(place: int, name: str) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col(name)))
+
+    sessions = materialize(
+        opening.groupBy("session_id")
         .agg(
-            F.array(*(feature.cast("double") for feature in _features())).alias("features"),
-            F.max(F.when(F.col("place") == OPENING_REQUESTS, F.col("seq"))).alias("opening_end"),
+            F.array(*(feature.cast("double") for feature in _behaviour())).alias("behaviour"),
+            F.array(*(at(n + 1, "product_id") for n in range(OPENING_REQUESTS))).alias("named"),
+            at(OPENING_REQUESTS, "seq").alias("opening_end"),
         )
         .where(F.col("opening_end").isNotNull())
     )
+    # Most requests name no product, and a join would send all of those to one task.
+    product_id = F.explode(F.array_distinct("named")).alias("product_id")
+    prices = (
+        with_product(sessions.select("session_id", product_id).dropna(), products, "price")
+        .groupBy("session_id")
+        .agg(F.max("price").alias("price"))
+    )
     last_submits = (
         requests.where(posts_to_cart("placeorder"))
         .groupBy("session_id")
         .agg(F.max("seq").alias("last_submit"))
     )
-    label = F.coalesce(F.col("last_submit") > F.col("opening_end"), F.lit(False))
-    return sessions.join(last_submits, "session_id", "left").select(
-        "session_id", split_name("session_id").alias("split"), label.alias("label"), "features"
+    label = F.coalesce(F.col("last_submit") > F.col("opening_end"), F.lit(False)).alias("label")
+    features = F.array_append("behaviour", F.log1p(F.greatest("price", F.lit(0)))).alias("features")
+    return (
+        sessions.join(prices, "session_id", "left")
+        .join(last_submits, "session_id", "left")
+        .select("session_id", split_name("session_id").alias("split"), label, features)
     )
 
 
@@ -53,7 +73,7 @@ def fit(sessions: DataFrame) -> LogisticRegressionModel:
     """A logistic regression on the training sessions."""
     # One featureless example of each label keeps the fit defined when a label never occurs.
     prior = sessions.sparkSession.range(2, numPartitions=1).select(
-        (F.col("id") == 1).alias("label"), F.array_repeat(F.lit(0.0), len(_features()))
+        (F.col("id") == 1).alias("label"), F.array_repeat(F.lit(0.0), len(_behaviour()) + 1)
     )
     training = sessions.where(F.col("split") == "train").select("label", "features").union(prior)
     examples = training.select(
@@ -79,7 +99,8 @@ def area_under_roc(predictions: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(tested)
 
 
-def _features() -> list[Column]:
+def _behaviour() -> list[Column]:
+    """All features but the last, which is the highest price among the products named."""
     is_last = F.col("place") == OPENING_REQUESTS
     kinds = [F.col("page") == page for page in SHOP_PAGES]
     kinds += [F.col(action) for action in ("adds", "updates", "submits")]
@@ -88,5 +109,4 @@ def _features() -> list[Column]:
         *(F.count_if(kind & is_last) for kind in kinds),
         F.bool_or("adds"),
         F.log1p(micros_between(F.min("ts"), F.max("ts")) / 1e6),
-        F.log1p(F.greatest(F.max("price"), F.lit(0))),
     ]
