@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 
 from tests.crowded_shop import crowded_shop
-from tests.support import run_sql, stored_rows, values
+from tests.support import run_sql, settings, stored_rows, values
+from tillworks.operators import graphs
 from tillworks.operators.graphs import connected_components, page_rank
+from tillworks.operators.joins import TASK_ROWS_SETTING
 from tillworks.plans.access import linked_accounts
 from tillworks.plans.access_sql import MATCH_SIGNINS
 from tillworks.plans.shared_sql import DISTINCT_REQUESTS, number
@@ -101,3 +103,29 @@ def test_a_closed_loop_that_traps_the_walk_is_ranked_as_closely(spark):
     )
     expected = stationary_scores(list(range(100)), weights)
     assert values(scores, "score", by="node") == pytest.approx(expected, rel=0.01)
+
+
+def test_the_walk_moves_bounded_blocks_even_if_a_hub_has_most_edges(spark, monkeypatch):
+    weights = {(0, n): 1 + n % 3 for n in range(1, 600)} | {(n, 0): 2 for n in range(1, 600, 7)}
+    weights |= {(1, n): 1 for n in range(2, 80)} | {(n, n + 1): 1 for n in range(100, 200)}
+    edges = [{"source": a, "node": b, "weight": weight} for (a, b), weight in weights.items()]
+    walked, walk = [], graphs._walk
+    monkeypatch.setattr(graphs, "_walk", lambda *given: walked.append(given[1]) or walk(*given))
+    monkeypatch.setattr(graphs, "HUB_EDGES", 50)
+    with settings(spark, {TASK_ROWS_SETTING: "300"}):
+        scores = page_rank(
+            spark.range(610).toDF("node"), spark.createDataFrame(pa.Table.from_pylist(edges))
+        )
+    scores = values(scores, "score", by="node")
+    assert scores == pytest.approx(stationary_scores(list(range(610)), weights), rel=0.01)
+    assert sum(scores) == pytest.approx(1)
+    sizes = [len(shares) for shares in values(walked[0], "share", by="block")]
+    assert (len(sizes), sum(sizes)) == (5, len(weights))
+    assert max(sizes) < 300
+
+
+@pytest.mark.parametrize("size", [0, 4])
+def test_nodes_without_any_edge_rank_alike(spark, size):
+    edges = spark.createDataFrame([], "source bigint, node bigint, weight bigint")
+    scores = page_rank(spark.range(size).toDF("node"), edges)
+    assert values(scores, "node", "score") == [(node, 1 / size) for node in range(size)]

@@ -2,14 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup, stack
+from tillworks.operators.joins import lookup, stack, tasks_for
 from tillworks.sources.folders import materialize
 
 # Steps of the walk between two stored results. Loops of two or three nodes fit evenly into it.
 _STEPS = 6
+# A node with more outgoing edges than this is a hub.
+HUB_EDGES = 50_000
+# The address of a hub, which has a copy in every block.
+_EVERY_BLOCK = -1
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,54 +42,156 @@ def page_rank(
     jumps to any node. Scores are proportional to the solution of ``x = 1 + damping * P'x``. If a
     step moves no entry of ``x`` by more than ``r``, every entry is within a factor ``1 +- r`` of
     that solution, so ``tolerance`` is a guaranteed relative error for every single node.
-    """
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = damping * F.col("weight") / F.col("out_weight")
-    flows = materialize(
-        lookup(edges, out_weights, "source", "inner").select("source", "node", share.alias("share"))
-    )
-    # The part of a node's score that it hands to jumps and not to its edges.
-    jumping = F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping)
-    start = materialize(
-        nodes.join(out_weights.withColumnRenamed("source", "node"), "node", "left").select(
-            "node", jumping.alias("jumping"), F.lit(1.0).alias("score")
-        )
-    )
 
-    scores, last_moved, extrapolated = start, math.inf, False
+    The graph is cut into blocks of bounded size once. A step then moves one list of sums from
+    each block to each other, instead of a row for every edge.
+    """
+    blocks, count = _blocks(nodes, edges, damping)
+    scores = blocks.select("block", F.col("base").alias("score"))
+    last_moved, extrapolated = math.inf, False
     while True:
-        scores = materialize(_walk(scores, flows, start))
+        scores = materialize(_walk(scores, blocks, count))
         moved, mass, mean_jump = scores.agg(
-            F.max(F.abs(F.col("score") - F.col("step_before"))),
-            F.sum("score"),
-            F.avg(F.col("score") * F.col("jumping")),
+            F.max("moved"), F.sum("mass"), F.try_divide(F.sum("jumps"), F.sum("jumpers"))
         ).first()
         if moved is None or moved <= tolerance / (2 + tolerance):
-            return scores.select("node", (F.col("score") / F.lit(mass)).alias("score"))
+            lists = blocks.select("block", "node", "own").join(scores.hint("merge"), "block")
+            ranked = lists.select(F.inline(F.arrays_zip("node", "own", "score"))).where("own")
+            return ranked.select("node", (F.col("score") / F.lit(mass)).alias("score"))
         # At the solution the jumps average 1, and scaling to that removes most of the error.
-        improved, slowest = F.col("score") / mean_jump, damping**_STEPS
+        faded, scale, slowest = 0.0, mean_jump, damping**_STEPS
         if not extrapolated and math.isclose(moved / last_moved, slowest, rel_tol=0.2):
             # What is left circles in closed loops and fades at a known rate, so it can be taken
             # out (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
-            improved = (F.col("score") - slowest * F.col("walk_before")) / (1 - slowest)
-            extrapolated = True
-        scores, last_moved = scores.withColumn("score", improved), moved
+            faded, scale, extrapolated = slowest, 1 - slowest, True
+        scores, last_moved = scores.select("block", _improved(faded, scale)), moved
+
 
+def _improved(faded: float, scale: float) -> Column:
+    scores = F.zip_with("score", "walk_before", lambda now, before: (now - faded * before) / scale)
+    return scores.alias("score")
 
-def _walk(scores: DataFrame, flows: DataFrame, start: DataFrame) -> DataFrame:
-    """The scores after some steps, beside those before the last step and before the first."""
 
-    def inflow(current: DataFrame) -> DataFrame:
-        sources = current.select(F.col("node").alias("source"), "score")
-        passed = lookup(flows, sources, "source", "inner")
-        return stack(start, passed.select("node", (F.col("score") * F.col("share")).alias("score")))
+def _blocks(nodes: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
+    """The graph as one row of lists per ``block``, and the number of blocks.
 
-    walk_before = scores.select("node", F.col("score").alias("walk_before"))
-    for _ in range(_STEPS - 1):
-        scores = inflow(scores).groupBy("node").agg(F.sum("score").alias("score"))
-    step_before = scores.withColumnRenamed("score", "step_before")
-    sums = (F.sum(name).alias(name) for name in ("score", "step_before", "walk_before", "jumping"))
-    return stack(inflow(scores), step_before, walk_before).groupBy("node").agg(*sums)
+    A block holds some nodes and the edges that leave them. A hub's edges lie with the nodes that
+    they lead to instead, and of its copies only one is its block's ``own``. An edge is the place
+    of its ``source`` in ``node``, its ``share``, and the place (``slot``) of its end in ``target``.
+    The targets are listed per ``address``, the block that holds them.
+    """
+    ends = edges.select(F.posexplode(F.array("node", "source")).alias("leaves", "node"), "weight")
+    members = materialize(
+        stack(nodes.select("node", F.lit(1.0).alias("base")), ends)
+        .groupBy("node")
+        .agg(
+            F.zeroifnull(F.sum("base")).alias("base"),
+            F.zeroifnull(F.sum("leaves")).alias("out_edges"),
+            F.sum(F.col("leaves") * F.col("weight")).cast("double").alias("out_weight"),
+            F.bool_or(~F.col("leaves").eqNullSafe(1)).alias("reached"),
+        )
+    )
+    size = members.agg(F.zeroifnull(F.sum(F.col("out_edges") + 1))).first()[0]
+    count, kind = tasks_for(nodes.sparkSession, size), members.schema["node"].dataType
+
+    def home(node: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(node).cast(kind)), F.lit(count))
+
+    is_hub = F.col("out_edges") > HUB_EDGES
+    hubs = F.broadcast(members.where(is_hub).select("node", F.lit(True).alias("to_hub")))
+    flows = edges.join(hubs, "node", "left").join(hubs.toDF("source", "from_hub"), "source", "left")
+    flows = flows.select(
+        F.when(F.col("from_hub"), home("node")).otherwise(home("source")).alias("block"),
+        F.when(F.col("to_hub"), _EVERY_BLOCK).otherwise(home("node")).alias("address"),
+        F.col("source").cast(kind).alias("source"),
+        F.col("node").cast(kind).alias("target"),
+        F.col("weight").cast("double").alias("weight"),
+    )
+    addressed = members.withColumn("block", F.when(is_hub, _EVERY_BLOCK).otherwise(home("node")))
+    is_own = F.col("reached") & (F.col("block") == home("node"))
+    copies = _delivered(addressed, count).withColumn("own", is_own)
+
+    def pack(held: pa.Table, leaving: pa.Table) -> pa.Table:
+        leaving = leaving.sort_by("address")
+        source = pc.index_in(leaving["source"], held["node"].combine_chunks()).to_numpy()
+        targets = leaving["target"].combine_chunks().dictionary_encode("encode")
+        addresses, firsts = np.unique(leaving["address"].to_numpy(), return_index=True)
+        starts = [*targets.indices.to_numpy()[firsts], len(targets.dictionary)]
+        lists = {
+            **{name: held[name].combine_chunks() for name in ("node", "own", "base")},
+            # The part of a node's score that it hands to jumps and not to its edges.
+            "jumping": np.where(held["out_edges"].to_numpy() > 0, 1 - damping, 1.0),
+            "source": source,
+            "share": damping * leaving["weight"].to_numpy() / held["out_weight"].to_numpy()[source],
+            "slot": targets.indices,
+            "target": pa.ListArray.from_arrays(starts, targets.dictionary),
+            "address": addresses,
+        }
+        row = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
+        return pa.table({"block": held["block"][:1], **row})
+
+    ids = f"array<{kind.simpleString()}>"
+    schema = (
+        f"block bigint, node {ids}, own array<boolean>, base array<double>, jumping array<double>, "
+        f"source array<int>, share array<double>, slot array<int>, target array<{ids}>, "
+        "address array<bigint>"
+    )
+    packed = copies.groupBy("block").cogroup(flows.groupBy("block")).applyInArrow(pack, schema)
+    return materialize(packed, options={"parquet.enable.dictionary": "false"}), count
+
+
+def _walk(scores: DataFrame, blocks: DataFrame, count: int) -> DataFrame:
+    """Each block's scores after some steps and before them, and how far the last step moved."""
+
+    def flat(table: pa.Table, name: str) -> np.ndarray:
+        return pc.list_flatten(table[name]).to_numpy()
+
+    def row(block: pa.Table, **lists: np.ndarray) -> dict:
+        columns = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
+        return {"block": block["block"], **columns}
+
+    def received(block: pa.Table, mail: pa.Table) -> np.ndarray:
+        nodes = pc.list_flatten(block["node"]).combine_chunks()
+        places = pc.index_in(pc.list_flatten(mail["target"]), nodes).to_numpy()
+        return flat(block, "base") + np.bincount(places, flat(mail, "inflow"), len(nodes))
+
+    def step(block: pa.Table, mail: pa.Table) -> pa.Table:
+        is_first = "inflow" not in mail.column_names
+        score = flat(mail, "score") if is_first else received(block, mail)
+        kept = row(block, score=score, walk_before=score if is_first else flat(mail, "walk_before"))
+        sums = np.bincount(flat(block, "slot"), score[flat(block, "source")] * flat(block, "share"))
+        targets = pc.list_flatten(block["target"]).combine_chunks()
+        inflow = pa.ListArray.from_arrays(targets.offsets, sums.astype(float))
+        sent = {"block": flat(block, "address"), "target": targets, "inflow": inflow}
+        return pa.concat_tables([pa.table(kept), pa.table(sent)], promote_options="default")
+
+    def finish(block: pa.Table, mail: pa.Table) -> pa.Table:
+        score, own, base = received(block, mail), flat(block, "own"), flat(block, "base")
+        totals = {
+            "moved": [np.abs(score - flat(mail, "score")).max()],
+            "mass": [score[own].sum()],
+            "jumps": [(score * base * flat(block, "jumping"))[own].sum()],
+            "jumpers": [np.count_nonzero(base[own])],
+        }
+        return pa.table(row(block, score=score, walk_before=flat(mail, "walk_before")) | totals)
+
+    def beside(mail: DataFrame, *columns: str):
+        lists = (F.col(name).alias(name) for name in ("block", "node", "base", *columns))
+        return blocks.select(*lists).groupBy("block").cogroup(mail.groupBy("block"))
+
+    state = "block bigint, score array<double>, walk_before array<double>"
+    sums = f"target {blocks.schema['node'].dataType.simpleString()}, inflow array<double>"
+    for _ in range(_STEPS):
+        paired = beside(scores, "source", "share", "slot", "target", "address")
+        scores = _delivered(paired.applyInArrow(step, f"{state}, {sums}"), count)
+    totals = "moved double, mass double, jumps double, jumpers bigint"
+    return beside(scores, "own", "jumping").applyInArrow(finish, f"{state}, {totals}")
+
+
+def _delivered(rows: DataFrame, count: int) -> DataFrame:
+    """The rows, with one copy per block of those that are addressed to every block."""
+    everywhere = F.when(F.col("block") == _EVERY_BLOCK, F.sequence(F.lit(0), F.lit(count - 1)))
+    return rows.withColumn("block", F.explode(everywhere.otherwise(F.array("block"))))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
