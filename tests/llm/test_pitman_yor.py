@@ -10,9 +10,10 @@ import pytest
 
 from tests.llm.corpus import documents, supplied, with_clashing_columns, words
 from tests.support import records, values
-from tillworks.llm import jobs, packed
+from tillworks.llm import jobs, packed, pitman_yor
 from tillworks.llm.pitman_yor import fit_pitman_yor, score_texts
 from tillworks.llm.seating import Prior, sample_tables
+from tillworks.sources.folders import materialize
 
 END = None
 
@@ -103,6 +104,42 @@ def test_a_model_of_no_documents_scores_every_text_zero(spark):
     assert values(found, "n_tokens", "n_known", "score") == [(1, 0, 0), (3, 0, 0)]
 
 
+def test_only_questions_and_replies_are_shuffled_to_meet_stored_blocks(spark, monkeypatch):
+    plans, store = [], pitman_yor.stored
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    def shuffles_by(key: str) -> list[int]:
+        meetings = (plan for plan in plans if "CoGroups" in plan)
+        return [plan.count(f"Exchange hashpartitioning({key}") for plan in meetings]
+
+    monkeypatch.setattr(pitman_yor, "stored", noting)
+    corpus = documents(spark, ["a b a b", "b a b"])
+    score_texts(corpus, fit_pitman_yor(corpus, burn_in=0, samples=1), waves=1)
+    # The steps reseat the pairs, reseat the words, consult the model and score the texts.
+    assert shuffles_by("block") == [1, 1, 0, 1]
+    assert shuffles_by("shard") == [2, 2, 1, 0]
+
+
+def test_buckets_change_no_score_of_null_empty_or_repeated_rows(spark, monkeypatch):
+    rows = [(1, "a b a b"), (1, "a b a b"), (1, "b c"), (None, "a b"), (2, None), (3, ""), (4, " ")]
+
+    def scores() -> list[tuple]:
+        corpus = documents(spark, rows)
+        scored = score_texts(corpus, fit_pitman_yor(corpus, burn_in=0, samples=1))
+        return values(scored, *scored.columns)
+
+    bucketed = scores()
+    monkeypatch.setattr(
+        "tillworks.llm.steps.materialize_in_buckets",
+        lambda rows, key, buckets, **lifetime: materialize(rows, **lifetime),
+    )
+    assert len(bucketed) == len(rows)
+    assert bucketed == scores()
+
+
 def drawn_tables(customers: int, new_table: float, discount: float, draws: int) -> np.ndarray:
     seeds = np.arange(draws, dtype=np.uint64)
     return sample_tables(np.full(draws, customers), np.full(draws, new_table), discount, seeds)

@@ -3,7 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
+from tests.support import values
 from tillworks.llm import steps
+from tillworks.sources.folders import Folder, discarding_steps
 
 
 def test_overlapping_writes_leave_the_session_as_they_found_it(spark, monkeypatch):
@@ -25,3 +27,14 @@ def test_overlapping_writes_leave_the_session_as_they_found_it(spark, monkeypatc
             may_end[id(rows)].set()
             at_the_end.append(pending.result())
     assert (at_the_end, spark.conf.get(steps._FREE_SHUFFLES)) == (["true", "true"], before)
+
+
+def test_a_table_in_buckets_leaves_no_catalog_entry_and_is_discarded_like_any_other(spark):
+    tables = spark.catalog.listTables()
+    with discarding_steps(spark):
+        rows = steps.stored_by(spark.range(3), "id", 1)
+        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+        assert spark.catalog.listTables() == tables
+        assert values(rows, "id") == [0, 1, 2]
+        assert folder.exists()
+    assert not folder.exists()

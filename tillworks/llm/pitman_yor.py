@@ -10,6 +10,9 @@ and each given the seating before that step. Predictions are averaged over the l
 An n-gram has a *count* and four *seats*: its tables and customers as a dish, and those of the
 restaurant that it is the context of. Seats are stored as their shortfall against the count. That
 is 0 for an n-gram seen once, so the sweeps need only the repeated ones.
+
+The dishes, the model and the texts to score are stored in buckets of the key that they are met by.
+They stay there, and only the questions about them and the replies are shuffled.
 """
 
 import math
@@ -33,9 +36,10 @@ from tillworks.llm.arrays import (
     sums,
 )
 from tillworks.llm.seating import Prior, sample_tables
-from tillworks.llm.steps import stored, stored_result
+from tillworks.llm.steps import stored, stored_by, stored_result
 from tillworks.llm.words import WordBlock, each_row, ids_and_texts, text_blocks, word_blocks
 from tillworks.operators.joins import stack
+from tillworks.sources.folders import discarding_steps
 
 # The priors of the root and of the restaurants with one word of context. A third gives trigrams.
 PRIORS = (Prior(0.7, 100.0), Prior(0.9, 1000.0))
@@ -59,6 +63,10 @@ class _Layout:
     def order(self) -> int:
         return len(self.priors)
 
+    @property
+    def final_shards(self) -> int:
+        return self.route.shards * self.route.branches
+
     def shards(self, length: int) -> range:
         # Single words repeat within a block, so they fill fewer shards than longer n-grams do.
         first, count = length * self.route.shards, self.route.shards
@@ -108,7 +116,8 @@ def fit_pitman_yor(
         seats = stored_result(spark, partial(_sample_seats, counted, sampler, burn_in, samples))
         return stack(counted.select(*seats.columns), seats)
 
-    grams = stored_result(spark, count_and_sample)
+    with discarding_steps(spark):
+        grams = stored_by(count_and_sample(), "shard", layout.final_shards, outlive_block=True)
     return PitmanYorModel(samples=samples, layout=layout, grams=grams, **totals)
 
 
@@ -126,7 +135,7 @@ def score_texts(documents: DataFrame, model: PitmanYorModel, waves: int = 2) ->
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
     def compute() -> DataFrame:
-        blocks = word_blocks(documents)
+        blocks = word_blocks(documents, buckets=model.layout.final_shards)
         route, replies = model.layout.route, []
         for wave in range(waves):
             requests = blocks.mapInArrow(partial(scorer.ask, wave, waves), packed.PIECES)
@@ -262,7 +271,8 @@ def _sample_seats(counted: DataFrame, sampler: _Sampler, burn_in: int, samples:
     """One piece per shard with the sampled shortfalls, in the places that the model has them."""
     order, route = sampler.layout.order, sampler.layout.route
     is_longest = F.col("shard") >= sampler.layout.shards(order).start
-    blocks = stored(_dish_blocks(counted))
+    buckets = sampler.layout.final_shards // _SHARDS_PER_BLOCK
+    blocks = stored_by(_dish_blocks(counted), "block", buckets)
     counts = stored(blocks.where(F.col("length") < order).mapInArrow(sampler.counts, packed.PIECES))
     levels = {}
     for length in range(order, 0, -1):

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.folders import discarding_steps, materialize
+from tillworks.operators.joins import partitions_for
+from tillworks.sources.folders import discarding_steps, materialize, materialize_in_buckets
 
 BROADCAST_BYTES = 16 * 2**20
 
@@ -27,6 +28,16 @@ def stored(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
         return materialize(rows, outlive_block=outlive_block)
 
 
+def stored_by(rows: DataFrame, key: str, buckets: int, outlive_block: bool = False) -> DataFrame:
+    """Like ``stored``, for large rows that stay in place whenever they are grouped by ``key``.
+
+    There are never fewer buckets than shuffle partitions, so tasks are no larger than a shuffle's.
+    """
+    buckets = max(buckets, partitions_for(rows.sparkSession, 0))
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize_in_buckets(rows, key, buckets, outlive_block=outlive_block)
+
+
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a computation, and discard the tables that it stored on the way."""
     with discarding_steps(spark):

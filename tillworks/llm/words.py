@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, mix, ranges, starts_of
 from tillworks.llm.packed import pack, unpack
-from tillworks.llm.steps import stored
+from tillworks.llm.steps import stored, stored_by
 
 # The bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -50,8 +50,11 @@ class WordBlock(NamedTuple):
         return cls(pa.array(row["doc_ids"], pa.int64()), lengths, vocabulary.view("u8"), tokens)
 
 
-def word_blocks(documents: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
-    """Store documents as numbered blocks, which later passes can meet again by ``block``."""
+def word_blocks(documents: DataFrame, size: int = BLOCK_BYTES, buckets: int = 0) -> DataFrame:
+    """Store documents as numbered blocks, which later passes can meet again by ``block``.
+
+    Given a number of ``buckets`` to store them in, those passes do not shuffle the blocks.
+    """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(WordBlock.of_texts, text_blocks(batches, size)):
@@ -61,7 +64,8 @@ def word_blocks(documents: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
 
     schema = "lengths binary, vocabulary binary, tokens binary, doc_ids array<long>, n_words long"
     blocks = ids_and_texts(documents).mapInArrow(split, schema)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    return stored_by(blocks, "block", buckets) if buckets else stored(blocks)
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

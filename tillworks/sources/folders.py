@@ -112,6 +112,26 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(
+    rows: DataFrame, key: str, buckets: int, *, outlive_block: bool = False
+) -> DataFrame:
+    """Like ``materialize``, for a table that later steps group or join by ``key`` with no shuffle.
+
+    A task writes a file for each bucket that it has rows of, so this suits few and large rows.
+    """
+    spark, name = rows.sparkSession, f"tillworks_step_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    path = new_folder(spark, "step")
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    if blocks := _steps_to_discard.get()[: -1 if outlive_block else None]:
+        blocks[-1].append(path)
+    try:
+        return spark.table(name)
+    finally:
+        # Spark learns of buckets only from its catalog. The files outlive the entry there.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that ``materialize`` created within it."""
