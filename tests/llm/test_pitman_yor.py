@@ -140,6 +140,14 @@ def test_buckets_change_no_score_of_null_empty_or_repeated_rows(spark, monkeypat
     assert bucketed == scores()
 
 
+def test_dishes_with_a_table_for_each_customer_send_no_seats(spark):
+    corpus = documents(spark, ["a b c a b c", "a b c", None, None])
+    model = fit_pitman_yor(corpus, [Prior(0.5, 1e15)] * 2, burn_in=0, samples=1)
+    assert all(packed.unpack(piece).any() for piece in values(model.grams, "values"))
+    # So strong a prior predicts evenly among three words, the end token and the unknown word.
+    assert values(score_texts(corpus, model), "perplexity") == pytest.approx([5] * 4)
+
+
 def drawn_tables(customers: int, new_table: float, discount: float, draws: int) -> np.ndarray:
     seeds = np.arange(draws, dtype=np.uint64)
     return sample_tables(np.full(draws, customers), np.full(draws, new_table), discount, seeds)

@@ -251,11 +251,19 @@ class _Sampler:
         above += [sums(contexts, shortfall, len(keys)) for shortfall in own]
         return pa.Table.from_batches(
             [
-                packed.pieces(row["block"], self.layout.shards(length), _keys(words), own[0]),
-                packed.pieces(row["block"], self.layout.shards(length - 1), keys, *above),
+                self._report(row["block"], length, _keys(words), own[0]),
+                self._report(row["block"], length - 1, keys, *above),
             ]
         )
 
+    def _report(
+        self, block: int, length: int, keys: np.ndarray, *shortfalls: np.ndarray
+    ) -> pa.RecordBatch:
+        """Pieces with the keys that have a shortfall. The others would add nothing to any sum."""
+        short = np.any(shortfalls, axis=0)
+        values = (row[short] for row in shortfalls)
+        return packed.pieces(block, self.layout.shards(length), keys[short], *values)
+
     def _related(self, words: np.ndarray) -> list[np.ndarray]:
         """By length, the keys of the n-grams that end each dish, and of those that end its context.
 
